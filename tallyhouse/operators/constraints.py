@@ -3,6 +3,8 @@
 A guarded DataFrame has the same rows, but fails at the first one that breaks a rule. Put in front
 of a write, the guard checks every row before it is written and needs no pass of its own; the
 failure aborts the write before anything is published.
+
+Rules map the name of a problem to a SQL condition that finds it.
 """
 
 import re
@@ -11,41 +13,48 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ConstraintViolation
-from tallyhouse.functions.text import as_json
-
-_PREFIX = "Constraint violated: "
+from tallyhouse.functions.sql import column_list, literal
 
+Rules = Mapping[str, str]
 
-def forbid(rows: DataFrame, broken: Column, problem: str, show: Sequence[str]) -> DataFrame:
-    """Fail at a row for which `broken` is true, naming the `problem` and the columns `show`."""
-    error = F.raise_error(F.concat(F.lit(f"{_PREFIX}{problem} "), as_json(*show)))
-    passes = F.when(F.col("_broken"), error.isNull()).otherwise(True)
-    return rows.withColumn("_broken", broken).where(passes).drop("_broken")
+_PREFIX = "Constraint violated: "
 
 
-def require_key(rows: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
-    """Fail if a key occurs twice or holds a null outside the columns `nullable`.
+def key_rules(key: Sequence[str]) -> Rules:
+    """A key must be complete and occur once.
 
     Rows that are already partitioned by a part of the key are not shuffled again. They come out
     sorted by key within each task, which also gives stored files tight value ranges.
     """
-    occurrence = F.row_number().over(Window.partitionBy(*key).orderBy(key[-1]))
-    broken = occurrence > 1
-    for column in key:
-        if column not in nullable:
-            broken |= F.col(column).isNull()
-    return forbid(rows, broken, "repeated or incomplete key", key)
-
-
-def require_labels(rows: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Fail if one of the given columns holds a non-null value outside its labels."""
-    for column, allowed in labels.items():
-        rows = forbid(rows, ~F.col(column).isin(*allowed), "unknown label", [column])
-    return rows
+    return {
+        "incomplete key": " OR ".join(f"`{column}` IS NULL" for column in key),
+        "repeated key": f"count(*) OVER (PARTITION BY {column_list(key)}) > 1",
+    }
+
+
+def label_rules(labels: Mapping[str, Sequence[str]]) -> Rules:
+    """Each of the given columns must hold one of its labels, or null."""
+    return {
+        f"unknown {column}": f"`{column}` NOT IN ({', '.join(map(literal, allowed))})"
+        for column, allowed in labels.items()
+    }
+
+
+def guard(rows: DataFrame, rules: Rules, show: Sequence[str]) -> DataFrame:
+    """`rows`, failing with the problem's name and the columns `show` where a rule is broken."""
+    if not rules:
+        return rows
+    cases = " ".join(f"WHEN {broken} THEN {literal(name)}" for name, broken in rules.items())
+    values = f"to_json(struct({column_list(show)}), map('ignoreNullFields', 'false'))"
+    error = f"raise_error(concat('{_PREFIX}', _problem, ' ', {values}))"
+    return (
+        rows.selectExpr("*", f"CASE {cases} END AS _problem")
+        .where(f"if(_problem IS NULL, true, {error} IS NULL)")
+        .drop("_problem")
+    )
 
 
 @contextmanager

@@ -41,7 +41,7 @@ class CumulativeDimension:
         The result has the idle counter if `previous` has it.
         """
         arrived = deliveries.where(F.col(self.period) == period)
-        active = new(self.period).isNotNull()
+        active = F.isnotnull("new")
         earlier, added = old(self.history), new(self.history)
         columns = {
             **{name: F.coalesce(old(name), new(name)) for name in self.static},

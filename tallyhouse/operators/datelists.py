@@ -33,7 +33,7 @@ class DateList:
         """The snapshot of `day` from the one before it. Idle keys are carried forward."""
 
         def prepended(value: str, array: str) -> Column:
-            head = F.when(new("date").isNotNull(), F.array(new(value)))
+            head = F.when(F.isnotnull("new"), F.array(new(value)))
             return F.coalesce(F.concat(head, old(array)), head, old(array)).alias(array)
 
         return pair_up(previous, daily.where(F.col("date") == day), self.keys).select(
@@ -91,7 +91,8 @@ class DateList:
             raise ValueError("the counts of a stored day cannot be merged; load that day again")
         known = F.coalesce(old(self.dates), F.array())
         added = F.array_except(new(self.dates), known)
-        return pair_up(stored, arrived, self.keys, "right").select(
+        pairs = pair_up(stored, arrived, self.keys).where(F.isnotnull("new"))
+        return pairs.select(
             *self.keys,
             *(F.coalesce(new(name), old(name)).alias(name) for name in self.attributes),
             F.sort_array(F.concat(known, added), asc=False).alias(self.dates),

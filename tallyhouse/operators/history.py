@@ -8,7 +8,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import forbid
+from tallyhouse.functions.sql import column_list
+from tallyhouse.operators.constraints import guard
 from tallyhouse.operators.joins import lookup_join, new, old, pair_up
 from tallyhouse.periods import Period, shift
 
@@ -99,8 +100,9 @@ class History:
         """
         before = shift(period, -1)
         earlier = versions.where(F.col(self.start) <= before).select(*self.columns)
+        arrived = states.where(F.col(self.period) == period).select(*self.keys, *self.tracked)
         is_open = F.col(self.end) >= before
-        was_there, is_there = old(self.end).isNotNull(), new(self.period).isNotNull()
+        was_there, is_there = F.isnotnull("old"), F.isnotnull("new")
         extends = _all(
             was_there,
             is_there,
@@ -114,7 +116,7 @@ class History:
         )
         outcomes = F.array(F.when(was_there & ~extends, ended), F.when(is_there, current))
         return (
-            pair_up(earlier.where(is_open), states.where(F.col(self.period) == period), self.keys)
+            pair_up(earlier.where(is_open), arrived, self.keys)
             .select(*self.keys, F.inline(outcomes))
             .where(F.col(self.start).isNotNull())
             .unionByName(earlier.where(~is_open))
@@ -143,9 +145,14 @@ class History:
 
     def require_unbroken(self, versions: DataFrame) -> DataFrame:
         """Guard against versions of an entity that overlap or leave a gap."""
-        expected = F.lag(self.end).over(self._per_entity(self.start)) + 1
-        broken = (F.col(self.start) != expected) | (F.col(self.end) < F.col(self.start))
-        return forbid(versions, broken, "overlap or gap before version", self.columns)
+        start, end = f"`{self.start}`", f"`{self.end}`"
+        end_before = f"lag({end}) OVER (PARTITION BY {column_list(self.keys)} ORDER BY {start})"
+        rules = {
+            "version ends before it starts": f"{end} < {start}",
+            "version overlaps the one before": f"{start} <= {end_before}",
+            "gap before version": f"{start} > {end_before} + 1",
+        }
+        return guard(versions, rules, self.columns)
 
     def _per_entity(self, order: str) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(order)

@@ -1,19 +1,35 @@
-"""Joins and merges that leave the choice to broadcast to Spark's own size check."""
+"""Joins and merges. None forces a broadcast; that is left to Spark's own size check."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import column_list
 
-def pair_up(
-    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], how: str = "full"
-) -> DataFrame:
-    """Stored and arrived rows side by side; `old` and `new` address their other columns.
 
-    Both sides must hold a key at most once, which also rules out skew.
+def pair_up(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key with its stored row as the struct `old` and its arrived row as `new`, or nulls.
+
+    This is a full outer join of two sides that hold a key at most once, so no key can be hot.
+    It is written as a union and one sort because Spark forgets how a full join's result is
+    partitioned, and the key check before a write would then shuffle every row a second time.
+    A key that is repeated on either side stays repeated, for that check to find.
     """
-    return stored.alias("old").join(arrived.alias("new"), list(keys), how)
+
+    def packed(rows: DataFrame, name: str, side: int) -> DataFrame:
+        values = column_list([column for column in rows.columns if column not in keys])
+        return rows.select(*keys, F.expr(f"struct({values}) AS {name}"), F.expr(f"{side} AS _side"))
+
+    first, second = packed(stored, "old", 0), packed(arrived, "new", 1)
+    in_turn = f"OVER (PARTITION BY {column_list(keys)} ORDER BY _side)"
+    pairs = first.unionByName(second, allowMissingColumns=True).select(
+        *keys,
+        "old",
+        F.expr(f"coalesce(new, lead(new) {in_turn}) AS new"),
+        F.expr(f"lag(_side) {in_turn} < _side AS _taken"),
+    )
+    return pairs.where("_taken IS NOT TRUE").drop("_taken")
 
 
 def old(column: str) -> Column:
@@ -44,9 +60,13 @@ def overwrite_columns(
 ) -> DataFrame:
     """The rows of `updates`, where a stored key keeps its stored values outside `columns`."""
     kept = [column for column in updates.columns if column not in (*keys, *columns)]
-    pairs = pair_up(stored.withColumn("_known", F.lit(True)), updates, keys, "right")
-    return pairs.select(
-        *keys,
-        *(new(column) for column in columns),
-        *(F.when(old("_known"), old(name)).otherwise(new(name)).alias(name) for name in kept),
+    is_new = F.isnull("old")
+    return (
+        pair_up(stored, updates, keys)
+        .where(F.isnotnull("new"))
+        .select(
+            *keys,
+            *map(new, columns),
+            *(F.when(is_new, new(name)).otherwise(old(name)).alias(name) for name in kept),
+        )
     )

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.slots import month_array, slot, slots_through
-from tallyhouse.operators.constraints import forbid
-from tallyhouse.operators.joins import pair_up
+from tallyhouse.operators.constraints import guard
+from tallyhouse.operators.joins import new, pair_up
 
 # The last day that gets a slot. None gives every month all its days.
 LastDay = date | Column | None
@@ -68,19 +68,15 @@ class MonthlyArrays:
         """The rows of `day_totals`, with their null slots filled from `stored` or else with 0.
 
         The totals replace stored values and are not added to them, so patching twice is safe.
-        `is_new` marks keys and months that had no stored row.
         """
 
         def patched(measure: Measure, day: int) -> str:
             sides = (slot(f"{side}.{measure.array}", day) for side in ("new", "old"))
             return _or_zero(measure, *sides)
 
-        keys, array = [*self.keys, "month_start"], self.measures[0].array
-        return pair_up(stored, day_totals, keys, "right").select(
-            *keys,
-            *self._arrays(patched, F.size(f"new.{array}")),
-            F.isnull(f"old.{array}").alias("is_new"),
-        )
+        keys, length = [*self.keys, "month_start"], F.size(new(self.measures[0].array))
+        pairs = pair_up(stored, day_totals, keys).where(F.isnotnull("new"))
+        return pairs.select(*keys, *self._arrays(patched, length))
 
     def step(self, stored: DataFrame, rows: DataFrame, day: date, through: date) -> DataFrame:
         """All rows of the month of `day`, from its `stored` rows and that day's `rows`.
@@ -125,7 +121,7 @@ def sum_slots(arrays: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
         month_array(lambda day: f"sum({slot(array, day)})", longest).alias(array),
         (shortest != longest).alias("_ragged"),
     )
-    return forbid(sums, F.col("_ragged"), "arrays of different lengths in", group).drop("_ragged")
+    return guard(sums, {"arrays of different lengths": "_ragged"}, group).drop("_ragged")
 
 
 def to_daily(arrays: DataFrame, keys: Sequence[str], array: str) -> DataFrame:

@@ -30,7 +30,7 @@ def require_types(rows: DataFrame, schema: StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.select(*schema.names)
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def conform(

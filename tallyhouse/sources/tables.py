@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import periods
 from tallyhouse.errors import MissingPeriod
-from tallyhouse.operators.constraints import reporting_violations, require_key, require_labels
+from tallyhouse.operators.constraints import guard, key_rules, label_rules, reporting_violations
 from tallyhouse.operators.joins import overwrite_columns
 from tallyhouse.operators.schema import require_types
 from tallyhouse.periods import Period
@@ -40,15 +40,14 @@ _STAGING = ".spark-staging-*"
 class TableSpec:
     """A table's name, `columns` as DDL, layout and rules.
 
-    `key` must be unique and free of nulls outside `nullable_key`; a table without one may repeat
-    rows. `labels` lists the allowed values of class columns.
+    `key` must be unique and free of nulls; a table without one may repeat rows. `labels` lists
+    the allowed values of class columns.
     """
 
     name: str
     columns: str
     partition_by: tuple[str, ...]
     key: tuple[str, ...] = ()
-    nullable_key: tuple[str, ...] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @cached_property
@@ -58,12 +57,10 @@ class TableSpec:
 
     def checked(self, rows: DataFrame) -> DataFrame:
         """The declared columns of `rows`. Types are checked now, key and labels on evaluation."""
-        rows = require_labels(require_types(rows, self.schema), self.labels)
-        if not self.key:
-            return rows
         # With partition columns first, the check's sort is also the one that the writer needs.
         key = sorted(self.key, key=lambda column: column not in self.partition_by)
-        return require_key(rows, key, self.nullable_key)
+        rules = {**(key_rules(key) if key else {}), **label_rules(self.labels)}
+        return guard(require_types(rows, self.schema), rules, [*self.key, *self.labels])
 
 
 class Table:
@@ -77,11 +74,11 @@ class Table:
 
     def read(self, **scope: object) -> DataFrame:
         """The rows of the partitions in `scope`, or of all. Other folders are not even listed."""
-        reader = self._spark.read.schema(self.spec.schema)
+        reader = self._spark.read.schema(self.spec.columns)
         folders = self._current_folders(scope)
         if folders:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.spec.schema.names)
+        return require_types(reader.parquet(*folders), self.spec.schema)
 
     def replace(self, rows: DataFrame, **scope: object) -> None:
         """Check `rows` and make them the whole content of the partitions in `scope`, or of all.
