@@ -1,8 +1,7 @@
 """Month arrays, in which slot `i` holds the value of day `i`.
 
-A month has at most 31 slots, so these expressions spell out one term per slot. Unlike `transform`
-and `aggregate`, which Spark interprets, such terms are compiled and can be aggregated in a
-fixed-size buffer. Terms are SQL text and arrays are given by column name.
+A month has at most 31 slots, so aggregates spell out one SQL term per slot. Unlike a collected
+list, such terms are compiled and need only a buffer of fixed size.
 """
 
 from collections.abc import Callable
@@ -18,21 +17,13 @@ def month_array(term: Callable[[int], str], length: Column) -> Column:
     return F.slice(F.expr(f"array({', '.join(map(term, DAYS))})"), 1, length)
 
 
-def slot(array: str, day: int) -> str:
-    """SQL for the value of `day`, which is null if the array is null or ends earlier."""
-    return f"get({array}, {day - 1})"
-
-
 def slots_through(month_start: Column, through: Column) -> Column:
     """The days of a month up to `through`, or all its days if `through` is null."""
-    return F.dayofmonth(F.least(F.last_day(month_start), through))
-
-
-def total(array: str) -> Column:
-    """The sum of all slots, widened so that integer slots cannot overflow."""
-    return F.expr(" + ".join(f"coalesce({slot(array, day)}, 0L)" for day in DAYS))
+    return F.day(F.least(F.last_day(month_start), through))
 
 
-def active_days_mask(array: str) -> Column:
-    """A bigint with bit `i` set if day `i` has a value other than 0."""
-    return F.expr(" | ".join(f"if({slot(array, day)} != 0, {1 << day}L, 0L)" for day in DAYS))
+def with_slot(array: Column, day: int, value: Column, length: Column) -> Column:
+    """`array` filled up with zeros to `length`, and with `value` as `day`. Nulls count as empty."""
+    padded = F.concat(F.coalesce(array, F.array()), F.array_repeat(F.lit(0), length))
+    before, after = F.slice(padded, 1, day - 1), F.slice(padded, day + 1, length - day)
+    return F.concat(before, F.array(F.zeroifnull(value)), after)

@@ -4,16 +4,24 @@ import calendar
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmaps import WIDTH
+from tallyhouse.functions.slots import month_array
 from tallyhouse.operators.bitmaps import RollingBitmap
 from tallyhouse.session import cached
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
+USER_SEGMENTS = TableSpec(
+    name="user_segments",
+    columns="month_start date, user_id decimal(38,0), pattern bigint, segment int",
+    partition_by=("month_start",),
+    key=("month_start", "user_id"),
+)
+
 SEGMENT_PROFILES = TableSpec(
     name="user_segment_profiles",
     columns="month_start date, segment int, users bigint, mean_pattern array<double>",
@@ -27,33 +35,39 @@ def segment_users(
 ) -> DataFrame:
     """Each user active in `month`, with their `active_days` and learned `segment`.
 
-    Stores every segment's size and mean pattern. Users with equal patterns are clustered as one
-    weighted point, so the iterations run over far fewer rows than there are users.
+    Stores the assignments, and every segment's size and mean pattern. Users with equal patterns
+    are clustered as one weighted point, so the iterations see fewer rows than there are users.
     """
     first_day = month.replace(day=1)
     length = calendar.monthrange(month.year, month.month)[1]
-    users = RollingBitmap(("user_id",), "pattern").snapshot(
-        hits.where(F.col("date") >= first_day), month.replace(day=length)
-    )
-    days = {f"day_{day}": WIDTH - 1 - length + day for day in range(1, length + 1)}
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        flags = rows.selectExpr("*", *(f"getbit(pattern, {bit}) AS {day}" for day, bit in days.items()))
-        return VectorAssembler(inputCols=list(days), outputCol="features").transform(flags)
+    flags = _day_flags(length).alias("features")
+    assignments = warehouse.table(USER_SEGMENTS)
 
-    patterns = with_features(users.groupBy("pattern").agg(F.count("*").alias("users")))
-    with cached(patterns):
-        if patterns.isEmpty():
-            def assign(rows):
-                return rows.withColumn("segment", F.lit(0))
+    bitmaps = RollingBitmap(("user_id",), "pattern")
+    users = bitmaps.snapshot(hits.where(F.col("date") >= first_day), month.replace(day=length))
+    with cached(users):
+        if users.isEmpty():
+            labelled = users.withColumn("segment", F.lit(0))
         else:
-            kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, weightCol="users", predictionCol="segment")
-            assign = kmeans.fit(patterns).transform
-        means = ", ".join(f"sum({day} * users) / sum(users)" for day in days)
-        profiles = assign(patterns).groupBy("segment").agg(
-            F.sum("users").alias("users"), F.expr(f"array({means})").alias("mean_pattern")
-        )
-        warehouse.table(SEGMENT_PROFILES).replace(profiles, month_start=first_day)
-    return assign(with_features(users)).select(
-        "user_id", F.bit_count("pattern").alias("active_days"), "segment"
+            kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count")
+            model = kmeans.fit(users.groupBy("pattern").count().select(flags, "count"))
+            labelled = model.setPredictionCol("segment").transform(users.select("*", flags))
+        assignments.replace(labelled, month_start=first_day)
+
+    stored = assignments.read(month_start=first_day)
+    mean_pattern = month_array(lambda day: f"avg({_day_flag(day, length)})", F.lit(length))
+    profiles = stored.groupBy("segment").agg(
+        F.count("*").alias("users"), mean_pattern.alias("mean_pattern")
     )
+    warehouse.table(SEGMENT_PROFILES).replace(profiles, month_start=first_day)
+    return stored.select("user_id", F.bit_count("pattern").alias("active_days"), "segment")
+
+
+def _day_flags(length: int) -> Column:
+    flags = month_array(lambda day: _day_flag(day, length), F.lit(length))
+    return array_to_vector(flags.cast("array<double>"))
+
+
+def _day_flag(day: int, length: int) -> str:
+    """SQL for a day's 0 or 1. The pattern is the bitmap of the month's last day."""
+    return f"getbit(pattern, {WIDTH - 1 - (length - day)})"

@@ -32,6 +32,7 @@ USER_DATELIST = SnapshotModel(
         columns="user_id string, dates_active array<date>, date date",
         partition_by=("date",),
         key=("user_id", "date"),
+        bucket_by=("user_id",),
     ),
     operator=DateList(keys=("user_id",), dates="dates_active"),
     feed=lambda sources: events.user_days_by_text_id(sources["web_events"]),
@@ -46,6 +47,7 @@ DEVICE_DATELIST = SnapshotModel(
         """,
         partition_by=("date",),
         key=("user_id", "device_id", "date"),
+        bucket_by=("user_id", "device_id"),
     ),
     operator=DateList(
         keys=("user_id", "device_id"),
@@ -64,6 +66,7 @@ PAGE_DATELIST = SnapshotModel(
         """,
         partition_by=("date",),
         key=(*PAGE_KEY, "date"),
+        bucket_by=PAGE_KEY,
     ),
     operator=DateList(keys=PAGE_KEY, dates="host_activity_datelist", counts=("host_count",)),
     feed=lambda sources: events.page_days(sources["web_events"]),

@@ -44,6 +44,7 @@ ACTORS = SnapshotModel(
         partition_by=("current_year",),
         key=("actor", "current_year"),
         labels={"quality_class": QUALITY_CLASSES.labels},
+        bucket_by=("actor",),
     ),
     operator=CumulativeDimension(
         keys=("actor",), period="current_year", history="films", label="quality_class"

@@ -73,10 +73,12 @@ class MonthlyModel:
     feed: Feed
     metric: str | None = None
 
+    @property
+    def name(self) -> str:
+        """The table's name, followed by the metric's if there is one."""
+        return f"{self.table.name}.{self.metric}" if self.metric else self.table.name
+
     def arrays(self, sources: Sources, through: LastDay = None) -> DataFrame:
         """The arrays of all months, computed from the sources and not stored."""
-        return self.labelled(self.operator.build(self.feed(sources), through))
-
-    def labelled(self, arrays: DataFrame) -> DataFrame:
-        """`arrays` with the `metric_name`, if this model has one."""
+        arrays = self.operator.build(self.feed(sources), through)
         return arrays.withColumn("metric_name", F.lit(self.metric)) if self.metric else arrays

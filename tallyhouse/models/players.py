@@ -41,6 +41,7 @@ PLAYERS = SnapshotModel(
         partition_by=("current_season",),
         key=("player_name", "current_season"),
         labels={"scoring_class": SCORING_CLASSES.labels},
+        bucket_by=("player_name",),
     ),
     operator=CumulativeDimension(
         keys=("player_name",),

@@ -1,16 +1,15 @@
 """Reduced facts: one row per key and month, with arrays that hold a value for each day."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.slots import month_array, slot, slots_through
+from tallyhouse.functions.slots import month_array, slots_through, with_slot
 from tallyhouse.operators.constraints import guard
-from tallyhouse.operators.joins import new, pair_up
+from tallyhouse.operators.joins import new, old, pair_up
 
 # The last day that gets a slot. None gives every month all its days.
 LastDay = date | Column | None
@@ -28,11 +27,17 @@ class Measure:
     amount: str | None = None
     presence: bool = False
 
-    def total(self, condition: str) -> str:
-        """SQL that aggregates the rows meeting `condition` to a slot; null if there are none."""
-        total = f"sum(if({condition}, {self.amount or 1}, NULL))"
-        value = f"{total} > 0" if self.presence else total
-        return f"cast({value} AS {self.slot_type})"
+    def total(self, day: int) -> str:
+        """SQL that aggregates the rows whose `_day` is `day` to their slot."""
+        if self.amount:
+            total = f"sum(if(_day = {day}, coalesce(`{self.amount}`, 0), 0))"
+        else:
+            total = f"count(if(_day = {day}, 1, NULL))"
+        return f"{total} > 0" if self.presence else total
+
+    def typed(self, slots: Column) -> Column:
+        """An array of totals with this measure's type and name."""
+        return slots.cast(f"array<{self.slot_type}>").alias(self.array)
 
 
 @dataclass(frozen=True)
@@ -51,32 +56,11 @@ class MonthlyArrays:
         self, rows: DataFrame, through: LastDay = None, extra: Sequence[Column] = ()
     ) -> DataFrame:
         """The arrays of every month in which a key has rows, and any `extra` aggregates."""
-
-        def total(measure: Measure, day: int) -> str:
-            return _or_zero(measure, _day_total(measure, day))
-
         if through is not None:
             rows = rows.where(F.col("date") <= F.lit(through))
         length = slots_through(F.col("month_start"), F.lit(through))
-        return self._by_month(rows).agg(*self._arrays(total, length), *extra)
-
-    def day_totals(self, rows: DataFrame) -> DataFrame:
-        """Whole months in which the days without rows hold null. This is the input of `patch`."""
-        return self._by_month(rows).agg(*self._arrays(_day_total, F.day(F.last_day("month_start"))))
-
-    def patch(self, stored: DataFrame, day_totals: DataFrame) -> DataFrame:
-        """The rows of `day_totals`, with their null slots filled from `stored` or else with 0.
-
-        The totals replace stored values and are not added to them, so patching twice is safe.
-        """
-
-        def patched(measure: Measure, day: int) -> str:
-            sides = (slot(f"{side}.{measure.array}", day) for side in ("new", "old"))
-            return _or_zero(measure, *sides)
-
-        keys, length = [*self.keys, "month_start"], F.size(new(self.measures[0].array))
-        pairs = pair_up(stored, day_totals, keys).where(F.isnotnull("new"))
-        return pairs.select(*keys, *self._arrays(patched, length))
+        arrays = (measure.typed(month_array(measure.total, length)) for measure in self.measures)
+        return self._by_month(rows).agg(*arrays, *extra)
 
     def step(self, stored: DataFrame, rows: DataFrame, day: date, through: date) -> DataFrame:
         """All rows of the month of `day`, from its `stored` rows and that day's `rows`.
@@ -84,41 +68,46 @@ class MonthlyArrays:
         Every key gets the day's slot, and new keys get zeros elsewhere. `through` is the latest
         loaded day, which lies after `day` when an earlier day is loaded again.
         """
-
-        def updated(measure: Measure, position: int) -> str:
-            if position == day.day:
-                return _or_zero(measure, f"new.{measure.array}")
-            return _or_zero(measure, slot(f"old.{measure.array}", position))
-
-        totals = (
-            rows.where(F.col("date") == day)
-            .groupBy(*self.keys)
-            .agg(*(F.expr(measure.total("true")).alias(measure.array) for measure in self.measures))
+        totals = self._by_month(rows.where(F.col("date") == day)).agg(
+            *(
+                F.expr(measure.total(day.day)).cast(measure.slot_type).alias(measure.array)
+                for measure in self.measures
+            )
         )
         month_start = F.lit(day.replace(day=1))
-        return pair_up(stored, totals, self.keys).select(
-            *self.keys,
-            month_start.alias("month_start"),
-            *self._arrays(updated, slots_through(month_start, F.lit(through))),
+        length = slots_through(month_start, F.lit(through))
+        arrays = (
+            measure.typed(with_slot(old(measure.array), day.day, new(measure.array), length))
+            for measure in self.measures
         )
+        pairs = pair_up(stored, totals, self.keys)
+        return pairs.select(*self.keys, month_start.alias("month_start"), *arrays)
+
+    def merge_counts(self, stored: DataFrame, recounted: DataFrame) -> DataFrame:
+        """The rows of both sides, where `recounted` has fresh totals for some days and 0 elsewhere.
+
+        Counts only grow, so the larger of two totals is the newer, and merging twice is safe.
+        """
+
+        def larger(array: str) -> Column:
+            both = F.zip_with(old(array), new(array), lambda was, now: F.greatest(was, now))
+            return F.coalesce(both, old(array), new(array)).alias(array)
+
+        keys = [*self.keys, "month_start"]
+        arrays = (larger(measure.array) for measure in self.measures)
+        return pair_up(stored, recounted, keys).select(*keys, *arrays)
 
     def _by_month(self, rows: DataFrame) -> GroupedData:
         dated = rows.withColumns({"month_start": F.trunc("date", "month"), "_day": F.day("date")})
         return dated.groupBy(*self.keys, "month_start")
 
-    def _arrays(self, term: Callable[[Measure, int], str], length: Column) -> list[Column]:
-        return [
-            month_array(partial(term, measure), length).alias(measure.array)
-            for measure in self.measures
-        ]
-
 
 def sum_slots(arrays: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
     """Add up the arrays of each key and month slot by slot. They must have one length."""
     group = [*keys, "month_start"]
     shortest, longest = F.min(F.size(array)), F.max(F.size(array))
     sums = arrays.groupBy(*group).agg(
-        month_array(lambda day: f"sum({slot(array, day)})", longest).alias(array),
+        month_array(lambda day: f"sum(get(`{array}`, {day - 1}))", longest).alias(array),
         (shortest != longest).alias("_ragged"),
     )
     return guard(sums, {"arrays of different lengths": "_ragged"}, group).drop("_ragged")
@@ -129,11 +118,3 @@ def to_daily(arrays: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
     slots = arrays.select(*keys, "month_start", F.posexplode(array).alias("_offset", "value"))
     day = F.date_add("month_start", F.col("_offset"))
     return slots.select(*keys, "month_start", day.alias("date"), "value")
-
-
-def _day_total(measure: Measure, day: int) -> str:
-    return measure.total(f"_day = {day}")
-
-
-def _or_zero(measure: Measure, *values: str) -> str:
-    return f"coalesce({', '.join(values)}, cast(0 AS {measure.slot_type}))"

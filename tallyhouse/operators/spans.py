@@ -66,12 +66,12 @@ def daily_headcount(
     per day first, and only those changes are carried to the later days, so the size of that last
     step depends on the calendar alone.
     """
-    weight = F.col("weight")
+    label, weight = F.col("label"), F.col("weight")
     edges = F.stack(F.lit(2), F.col("start"), weight, F.col("end") + 1, -weight)
     changes = (
         spans.select("label", edges.alias("since", "change"))
         .groupBy("since")
-        .agg(*(F.sum(F.when(F.col("label") == name, F.col("change"))).alias(name) for name in labels))
+        .agg(*(F.sum(F.when(label == name, F.col("change"))).alias(name) for name in labels))
         .withColumn("through", F.lit(through))
     )
     return (

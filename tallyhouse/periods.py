@@ -1,5 +1,6 @@
 """Periods are the steps in which tables advance: years as integers, days as dates."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 Period = int | date
@@ -16,6 +17,11 @@ def span(first: Period, last: Period) -> list[Period]:
     return [shift(first, steps) for steps in range(length + 1)]
 
 
+def months_of(days: Iterable[date]) -> list[date]:
+    """The first days of the months that `days` fall in."""
+    return sorted({day.replace(day=1) for day in days})
+
+
 def parse(text: str) -> Period:
     """Read a year such as `2022` or a day such as `2023-01-31`."""
     return int(text) if text.removeprefix("-").isdigit() else date.fromisoformat(text)

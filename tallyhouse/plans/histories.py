@@ -39,18 +39,18 @@ class HistoryLoad:
         """The stored history as of a period."""
         return self.table.snapshot(as_of).drop("as_of")
 
-    def backfill(self, as_of: int, stamp_with_end: bool = False) -> None:
-        """Build the history from the sources in one job.
+    def seed(self, as_of: int, stamp_with_end: bool = False) -> None:
+        """Build the whole history from the sources in one job, so that routine loads can follow.
 
         Every version is stamped with `as_of`, or with its own last period if `stamp_with_end`.
         """
-        log.info("Backfilling %s as of %s", self.model.table.name, as_of)
+        log.info("Building %s as of %s", self.model.table.name, as_of)
         rows = self._as_rows(self.model.versions(self.dimension.rows, as_of), as_of)
         if stamp_with_end:
             rows = rows.withColumn(self._history.period, F.col(self._history.end))
         self.table.publish(rows, as_of)
 
-    def backfill_from_snapshots(self, as_of: int) -> None:
+    def seed_from_snapshots(self, as_of: int) -> None:
         """Build the history from the dimension's stored snapshots, which must have no gap."""
         loaded = self.dimension.table.loaded_periods()
         if missing := set(span(min([*loaded, as_of]), as_of)) - set(loaded):
@@ -73,7 +73,7 @@ class HistoryLoad:
         """
         loaded = self.table.loaded_periods()
         if not loaded:
-            raise MissingPeriod(f"{self.model.table.name} is empty; backfill it first")
+            raise MissingPeriod(f"{self.model.table.name} is empty; seed it first")
         pending = span(loaded[-1] + 1, through)
         for period in pending:
             if not self.dimension.is_loaded(period):
@@ -99,6 +99,15 @@ class HistoryLoad:
             self.table.merge(after, lambda stored, versions: versions, on=keys)
         return self._restatements.read(**scope).select(*self._history.columns, "change")
 
+    def drift(self, as_of: int) -> DataFrame:
+        """The versions that a rebuild would remove from the stored history or add to it.
+
+        Routine loads drift from a rebuild where they overwrite a column, and where source rows
+        of earlier periods have changed since.
+        """
+        rebuilt = self.model.versions(self.dimension.rows, as_of)
+        return self._history.difference(self.table.snapshot(as_of), rebuilt)
+
     def _as_rows(self, versions: DataFrame, as_of: int) -> DataFrame:
         return self.model.stamped(self._history.require_unbroken(versions), as_of)
 

@@ -65,8 +65,9 @@ def repair_user_hits(
 
     late_hits = F.count_if(events.is_late()).alias("late_hits")
     recounted = USER_HITS.operator.build(hits, load.loaded_through(), extra=[late_hits])
-    known = stored.select("user_id", "month_start", F.lit("updated").alias("action"))
-    changes = recounted.where(F.col("late_hits") > 0).join(known, ["user_id", "month_start"], "left")
+    key = ["user_id", "month_start"]
+    known = stored.select(*key, F.lit("updated").alias("action"))
+    changes = recounted.where(F.col("late_hits") > 0).join(known, key, "left")
 
     repairs.replace(changes.fillna("inserted", "action"), metric_name=USER_HITS.metric)
     load.table.upsert(repairs.read(metric_name=USER_HITS.metric))

@@ -27,22 +27,22 @@ class MonthlyLoad:
         self.table = warehouse.table(model.table)
         self._sources = sources
         self._scope = {"metric_name": model.metric} if model.metric else {}
-        self._progress = warehouse.progress(f"{model.table.name}/_loads/{model.metric or 'all'}")
+        self._progress = warehouse.progress(f"{model.table.name}/_loads/{model.name}")
 
     @cached_property
     def rows(self) -> DataFrame:
         """The model's input."""
         return self.model.feed(self._sources)
 
-    def read(self, **scope: object) -> DataFrame:
-        """This model's stored rows, optionally of some months only."""
-        return self.table.read(**self._scope, **scope)
+    def read(self) -> DataFrame:
+        """This model's stored rows."""
+        return self.table.read(**self._scope)
 
     def loaded_through(self) -> date:
         """The last day that the arrays cover. Refuses a model that was never seeded."""
         entries = self._progress.entries()
         if not entries:
-            raise MissingPeriod(f"{self.model.table.name} is empty; seed it first")
+            raise MissingPeriod(f"{self.model.name} is empty; seed it first")
         return date.fromisoformat(entries[-1])
 
     def is_loaded(self, day: date) -> bool:
@@ -51,7 +51,7 @@ class MonthlyLoad:
 
     def seed(self, through: date) -> None:
         """Build all months from the source rows up to `through`, in one job."""
-        log.info("Building %s through %s", self.model.table.name, through)
+        log.info("Building %s through %s", self.model.name, through)
         self.table.replace(self.model.operator.build(self.rows, through), **self._scope)
         self._progress.record(through)
 
@@ -60,14 +60,16 @@ class MonthlyLoad:
 
         The day must follow the last loaded one or be among those loaded before.
         """
-        log.info("Loading %s into %s", day, self.model.table.name)
+        log.info("Loading %s into %s", day, self.model.name)
         loaded = self.loaded_through()
         if loaded < shift(day, -1):
-            raise MissingPeriod(f"{self.model.table.name} ends on {loaded}; cannot load {day}")
-        month, through = day.replace(day=1), max(day, loaded)
-        self.table.recover()
-        arrays = self.model.operator.step(self.read(month_start=month), self.rows, day, through)
-        self.table.replace(arrays, month_start=month, **self._scope)
+            raise MissingPeriod(f"{self.model.name} ends on {loaded}; cannot load {day}")
+        through = max(day, loaded)
+        self.table.rewrite(
+            lambda stored: self.model.operator.step(stored, self.rows, day, through),
+            month_start=day.replace(day=1),
+            **self._scope,
+        )
         self._progress.record(through)
 
     def catch_up(self, through: date) -> list[date]:

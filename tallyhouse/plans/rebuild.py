@@ -12,6 +12,7 @@ from tallyhouse.models.actors import ACTORS, ACTORS_SCD
 from tallyhouse.models.games import GAME_FACTS
 from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.operators.audits import by_table
+from tallyhouse.plans.catalog import table_named
 from tallyhouse.plans.daily import DATELISTS, MONTH_ARRAYS, activity_loads
 from tallyhouse.plans.facts import load_game_facts
 from tallyhouse.plans.histories import HistoryLoad
@@ -20,6 +21,12 @@ from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
+CORE_TABLES = (
+    *(model.table.name for model in (PLAYERS, PLAYERS_SCD, ACTORS, ACTORS_SCD)),
+    *(model.table.name for model in (*DATELISTS, *MONTH_ARRAYS)),
+    GAME_FACTS.name,
+)
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -30,16 +37,6 @@ class Horizon:
     day: date
 
 
-def core_tables(warehouse: Warehouse) -> list[Table]:
-    """The ten tables that a rebuild writes."""
-    with_snapshots = (PLAYERS, PLAYERS_SCD, ACTORS, ACTORS_SCD, *DATELISTS)
-    return [
-        *(warehouse.snapshots(model.table) for model in with_snapshots),
-        *(warehouse.table(model.table) for model in MONTH_ARRAYS),
-        warehouse.table(GAME_FACTS),
-    ]
-
-
 def rebuild(
     sources: Sources,
     warehouse: Warehouse,
@@ -80,7 +77,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             F.max(period).cast("string").alias("last_period"),
         )
 
-    return by_table({table.spec.name: extent(table) for table in core_tables(warehouse)})
+    return by_table({name: extent(table_named(name, warehouse)) for name in CORE_TABLES})
 
 
 def _stages(
@@ -97,7 +94,7 @@ def _stages(
         **{name: partial(load.seed, horizon.day) for name, load in activity.items()},
     }
     from_dimensions = {
-        PLAYERS_SCD.table.name: partial(players.backfill_from_snapshots, horizon.season),
-        ACTORS_SCD.table.name: partial(actors.backfill_from_snapshots, horizon.film_year),
+        PLAYERS_SCD.table.name: partial(players.seed_from_snapshots, horizon.season),
+        ACTORS_SCD.table.name: partial(actors.seed_from_snapshots, horizon.film_year),
     }
     return [from_sources, from_dimensions]

@@ -39,8 +39,8 @@ class SnapshotLoad:
     def load(self, period: Period) -> None:
         """The routine load: add a snapshot from the stored one before it and the period's rows."""
         log.info("Loading %s into %s", period, self.model.table.name)
-        previous = self.table.snapshot(shift(period, -1))
-        self.table.publish(self.model.operator.step(previous, self.rows, period), period)
+        previous, rows = self.table.snapshot(shift(period, -1)), self.table.colocate(self.rows)
+        self.table.publish(self.model.operator.step(previous, rows, period), period)
 
     def backfill(self, last: Period, first: Period | None = None) -> None:
         """Build all snapshots from `first`, by default the sources' earliest period, in one job."""

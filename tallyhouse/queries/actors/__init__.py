@@ -33,13 +33,13 @@ def actors_snapshots_backfill(
 def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = YEAR) -> DataFrame:
     """Build and store the actors' type 2 history, each version stamped with its own last year."""
     load = HistoryLoad(ACTORS_SCD, Sources(spark, source_dir), Warehouse.scratch(spark))
-    load.backfill(as_of, stamp_with_end=True)
+    load.seed(as_of, stamp_with_end=True)
     return load.versions(as_of)
 
 
 def actors_scd_incremental(spark: SparkSession, source_dir: str, year: int = YEAR) -> DataFrame:
     """Merge a year into the stored history; a change of class or activity opens a version."""
-    return merged_once(spark, source_dir, ACTORS_SCD, year)
+    return merged_once(spark, source_dir, ACTORS_SCD, year).versions(year)
 
 
 def actors_scd_catch_up_resume(
@@ -51,7 +51,7 @@ def actors_scd_catch_up_resume(
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     stopped = HistoryLoad(ACTORS_SCD, sources, warehouse)
-    builds = (stopped.dimension.seed, stopped.backfill)
+    builds = (stopped.dimension.seed, stopped.seed)
     run_together(spark, [partial(build, first - 1) for build in builds])
     middle = (first + last) // 2
     stopped.catch_up(middle - 1)

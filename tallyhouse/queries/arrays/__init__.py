@@ -17,7 +17,7 @@ from tallyhouse.operators.audits import by_table, greatest_value, length_histogr
 from tallyhouse.periods import shift
 from tallyhouse.plans.late import repair_user_hits
 from tallyhouse.plans.monthly import MonthlyLoad
-from tallyhouse.queries.scratch import streamed_events, upserted
+from tallyhouse.queries.scratch import streamed, upserted
 from tallyhouse.reports import traffic
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
@@ -87,7 +87,7 @@ def metric_arrays_late_upsert(
 
 def stream_host_reduced(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's month arrays of hits and visitors as maintained from the event stream."""
-    return streamed_events(spark, source_dir, web.host_arrays, web.LIVE_HOST_ARRAYS)
+    return streamed(spark, source_dir, "web_events", web.host_arrays, web.LIVE_HOST_ARRAYS)
 
 
 def metric_arrays_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -33,3 +33,8 @@ def audit_enum_domain(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source rows that the device and fact loads lose to missing keys and failed lookups."""
     return quality.row_outcomes(Sources(spark, source_dir))
+
+
+def audit_event_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days late each day's events arrive, and how complete the day is by then."""
+    return quality.arrival_delays(read_source(spark, source_dir, "web_events"))

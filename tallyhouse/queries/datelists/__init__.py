@@ -9,7 +9,7 @@ from tallyhouse.models import activity, events
 from tallyhouse.periods import shift
 from tallyhouse.plans.late import repair_user_datelists
 from tallyhouse.plans.snapshots import SnapshotLoad
-from tallyhouse.queries.scratch import backfilled, loaded_once, streamed_events
+from tallyhouse.queries.scratch import backfilled, loaded_once, streamed
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import web
@@ -117,4 +117,5 @@ def activity_bitmap_daily_roll(
 
 def stream_user_datelist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's active dates and bitmap as maintained from the event stream."""
-    return streamed_events(spark, source_dir, web.user_activity, web.LIVE_USERS).drop("shard")
+    users = streamed(spark, source_dir, "web_events", web.user_activity, web.LIVE_USERS)
+    return users.drop("shard")

@@ -33,6 +33,11 @@ def user_activity_scd(spark: SparkSession, source_dir: str) -> DataFrame:
     return users.activity_level_history(*_timeline(spark, source_dir))
 
 
+def user_activity_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's runs of consecutive active days, and the longest pause between them."""
+    return users.activity_streaks(*_timeline(spark, source_dir))
+
+
 def browser_active_days_histogram(
     spark: SparkSession, source_dir: str, day: date = date(2023, 1, 31)
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import events, visitors
 from tallyhouse.operators.dedup import count_copies
-from tallyhouse.queries.scratch import streamed_events
+from tallyhouse.queries.scratch import streamed
 from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import web
@@ -44,13 +44,14 @@ def approx_host_rolling_visitors(spark: SparkSession, source_dir: str) -> DataFr
 
 def stream_web_events_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of distinct hits as maintained from the event stream."""
-    return streamed_events(spark, source_dir, web.distinct_hits, web.DISTINCT_HITS).drop("batch_id")
+    hits = streamed(spark, source_dir, "web_events", web.distinct_hits, web.DISTINCT_HITS)
+    return hits.drop("batch_id")
 
 
 def stream_browser_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily hits, users and late hits per browser as maintained from the event stream."""
     job = partial(web.browser_activity, devices=read_source(spark, source_dir, "devices"))
-    return streamed_events(spark, source_dir, job, web.BROWSER_DAYS).drop("month_start")
+    return streamed(spark, source_dir, "web_events", job, web.BROWSER_DAYS).drop("month_start")
 
 
 def _stored_sketches(spark: SparkSession, source_dir: str) -> DataFrame:

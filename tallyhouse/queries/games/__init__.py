@@ -9,9 +9,9 @@ from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.operators.dedup import smallest_row_with_counts
 from tallyhouse.plans.facts import load_game_facts, load_player_months
 from tallyhouse.queries.players import SEASON
+from tallyhouse.queries.scratch import streamed
 from tallyhouse.reports import games as reports
-from tallyhouse.sources.raw import Sources
-from tallyhouse.sources.replay import in_any_order, replay
+from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import sports
 
@@ -34,11 +34,9 @@ def game_facts_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_game_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The game fact table as maintained from lines and their repeats streaming in."""
-    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    lines = sources["game_details"]
-    job = partial(sports.game_facts, games=sources["games"], warehouse=warehouse)
-    replay(warehouse, lines, in_any_order(lines), job)
-    return games.dimensions_and_measures(warehouse.table(games.GAME_FACTS).read())
+    job = partial(sports.game_facts, games=read_source(spark, source_dir, "games"))
+    facts = streamed(spark, source_dir, "game_details", job, games.GAME_FACTS)
+    return games.dimensions_and_measures(facts)
 
 
 def player_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,11 +16,10 @@ from tallyhouse.models.players import (
 from tallyhouse.operators.audits import latest_period
 from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
-from tallyhouse.queries.scratch import backfilled, loaded_once, merged_once
+from tallyhouse.queries.scratch import backfilled, loaded_once, merged_once, streamed
 from tallyhouse.reports import careers
 from tallyhouse.reports.loads import player_snapshot_totals
 from tallyhouse.sources.raw import Sources, read_source
-from tallyhouse.sources.replay import in_any_order, replay
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sports import LIVE_PLAYERS_SCD, player_history
 
@@ -103,7 +102,7 @@ def players_change_streaks(
 def players_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2021) -> DataFrame:
     """Build and store the type 2 history of each player's class and activity in one job."""
     load = HistoryLoad(PLAYERS_SCD, Sources(spark, source_dir), Warehouse.scratch(spark))
-    load.backfill(as_of)
+    load.seed(as_of)
     return load.versions(as_of)
 
 
@@ -111,7 +110,12 @@ def players_scd_incremental(
     spark: SparkSession, source_dir: str, season: int = SEASON
 ) -> DataFrame:
     """Merge a season into the stored history: activity opens a version, the class overwrites."""
-    return merged_once(spark, source_dir, PLAYERS_SCD, season)
+    return merged_once(spark, source_dir, PLAYERS_SCD, season).versions(season)
+
+
+def players_scd_drift(spark: SparkSession, source_dir: str, season: int = SEASON) -> DataFrame:
+    """The versions in which a merged history differs from a rebuild: what overwriting loses."""
+    return merged_once(spark, source_dir, PLAYERS_SCD, season).drift(season)
 
 
 def players_scd_late_season_restate(
@@ -120,7 +124,7 @@ def players_scd_late_season_restate(
     """Restate a history that was stored before a past season arrived; the versions that change."""
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     on_time = sources["player_seasons"].where(F.col("season") != late_season)
-    HistoryLoad(PLAYERS_SCD, sources.replacing(player_seasons=on_time), warehouse).backfill(as_of)
+    HistoryLoad(PLAYERS_SCD, sources.replacing(player_seasons=on_time), warehouse).seed(as_of)
     return HistoryLoad(PLAYERS_SCD, sources, warehouse).restate(late_season, as_of)
 
 
@@ -131,10 +135,8 @@ def player_attributes_scd(spark: SparkSession, source_dir: str, season: int = SE
 
 def stream_players_scd(spark: SparkSession, source_dir: str, as_of: int = SEASON) -> DataFrame:
     """The type 2 history as maintained from season rows that stream in out of order."""
-    seasons, warehouse = read_source(spark, source_dir, "player_seasons"), Warehouse.scratch(spark)
-    job = partial(player_history, warehouse=warehouse, as_of=as_of)
-    replay(warehouse, seasons, in_any_order(seasons), job)
-    return warehouse.table(LIVE_PLAYERS_SCD).read().drop("as_of")
+    job = partial(player_history, as_of=as_of)
+    return streamed(spark, source_dir, "player_seasons", job, LIVE_PLAYERS_SCD).drop("as_of")
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:

@@ -13,8 +13,8 @@ from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.session import run_together
-from tallyhouse.sources.raw import Sources, read_source
-from tallyhouse.sources.replay import in_arrival_order, replay
+from tallyhouse.sources.raw import Sources
+from tallyhouse.sources.replay import replay
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -44,12 +44,12 @@ def backfilled(
 
 def merged_once(
     spark: SparkSession, source_dir: str, model: HistoryModel, period: int
-) -> DataFrame:
-    """The stored history after the stored snapshot of `period` was merged into it."""
+) -> HistoryLoad:
+    """A history into which the stored snapshot of `period` has just been merged."""
     load = HistoryLoad(model, Sources(spark, source_dir), Warehouse.scratch(spark))
-    run_together(spark, [partial(load.backfill, period - 1), partial(load.dimension.seed, period)])
+    run_together(spark, [partial(load.seed, period - 1), partial(load.dimension.seed, period)])
     load.load(period)
-    return load.versions(period)
+    return load
 
 
 def upserted(
@@ -62,11 +62,14 @@ def upserted(
     return load.read()
 
 
-def streamed_events(
-    spark: SparkSession, source_dir: str, job: Callable[..., DataStreamWriter], output: TableSpec
+def streamed(
+    spark: SparkSession,
+    source_dir: str,
+    source: str,
+    job: Callable[..., DataStreamWriter],
+    output: TableSpec,
 ) -> DataFrame:
-    """The table `output` after the event log was replayed to `job`, with one stop and restart."""
-    web_events, warehouse = read_source(spark, source_dir, "web_events"), Warehouse.scratch(spark)
-    arrival = in_arrival_order(web_events, "received_at")
-    replay(warehouse, web_events, arrival, partial(job, warehouse=warehouse))
+    """The table `output` after `source` was replayed to `job`, with one stop and restart."""
+    warehouse = Warehouse.scratch(spark)
+    replay(Sources(spark, source_dir), source, warehouse, partial(job, warehouse=warehouse))
     return warehouse.table(output).read()

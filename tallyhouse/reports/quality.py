@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.models.events import hits
 from tallyhouse.models.games import with_headers
 from tallyhouse.operators.audits import by_table, first_problem, profile
 from tallyhouse.sources.raw import Sources
@@ -44,6 +45,23 @@ def row_outcomes(sources: Sources) -> DataFrame:
     )
 
 
+def arrival_delays(web_events: DataFrame) -> DataFrame:
+    """Per event date and days of delay, the rows that arrived then and the share in by then.
+
+    This tells how complete a day is at its load, and how far back late repairs must reach. Rows
+    received before their own day count as on time.
+    """
+    delay = F.greatest(F.datediff(F.to_date("received_at"), "date"), F.lit(0))
+    day = Window.partitionBy("date")
+    arrived = F.sum("row_count")
+    return (
+        hits(web_events)
+        .groupBy("date", delay.alias("delay_days"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_arrived", arrived.over(day.orderBy("delay_days")) / arrived.over(day))
+    )
+
+
 def _event_reasons(web_events: DataFrame, devices: DataFrame) -> DataFrame:
     """Events are counted per device first, so the lookup sees only a few rows for each."""
     required = {"no_time": "event_time", "no_user": "user_id", "no_device": "device_id"}

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import slots
 from tallyhouse.functions.bitmaps import WEEK_DAYS
 from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.monthly import sum_slots, to_daily
@@ -40,10 +39,20 @@ def rolling_week_hits(host_arrays: DataFrame, through: date | Column) -> DataFra
 
 def top_pages(page_arrays: DataFrame, count: int = 10) -> DataFrame:
     """The `count` most visited URLs of each host and month; ties go to the smaller URL."""
-    pages = page_arrays.groupBy("host", "month_start", "url").agg(
-        F.sum(slots.total("hit_array")).alias("hits"),
-        F.count("*").alias("visitors"),
-        F.bit_count(F.bit_or(slots.active_days_mask("hit_array"))).alias("active_days"),
+    # A user has one array per page and month, so its first busy slot stands for one visitor.
+    slot, hits = F.col("slot"), F.col("hits")
+    first_busy = F.array_position(F.col("hit_array").cast("array<boolean>"), True) - 1
+    day_bit = F.call_function("shiftleft", F.lit(1), slot)
+    pages = (
+        page_arrays.withColumn("first_busy", first_busy)
+        .select("*", F.posexplode("hit_array").alias("slot", "hits"))
+        .where(hits > 0)
+        .groupBy("host", "month_start", "url")
+        .agg(
+            F.sum(hits).alias("hits"),
+            F.count_if(slot == F.col("first_busy")).alias("visitors"),
+            F.bit_count(F.bit_or(day_bit)).alias("active_days"),
+        )
     )
     order = [F.desc("hits"), F.asc("url")]
     return top_rows(pages, ["host", "month_start"], order, count, "page_rank").select(

@@ -83,6 +83,30 @@ def activity_level_history(user_days: DataFrame, through: date | Column) -> Data
     return history.from_spans(spans).withColumn("is_current", F.col(history.end) == F.lit(through))
 
 
+def activity_streaks(user_days: DataFrame, through: date | Column) -> DataFrame:
+    """Per user, the runs of consecutive active days: how many, the longest and the current one.
+
+    `longest_pause` counts the idle days between two runs. `current_streak` is 0 for a user who
+    is idle on the day `through`.
+    """
+    history = History(("user_id",), (), "date", "first_day", "last_day")
+    last_day = F.col("last_day")
+    before = F.lag(last_day).over(Window.partitionBy("user_id").orderBy("first_day"))
+    streaks = history.snapshot(user_days, through).select(
+        "user_id",
+        (F.datediff(last_day, "first_day") + 1).alias("days"),
+        (F.datediff("first_day", before) - 1).alias("pause"),
+        (last_day == F.lit(through)).alias("is_current"),
+    )
+    return streaks.groupBy("user_id").agg(
+        F.sum("days").alias("active_days"),
+        F.count("*").alias("streaks"),
+        F.max("days").alias("longest_streak"),
+        F.max(F.when(F.col("is_current"), F.col("days")).otherwise(0)).alias("current_streak"),
+        F.zeroifnull(F.max("pause")).alias("longest_pause"),
+    )
+
+
 def active_days_by_browser(device_bitmaps: DataFrame, devices: DataFrame) -> DataFrame:
     """Per browser and number of active days in the bitmaps, all users and the weekly active ones.
 

@@ -17,6 +17,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """`path` in its absolute form, with the file system's scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         return self._system.exists(self._path(path))
@@ -31,20 +35,24 @@ class Files:
         entries = self._system.listStatusIterator(self._path(folder))
         return entries.next().getPath().toString() if entries.hasNext() else None
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it exists."""
+        self._system.mkdirs(self._path(path))
+
     def touch(self, path: str) -> None:
         """Create an empty file and its folders, unless it exists."""
         self._system.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, which must not exist yet."""
-        self._system.mkdirs(self._path(posixpath.dirname(target)))
+        self.make_folder(posixpath.dirname(target))
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     def temporary_folder(self, parent: str) -> str:
         """Make a new folder under `parent` that is removed when the application ends."""
         folder = f"{parent.rstrip('/')}/tallyhouse-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder
 

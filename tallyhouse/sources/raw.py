@@ -30,6 +30,12 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def stream_source(spark: SparkSession, landing: str, name: str, files_per_batch: int) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream with the schema of the source `name`."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("recursiveFileLookup", True).parquet(landing)
+
+
 class Sources:
     """The raw sources by name. Those not given as DataFrames are read from `folder` on demand."""
 

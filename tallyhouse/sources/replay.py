@@ -1,4 +1,4 @@
-"""Feed a stored table to a streaming job, to fill the job's tables or to rehearse a restart."""
+"""Feed a stored source to a streaming job, to fill the job's tables or to rehearse a restart."""
 
 import math
 import posixpath
@@ -8,44 +8,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.raw import Sources, stream_source
 from tallyhouse.sources.warehouse import Warehouse
 
-PARTS = 3
-
-
-def in_arrival_order(rows: DataFrame, arrival: str) -> Column:
-    """Assign rows to parts that cover equal stretches of the timestamp column `arrival`."""
-    day = F.unix_date(F.to_date(arrival))
-    bounds = rows.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
-    return F.width_bucket(day, bounds["first"], bounds["last"] + 1, F.lit(PARTS))
-
-
-def in_any_order(rows: DataFrame) -> Column:
-    """Assign rows to parts by their hash, so that related rows arrive apart and out of order."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(PARTS))
-
 
 def replay(
+    sources: Sources,
+    name: str,
     warehouse: Warehouse,
-    rows: DataFrame,
-    part: Column,
     job: Callable[[DataFrame], DataStreamWriter],
+    batches: int = 3,
 ) -> None:
-    """Run `job` on a file stream of all `rows`, with about one batch for each value of `part`.
+    """Run `job` on a file stream of every row of the source `name`, in about that many `batches`.
 
-    The job works through all parts but the last and stops. The last part then lands, and the job
-    is started again and continues from its checkpoint.
+    The job works through all parts of the source but the last and stops. The last part then
+    lands, and the job is started again and continues from its checkpoint.
     """
-    files = warehouse.files
-    folder = files.temporary_folder(warehouse.path("_replays"))
+    files, rows = warehouse.files, sources[name]
+    folder = files.temporary_folder(warehouse.path("replays"))
     waiting, landing = f"{folder}/waiting", f"{folder}/landing"
-    rows.withColumn("part", part).write.partitionBy("part").parquet(waiting)
+    rows.withColumn("part", _part(rows, batches)).write.partitionBy("part").parquet(waiting)
 
     parts = files.glob(f"{waiting}/part=*")
-    files_per_batch = math.ceil(len(files.glob(f"{waiting}/*/*.parquet")) / max(len(parts), 1))
+    files_per_batch = math.ceil(len(files.glob(f"{waiting}/*/*.parquet")) / batches)
     for delivery in filter(None, (parts[:-1], parts[-1:])):
-        for path in delivery:
-            files.move(path, f"{landing}/{posixpath.basename(path).replace('=', '-')}")
-        reader = warehouse.spark.readStream.schema(rows.schema)
-        stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{landing}/*")
+        for part in delivery:
+            files.move(part, f"{landing}/{posixpath.basename(part)}")
+        stream = stream_source(warehouse.spark, landing, name, files_per_batch)
         job(stream).trigger(availableNow=True).start().awaitTermination()
+
+
+def _part(rows: DataFrame, parts: int) -> Column:
+    """Equal stretches of the arrival time if the source records it, otherwise any order."""
+    if "received_at" not in rows.columns:
+        return F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
+    day = F.unix_date(F.to_date("received_at"))
+    bounds = rows.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
+    return F.width_bucket(day, bounds["first"], bounds["last"] + 1, F.lit(parts))

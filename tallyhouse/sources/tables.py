@@ -41,7 +41,7 @@ class TableSpec:
     """A table's name, `columns` as DDL, layout and rules.
 
     `key` must be unique and free of nulls; a table without one may repeat rows. `labels` lists
-    the allowed values of class columns.
+    the allowed values of class columns. `bucket_by` applies in a warehouse that uses buckets.
     """
 
     name: str
@@ -49,6 +49,7 @@ class TableSpec:
     partition_by: tuple[str, ...]
     key: tuple[str, ...] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    bucket_by: tuple[str, ...] = ()
 
     @cached_property
     def schema(self) -> StructType:
@@ -74,11 +75,11 @@ class Table:
 
     def read(self, **scope: object) -> DataFrame:
         """The rows of the partitions in `scope`, or of all. Other folders are not even listed."""
-        reader = self._spark.read.schema(self.spec.columns)
-        folders = self._current_folders(scope)
-        if folders:
-            reader = reader.option("basePath", self.path)
-        return require_types(reader.parquet(*folders), self.spec.schema)
+        return require_types(self._scan(self._current_folders(scope)), self.spec.schema)
+
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """`rows` partitioned like the stored ones. Plain files have no partitioning to match."""
+        return rows
 
     def replace(self, rows: DataFrame, **scope: object) -> None:
         """Check `rows` and make them the whole content of the partitions in `scope`, or of all.
@@ -86,7 +87,12 @@ class Table:
         A partition column for which `scope` gives a single value is filled with that value.
         """
         fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
-        self._commit(self.spec.checked(rows.withColumns(fixed)), scope)
+        self._commit(self.spec.checked(self.colocate(rows).withColumns(fixed)), scope)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> None:
+        """Replace the partitions in `scope` by what `change` makes of their stored rows."""
+        self.recover()
+        self.replace(change(self.read(**scope)), **scope)
 
     def upsert(self, updates: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Insert new keys and update stored ones, in `columns` only if those are given.
@@ -117,7 +123,7 @@ class Table:
             scope = partitions_of(changes, self.spec.partition_by)
             if not all(scope.values()):
                 return
-            stored, changed = self.read(**scope), changes.select(*on)
+            stored, changed = self.read(**scope), changes.select(*on).distinct()
             merged = self.spec.checked(combine(stored.join(changed, on, "left_semi"), changes))
             self._commit(stored.join(changed, on, "left_anti").unionByName(merged), scope)
 
@@ -134,11 +140,18 @@ class Table:
                     log.warning("Completing the interrupted write of %s", target)
                     self._files.move(staged, target)
 
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self._spark.read.schema(self.spec.columns)
+        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.spec.partition_by).parquet(self.path)
+
     def _commit(self, rows: DataFrame, scope: Scope) -> None:
         witnesses = [self._files.any_entry(folder) for folder in self._folders(scope)]
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         with reporting_violations(self.spec.name):
-            writer.partitionBy(*self.spec.partition_by).parquet(self.path)
+            self._write(rows)
         # Spark leaves a partition alone if no new row falls into it; its old files give it away.
         for witness in filter(None, witnesses):
             if self._files.exists(witness):
@@ -175,8 +188,7 @@ class SnapshotTable(Table):
 
     def loaded_periods(self) -> list[Period]:
         """The periods with a complete snapshot, oldest first."""
-        folders = self._folders({}, _LOADED)
-        return sorted(periods.parse(folder.rpartition("=")[2]) for folder in folders)
+        return sorted(map(period_of, self._folders({}, _LOADED)))
 
     def is_loaded(self, period: Period) -> bool:
         """Whether the snapshot of `period` is complete."""
@@ -210,10 +222,14 @@ class SnapshotTable(Table):
         return sorted(set(self._folders(scope, _LOADED)) - set(self._folders(scope, _RETIRED)))
 
 
-def partitions_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def period_of(folder: str) -> Period:
+    """The period of a snapshot's folder."""
+    return periods.parse(folder.rpartition("=")[2])
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> dict[str, list]:
     """The scope that `rows` fall into: the distinct values of each of the partition `columns`."""
-    values = (F.collect_set(name).cast("array<string>").alias(name) for name in columns)
-    return rows.agg(*values).first().asDict()
+    return rows.agg(*(F.collect_set(name).alias(name) for name in columns)).first().asDict()
 
 
 def _as_list(value: object) -> list:

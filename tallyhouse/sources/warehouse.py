@@ -2,17 +2,22 @@
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.sources.bucketed import BucketedTable, Bucketing
 from tallyhouse.sources.files import Files, ProgressLog, shared_folder
 from tallyhouse.sources.tables import SnapshotTable, Table, TableSpec
 
 
 class Warehouse:
-    """The tables under `root`. All state lives in that folder, none in this object."""
+    """The tables under `root`. All state lives in that folder, none in this object.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A warehouse must be opened with the same `bucketing`, or none, for as long as it is loaded.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bucketing: Bucketing | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        self._bucketing = bucketing
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -30,7 +35,10 @@ class Warehouse:
 
     def snapshots(self, spec: TableSpec) -> SnapshotTable:
         """The table that `spec` declares, whose partitions are the snapshots of periods."""
-        return SnapshotTable(self.spark, self.files, self.path(spec.name), spec)
+        path = self.path(spec.name)
+        if self._bucketing and spec.bucket_by:
+            return BucketedTable(self.spark, self.files, path, spec, self._bucketing)
+        return SnapshotTable(self.spark, self.files, path, spec)
 
     def progress(self, name: str) -> ProgressLog:
         """The progress log in the folder `name`."""

@@ -1,23 +1,32 @@
 """What the streaming jobs share: the checkpointed writer and tables written batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.session import cached
+from tallyhouse.periods import months_of
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import TableSpec, partitions_of
 from tallyhouse.sources.warehouse import Warehouse
 
+BatchAction = Callable[[DataFrame, int], None]
+
 
 def for_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None]
+    stream: DataFrame, warehouse: Warehouse, name: str, *actions: BatchAction
 ) -> DataStreamWriter:
-    """A writer that calls `apply` with each batch and its number.
+    """A writer that gives each batch and its number to independent `actions`, side by side.
 
-    The checkpoint lies in the warehouse, because batch numbers in its tables refer to it.
+    The checkpoint lies in the warehouse, because the batch numbers in its tables belong to it.
     """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        run_together(batch.sparkSession, [partial(action, batch, batch_id) for action in actions])
+
     checkpoint = warehouse.path(f"_checkpoints/{name}")
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
@@ -28,23 +37,29 @@ def batch_table(name: str, columns: str, *partition_by: str) -> TableSpec:
 
 
 class VisitLedger:
-    """Hits per `key`, day and user, from which exact visitor counts survive any batching."""
+    """Each batch's counts per `key`, day and user.
 
-    def __init__(self, warehouse: Warehouse, name: str, key: str, counts: tuple[str, ...]):
+    Visitors cannot be added up across batches. With this ledger a job counts the days that a
+    batch touches afresh, exactly and without going back to the raw events.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, counts: Sequence[str]):
         self._key, self._counts = key, counts
         columns = [f"{key} string", "date date", "user_id decimal(38,0)", "month_start date"]
         columns += [f"{count} bigint" for count in counts]
         self._table = warehouse.table(batch_table(name, ", ".join(columns), "month_start"))
 
-    def add(self, visits: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's visits. Returns the totals so far, per user, of the days it touches."""
-        visits = visits.withColumn("month_start", F.trunc("date", "month"))
-        with cached(visits):
-            touched = partitions_of(visits, ["month_start", "date"])
-            self._table.replace(visits.sortWithinPartitions("month_start", "date"), batch_id=batch_id)
+    def record(self, visits: DataFrame, batch_id: int) -> list[date]:
+        """Store a batch's visits, and return the days that they fall on."""
+        dated = visits.withColumn("month_start", F.trunc("date", "month"))
+        self._table.replace(dated.sortWithinPartitions("month_start", "date"), batch_id=batch_id)
+        return partitions_of(self._table.read(batch_id=batch_id), ["date"])["date"]
+
+    def totals(self, days: list[date]) -> DataFrame:
+        """The counts per key and user on `days`, over all batches so far."""
         return (
-            self._table.read(month_start=touched["month_start"])
-            .where(F.col("date").isin(touched["date"]))
+            self._table.read(month_start=months_of(days))
+            .where(F.col("date").isin(days))
             .groupBy(self._key, "date", "user_id")
             .agg(*(F.sum(count).alias(count) for count in self._counts))
         )

@@ -34,12 +34,14 @@ def game_facts(game_details: DataFrame, games: DataFrame, warehouse: Warehouse)
     def winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return smallest_row(stored.unionByName(arrived), FACT_KEY, LINE_ORDER)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = with_headers(batch, games)
-        quarantine.replace(lines.where(F.isnotnull("reason")), batch_id=batch_id)
-        table.merge(as_facts(lines), winners)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.merge(as_facts(with_headers(batch, games)), winners)
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        rejected = with_headers(batch, games).where(F.isnotnull("reason"))
+        quarantine.replace(rejected, batch_id=batch_id)
 
-    return for_each_batch(game_details, warehouse, GAME_FACTS.name, apply)
+    return for_each_batch(game_details, warehouse, GAME_FACTS.name, upsert, set_aside)
 
 
 def player_history(player_seasons: DataFrame, warehouse: Warehouse, as_of: int) -> DataStreamWriter:

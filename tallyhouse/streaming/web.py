@@ -10,9 +10,9 @@ from tallyhouse.functions import bitmaps
 from tallyhouse.models import events
 from tallyhouse.models.activity import HOST_HITS, USER_DATELIST
 from tallyhouse.models.events import HIT_KEY
-from tallyhouse.session import cached
+from tallyhouse.periods import months_of
 from tallyhouse.sources.raw import SCHEMAS
-from tallyhouse.sources.tables import TableSpec, partitions_of
+from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import VisitLedger, batch_table, for_each_batch
 
@@ -47,24 +47,36 @@ BROWSER_DAYS = TableSpec(
 )
 
 
-def distinct_hits(web_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def distinct_hits(
+    web_events: DataFrame, warehouse: Warehouse, broadcast_limit: int = 1_000_000
+) -> DataStreamWriter:
     """Append each hit once to a table stored by day; quarantine rows without user or time.
 
     A batch is compared with the stored hits of its own days, so a copy is recognised however
-    late it arrives.
+    late it arrives. A batch of at most `broadcast_limit` rows broadcasts its event times first,
+    so that only the few stored hits that share one are shuffled.
     """
     table, quarantine = warehouse.table(DISTINCT_HITS), warehouse.table(INCOMPLETE_EVENTS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
         incomplete = F.isnull("user_id") | F.isnull("event_time")
         quarantine.replace(batch.where(incomplete), batch_id=batch_id)
-        with cached(events.hits(batch, "user_id").select(*HIT_KEY, "date").distinct()) as hits:
-            stored = table.read(**partitions_of(hits, ["date"])).where(F.col("batch_id") < batch_id)
-            same_hit = [hits[column].eqNullSafe(stored[column]) for column in HIT_KEY]
-            new_hits = hits.join(stored, same_hit, "left_anti")
-            table.replace(new_hits.hint("rebalance", "date"), batch_id=batch_id)
 
-    return for_each_batch(web_events, warehouse, DISTINCT_HITS.name, apply)
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        hits = events.hits(batch, "user_id").select(*HIT_KEY, "date")
+        size, days = hits.agg(F.count("*"), F.collect_set("date")).first()
+        stored = table.read(date=days)
+        if size <= broadcast_limit:
+            stored = stored.join(F.broadcast(hits.select("event_time")), "event_time", "left_semi")
+        first_seen = (
+            stored.unionByName(hits.withColumn("batch_id", F.lit(batch_id)))
+            .groupBy(*HIT_KEY, "date")
+            .agg(F.min("batch_id").alias("batch_id"))
+        )
+        new_hits = first_seen.where(F.col("batch_id") == batch_id)
+        table.replace(new_hits.hint("rebalance", "date"), batch_id=batch_id)
+
+    return for_each_batch(web_events, warehouse, DISTINCT_HITS.name, append_new, set_aside)
 
 
 def user_activity(web_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -92,9 +104,12 @@ def host_arrays(web_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     ledger = VisitLedger(warehouse, "host_visits", "host", ("hits",))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        totals = ledger.add(events.visits(batch, "host"), batch_id)
-        visits = totals.withColumn("visitors", F.isnotnull("user_id").cast("int"))
-        table.merge(arrays.day_totals(visits), arrays.patch)
+        days = ledger.record(events.visits(batch, "host"), batch_id)
+        visits = ledger.totals(days).withColumn("visitors", F.isnotnull("user_id").cast("int"))
+        table.rewrite(
+            lambda stored: arrays.merge_counts(stored, arrays.build(visits)),
+            month_start=months_of(days),
+        )
 
     needed = events.hits(web_events, "host").select("host", "date", "user_id")
     return for_each_batch(needed, warehouse, LIVE_HOST_ARRAYS.name, apply)
@@ -111,16 +126,19 @@ def browser_activity(
     ledger = VisitLedger(warehouse, "browser_visits", "browser_type", ("hits", "late_hits"))
     late = events.is_late()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
         late_events.replace(batch.where(late), batch_id=batch_id)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
         device_visits = (
             events.hits(batch, "user_id", "device_id")
             .groupBy("device_id", "date", "user_id")
             .agg(F.count_if(~late).alias("hits"), F.count_if(late).alias("late_hits"))
         )
         visits = events.with_browser(device_visits, devices, events.UNKNOWN_BROWSER)
-        table.upsert(
-            ledger.add(visits, batch_id)
+        days = ledger.record(visits, batch_id)
+        recounted = (
+            ledger.totals(days)
             .groupBy("date", "browser_type")
             .agg(
                 F.sum("hits").alias("hits"),
@@ -129,5 +147,9 @@ def browser_activity(
                 F.trunc("date", "month").alias("month_start"),
             )
         )
+        table.rewrite(
+            lambda stored: stored.where(~F.col("date").isin(days)).unionByName(recounted),
+            month_start=months_of(days),
+        )
 
-    return for_each_batch(web_events, warehouse, BROWSER_DAYS.name, apply)
+    return for_each_batch(web_events, warehouse, BROWSER_DAYS.name, count, set_aside)
