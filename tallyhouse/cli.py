@@ -28,7 +28,10 @@ from tallyhouse.streaming import sports, web
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns 0, or 1 if the warehouse refused it."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if "model" in options and catalog.is_yearly(options.model) != isinstance(options.period, int):
+        parser.error(f"{options.period} is not a period of {options.model}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:

@@ -46,11 +46,13 @@ def segment_users(
     bitmaps = RollingBitmap(("user_id",), "pattern")
     users = bitmaps.snapshot(hits.where(F.col("date") >= first_day), month.replace(day=length))
     with cached(users):
-        if users.isEmpty():
+        patterns = users.groupBy("pattern").count()
+        clusters = min(segments, patterns.count())
+        if clusters < 2:
             labelled = users.withColumn("segment", F.lit(0))
         else:
-            kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005, weightCol="count")
-            model = kmeans.fit(users.groupBy("pattern").count().select(flags, "count"))
+            kmeans = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.005, weightCol="count")
+            model = kmeans.fit(patterns.select(flags, "count"))
             labelled = model.setPredictionCol("segment").transform(users.select("*", flags))
         assignments.replace(labelled, month_start=first_day)
 

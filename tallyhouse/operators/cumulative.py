@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.constraints import guard
 from tallyhouse.operators.joins import new, old, pair_up
 from tallyhouse.operators.spans import split_by_age, valid_until
 
@@ -24,7 +25,8 @@ class CumulativeDimension:
     - the latest label,
     - `idle`, the periods since the latest delivery, and `active`, whether that is 0.
 
-    `step`, `snapshot` and `snapshots` are three ways to the same rows.
+    `step`, `snapshot` and `snapshots` are three ways to the same rows. None of them hides a
+    repeated delivery: `step` repeats its key and the others fail.
     """
 
     keys: tuple[str, ...]
@@ -73,8 +75,10 @@ class CumulativeDimension:
                 F.flatten(in_order[self.history]).alias(self.history),
                 F.max_by(self.label, delivered).alias(self.label),
                 F.max(delivered).alias("_delivered"),
+                (F.size(F.array_distinct(in_order[self.period])) < F.count("*")).alias("_repeats"),
             )
         )
+        states = guard(states, {"repeated delivery": "_repeats"}, self.keys)
         return self._with_recency(states.withColumn(self.period, F.lit(period)))
 
     def snapshots(self, deliveries: DataFrame, first: int | None, last: int) -> DataFrame:
@@ -88,14 +92,14 @@ class CumulativeDimension:
             .orderBy(self.period)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        states = deliveries.where(F.col(self.period) <= last).select(
+        states = self._timeline(deliveries, last).select(
             *self.keys,
             *(F.first(name, ignorenulls=True).over(so_far).alias(name) for name in self.static),
             F.flatten(F.collect_list(self.history).over(so_far)).alias(self.history),
             self.label,
             F.col(self.period).alias("_delivered"),
             F.greatest(self.period, F.lit(first)).alias("_from"),
-            valid_until(self.keys, self.period, last).alias("_until"),
+            "_until",
         )
         return self._with_recency(
             states.where(F.col("_from") <= F.col("_until")).withColumn(
@@ -105,10 +109,7 @@ class CumulativeDimension:
 
     def spans(self, deliveries: DataFrame, last: int, start: str, end: str) -> DataFrame:
         """Label and activity through `last`: a span per delivery and one per idle stretch."""
-        timeline = deliveries.where(F.col(self.period) <= last).withColumn(
-            "_until", valid_until(self.keys, self.period, last)
-        )
-        added = (self.active, start, end)
+        timeline, added = self._timeline(deliveries, last), (self.active, start, end)
         spans = split_by_age(timeline, self.period, "_until", _ACTIVE_THEN_IDLE, added)
         return spans.select(*self.keys, self.label, *added)
 
@@ -121,6 +122,13 @@ class CumulativeDimension:
         first, last = (F.try_element_at(self.history, F.lit(end))[field] for end in (1, -1))
         return last / F.when(first == 0, 1).otherwise(first)
 
+    def _timeline(self, deliveries: DataFrame, last: int) -> DataFrame:
+        timeline = deliveries.where(F.col(self.period) <= last).withColumn(
+            "_until", valid_until(self.keys, self.period, last)
+        )
+        rules = {"repeated delivery": f"_until < `{self.period}`"}
+        return guard(timeline, rules, [*self.keys, self.period])
+
     def _with_recency(self, states: DataFrame) -> DataFrame:
         idle = F.col(self.period) - F.col("_delivered")
         return states.select(

@@ -2,6 +2,8 @@
 
 from tallyhouse.models import activity, actors, games, players
 from tallyhouse.models.kinds import HistoryModel, MonthlyModel, SnapshotModel
+from tallyhouse.operators.cumulative import CumulativeDimension
+from tallyhouse.operators.history import History
 from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
@@ -38,6 +40,11 @@ TABLES = {
 _LOADS = {SnapshotModel: SnapshotLoad, HistoryModel: HistoryLoad, MonthlyModel: MonthlyLoad}
 
 
+def is_yearly(name: str) -> bool:
+    """Whether the periods of one of the `MODELS` are years rather than days."""
+    return isinstance(MODELS[name].operator, CumulativeDimension | History)
+
+
 def load_named(name: str, sources: Sources, warehouse: Warehouse) -> Load:
     """The load of one of the `MODELS`. All have `seed`, `load` and `catch_up`."""
     model = MODELS[name]

@@ -51,9 +51,9 @@ class HistoryLoad:
         self.table.publish(rows, as_of)
 
     def seed_from_snapshots(self, as_of: int) -> None:
-        """Build the history from the dimension's stored snapshots, which must have no gap."""
+        """Build the history from the dimension's stored snapshots, which must all be there."""
         loaded = self.dimension.table.loaded_periods()
-        if missing := set(span(min([*loaded, as_of]), as_of)) - set(loaded):
+        if missing := set(self.dimension.source_periods(as_of)) - set(loaded):
             raise MissingPeriod(f"{self.dimension.table.spec.name} lacks {sorted(missing)}")
         versions = self._history.snapshot(self.dimension.table.read(), as_of)
         self.table.publish(self._as_rows(versions, as_of), as_of)

@@ -44,7 +44,7 @@ class SnapshotLoad:
 
     def backfill(self, last: Period, first: Period | None = None) -> None:
         """Build all snapshots from `first`, by default the sources' earliest period, in one job."""
-        periods = span(self._earliest(last) if first is None else first, last)
+        periods = (self.source_periods(last) or [last]) if first is None else span(first, last)
         log.info("Backfilling %d snapshots of %s", len(periods), self.model.table.name)
         self.table.publish(self.model.operator.snapshots(self.rows, first, last), periods)
 
@@ -54,7 +54,7 @@ class SnapshotLoad:
         An empty table starts at the sources' earliest period.
         """
         loaded = self.table.loaded_periods()
-        pending = span(shift(loaded[-1], 1) if loaded else self._earliest(through), through)
+        pending = span(shift(loaded[-1], 1), through) if loaded else self.source_periods(through)
         for period in pending:
             if not loaded and period == pending[0]:
                 self.seed(period)
@@ -62,6 +62,7 @@ class SnapshotLoad:
                 self.load(period)
         return pending
 
-    def _earliest(self, latest: Period) -> Period:
-        """The sources' earliest period, or `latest` if they start later or are empty."""
-        return self.rows.agg(F.least(F.min(self.model.operator.period), F.lit(latest))).first()[0]
+    def source_periods(self, through: Period) -> list[Period]:
+        """All periods from the sources' earliest one through the given one."""
+        earliest = self.rows.agg(F.min(self.model.operator.period)).first()[0]
+        return [] if earliest is None else span(earliest, through)

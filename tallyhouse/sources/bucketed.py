@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.sql import column_list, literal
+from tallyhouse.periods import Period
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.tables import SnapshotTable, TableSpec, period_of
 
@@ -28,15 +29,21 @@ class Bucketing:
 
 
 class BucketedTable(SnapshotTable):
-    """A snapshot table whose files are bucketed and sorted by the columns `spec.bucket_by`."""
+    """A snapshot table whose files are bucketed and sorted by the columns `spec.bucket_by`.
+
+    Each snapshot notes its number of buckets. One that was written with another number, or with
+    none, is read as plain files, so a table can change its layout from one load to the next.
+    """
 
     def __init__(
         self, spark: SparkSession, files: Files, path: str, spec: TableSpec, bucketing: Bucketing
     ):
         super().__init__(spark, files, path, spec)
         self._buckets = bucketing.buckets
+        self._bucket_marker = f"_BUCKETS_{bucketing.buckets}"
         self._name = f"`{bucketing.database}`.`{spec.name}`"
-        entity = column_list(spec.bucket_by)
+        entity, location = column_list(spec.bucket_by), files.qualified(path)
+        identity = f"snapshot table in {location} with {self._buckets} buckets"
         files.make_folder(path)
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self._name} ({spec.columns})
@@ -44,21 +51,28 @@ class BucketedTable(SnapshotTable):
             OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY ({column_list(spec.partition_by)})
             CLUSTERED BY ({entity}) SORTED BY ({entity}) INTO {self._buckets} BUCKETS
-            LOCATION {literal(files.qualified(path))}
-            COMMENT {literal(self._identity())}
+            LOCATION {literal(location)}
+            COMMENT {literal(identity)}
         """)
-        if spark.catalog.getTable(self._name).description != self._identity():
-            raise SchemaMismatch(f"{self._name} exists, but is not the {self._identity()}")
+        if spark.catalog.getTable(self._name).description != identity:
+            raise SchemaMismatch(f"{self._name} exists, but is not the {identity}")
 
     def colocate(self, rows: DataFrame) -> DataFrame:
         """`rows` partitioned like the stored ones, which costs nothing if they already are."""
         return rows.repartition(self._buckets, *self.spec.bucket_by)
 
-    def _identity(self) -> str:
-        return f"snapshot table in {self._files.qualified(self.path)} with {self._buckets} buckets"
+    def _mark_loaded(self, period: Period) -> None:
+        self._files.touch(f"{self._folder(period)}/{self._bucket_marker}")
+        super()._mark_loaded(period)
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        bucketed = [self._files.exists(f"{folder}/{self._bucket_marker}") for folder in folders]
+        if not (folders and all(bucketed)):
+            return super()._scan(folders)
+        # The folders are the truth; the catalog may be younger than they are.
         periods = [period_of(folder) for folder in folders]
+        partitions = (f"PARTITION (`{self._period_column}` = '{period}')" for period in periods)
+        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(partitions)}")
         rows = self._spark.table(self._name).where(F.col(self._period_column).isin(periods))
         # A union keeps the partitioning of its inputs only if their columns carry no table name.
         return rows.toDF(*rows.columns)

@@ -91,8 +91,7 @@ class Table:
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> None:
         """Replace the partitions in `scope` by what `change` makes of their stored rows."""
-        self.recover()
-        self.replace(change(self.read(**scope)), **scope)
+        self.replace(change(self._read_to_replace(scope)), **scope)
 
     def upsert(self, updates: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Insert new keys and update stored ones, in `columns` only if those are given.
@@ -118,12 +117,11 @@ class Table:
         their size; while they are small, the other stored rows are copied without a shuffle.
         """
         on = list(on or self.spec.key)
-        self.recover()
         with cached(changes):
             scope = partitions_of(changes, self.spec.partition_by)
             if not all(scope.values()):
                 return
-            stored, changed = self.read(**scope), changes.select(*on).distinct()
+            stored, changed = self._read_to_replace(scope), changes.select(*on).distinct()
             merged = self.spec.checked(combine(stored.join(changed, on, "left_semi"), changes))
             self._commit(stored.join(changed, on, "left_anti").unionByName(merged), scope)
 
@@ -140,6 +138,10 @@ class Table:
                     log.warning("Completing the interrupted write of %s", target)
                     self._files.move(staged, target)
 
+    def _read_to_replace(self, scope: Scope) -> DataFrame:
+        self.recover()
+        return self.read(**scope)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(self.spec.columns)
         return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
@@ -192,12 +194,11 @@ class SnapshotTable(Table):
 
     def is_loaded(self, period: Period) -> bool:
         """Whether the snapshot of `period` is complete."""
-        return self._files.exists(self._marker(period))
+        return self._files.exists(f"{self._folder(period)}/{_LOADED}")
 
     def snapshot(self, period: Period) -> DataFrame:
         """The rows of one period. Refuses a period that is not completely stored."""
-        if not self.is_loaded(period):
-            raise MissingPeriod(f"{self.spec.name} has no complete snapshot of {period}")
+        self._require_loaded(period)
         return self.read(**{self._period_column: period})
 
     def publish(self, rows: DataFrame, period: Period | list[Period]) -> None:
@@ -209,14 +210,26 @@ class SnapshotTable(Table):
         (column,) = self.spec.partition_by
         return column
 
-    def _marker(self, period: Period | str) -> str:
-        return f"{self.path}/{self._period_column}={period}/{_LOADED}"
+    def _folder(self, period: Period) -> str:
+        return f"{self.path}/{self._period_column}={period}"
+
+    def _require_loaded(self, period: Period) -> None:
+        if not self.is_loaded(period):
+            raise MissingPeriod(f"{self.spec.name} has no complete snapshot of {period}")
+
+    def _mark_loaded(self, period: Period) -> None:
+        self._files.touch(f"{self._folder(period)}/{_LOADED}")
+
+    def _read_to_replace(self, scope: Scope) -> DataFrame:
+        for period in _as_list(scope[self._period_column]):
+            self._require_loaded(period)
+        return self.read(**scope)
 
     def _commit(self, rows: DataFrame, scope: Scope) -> None:
         written = _as_list(scope[self._period_column])
         super()._commit(rows, scope)
         for period in written:
-            self._files.touch(self._marker(period))
+            self._mark_loaded(period)
 
     def _current_folders(self, scope: Scope) -> list[str]:
         return sorted(set(self._folders(scope, _LOADED)) - set(self._folders(scope, _RETIRED)))

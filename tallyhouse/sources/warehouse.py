@@ -10,7 +10,7 @@ from tallyhouse.sources.tables import SnapshotTable, Table, TableSpec
 class Warehouse:
     """The tables under `root`. All state lives in that folder, none in this object.
 
-    A warehouse must be opened with the same `bucketing`, or none, for as long as it is loaded.
+    With `bucketing`, the snapshot tables that declare `bucket_by` are written in buckets.
     """
 
     def __init__(self, spark: SparkSession, root: str, bucketing: Bucketing | None = None):

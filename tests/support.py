@@ -1,8 +1,10 @@
 """Helpers for comparing results, with one another and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.queries.statements import statement
 from tallyhouse.sources.raw import SCHEMAS
+from tallyhouse.sources.tables import Table
 
 
 def run_statement(name: str, source_dir: str) -> pa.Table:
@@ -44,10 +47,23 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert rows(actual, *expected.columns) == rows(expected)
 
 
+def data_files(table: Table, partition: str = "") -> set[Path]:
+    """The Parquet files of a table or one partition. Every write names its files anew."""
+    return set(Path(table.path, partition).rglob("*.parquet"))
+
+
+def planned(frame: DataFrame) -> str:
+    """The physical plan of `frame`, with nothing abbreviated."""
+    in_full = {"spark.sql.maxMetadataStringLength": "10000"}
+    with settings(frame.sparkSession, in_full), redirect_stdout(io.StringIO()) as output:
+        frame.explain()
+    return output.getvalue()
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan of `frame` as adaptive execution left it."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+    return planned(frame).split("== Initial Plan")[0]
 
 
 @contextmanager
