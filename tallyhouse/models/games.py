@@ -87,31 +87,38 @@ def with_headers(lines: DataFrame, games: DataFrame) -> DataFrame:
     return joined.withColumn("reason", first_problem(problems)).drop("_listed")
 
 
-def judged_lines(game_details: DataFrame, games: DataFrame) -> DataFrame:
-    """One line per game, team and player, with a `reason` on those that do not become facts.
+def rejected_keys(game_details: DataFrame, games: DataFrame) -> DataFrame:
+    """Each game, team and player whose lines give no fact, as the struct `key`, with the `reason`.
 
     A team can have two games on one date. The fact key has room for one, so the lowest game id
     wins and a player's other lines are rejected as `second_game`.
     """
-    lines = with_headers(smallest_row(game_details, LINE_KEY, LINE_COLUMNS), games)
+    keys = with_headers(game_details.select(*LINE_KEY), games).distinct()
     game = F.col("game_id")
-    # Rejected lines compete with nothing. Keeping their games apart avoids a pile of null keys.
+    # Rejected keys compete with nothing. Keeping their games apart avoids a pile of nulls.
     rivals = Window.partitionBy(
         "game_date_est", "team_id", "player_id", F.when(F.isnotnull("reason"), game)
     )
-    beaten = F.when(game > F.min(game).over(rivals), "second_game")
-    return lines.withColumn("reason", F.coalesce("reason", beaten))
+    reason = F.coalesce("reason", F.when(game > F.min(game).over(rivals), "second_game"))
+    return keys.select(F.struct(*LINE_KEY).alias("key"), reason.alias("reason")).dropna()
+
+
+def rejected_lines(game_details: DataFrame, keys: DataFrame) -> DataFrame:
+    """The winning line of each of the rejected `keys`, with its `reason`."""
+    # Unlike single columns, structs are equal where both hold a null.
+    lines = game_details.withColumn("key", F.struct(*LINE_KEY)).join(keys, "key").drop("key")
+    return smallest_row(lines, LINE_KEY, LINE_COLUMNS)
 
 
 def as_facts(lines: DataFrame) -> DataFrame:
-    """The lines without a `reason`, in the columns of the fact table."""
+    """The lines with headers and without a `reason`, all of them, in the fact table's columns."""
     return _derived(_renamed(lines))
 
 
 def game_facts(
     game_details: DataFrame, games: DataFrame, last_needed: str = LINE_ORDER[-1]
 ) -> DataFrame:
-    """The facts straight from the sources, in one shuffle and without rejected lines.
+    """The winning line of each game date, team and player, as a fact.
 
     Which line wins is settled column by column, so the columns after the last one that a report
     uses cannot change its result. Naming that one as `last_needed` leaves out the later ones and

@@ -1,19 +1,31 @@
 """The batch loads of the game fact table and of its reduced form."""
 
+import logging
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.models import games
-from tallyhouse.session import cached
+from tallyhouse.session import cached, run_together
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_game_facts(sources: Sources, warehouse: Warehouse) -> None:
     """Rebuild the fact table, and quarantine each line that cannot enter it with the reason."""
-    with cached(games.judged_lines(sources["game_details"], sources["games"])) as lines:
-        warehouse.table(games.REJECTED_LINES).replace(lines.where(F.isnotnull("reason")))
-        warehouse.table(games.GAME_FACTS).replace(games.as_facts(lines))
+    lines, headers = sources["game_details"], sources["games"]
+
+    def write_facts() -> None:
+        warehouse.table(games.GAME_FACTS).replace(games.game_facts(lines, headers))
+
+    def write_rejects() -> None:
+        with cached(games.rejected_keys(lines, headers)) as keys:
+            # Once Spark has measured the keys, it fetches a few lines without shuffling them all.
+            log.info("Rejecting %d box-score lines", keys.count())
+            warehouse.table(games.REJECTED_LINES).replace(games.rejected_lines(lines, keys))
+
+    run_together(warehouse.spark, [write_facts, write_rejects])
 
 
 def load_player_months(facts: DataFrame, warehouse: Warehouse) -> None:

@@ -87,7 +87,8 @@ def metric_arrays_late_upsert(
 
 def stream_host_reduced(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's month arrays of hits and visitors as maintained from the event stream."""
-    return streamed(spark, source_dir, "web_events", web.host_arrays, web.LIVE_HOST_ARRAYS)
+    warehouse = streamed(spark, source_dir, "web_events", web.host_arrays)
+    return warehouse.table(web.LIVE_HOST_ARRAYS).read()
 
 
 def metric_arrays_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -117,5 +117,4 @@ def activity_bitmap_daily_roll(
 
 def stream_user_datelist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's active dates and bitmap as maintained from the event stream."""
-    users = streamed(spark, source_dir, "web_events", web.user_activity, web.LIVE_USERS)
-    return users.drop("shard")
+    return web.current_users(streamed(spark, source_dir, "web_events", web.user_activity))

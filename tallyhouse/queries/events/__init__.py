@@ -44,14 +44,15 @@ def approx_host_rolling_visitors(spark: SparkSession, source_dir: str) -> DataFr
 
 def stream_web_events_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """The table of distinct hits as maintained from the event stream."""
-    hits = streamed(spark, source_dir, "web_events", web.distinct_hits, web.DISTINCT_HITS)
-    return hits.drop("batch_id")
+    warehouse = streamed(spark, source_dir, "web_events", web.distinct_hits)
+    return warehouse.table(web.DISTINCT_HITS).read().drop("batch_id")
 
 
 def stream_browser_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily hits, users and late hits per browser as maintained from the event stream."""
     job = partial(web.browser_activity, devices=read_source(spark, source_dir, "devices"))
-    return streamed(spark, source_dir, "web_events", job, web.BROWSER_DAYS).drop("month_start")
+    warehouse = streamed(spark, source_dir, "web_events", job)
+    return warehouse.table(web.BROWSER_DAYS).read().drop("month_start")
 
 
 def _stored_sketches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,8 +35,8 @@ def game_facts_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_game_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The game fact table as maintained from lines and their repeats streaming in."""
     job = partial(sports.game_facts, games=read_source(spark, source_dir, "games"))
-    facts = streamed(spark, source_dir, "game_details", job, games.GAME_FACTS)
-    return games.dimensions_and_measures(facts)
+    warehouse = streamed(spark, source_dir, "game_details", job)
+    return games.dimensions_and_measures(warehouse.table(games.GAME_FACTS).read())
 
 
 def player_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:

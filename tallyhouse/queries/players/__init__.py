@@ -135,8 +135,8 @@ def player_attributes_scd(spark: SparkSession, source_dir: str, season: int = SE
 
 def stream_players_scd(spark: SparkSession, source_dir: str, as_of: int = SEASON) -> DataFrame:
     """The type 2 history as maintained from season rows that stream in out of order."""
-    job = partial(player_history, as_of=as_of)
-    return streamed(spark, source_dir, "player_seasons", job, LIVE_PLAYERS_SCD).drop("as_of")
+    warehouse = streamed(spark, source_dir, "player_seasons", partial(player_history, as_of=as_of))
+    return warehouse.table(LIVE_PLAYERS_SCD).read().drop("as_of")
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:

@@ -15,7 +15,6 @@ from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.replay import replay
-from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -63,13 +62,9 @@ def upserted(
 
 
 def streamed(
-    spark: SparkSession,
-    source_dir: str,
-    source: str,
-    job: Callable[..., DataStreamWriter],
-    output: TableSpec,
-) -> DataFrame:
-    """The table `output` after `source` was replayed to `job`, with one stop and restart."""
+    spark: SparkSession, source_dir: str, source: str, job: Callable[..., DataStreamWriter]
+) -> Warehouse:
+    """The warehouse after `source` was replayed to `job`, with one stop and restart."""
     warehouse = Warehouse.scratch(spark)
     replay(Sources(spark, source_dir), source, warehouse, partial(job, warehouse=warehouse))
-    return warehouse.table(output).read()
+    return warehouse

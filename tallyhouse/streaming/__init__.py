@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep warehouse tables up to date.
 
 Each job takes a streaming DataFrame and returns a writer, to which the caller adds a trigger. No
-row is ever too late for these tables, so a watermark could never expire anything. The jobs
-therefore keep their state in partitioned tables, of which a batch reads only what it touches.
-Applying a batch twice has the effect of applying it once, so a restart neither loses nor doubles.
+row is ever too late for these tables, so a watermark could never expire anything. State that grows
+with the events is therefore kept in partitioned tables, of which a batch reads only what it
+touches. Applying a batch twice has the effect of applying it once, so a restart neither loses nor
+doubles rows.
 """

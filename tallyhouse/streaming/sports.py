@@ -16,6 +16,7 @@ from tallyhouse.models.games import (
 )
 from tallyhouse.models.players import PLAYERS_SCD, season_deliveries
 from tallyhouse.operators.dedup import smallest_row
+from tallyhouse.sources.tables import partitions_of
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.batches import batch_table, for_each_batch
 
@@ -31,11 +32,12 @@ def game_facts(game_details: DataFrame, games: DataFrame, warehouse: Warehouse)
     """
     table, quarantine = warehouse.table(GAME_FACTS), warehouse.table(REJECTED_STREAM_LINES)
 
-    def winners(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return smallest_row(stored.unionByName(arrived), FACT_KEY, LINE_ORDER)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(as_facts(with_headers(batch, games)), winners)
+        arrived = as_facts(with_headers(batch, games))
+        table.rewrite(
+            lambda stored: smallest_row(stored.unionByName(arrived), FACT_KEY, LINE_ORDER),
+            **partitions_of(arrived, GAME_FACTS.partition_by),
+        )
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         rejected = with_headers(batch, games).where(F.isnotnull("reason"))

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import bitmaps
 from tallyhouse.models import events
-from tallyhouse.models.activity import HOST_HITS, USER_DATELIST
+from tallyhouse.models.activity import HOST_HITS
 from tallyhouse.models.events import HIT_KEY
+from tallyhouse.operators.dedup import top_rows
 from tallyhouse.periods import months_of
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.tables import TableSpec
@@ -24,15 +25,10 @@ DISTINCT_HITS = batch_table(
 INCOMPLETE_EVENTS = batch_table("incomplete_events", SCHEMAS["web_events"])
 LATE_EVENTS = batch_table("late_events", SCHEMAS["web_events"])
 
-LIVE_USERS = TableSpec(
-    name="live_user_activity",
-    columns="""
-        user_id string, dates_active array<date>, last_active date, datelist_int bigint, shard int
-    """,
-    partition_by=("shard",),
-    key=("shard", "user_id"),
+USER_CHANGES = batch_table(
+    "user_activity_changes",
+    "user_id string, dates_active array<date>, last_active date, datelist_int bigint",
 )
-USER_SHARDS = 8
 
 LIVE_HOST_ARRAYS = replace(HOST_HITS.table, name="live_host_arrays")
 
@@ -79,23 +75,44 @@ def distinct_hits(
     return for_each_batch(web_events, warehouse, DISTINCT_HITS.name, append_new, set_aside)
 
 
-def user_activity(web_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each user's active dates, latest day and the bitmap as of that day up to date."""
-    table, lists = warehouse.table(LIVE_USERS), USER_DATELIST.operator
-    shard = F.pmod(F.hash("user_id"), F.lit(USER_SHARDS))
-    dates = F.col(lists.dates)
+def user_activity(
+    web_events: DataFrame, warehouse: Warehouse, compact_every: int = 24
+) -> DataStreamWriter:
+    """Keep each user's active dates, latest day and the bitmap as of that day up to date.
 
-    def merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        users = lists.merge(stored, arrived).withColumn("last_active", F.get(dates, 0))
-        bits = bitmaps.pack(dates, F.col("last_active"))
-        return users.withColumns({"datelist_int": bits, "shard": shard})
+    The dates live in Spark's state store, one entry per user, so a batch costs only as much as
+    the users it touches. Their rows are added to a table of changes, which `current_users`
+    reads, and which is folded to one row per user after every `compact_every` batches.
+    """
+    table = warehouse.table(USER_CHANGES)
+    dates = F.col("dates_active")
+    users = (
+        events.hits(web_events, "user_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_set("date"), asc=False).alias("dates_active"))
+        .select(
+            F.col("user_id").cast("string"),
+            dates,
+            dates[0].alias("last_active"),
+            bitmaps.pack(dates, dates[0]).alias("datelist_int"),
+        )
+    )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = lists.collect(events.user_days_by_text_id(batch))
-        table.merge(arrived.withColumn("shard", shard), merged)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        def stamped(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("batch_id", F.lit(batch_id))
 
-    needed = web_events.select("user_id", "event_time")
-    return for_each_batch(needed, warehouse, LIVE_USERS.name, apply)
+        if (batch_id + 1) % compact_every:
+            table.replace(changed, batch_id=batch_id)
+        else:
+            table.rewrite(lambda stored: stamped(_latest(stored.unionByName(stamped(changed)))))
+
+    return for_each_batch(users, warehouse, USER_CHANGES.name, store).outputMode("update")
+
+
+def current_users(warehouse: Warehouse) -> DataFrame:
+    """The latest row of every user that the job `user_activity` has stored."""
+    return _latest(warehouse.table(USER_CHANGES).read())
 
 
 def host_arrays(web_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -153,3 +170,8 @@ def browser_activity(
         )
 
     return for_each_batch(web_events, warehouse, BROWSER_DAYS.name, count, set_aside)
+
+
+def _latest(user_changes: DataFrame) -> DataFrame:
+    newest = top_rows(user_changes, ["user_id"], [F.desc("batch_id")], 1, "_rank")
+    return newest.drop("_rank", "batch_id")

@@ -68,9 +68,12 @@ def test_distinct_hits(run_with_a_crash, assert_stated, awkward, warehouse, broa
     assert_same_rows(warehouse.table(web.INCOMPLETE_EVENTS).read(), incomplete)
 
 
-def test_user_activity(run_with_a_crash, assert_stated, warehouse):
-    run_with_a_crash("web_events", web.user_activity)
-    assert_stated(warehouse.table(web.LIVE_USERS).read(), "stream_user_datelist")
+@pytest.mark.parametrize("compact_every, batches_left", [(2, [1, 2]), (3, [2]), (9, [0, 1, 2])])
+def test_user_activity(run_with_a_crash, assert_stated, warehouse, compact_every, batches_left):
+    run_with_a_crash("web_events", partial(web.user_activity, compact_every=compact_every))
+    assert_stated(web.current_users(warehouse), "stream_user_datelist")
+    changes = warehouse.table(web.USER_CHANGES).read()
+    assert sorted({row.batch_id for row in changes.collect()}) == batches_left
 
 
 def test_host_arrays(run_with_a_crash, assert_stated, warehouse):
