@@ -16,6 +16,7 @@ from tallyhouse.operators.audits import lookup
 from tallyhouse.plans import catalog, daily, late
 from tallyhouse.plans.audits import audit_keys
 from tallyhouse.plans.facts import load_game_facts
+from tallyhouse.plans.ingest import store_events_by_day
 from tallyhouse.plans.rebuild import Horizon, inventory, rebuild
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.reports import quality
@@ -61,6 +62,15 @@ class Commands:
         daily.run_day(self._sources, self._warehouse, self._options.day)
         self._print(daily.day_summary(self._warehouse, self._options.day))
 
+    def reload(self) -> None:
+        """Load a range of days into the five core activity tables again."""
+        daily.reload_days(self._sources, self._warehouse, self._options.first, self._options.last)
+
+    def partition_events(self) -> None:
+        """Copy the event log into a folder per day, from which daily loads read only their day."""
+        target = Warehouse(self._spark, self._options.target)
+        store_events_by_day(self._sources["web_events"], target)
+
     def seed(self) -> None:
         """Build one model as of a period from the sources, so that loads can follow."""
         self._load.seed(self._options.period)
@@ -189,6 +199,14 @@ def _parser() -> ArgumentParser:
     added.add_argument("--day", type=day, required=True, help="last event day to cover")
 
     command(Commands.daily).add_argument("day", type=day)
+
+    added = command(Commands.reload)
+    added.add_argument("first", type=day)
+    added.add_argument("last", type=day, help="the latest loaded day")
+
+    added = command(Commands.partition_events, warehouse=False)
+    added.add_argument("target", help="the new source folder")
+
     command(Commands.facts)
     for run in (Commands.seed, Commands.load, Commands.catch_up):
         model_command(run, list(catalog.MODELS))

@@ -3,9 +3,14 @@
 from collections.abc import Iterable
 
 
+def quoted(column: str) -> str:
+    """A column name that may be a keyword or hold any character."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def column_list(columns: Iterable[str]) -> str:
     """Column names, quoted and separated by commas."""
-    return ", ".join(f"`{column}`" for column in columns)
+    return ", ".join(map(quoted, columns))
 
 
 def literal(text: str) -> str:

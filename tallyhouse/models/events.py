@@ -16,10 +16,15 @@ HIT_KEY = (*PAGE_KEY, "event_time")
 UNKNOWN_BROWSER = "unknown"
 
 
+def event_day(web_events: DataFrame) -> Column:
+    """A row's day. In a log that is stored by day, a filter on it skips the other days' folders."""
+    return F.col("event_date") if "event_date" in web_events.columns else F.to_date("event_time")
+
+
 def hits(web_events: DataFrame, *required: str) -> DataFrame:
     """The rows that have an event time and the `required` columns, with their day as `date`."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in ("event_time", *required))
-    return web_events.where(complete).withColumn("date", F.to_date("event_time"))
+    return web_events.where(complete).withColumn("date", event_day(web_events))
 
 
 def latest_day(web_events: DataFrame, *required: str) -> date | None:

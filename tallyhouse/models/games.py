@@ -93,7 +93,7 @@ def rejected_keys(game_details: DataFrame, games: DataFrame) -> DataFrame:
     A team can have two games on one date. The fact key has room for one, so the lowest game id
     wins and a player's other lines are rejected as `second_game`.
     """
-    keys = with_headers(game_details.select(*LINE_KEY), games).distinct()
+    keys = with_headers(game_details.select(*LINE_KEY).distinct(), games)
     game = F.col("game_id")
     # Rejected keys compete with nothing. Keeping their games apart avoids a pile of nulls.
     rivals = Window.partitionBy(

@@ -16,7 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import ConstraintViolation
-from tallyhouse.functions.sql import column_list, literal
+from tallyhouse.functions.sql import column_list, literal, quoted
 
 Rules = Mapping[str, str]
 
@@ -30,7 +30,7 @@ def key_rules(key: Sequence[str]) -> Rules:
     sorted by key within each task, which also gives stored files tight value ranges.
     """
     return {
-        "incomplete key": " OR ".join(f"`{column}` IS NULL" for column in key),
+        "incomplete key": " OR ".join(f"{quoted(column)} IS NULL" for column in key),
         "repeated key": f"count(*) OVER (PARTITION BY {column_list(key)}) > 1",
     }
 
@@ -38,7 +38,7 @@ def key_rules(key: Sequence[str]) -> Rules:
 def label_rules(labels: Mapping[str, Sequence[str]]) -> Rules:
     """Each of the given columns must hold one of its labels, or null."""
     return {
-        f"unknown {column}": f"`{column}` NOT IN ({', '.join(map(literal, allowed))})"
+        f"unknown {column}": _outside(quoted(column), allowed)
         for column, allowed in labels.items()
     }
 
@@ -67,3 +67,9 @@ def reporting_violations(subject: str) -> Iterator[None]:
         if problem is None:
             raise
         raise ConstraintViolation(f"{subject}: {problem[1]}") from error
+
+
+def _outside(column: str, allowed: Sequence[str]) -> str:
+    if not allowed:
+        return f"{column} IS NOT NULL"
+    return f"{column} NOT IN ({', '.join(map(literal, allowed))})"

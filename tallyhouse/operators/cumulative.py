@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.constraints import guard
 from tallyhouse.operators.joins import new, old, pair_up
 from tallyhouse.operators.spans import split_by_age, valid_until
@@ -126,7 +127,7 @@ class CumulativeDimension:
         timeline = deliveries.where(F.col(self.period) <= last).withColumn(
             "_until", valid_until(self.keys, self.period, last)
         )
-        rules = {"repeated delivery": f"_until < `{self.period}`"}
+        rules = {"repeated delivery": f"_until < {quoted(self.period)}"}
         return guard(timeline, rules, [*self.keys, self.period])
 
     def _with_recency(self, states: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import quoted
+
 
 def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct `keys`, with the number of rows merged into each as `copies`."""
@@ -36,8 +38,8 @@ def smallest_row_with_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     window would gather a key's rows in one task, so the row is picked by an aggregate: a flag in
     front of each value makes nulls sort last inside the struct.
     """
-    values = [column for column in rows.columns if column not in keys]
-    sortable = ", ".join(f"`{column}` IS NULL, `{column}`" for column in values)
+    values = [quoted(column) for column in rows.columns if column not in keys]
+    sortable = ", ".join(f"{column} IS NULL, {column}" for column in values)
     return (
         count_copies(rows, rows.columns)
         .groupBy(*keys)
@@ -46,5 +48,5 @@ def smallest_row_with_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.sum("copies").alias("copies"),
             F.count("*").alias("variants"),
         )
-        .select(*keys, *(f"_row.`{column}`" for column in values), "copies", "variants")
+        .select(*keys, *(f"_row.{column}" for column in values), "copies", "variants")
     )

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import column_list
+from tallyhouse.functions.sql import column_list, quoted
 from tallyhouse.operators.constraints import guard
 from tallyhouse.operators.joins import lookup_join, new, old, pair_up
 from tallyhouse.periods import Period, shift
@@ -145,7 +145,7 @@ class History:
 
     def require_unbroken(self, versions: DataFrame) -> DataFrame:
         """Guard against versions of an entity that overlap or leave a gap."""
-        start, end = f"`{self.start}`", f"`{self.end}`"
+        start, end = quoted(self.start), quoted(self.end)
         end_before = f"lag({end}) OVER (PARTITION BY {column_list(self.keys)} ORDER BY {start})"
         rules = {
             "version ends before it starts": f"{end} < {start}",

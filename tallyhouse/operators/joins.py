@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import column_list
+from tallyhouse.functions.sql import column_list, quoted
 
 
 def pair_up(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -16,30 +16,47 @@ def pair_up(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataF
     partitioned, and the key check before a write would then shuffle every row a second time.
     A key that is repeated on either side stays repeated, for that check to find.
     """
+    key_columns = list(map(quoted, keys))
 
     def packed(rows: DataFrame, name: str, side: int) -> DataFrame:
-        values = column_list([column for column in rows.columns if column not in keys])
-        return rows.select(*keys, F.expr(f"struct({values}) AS {name}"), F.expr(f"{side} AS _side"))
+        values = column_list(column for column in rows.columns if column not in keys)
+        return rows.selectExpr(*key_columns, f"struct({values}) AS {name}", f"{side} AS _side")
 
     first, second = packed(stored, "old", 0), packed(arrived, "new", 1)
     in_turn = f"OVER (PARTITION BY {column_list(keys)} ORDER BY _side)"
-    pairs = first.unionByName(second, allowMissingColumns=True).select(
-        *keys,
+    pairs = first.unionByName(second, allowMissingColumns=True).selectExpr(
+        *key_columns,
         "old",
-        F.expr(f"coalesce(new, lead(new) {in_turn}) AS new"),
-        F.expr(f"lag(_side) {in_turn} < _side AS _taken"),
+        f"coalesce(new, lead(new) {in_turn}) AS new",
+        f"lag(_side) {in_turn} < _side AS _taken",
     )
     return pairs.where("_taken IS NOT TRUE").drop("_taken")
 
 
 def old(column: str) -> Column:
     """A column of the stored side of `pair_up`; null for a new key."""
-    return F.col(f"old.{column}")
+    return F.expr(f"old.{quoted(column)}")
 
 
 def new(column: str) -> Column:
     """A column of the arrived side of `pair_up`; null for a key for which nothing arrived."""
-    return F.col(f"new.{column}")
+    return F.expr(f"new.{quoted(column)}")
+
+
+def upsert(
+    stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """`stored` with new keys inserted and known ones updated, in `columns` only if those are given.
+
+    A key that `updates` holds twice comes out twice.
+    """
+
+    def value(name: str) -> Column:
+        takes_update = F.isnotnull("new") if columns is None or name in columns else F.isnull("old")
+        return F.when(takes_update, new(name)).otherwise(old(name)).alias(name)
+
+    merged = (name if name in keys else value(name) for name in stored.columns)
+    return pair_up(stored, updates.select(*stored.columns), keys).select(*merged)
 
 
 def lookup_join(
@@ -53,20 +70,3 @@ def lookup_join(
     split over several tasks.
     """
     return rows.join(lookup.hint("rebalance"), on, how)
-
-
-def overwrite_columns(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The rows of `updates`, where a stored key keeps its stored values outside `columns`."""
-    kept = [column for column in updates.columns if column not in (*keys, *columns)]
-    is_new = F.isnull("old")
-    return (
-        pair_up(stored, updates, keys)
-        .where(F.isnotnull("new"))
-        .select(
-            *keys,
-            *map(new, columns),
-            *(F.when(is_new, new(name)).otherwise(old(name)).alias(name) for name in kept),
-        )
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.slots import month_array, slots_through, with_slot
+from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.constraints import guard
 from tallyhouse.operators.joins import new, old, pair_up
 
@@ -30,7 +31,7 @@ class Measure:
     def total(self, day: int) -> str:
         """SQL that aggregates the rows whose `_day` is `day` to their slot."""
         if self.amount:
-            total = f"sum(if(_day = {day}, coalesce(`{self.amount}`, 0), 0))"
+            total = f"sum(if(_day = {day}, coalesce({quoted(self.amount)}, 0), 0))"
         else:
             total = f"count(if(_day = {day}, 1, NULL))"
         return f"{total} > 0" if self.presence else total
@@ -107,7 +108,7 @@ def sum_slots(arrays: DataFrame, keys: Sequence[str], array: str) -> DataFrame:
     group = [*keys, "month_start"]
     shortest, longest = F.min(F.size(array)), F.max(F.size(array))
     sums = arrays.groupBy(*group).agg(
-        month_array(lambda day: f"sum(get(`{array}`, {day - 1}))", longest).alias(array),
+        month_array(lambda day: f"sum(get({quoted(array)}, {day - 1}))", longest).alias(array),
         (shortest != longest).alias("_ragged"),
     )
     return guard(sums, {"arrays of different lengths": "_ragged"}, group).drop("_ragged")

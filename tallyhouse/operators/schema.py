@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tallyhouse.errors import SchemaMismatch
+from tallyhouse.functions.sql import quoted
 
 Parsers = Mapping[str, Callable[[Column], Column]]
 
@@ -30,7 +31,7 @@ def require_types(rows: DataFrame, schema: StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+    return rows.selectExpr(*map(quoted, schema.names))
 
 
 def conform(

@@ -1,5 +1,6 @@
 """The daily run, which loads one day of web events into the five core activity tables."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,8 +15,9 @@ from tallyhouse.models.activity import (
     USER_DATELIST,
     USER_HITS,
 )
+from tallyhouse.models.events import event_day
 from tallyhouse.operators.audits import by_table
-from tallyhouse.periods import shift
+from tallyhouse.periods import shift, span
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.reports.loads import control_total, count_sum
@@ -25,6 +27,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 DATELISTS = (USER_DATELIST, DEVICE_DATELIST, PAGE_DATELIST)
 MONTH_ARRAYS = (USER_HITS, PAGE_HITS)
+TABLES = tuple(model.table.name for model in (*DATELISTS, *MONTH_ARRAYS))
 
 
 def activity_loads(sources: Sources, warehouse: Warehouse) -> dict[str, SnapshotLoad | MonthlyLoad]:
@@ -49,19 +52,25 @@ def run_day(
 
     Each table records its own finished days, so a restart does only what is left. Nothing is
     written unless all pending tables have the previous day. `stop_after` ends the run after that
-    many tables. The day's events are read once for all of them.
+    many tables.
     """
-    todays_events = sources["web_events"].where(F.to_date("event_time") == day)
-    loads = activity_loads(sources.replacing(web_events=todays_events), warehouse)
+    loads = activity_loads(sources, warehouse)
     pending = [name for name, load in loads.items() if not load.is_loaded(day)]
     previous_day = shift(day, -1)
     if behind := [name for name in pending if not loads[name].is_loaded(previous_day)]:
         raise MissingPeriod(f"{previous_day} is not stored in {', '.join(behind)}")
 
-    pending = pending[:stop_after]
-    with cached(todays_events):
-        run_together(warehouse.spark, [partial(loads[name].load, day) for name in pending])
-    return pending
+    _load_day(sources, warehouse, day, pending[:stop_after])
+    return pending[:stop_after]
+
+
+def reload_days(sources: Sources, warehouse: Warehouse, first: date, last: date) -> None:
+    """Load a range of days into all five tables again, to take in events that came late.
+
+    Each snapshot builds on the one before, so `last` should be the latest loaded day.
+    """
+    for day in span(first, last):
+        _load_day(sources, warehouse, day, TABLES)
 
 
 def day_summary(warehouse: Warehouse, day: date) -> DataFrame:
@@ -82,3 +91,11 @@ def day_summary(warehouse: Warehouse, day: date) -> DataFrame:
             warehouse.table(model.table).read(**month), count_sum(model.operator.measures[0].array)
         )
     return by_table(totals)
+
+
+def _load_day(sources: Sources, warehouse: Warehouse, day: date, tables: Sequence[str]) -> None:
+    """Load `day` into `tables` side by side, reading its events once for all of them."""
+    log = sources["web_events"]
+    with cached(log.where(event_day(log) == day)) as events:
+        loads = activity_loads(sources.replacing(web_events=events), warehouse)
+        run_together(warehouse.spark, [partial(loads[name].load, day) for name in tables])

@@ -14,7 +14,6 @@ from tallyhouse.errors import MissingPeriod
 from tallyhouse.models.kinds import HistoryModel
 from tallyhouse.periods import span
 from tallyhouse.plans.snapshots import SnapshotLoad
-from tallyhouse.session import cached
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -90,13 +89,14 @@ class HistoryLoad:
         log.info("Restating %s as of %s for %s", self.model.table.name, as_of, late_period)
         keys, deliveries = list(self._history.keys), self.dimension.rows
         affected = deliveries.where(F.col(self._history.period) == late_period).select(*keys)
-        before = self.table.snapshot(as_of).join(affected, keys, "left_semi")
-        rebuilt = self.model.versions(deliveries.join(affected, keys, "left_semi"), as_of)
+        stored = self.table.snapshot(as_of)
+        before, others = (stored.join(affected, keys, how) for how in ("left_semi", "left_anti"))
+        after = self.model.versions(deliveries.join(affected, keys, "left_semi"), as_of)
+
         scope = {"as_of": as_of, "late_period": late_period}
-        with cached(self._as_rows(rebuilt, as_of)) as after:
-            changes = self.model.stamped(self._history.difference(before, after), as_of)
-            self._restatements.replace(changes, **scope)
-            self.table.merge(after, lambda stored, versions: versions, on=keys)
+        changes = self.model.stamped(self._history.difference(before, after), as_of)
+        self._restatements.replace(changes, **scope)
+        self.table.publish(others.unionByName(self._as_rows(after, as_of)), as_of)
         return self._restatements.read(**scope).select(*self._history.columns, "change")
 
     def drift(self, as_of: int) -> DataFrame:

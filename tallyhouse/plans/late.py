@@ -56,7 +56,6 @@ def repair_user_hits(
     corrected rows, with their `late_hits` and the `action`, which is `inserted` or `updated`.
     """
     load, repairs = MonthlyLoad(USER_HITS, sources, warehouse), warehouse.table(ARRAY_REPAIRS)
-    load.table.recover()
     hits, stored = load.rows, load.read()
     if first_month is not None:
         first_day = first_month.replace(day=1)

@@ -12,8 +12,8 @@ from tallyhouse.models.actors import ACTORS, ACTORS_SCD
 from tallyhouse.models.games import GAME_FACTS
 from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.operators.audits import by_table
+from tallyhouse.plans import daily
 from tallyhouse.plans.catalog import table_named
-from tallyhouse.plans.daily import DATELISTS, MONTH_ARRAYS, activity_loads
 from tallyhouse.plans.facts import load_game_facts
 from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.session import run_together
@@ -23,7 +23,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 CORE_TABLES = (
     *(model.table.name for model in (PLAYERS, PLAYERS_SCD, ACTORS, ACTORS_SCD)),
-    *(model.table.name for model in (*DATELISTS, *MONTH_ARRAYS)),
+    *daily.TABLES,
     GAME_FACTS.name,
 )
 
@@ -86,7 +86,7 @@ def _stages(
     """The tables that read only sources, and then the histories, which read stored dimensions."""
     players = HistoryLoad(PLAYERS_SCD, sources, warehouse)
     actors = HistoryLoad(ACTORS_SCD, sources, warehouse)
-    activity = activity_loads(sources, warehouse)
+    activity = daily.activity_loads(sources, warehouse)
     from_sources = {
         PLAYERS.table.name: partial(players.dimension.backfill, horizon.season),
         ACTORS.table.name: partial(actors.dimension.backfill, horizon.film_year),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import events, visitors
 from tallyhouse.operators.dedup import count_copies
+from tallyhouse.plans.ingest import EVENTS_BY_DAY, store_events_by_day
 from tallyhouse.queries.scratch import streamed
 from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
@@ -18,6 +19,14 @@ def web_events_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_copies(hits, events.HIT_KEY)
 
 
+def web_events_partition_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the whole log in a folder per day; the stored rows per day, null for no event time."""
+    warehouse = Warehouse.scratch(spark)
+    store_events_by_day(read_source(spark, source_dir, "web_events"), warehouse)
+    days = warehouse.table(EVENTS_BY_DAY).read().groupBy("event_date").count()
+    return days.withColumnRenamed("count", "row_count")
+
+
 def device_events_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct hit of a user and listed device, with the device's browser."""
     sources, key = Sources(spark, source_dir), ("user_id", "device_id")

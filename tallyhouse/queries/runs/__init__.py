@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.models.events import latest_day
 from tallyhouse.periods import shift
 from tallyhouse.plans import daily
 from tallyhouse.plans.rebuild import Horizon, inventory, rebuild
@@ -26,18 +27,15 @@ def web_models_daily_run(
 
 
 def warehouse_full_rebuild(
-    spark: SparkSession,
-    source_dir: str,
-    season: int = SEASON,
-    film_year: int = YEAR,
-    day: date = date(2023, 2, 3),
+    spark: SparkSession, source_dir: str, season: int = SEASON, film_year: int = YEAR
 ) -> DataFrame:
     """Rebuild the ten core tables, stopping after six; what each table holds in the end.
 
-    `built_after_restart` marks the tables that were left for the second call.
+    The activity tables cover the whole event log. `built_after_restart` marks the tables that
+    were left for the second call.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    horizon = Horizon(season, film_year, day)
+    horizon = Horizon(season, film_year, latest_day(sources["web_events"]) or date.today())
     rebuild(sources, warehouse, horizon, "full", stop_after=6)
     resumed = rebuild(sources, warehouse, horizon, "full")
     return inventory(warehouse).withColumn("built_after_restart", F.col("table_name").isin(resumed))

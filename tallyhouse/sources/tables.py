@@ -20,10 +20,9 @@ from pyspark.sql.types import StructType
 from tallyhouse import periods
 from tallyhouse.errors import MissingPeriod
 from tallyhouse.operators.constraints import guard, key_rules, label_rules, reporting_violations
-from tallyhouse.operators.joins import overwrite_columns
+from tallyhouse.operators.joins import upsert
 from tallyhouse.operators.schema import require_types
 from tallyhouse.periods import Period
-from tallyhouse.session import cached
 from tallyhouse.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -84,10 +83,13 @@ class Table:
     def replace(self, rows: DataFrame, **scope: object) -> None:
         """Check `rows` and make them the whole content of the partitions in `scope`, or of all.
 
-        A partition column for which `scope` gives a single value is filled with that value.
+        A partition column for which `scope` gives a single value is filled with that value. Where
+        it gives a list, rows with another value are refused.
         """
-        fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
-        self._commit(self.spec.checked(self.colocate(rows).withColumns(fixed)), scope)
+        listed = {name: list(map(str, of)) for name, of in scope.items() if isinstance(of, list)}
+        fixed = {name: F.lit(value) for name, value in scope.items() if name not in listed}
+        checked = self.spec.checked(self.colocate(rows).withColumns(fixed))
+        self._commit(guard(checked, label_rules(listed), self.spec.partition_by), scope)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> None:
         """Replace the partitions in `scope` by what `change` makes of their stored rows."""
@@ -96,40 +98,15 @@ class Table:
     def upsert(self, updates: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Insert new keys and update stored ones, in `columns` only if those are given.
 
-        Updates that hold a key twice are refused.
-        """
-        if columns is None:
-            self.merge(updates, lambda stored, changes: changes)
-        else:
-            key = self.spec.key
-            self.merge(updates, lambda stored, rows: overwrite_columns(stored, rows, key, columns))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        on: Sequence[str] | None = None,
-    ) -> None:
-        """Replace the stored rows that match `changes` by `combine(those rows, changes)`.
-
-        Rows match on the columns `on`, by default the key; these must decide a row's partition.
-        Only partitions with changes are rewritten. The changes are cached first, so Spark knows
-        their size; while they are small, the other stored rows are copied without a shuffle.
-        """
-        on = list(on or self.spec.key)
-        with cached(changes):
-            scope = partitions_of(changes, self.spec.partition_by)
-            if not all(scope.values()):
-                return
-            stored, changed = self._read_to_replace(scope), changes.select(*on).distinct()
-            merged = self.spec.checked(combine(stored.join(changed, on, "left_semi"), changes))
-            self._commit(stored.join(changed, on, "left_anti").unionByName(merged), scope)
-
-    def recover(self) -> None:
-        """Finish a swap that was cut off between taking a partition away and moving the new one in.
-
-        A writer calls this before it reads rows that it is going to replace.
+        Only partitions with updates are read and rewritten. A key held twice is refused.
         """
+        self.rewrite(
+            lambda stored: upsert(stored, self.colocate(updates), self.spec.key, columns),
+            **partitions_of(updates, self.spec.partition_by),
+        )
+
+    def _finish_interrupted_swap(self) -> None:
+        """Move in complete partitions whose write stopped just after taking the old ones away."""
         for success in self._files.glob(f"{self.path}/{_STAGING}/_SUCCESS"):
             staging = posixpath.dirname(success)
             for staged in self._files.glob(f"{staging}/{self._pattern({})}"):
@@ -139,7 +116,7 @@ class Table:
                     self._files.move(staged, target)
 
     def _read_to_replace(self, scope: Scope) -> DataFrame:
-        self.recover()
+        self._finish_interrupted_swap()
         return self.read(**scope)
 
     def _scan(self, folders: list[str]) -> DataFrame:

@@ -55,15 +55,17 @@ def player_history(player_seasons: DataFrame, warehouse: Warehouse, as_of: int)
     table, history = warehouse.table(LIVE_PLAYERS_SCD), PLAYERS_SCD.operator
     season = F.explode(F.sequence(history.start, history.end)).alias(history.period)
 
-    def rebuilt(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        known = stored.where("is_active").select("player_name", season, "scoring_class", "as_of")
-        deliveries = known.unionByName(arrived).repartition("player_name").distinct()
-        return PLAYERS_SCD.stamped(PLAYERS_SCD.versions(deliveries, as_of), as_of)
+    def restated(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        touched, others = (stored.join(arrived, "player_name", how) for how in ("semi", "anti"))
+        known = touched.where("is_active").select("player_name", season, "scoring_class")
+        # A replayed batch brings seasons that are known already.
+        seasons = known.unionByName(arrived).repartition("player_name").distinct()
+        versions = PLAYERS_SCD.versions(seasons, as_of)
+        return others.unionByName(PLAYERS_SCD.stamped(versions, as_of))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, rebuilt, on=history.keys)
+        table.rewrite(lambda stored: restated(stored, batch), as_of=as_of)
 
-    arriving = season_deliveries(player_seasons.where(F.col("season") <= as_of)).select(
-        "player_name", history.period, "scoring_class", F.lit(as_of).alias("as_of")
-    )
+    deliveries = season_deliveries(player_seasons.where(F.col("season") <= as_of))
+    arriving = deliveries.select("player_name", history.period, "scoring_class")
     return for_each_batch(arriving, warehouse, f"{LIVE_PLAYERS_SCD.name}-{as_of}", apply)

@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingPeriod
+from tallyhouse.models.events import is_late
 from tallyhouse.plans import daily
 from tallyhouse.plans.audits import OFFENDING_KEYS, audit_keys
 from tallyhouse.plans.catalog import load_named, table_named
@@ -63,6 +65,20 @@ def test_a_restarted_daily_run_leaves_finished_tables_alone(awkward, warehouse):
     assert daily.run_day(awkward, warehouse, january(31)) == []
 
 
+def test_reloading_days_takes_in_their_late_events(awkward, awkward_dir, warehouse):
+    missed = is_late() & (F.to_date("event_time") >= january(30))
+    incomplete = awkward.replacing(web_events=awkward["web_events"].where(~missed))
+    daily.seed_activity(incomplete, warehouse, january(29))
+    for day in (january(30), january(31)):
+        daily.run_day(incomplete, warehouse, day)
+    before = rows(daily.day_summary(warehouse, january(31)))
+
+    daily.reload_days(awkward, warehouse, january(30), january(31))
+    summary = daily.day_summary(warehouse, january(31))
+    assert rows(summary) != before
+    assert_same_table(summary.toArrow(), run_statement("web_models_daily_run", awkward_dir))
+
+
 def test_a_daily_run_writes_nothing_if_any_table_lacks_the_previous_day(awkward, warehouse):
     ready = load_named("user_cumulated", awkward, warehouse)
     ready.seed(january(30))

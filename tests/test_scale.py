@@ -9,13 +9,24 @@ from tallyhouse.models import activity, events
 from tallyhouse.models.actors import ACTORS, ACTORS_SCD
 from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.periods import shift
+from tallyhouse.plans import daily
+from tallyhouse.plans.ingest import store_events_by_day
 from tallyhouse.plans.late import repair_user_datelists
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.bucketed import Bucketing
+from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 from tests.samples import january
-from tests.support import assert_same_rows, data_files, final_plan, planned, settings
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    data_files,
+    final_plan,
+    planned,
+    run_statement,
+    settings,
+)
 
 READ_ONLY = """
     active_users_daily_series actor_comebacks actor_lookup approx_daily_hits_quantiles
@@ -67,6 +78,22 @@ def test_a_day_filter_reaches_the_scan_as_a_time_range(awkward):
     assert "ReadSchema: struct<user_id:decimal(38,0),event_time:timestamp_ntz>" in plan
 
 
+def test_a_daily_run_opens_only_its_own_day_of_a_log_stored_by_day(
+    spark, awkward, awkward_dir, warehouse, tmp_path
+):
+    daily.seed_activity(awkward, warehouse, january(30))
+    store_events_by_day(awkward["web_events"], Warehouse(spark, str(tmp_path)))
+    by_day = Sources(spark, str(tmp_path), devices=awkward["devices"])
+    assert_same_rows(by_day["web_events"], awkward["web_events"])
+    for path in tmp_path.glob("web_events.parquet/*/*.parquet"):
+        if path.parent.name != "event_date=2023-01-31":
+            path.write_bytes(b"corruption made up for the test")
+
+    daily.run_day(by_day, warehouse, january(31))
+    summary = daily.day_summary(warehouse, january(31)).toArrow()
+    assert_same_table(summary, run_statement("web_models_daily_run", awkward_dir))
+
+
 def test_the_actor_history_gathers_no_films(awkward):
     plan = planned(ACTORS_SCD.versions(ACTORS.feed(awkward), 1976))
     assert "collect_list" not in plan

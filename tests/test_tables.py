@@ -2,6 +2,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -65,6 +66,26 @@ def test_a_broken_rule_is_named_and_changes_nothing(table, things, write, bad_ro
     assert rows(table.read()) == STORED
 
 
+def test_rows_outside_the_replaced_partitions_are_refused(table, things):
+    with pytest.raises(ConstraintViolation, match="unknown year"):
+        table.replace(things((7, 2000, "a", "stray")), year=[2001, 2002])
+    assert rows(table.read()) == STORED
+
+
+def test_a_task_that_dies_while_rewriting_its_own_input_leaves_no_trace(spark, warehouse):
+    table = warehouse.table(TableSpec("numbers", "id bigint, year int", ("year",)))
+    table.replace(spark.range(50_000, numPartitions=2), year=2000)
+
+    @F.udf("bigint")
+    def negated(number):
+        if number % 25_000 == 24_999 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failure made up for the test")
+        return -number
+
+    table.rewrite(lambda stored: stored.withColumn("id", negated("id")), year=2000)
+    assert sorted(row.id for row in table.read().collect()) == list(range(-49_999, 1))
+
+
 def test_missing_and_mistyped_columns_are_refused(table, things):
     with pytest.raises(SchemaMismatch, match="id is bigint.*note is missing"):
         table.replace(things().withColumn("id", F.col("id").cast("bigint")).drop("note"))
