@@ -6,12 +6,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import periods
 from tallyhouse.errors import WarehouseError
-from tallyhouse.models.events import is_late
+from tallyhouse.models.events import event_day, is_late
 from tallyhouse.operators.audits import lookup
 from tallyhouse.plans import catalog, daily, late
 from tallyhouse.plans.audits import audit_keys
@@ -28,7 +29,7 @@ from tallyhouse.streaming import sports, web
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. Returns 0, or 1 if the warehouse refused it."""
+    """Run one command. Returns 0, or 1 if it was refused or names something that is not there."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if "model" in options and catalog.is_yearly(options.model) != isinstance(options.period, int):
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         options.run(Commands(spark or build_session(), options))
-    except WarehouseError as error:
+    except (WarehouseError, AnalysisException) as error:
         print(f"tallyhouse: {error}", file=sys.stderr)
         return 1
     return 0
@@ -92,14 +93,16 @@ class Commands:
         load_game_facts(self._sources, self._warehouse)
 
     def restate(self) -> None:
-        """Restate a type 2 history for a period whose rows came late."""
-        self._print(self._load.restate(self._options.period, self._options.as_of))
+        """Restate a dimension and its type 2 history for a period whose rows came late."""
+        load, options = self._load, self._options
+        load.dimension.backfill(options.as_of, first=options.period)
+        self._print(load.restate(options.period, options.as_of))
 
     def repair(self) -> None:
         """Merge late events into a day's user date lists and into the users' hit arrays."""
         sources, warehouse, options = self._sources, self._warehouse, self._options
-        recent = F.to_date("event_time") >= options.since
-        late_events = sources["web_events"].where(recent & is_late())
+        log = sources["web_events"]
+        late_events = log.where((event_day(log) >= options.since) & is_late())
         self._print(late.repair_user_datelists(late_events, warehouse, options.day))
         self._print(late.repair_user_hits(sources, warehouse, options.since))
 
@@ -139,7 +142,8 @@ class Commands:
         rows = catalog.table_named(self._options.table, self._warehouse).read()
         for condition in self._options.conditions:
             column, _, text = condition.partition("=")
-            rows = lookup(rows, **{column: F.lit(text).cast(rows.schema[column].dataType)})
+            (field,) = rows.select(column).schema
+            rows = lookup(rows, **{column: F.lit(text).cast(field.dataType)})
         self._print(rows)
 
     def query(self) -> None:

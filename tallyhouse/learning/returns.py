@@ -68,7 +68,7 @@ def describe_users(user_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 def train(user_days: DataFrame, warehouse: Warehouse, day: date) -> bool:
     """Fit the model of `day` on outcomes known by then and save it.
 
-    Returns False, and saves nothing, unless both users who returned and others can be seen.
+    Returns False, and saves nothing, if no user was known a week before.
     """
     cutoffs = [shift(day, -WEEK_DAYS * weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
     described = describe_users(user_days.where(F.col("date") <= day), cutoffs)
@@ -76,7 +76,7 @@ def train(user_days: DataFrame, warehouse: Warehouse, day: date) -> bool:
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     with cached(described.selectExpr(*_FEATURES, "double(returned) AS label")) as examples:
-        if examples.agg(F.min("label") < F.max("label")).first()[0] is not True:
+        if examples.isEmpty():
             return False
         _store(warehouse, day).save(Pipeline(stages=[assembler, regression]).fit(examples))
     return True

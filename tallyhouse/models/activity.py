@@ -165,6 +165,11 @@ BROWSER_DATELIST_MAPS = TableSpec(
 )
 
 
+def host_hit_arrays(web_events: DataFrame) -> DataFrame:
+    """The hosts' hit arrays alone. Without visitors, no row has to be shuffled by user."""
+    return MonthlyArrays(("host",), (Measure("hit_array"),)).build(events.hits(web_events, "host"))
+
+
 def browser_datelist_maps(sources: Sources, day: date) -> DataFrame:
     """One row per user that maps each browser to its active days up to `day`, across devices.
 

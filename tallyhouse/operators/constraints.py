@@ -49,10 +49,12 @@ def guard(rows: DataFrame, rules: Rules, show: Sequence[str]) -> DataFrame:
         return rows
     cases = " ".join(f"WHEN {broken} THEN {literal(name)}" for name, broken in rules.items())
     values = f"to_json(struct({column_list(show)}), map('ignoreNullFields', 'false'))"
-    error = f"raise_error(concat('{_PREFIX}', _problem, ' ', {values}))"
+    # Naming the task also pins the guard: Spark moves no filter that depends on the task, and so
+    # cannot push it down to rows that a join or another filter would have removed.
+    message = f"concat('{_PREFIX}', _problem, ' ', {values}, ' in task ', spark_partition_id())"
     return (
         rows.selectExpr("*", f"CASE {cases} END AS _problem")
-        .where(f"if(_problem IS NULL, true, {error} IS NULL)")
+        .where(f"if(_problem IS NULL, true, raise_error({message}) IS NULL)")
         .drop("_problem")
     )
 

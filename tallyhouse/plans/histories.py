@@ -84,7 +84,8 @@ class HistoryLoad:
         """Rebuild the stored versions of the entities with rows in a period that came late.
 
         Other entities keep their rows. Returns the versions that were `removed` and `added`,
-        which are recorded in a table of their own before the history changes.
+        which are recorded in a table of their own before the history changes. The dimension's
+        own snapshots are left to `dimension.backfill`.
         """
         log.info("Restating %s as of %s for %s", self.model.table.name, as_of, late_period)
         keys, deliveries = list(self._history.keys), self.dimension.rows

@@ -7,6 +7,7 @@ load has to scan all of it. On a log with a folder per day it opens one folder.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import WarehouseError
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -21,5 +22,8 @@ EVENTS_BY_DAY = TableSpec(
 
 def store_events_by_day(web_events: DataFrame, target: Warehouse) -> None:
     """Copy every row of a log into a folder per day, in files of even size also for busy days."""
+    table = target.table(EVENTS_BY_DAY)
+    if target.files.glob(f"{table.path}/*.parquet"):
+        raise WarehouseError(f"{table.path} holds a flat log; choose another target")
     dated = web_events.withColumn("event_date", F.to_date("event_time"))
-    target.table(EVENTS_BY_DAY).replace(dated.hint("rebalance", "event_date"))
+    table.replace(dated.hint("rebalance", "event_date"))

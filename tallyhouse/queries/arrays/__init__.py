@@ -12,6 +12,7 @@ from tallyhouse.models.activity import (
     USER_DATELIST,
     USER_HITS,
     USER_URLS,
+    host_hit_arrays,
 )
 from tallyhouse.operators.audits import by_table, greatest_value, length_histogram
 from tallyhouse.periods import shift
@@ -19,7 +20,7 @@ from tallyhouse.plans.late import repair_user_hits
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.queries.scratch import streamed, upserted
 from tallyhouse.reports import traffic
-from tallyhouse.sources.raw import Sources
+from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import web
 
@@ -110,9 +111,9 @@ def array_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_rolling_week_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's trailing seven-day hits and weekly growth, across month ends."""
-    sources = Sources(spark, source_dir)
-    last_day = greatest_value(events.hits(sources["web_events"], "host"), "date")
-    return traffic.rolling_week_hits(HOST_HITS.arrays(sources), last_day)
+    web_events = read_source(spark, source_dir, "web_events")
+    last_day = greatest_value(events.hits(web_events, "host"), "date")
+    return traffic.rolling_week_hits(host_hit_arrays(web_events), last_day)
 
 
 def host_top_pages(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:

@@ -86,8 +86,8 @@ class Table:
         A partition column for which `scope` gives a single value is filled with that value. Where
         it gives a list, rows with another value are refused.
         """
-        listed = {name: list(map(str, of)) for name, of in scope.items() if isinstance(of, list)}
-        fixed = {name: F.lit(value) for name, value in scope.items() if name not in listed}
+        fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
+        listed = {name: list(map(str, scope[name])) for name in scope if name not in fixed}
         checked = self.spec.checked(self.colocate(rows).withColumns(fixed))
         self._commit(guard(checked, label_rules(listed), self.spec.partition_by), scope)
 
@@ -120,8 +120,10 @@ class Table:
         return self.read(**scope)
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self.spec.columns)
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
+        if not folders:
+            return self._spark.createDataFrame([], self.spec.schema).limit(0)
+        reader = self._spark.read.schema(self.spec.columns).option("basePath", self.path)
+        return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -40,6 +40,18 @@ def test_a_refusal_is_explained_and_fails_the_command(run, capsys):
     assert "players has no complete snapshot of 2021" in capsys.readouterr().err
 
 
+def test_an_unknown_column_is_explained(spark, warehouse, capsys):
+    assert main(["show", "players", "height=2", "--warehouse", warehouse.root], spark) == 1
+    assert "`height` cannot be resolved" in capsys.readouterr().err
+
+
+def test_a_flat_log_is_not_partitioned_into_its_own_folder(spark, awkward, tmp_path):
+    awkward["web_events"].write.parquet(str(tmp_path / "web_events.parquet"))
+    command = ["partition-events", "--sources", str(tmp_path)]
+    assert main([*command, str(tmp_path)], spark) == 1
+    assert main([*command, str(tmp_path / "by_day")], spark) == 0
+
+
 @pytest.mark.parametrize("command", ["seed players 2023-01-01", "seed host_arrays 2023"])
 def test_a_period_of_the_wrong_kind_is_rejected(run, command):
     with pytest.raises(SystemExit):

@@ -67,7 +67,7 @@ def test_every_known_user_gets_flags_and_a_probability(request, spark, folder):
 
 
 @pytest.mark.parametrize(
-    "days", [[[24]], [[1], [2]], [[17, 20], [17]], [[16, 20], [11]]], ids=str
+    "days", [[[24]], [[17]], [[1], [2]], [[17, 20], [17]], [[16, 20], [11]]], ids=str
 )
 def test_too_little_history_still_scores_every_user(spark, tmp_path, days):
     log = [hit(user, str(january(day))) for user, own in enumerate(days) for day in own]
@@ -75,6 +75,13 @@ def test_too_little_history_still_scores_every_user(spark, tmp_path, days):
     assert [0 <= row.probability <= 1 for row in scores] == [True] * len(days)
 
 
+@pytest.mark.parametrize("days, rate", [([3, 10, 17, 24], 1.0), ([1], 0.0)])
+def test_users_who_all_behave_alike_get_their_observed_rate(spark, tmp_path, days, rate):
+    log = [hit(user, str(january(day))) for user in range(5) for day in days]
+    scores = user_return_model(spark, write_sources(tmp_path, {"web_events": log}))
+    assert rows(scores, "probability") == [(rate,)] * 5
+
+
 def test_the_forecast_beats_repeating_the_last_season(forecasts):
     played = forecasts.dropna(subset="actual_pts")
     baseline = ((played.last_pts - played.actual_pts) ** 2).mean()

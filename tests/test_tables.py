@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -72,6 +73,13 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, things):
     assert rows(table.read()) == STORED
 
 
+def test_rows_that_a_join_drops_are_not_checked(spark, table, warehouse):
+    wanted = spark.createDataFrame([("two",)], "note string")
+    other = warehouse.table(replace(SPEC, name="other", key=(), labels={"grade": ("b",)}))
+    other.replace(table.read().join(wanted, "note"), year=[2001])
+    assert rows(other.read()) == [STORED[2]]
+
+
 def test_a_task_that_dies_while_rewriting_its_own_input_leaves_no_trace(spark, warehouse):
     table = warehouse.table(TableSpec("numbers", "id bigint, year int", ("year",)))
     table.replace(spark.range(50_000, numPartitions=2), year=2000)
