@@ -57,6 +57,7 @@ GAME_FACTS = TableSpec(
     """,
     partition_by=("game_month",),
     key=("game_month", *FACT_KEY),
+    rebalance=True,
 )
 
 REJECTED_LINES = TableSpec(
@@ -72,6 +73,7 @@ PLAYER_MONTHS = TableSpec(
     """,
     partition_by=("month_start",),
     key=("player_id", "month_start"),
+    rebalance=True,
 )
 
 

@@ -106,6 +106,7 @@ CONFORMED_SEASONS = TableSpec(
     columns=f"{_CONFORMED_COLUMNS}, cast_failed boolean",
     partition_by=("season",),
     key=("player_name", "season"),
+    rebalance=True,
 )
 
 

@@ -17,6 +17,7 @@ EVENTS_BY_DAY = TableSpec(
     name="web_events.parquet",
     columns=f"{SCHEMAS['web_events']}, event_date date",
     partition_by=("event_date",),
+    rebalance=True,
 )
 
 
@@ -25,5 +26,4 @@ def store_events_by_day(web_events: DataFrame, target: Warehouse) -> None:
     table = target.table(EVENTS_BY_DAY)
     if target.files.glob(f"{table.path}/*.parquet"):
         raise WarehouseError(f"{table.path} holds a flat log; choose another target")
-    dated = web_events.withColumn("event_date", F.to_date("event_time"))
-    table.replace(dated.hint("rebalance", "event_date"))
+    table.replace(web_events.withColumn("event_date", F.to_date("event_time")))

@@ -41,6 +41,9 @@ class TableSpec:
 
     `key` must be unique and free of nulls; a table without one may repeat rows. `labels` lists
     the allowed values of class columns. `bucket_by` applies in a warehouse that uses buckets.
+
+    Set `rebalance` where one write spreads thinly over many partitions. At the price of a shuffle,
+    the number of files then follows the data's size instead of tasks times partitions.
     """
 
     name: str
@@ -49,6 +52,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     labels: Mapping[str, Sequence[str]] = field(default_factory=dict)
     bucket_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -89,7 +93,10 @@ class Table:
         fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
         listed = {name: list(map(str, scope[name])) for name in scope if name not in fixed}
         checked = self.spec.checked(self.colocate(rows).withColumns(fixed))
-        self._commit(guard(checked, label_rules(listed), self.spec.partition_by), scope)
+        checked = guard(checked, label_rules(listed), self.spec.partition_by)
+        if self.spec.rebalance:
+            checked = checked.hint("rebalance", *self.spec.partition_by)
+        self._commit(checked, scope)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> None:
         """Replace the partitions in `scope` by what `change` makes of their stored rows."""

@@ -31,9 +31,10 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
 
 
-def batch_table(name: str, columns: str, *partition_by: str) -> TableSpec:
+def batch_table(name: str, columns: str, *partition_by: str, rebalance: bool = False) -> TableSpec:
     """A table to which each batch adds its own partitions, and replaces them if it is replayed."""
-    return TableSpec(name, f"{columns}, batch_id int", (*partition_by, "batch_id"))
+    layout = (*partition_by, "batch_id")
+    return TableSpec(name, f"{columns}, batch_id int", layout, rebalance=rebalance)
 
 
 class VisitLedger:

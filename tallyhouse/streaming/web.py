@@ -21,6 +21,7 @@ DISTINCT_HITS = batch_table(
     "distinct_hits",
     "user_id decimal(38,0), host string, url string, event_time timestamp_ntz, date date",
     "date",
+    rebalance=True,
 )
 INCOMPLETE_EVENTS = batch_table("incomplete_events", SCHEMAS["web_events"])
 LATE_EVENTS = batch_table("late_events", SCHEMAS["web_events"])
@@ -44,7 +45,7 @@ BROWSER_DAYS = TableSpec(
 
 
 def distinct_hits(
-    web_events: DataFrame, warehouse: Warehouse, broadcast_limit: int = 1_000_000
+    web_events: DataFrame, warehouse: Warehouse, broadcast_limit: int = 250_000
 ) -> DataStreamWriter:
     """Append each hit once to a table stored by day; quarantine rows without user or time.
 
@@ -69,8 +70,7 @@ def distinct_hits(
             .groupBy(*HIT_KEY, "date")
             .agg(F.min("batch_id").alias("batch_id"))
         )
-        new_hits = first_seen.where(F.col("batch_id") == batch_id)
-        table.replace(new_hits.hint("rebalance", "date"), batch_id=batch_id)
+        table.replace(first_seen.where(F.col("batch_id") == batch_id), batch_id=batch_id)
 
     return for_each_batch(web_events, warehouse, DISTINCT_HITS.name, append_new, set_aside)
 
