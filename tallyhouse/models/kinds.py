@@ -1,7 +1,7 @@
 """The kinds of model that the load plans know how to run."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -53,6 +53,17 @@ class HistoryModel:
     dimension: SnapshotModel
     overwrite: tuple[str, ...] = ()
 
+    def on_states_only(self) -> "HistoryModel":
+        """This history over snapshots that hold just the tracked columns.
+
+        For a warehouse that needs the history but not the dimension's arrays.
+        """
+        full, history = self.dimension.table, self.operator
+        kept = (*history.keys, *history.tracked, history.period)
+        columns = ", ".join(f"{name} {full.schema[name].dataType.simpleString()}" for name in kept)
+        states = replace(full, name=f"{full.name}_states", columns=columns)
+        return replace(self, dimension=replace(self.dimension, table=states))
+
     def versions(self, deliveries: DataFrame, as_of: int) -> DataFrame:
         """The history straight from deliveries, without building a row per idle period."""
         history = self.operator

@@ -41,7 +41,7 @@ class CumulativeDimension:
     def step(self, previous: DataFrame, deliveries: DataFrame, period: int) -> DataFrame:
         """The snapshot of `period` from the one before it and that period's deliveries.
 
-        The result has the idle counter if `previous` has it.
+        The result has the columns of `previous`, which need not have all of a snapshot's.
         """
         arrived = deliveries.where(F.col(self.period) == period)
         active = F.isnotnull("new")
@@ -54,10 +54,10 @@ class CumulativeDimension:
             self.period: F.lit(period),
             self.active: active,
         }
-        if self.idle not in previous.columns:
-            del columns[self.idle]
-        joined = pair_up(previous, arrived, self.keys)
-        return joined.select(*self.keys, *(value.alias(name) for name, value in columns.items()))
+        kept = [name for name in columns if name in previous.columns]
+        needed = arrived.select(*self.keys, *(name for name in kept if name in arrived.columns))
+        pairs = pair_up(previous, needed, self.keys)
+        return pairs.select(*self.keys, *(columns[name].alias(name) for name in kept))
 
     def snapshot(self, deliveries: DataFrame, period: int) -> DataFrame:
         """The snapshot of `period` straight from all deliveries up to it."""
@@ -76,7 +76,7 @@ class CumulativeDimension:
                 F.flatten(in_order[self.history]).alias(self.history),
                 F.max_by(self.label, delivered).alias(self.label),
                 F.max(delivered).alias("_delivered"),
-                (F.size(F.array_distinct(in_order[self.period])) < F.count("*")).alias("_repeats"),
+                (F.size(F.collect_set(delivered)) < F.count("*")).alias("_repeats"),
             )
         )
         states = guard(states, {"repeated delivery": "_repeats"}, self.keys)

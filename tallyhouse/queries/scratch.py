@@ -45,7 +45,7 @@ def merged_once(
     spark: SparkSession, source_dir: str, model: HistoryModel, period: int
 ) -> HistoryLoad:
     """A history into which the stored snapshot of `period` has just been merged."""
-    load = HistoryLoad(model, Sources(spark, source_dir), Warehouse.scratch(spark))
+    load = HistoryLoad(model.on_states_only(), Sources(spark, source_dir), Warehouse.scratch(spark))
     run_together(spark, [partial(load.seed, period - 1), partial(load.dimension.seed, period)])
     load.load(period)
     return load

@@ -74,13 +74,15 @@ def test_a_merge_reads_no_source_and_can_be_repeated(spark, awkward, warehouse):
         assert seeded.drift(1976).isEmpty()
 
 
-def test_catch_up_after_a_stop_between_the_two_writes_only_merges(awkward, warehouse):
-    stopped = HistoryLoad(ACTORS_SCD, awkward, warehouse)
+@pytest.mark.parametrize("states_only", [False, True])
+def test_catch_up_after_a_stop_between_the_two_writes_only_merges(awkward, warehouse, states_only):
+    model = ACTORS_SCD.on_states_only() if states_only else ACTORS_SCD
+    stopped = HistoryLoad(model, awkward, warehouse)
     stopped.seed(1973)
     stopped.dimension.seed(1974)
     written = data_files(stopped.dimension.table)
 
-    resumed = HistoryLoad(ACTORS_SCD, awkward, warehouse)
+    resumed = HistoryLoad(model, awkward, warehouse)
     assert resumed.catch_up(1975) == [1974, 1975]
     assert data_files(resumed.dimension.table, "current_year=1974") == written
     assert resumed.drift(1975).isEmpty()

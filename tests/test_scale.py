@@ -95,9 +95,13 @@ def test_a_daily_run_opens_only_its_own_day_of_a_log_stored_by_day(
 
 
 def test_the_actor_history_gathers_no_films(awkward):
-    plan = planned(ACTORS_SCD.versions(ACTORS.feed(awkward), 1976))
-    assert "collect_list" not in plan
-    assert "votes" not in plan
+    states = ACTORS_SCD.on_states_only().dimension
+    for frame in (
+        ACTORS_SCD.versions(ACTORS.feed(awkward), 1976),
+        states.table.checked(states.snapshot(awkward, 1976)),
+    ):
+        assert "collect_list" not in planned(frame)
+        assert "votes" not in planned(frame)
 
 
 def test_lines_are_reduced_before_the_shuffle_and_unused_measures_are_not_read(spark, sample_dir):
