@@ -10,7 +10,7 @@ from tallyhouse.models.events import PAGE_KEY
 from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
 from tallyhouse.operators.bitmaps import RollingBitmap
 from tallyhouse.operators.datelists import DateList
-from tallyhouse.operators.monthly import Measure, MonthlyArrays
+from tallyhouse.operators.monthly import LastDay, Measure, MonthlyArrays
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.tables import TableSpec
 
@@ -165,9 +165,13 @@ BROWSER_DATELIST_MAPS = TableSpec(
 )
 
 
-def host_hit_arrays(web_events: DataFrame) -> DataFrame:
-    """The hosts' hit arrays alone. Without visitors, no row has to be shuffled by user."""
-    return MonthlyArrays(("host",), (Measure("hit_array"),)).build(events.hits(web_events, "host"))
+def hit_arrays(web_events: DataFrame, key: str, through: LastDay = None) -> DataFrame:
+    """Just the `hit_array` per `key` and month, for reports that add slots up.
+
+    The slots are bigints, which stay exact for counts that the tables' narrower slots cannot hold.
+    """
+    arrays = MonthlyArrays((key,), (Measure("hit_array"),))
+    return arrays.build(events.hits(web_events, key), through)
 
 
 def browser_datelist_maps(sources: Sources, day: date) -> DataFrame:

@@ -43,7 +43,10 @@ class SnapshotLoad:
         self.table.publish(self.model.operator.step(previous, rows, period), period)
 
     def backfill(self, last: Period, first: Period | None = None) -> None:
-        """Build all snapshots from `first`, by default the sources' earliest period, in one job."""
+        """Build all snapshots from `first`, by default the sources' earliest period, in one job.
+
+        For cumulative dimensions and date lists, whose operators have `snapshots`.
+        """
         periods = (self.source_periods(last) or [last]) if first is None else span(first, last)
         log.info("Backfilling %d snapshots of %s", len(periods), self.model.table.name)
         self.table.publish(self.model.operator.snapshots(self.rows, first, last), periods)

@@ -1,4 +1,9 @@
-"""Queries on the actor dimension and its history."""
+"""Queries on the actor dimension and its history.
+
+An actor is known from their first film year on and is active in the years with a film. Their
+quality class follows the mean rating of the latest such year. Repeated rows count once, films
+without a year are left out, and names are compared exactly.
+"""
 
 from functools import partial
 
@@ -19,14 +24,20 @@ YEAR = 1976
 
 
 def actors_year_load(spark: SparkSession, source_dir: str, year: int = YEAR) -> DataFrame:
-    """Add a year of films to the stored actor dimension, and return its snapshot."""
+    """Add a year of films to the stored actor dimension, and return its snapshot.
+
+    An actor has one row however many films they made; `films` is ordered by year and id.
+    """
     return loaded_once(spark, source_dir, ACTORS, year)
 
 
 def actors_snapshots_backfill(
     spark: SparkSession, source_dir: str, through: int = YEAR
 ) -> DataFrame:
-    """Build and store every year's snapshot of the actor dimension in one job."""
+    """Build and store every year's snapshot of the actor dimension in one job.
+
+    Gives the same table as loading year by year, for a first fill or after a correction.
+    """
     return backfilled(spark, source_dir, ACTORS, through)
 
 
@@ -38,7 +49,10 @@ def actors_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = YEAR)
 
 
 def actors_scd_incremental(spark: SparkSession, source_dir: str, year: int = YEAR) -> DataFrame:
-    """Merge a year into the stored history; a change of class or activity opens a version."""
+    """Merge a year into the stored history; a change of class or activity opens a version.
+
+    Returns the whole history, whose versions equal those of a rebuild.
+    """
     return merged_once(spark, source_dir, ACTORS_SCD, year).versions(year)
 
 
@@ -70,7 +84,10 @@ def actor_comebacks(spark: SparkSession, source_dir: str, through: int = YEAR) -
 
 
 def actor_lookup(spark: SparkSession, source_dir: str, actor: str | None = None) -> DataFrame:
-    """All source rows of one actor, by default of the one with the most films."""
+    """All source rows of one actor, by default of the one with the most films.
+
+    A spot check: the rows are as delivered, with their repeats and nulls.
+    """
     films = read_source(spark, source_dir, "actor_films")
     if actor is not None:
         return lookup(films, actor=actor)

@@ -1,8 +1,14 @@
-"""Queries on month arrays and the reports made from them."""
+"""Queries on month arrays and the reports made from them.
+
+An array has a slot for each day of its month, as far as days are loaded, with 0 for idle ones. Hits
+are counted as they were logged, repeats included; those without an event time or with a null in the
+key are left out. Reports over months read one row per key instead of every event.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.models import events
 from tallyhouse.models.activity import (
@@ -12,7 +18,7 @@ from tallyhouse.models.activity import (
     USER_DATELIST,
     USER_HITS,
     USER_URLS,
-    host_hit_arrays,
+    hit_arrays,
 )
 from tallyhouse.operators.audits import by_table, greatest_value, length_histogram
 from tallyhouse.periods import shift
@@ -41,14 +47,20 @@ def user_metric_arrays_daily_upsert(
 def user_page_reduced_daily_upsert(
     spark: SparkSession, source_dir: str, day: date = JANUARY_8
 ) -> DataFrame:
-    """Upsert a day into the stored hit and visitor arrays of each user, host and URL."""
+    """Upsert a day into the stored hit and visitor arrays of each user, host and URL.
+
+    With the user in the key, a visitor slot is 1 on days with hits and 0 on others.
+    """
     return upserted(spark, source_dir, PAGE_HITS, day, day)
 
 
 def host_reduced_daily_upsert(
     spark: SparkSession, source_dir: str, day: date = JANUARY_8
 ) -> DataFrame:
-    """Upsert a day into each host's stored arrays of hits and true distinct visitors."""
+    """Upsert a day into each host's stored arrays of hits and true distinct visitors.
+
+    Anonymous hits count as hits, but not as visitors.
+    """
     return upserted(spark, source_dir, HOST_HITS, day, day)
 
 
@@ -64,7 +76,10 @@ def user_metric_arrays_backfill(spark: SparkSession, source_dir: str) -> DataFra
 def metric_arrays_add_metric(
     spark: SparkSession, source_dir: str, day: date = JANUARY_31
 ) -> DataFrame:
-    """Add the users' daily distinct URLs to the table that holds their hits, and return it."""
+    """Add the users' daily distinct URLs to the table that holds their hits, and return it.
+
+    Each metric has partitions of its own, so loading one does not touch the other.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     MonthlyLoad(USER_HITS, sources, warehouse).seed(day)
     urls = MonthlyLoad(USER_URLS, sources, warehouse)
@@ -76,7 +91,10 @@ def metric_arrays_add_metric(
 def metric_arrays_late_upsert(
     spark: SparkSession, source_dir: str, through: date = JANUARY_31
 ) -> DataFrame:
-    """Correct hit arrays that were stored without late events; every row and what became of it."""
+    """Correct hit arrays that were stored without late events; every row and what became of it.
+
+    `action` is `inserted`, `updated` or `untouched`, and `late_hits` counts what was missing.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     on_time = sources.replacing(web_events=sources["web_events"].where(~events.is_late()))
     load = MonthlyLoad(USER_HITS, on_time, warehouse)
@@ -93,17 +111,24 @@ def stream_host_reduced(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_arrays_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All users' hit arrays, summed slot by slot and expanded into a daily series."""
-    return traffic.daily_metric_totals(_user_arrays(Sources(spark, source_dir)))
+    """All users' hit arrays, summed slot by slot and expanded into a daily series.
+
+    The values equal the log's daily counts, though only one row per user and month is summed.
+    """
+    web_events = read_source(spark, source_dir, "web_events")
+    arrays = hit_arrays(web_events, "user_id", _last_day(web_events, "user_id"))
+    metric = {"metric_name": F.lit(USER_HITS.metric), "metrics_array": F.col("hit_array")}
+    return traffic.daily_metric_totals(arrays.withColumns(metric))
 
 
 def array_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per array length, to see that month arrays are aligned and how date lists grow."""
     sources = Sources(spark, source_dir)
+    arrays = USER_HITS.arrays(sources, _last_day(sources["web_events"], "user_id"))
     lists = USER_DATELIST.operator.collect(USER_DATELIST.feed(sources))
     return by_table(
         {
-            USER_HITS.table.name: length_histogram(_user_arrays(sources), "metrics_array"),
+            USER_HITS.table.name: length_histogram(arrays, "metrics_array"),
             USER_DATELIST.table.name: length_histogram(lists, "dates_active"),
         }
     )
@@ -112,8 +137,7 @@ def array_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 def host_rolling_week_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's trailing seven-day hits and weekly growth, across month ends."""
     web_events = read_source(spark, source_dir, "web_events")
-    last_day = greatest_value(events.hits(web_events, "host"), "date")
-    return traffic.rolling_week_hits(host_hit_arrays(web_events), last_day)
+    return traffic.rolling_week_hits(hit_arrays(web_events, "host"), _last_day(web_events, "host"))
 
 
 def host_top_pages(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
@@ -122,11 +146,14 @@ def host_top_pages(spark: SparkSession, source_dir: str, count: int = 10) -> Dat
 
 
 def host_hits_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hit counts that three activity tables keep for each host and day, side by side."""
+    """The hit counts that three activity tables keep for each host and day, side by side.
+
+    They differ by design; the differences are split into unattributed and repeated hits.
+    """
     sources = Sources(spark, source_dir)
     lists = PAGE_DATELIST.operator.collect(PAGE_DATELIST.feed(sources))
     return traffic.hit_reconciliation(HOST_HITS.arrays(sources), PAGE_HITS.arrays(sources), lists)
 
 
-def _user_arrays(sources: Sources) -> DataFrame:
-    return USER_HITS.arrays(sources, greatest_value(USER_HITS.feed(sources), "date"))
+def _last_day(web_events: DataFrame, key: str) -> Column:
+    return greatest_value(events.hits(web_events, key), "date")

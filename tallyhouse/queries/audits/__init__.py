@@ -1,4 +1,7 @@
-"""Queries that examine the sources before a load."""
+"""Queries that examine the sources before a load.
+
+They count rows as delivered, repeats included, and report what they find instead of failing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

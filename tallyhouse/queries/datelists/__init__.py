@@ -1,4 +1,9 @@
-"""Queries on date lists and activity bitmaps."""
+"""Queries on date lists and activity bitmaps.
+
+A key is active on the date of each of its hits. Hits without an event time or with a null in the
+key are left out, and so, where devices matter, are those of unlisted devices. A snapshot keeps
+every key seen so far, which lets one day's rows answer questions about any earlier day.
+"""
 
 from datetime import date
 
@@ -53,26 +58,38 @@ def user_devices_daily_load(
 def user_page_datelist_daily_load(
     spark: SparkSession, source_dir: str, day: date = JANUARY_3
 ) -> DataFrame:
-    """Add a day to the stored dates and distinct hit counts of each user, host and URL."""
+    """Add a day to the stored dates and distinct hit counts of each user, host and URL.
+
+    Count `i` belongs to date `i`. Repeats of a hit count once, and idle days have no entry.
+    """
     return loaded_once(spark, source_dir, activity.PAGE_DATELIST, day)
 
 
 def host_datelist_daily_load(
     spark: SparkSession, source_dir: str, day: date = JANUARY_3
 ) -> DataFrame:
-    """Add a day to the stored dates on which each host had any activity."""
+    """Add a day to the stored dates on which each host had any activity.
+
+    Anonymous hits count as activity.
+    """
     return loaded_once(spark, source_dir, activity.HOST_DATELIST, day)
 
 
 def user_datelist_snapshots_backfill(
     spark: SparkSession, source_dir: str, first: date = date(2023, 1, 1), last: date = JANUARY_31
 ) -> DataFrame:
-    """Build and store the users' date-list snapshots of a range of days in one job."""
+    """Build and store the users' date-list snapshots of a range of days in one job.
+
+    Each snapshot holds the days up to its own only, as if it had been loaded on that day.
+    """
     return backfilled(spark, source_dir, activity.USER_DATELIST, last, first)
 
 
 def user_page_datelist_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and store the newest dates and hit counts of each user, host and URL."""
+    """Rebuild and store the newest dates and hit counts of each user, host and URL.
+
+    The snapshot is dated at the last counted hit, and daily loads can follow it.
+    """
     sources = Sources(spark, source_dir)
     load = SnapshotLoad(activity.PAGE_DATELIST, sources, Warehouse.scratch(spark))
     if day := events.latest_day(sources["web_events"], *events.PAGE_KEY):
@@ -83,7 +100,10 @@ def user_page_datelist_backfill(spark: SparkSession, source_dir: str) -> DataFra
 def user_browser_datelist_map(
     spark: SparkSession, source_dir: str, day: date = FEBRUARY_1
 ) -> DataFrame:
-    """Store a map from browser to active dates for each user, and return the stored entries."""
+    """Store a map from browser to active dates for each user, and return the stored entries.
+
+    A user's devices with one browser are merged. Devices without a browser count as `unknown`.
+    """
     table = Warehouse.scratch(spark).snapshots(activity.BROWSER_DATELIST_MAPS)
     table.publish(activity.browser_datelist_maps(Sources(spark, source_dir), day), day)
     dates = "device_activity_datelist"
@@ -94,7 +114,10 @@ def user_browser_datelist_map(
 def user_datelist_late_repair(
     spark: SparkSession, source_dir: str, day: date = JANUARY_31
 ) -> DataFrame:
-    """Merge late events into a snapshot that was stored without them; the users that change."""
+    """Merge late events into a snapshot that was stored without them; the users that change.
+
+    An event is late if it was received after its day, and so missed that day's load.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     web_events, late = sources["web_events"], events.is_late()
     on_time = sources.replacing(web_events=web_events.where(~late))
@@ -105,7 +128,10 @@ def user_datelist_late_repair(
 def activity_bitmap_daily_roll(
     spark: SparkSession, source_dir: str, first: date = date(2023, 1, 26), last: date = FEBRUARY_1
 ) -> DataFrame:
-    """Advance the stored user bitmaps day by day, with a restart midway; those of the last day."""
+    """Advance the stored user bitmaps day by day, with a restart midway; those of the last day.
+
+    Unlike a date list, a bitmap does not grow: each day shifts it by one bit.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     stopped = SnapshotLoad(activity.USER_BITMAP, sources, warehouse)
     stopped.seed(shift(first, -1))

@@ -1,4 +1,8 @@
-"""Queries on how users come, stay and go."""
+"""Queries on how users come, stay and go.
+
+Only hits with a user and an event time count. Daily series have a row for every calendar day up to
+the last such hit, also for days on which nobody came.
+"""
 
 from datetime import date
 
@@ -14,22 +18,35 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def active_users_daily_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact daily, weekly and monthly active user counts for every day of the log."""
+    """Exact daily, weekly and monthly active user counts for every day of the log.
+
+    A week is the 7 days and a month the 31 days that end on the row's date.
+    """
     return users.active_users(*_timeline(spark, source_dir))
 
 
 def user_growth_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each day's new, retained, resurrected, churned and stale users."""
+    """Each day's new, retained, resurrected, churned and stale users.
+
+    Every known user falls into exactly one of these, so they explain each change in active users.
+    """
     return users.growth_accounting(*_timeline(spark, source_dir))
 
 
 def user_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The retention curve of every daily cohort of users."""
+    """The retention curve of every daily cohort of users.
+
+    A cohort is the users first seen on one day; retention is the share active exactly so many days
+    later.
+    """
     return users.retention_cohorts(*_timeline(spark, source_dir))
 
 
 def user_activity_scd(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dated type 2 history of each user's engagement level."""
+    """The dated type 2 history of each user's engagement level.
+
+    The level is `daily`, `weekly`, `monthly` or `dormant`, by the days since the last activity.
+    """
     return users.activity_level_history(*_timeline(spark, source_dir))
 
 
@@ -48,7 +65,10 @@ def browser_active_days_histogram(
 
 
 def approx_daily_hits_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The estimated median and upper quantiles of hits per active user, for each day."""
+    """The estimated median and upper quantiles of hits per active user, for each day.
+
+    Quantiles describe the usual user where a crawler would distort a mean.
+    """
     web_events = read_source(spark, source_dir, "web_events")
     return users.daily_hit_quantiles(events.hits(web_events, "user_id"))
 
@@ -56,7 +76,10 @@ def approx_daily_hits_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 def user_return_model(
     spark: SparkSession, source_dir: str, day: date = date(2023, 1, 24)
 ) -> DataFrame:
-    """Train and save a return model on what is known by `day`, and score every user with it."""
+    """Train and save a return model on what is known by `day`, and score every user with it.
+
+    `probability` is that of being active in the next 7 days; `returned` tells what happened.
+    """
     user_days = events.active_days(read_source(spark, source_dir, "web_events"), "user_id")
     warehouse = Warehouse.scratch(spark)
     returns.train(user_days, warehouse, day)

@@ -1,4 +1,7 @@
-"""Queries that clean, enrich and count the web event log."""
+"""Queries that clean, enrich and count the web event log.
+
+A hit's day is the date of its event time. Text is compared exactly and times to the microsecond.
+"""
 
 from functools import partial
 
@@ -14,7 +17,10 @@ from tallyhouse.streaming import web
 
 
 def web_events_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The distinct hits of known users, each with the number of its `copies`."""
+    """The distinct hits of known users, each with the number of its `copies`.
+
+    A hit is its user, host, URL and time, whatever the device or the time of arrival.
+    """
     hits = events.hits(read_source(spark, source_dir, "web_events"), "user_id")
     return count_copies(hits, events.HIT_KEY)
 
@@ -28,7 +34,10 @@ def web_events_partition_by_day(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def device_events_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct hit of a user and listed device, with the device's browser."""
+    """Each distinct hit of a user and listed device, with the device's browser.
+
+    Devices that are listed several times do not multiply hits.
+    """
     sources, key = Sources(spark, source_dir), ("user_id", "device_id")
     hits = events.hits(sources["web_events"], *key).select(*key, "event_time").distinct()
     enriched = events.with_browser(hits, sources["devices"])
@@ -42,7 +51,10 @@ def page_daily_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_host_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct visitors per host and month, and across hosts, from stored sketches."""
+    """Estimated distinct visitors per host and month, and across hosts, from stored sketches.
+
+    Daily visitor counts cannot give these figures, because users come on more than one day.
+    """
     return visitors.monthly_visitors(_stored_sketches(spark, source_dir))
 
 
@@ -52,13 +64,19 @@ def approx_host_rolling_visitors(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def stream_web_events_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The table of distinct hits as maintained from the event stream."""
+    """The table of distinct hits as maintained from the event stream.
+
+    Rows without a user or an event time go to a quarantine table.
+    """
     warehouse = streamed(spark, source_dir, "web_events", web.distinct_hits)
     return warehouse.table(web.DISTINCT_HITS).read().drop("batch_id")
 
 
 def stream_browser_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily hits, users and late hits per browser as maintained from the event stream."""
+    """Daily hits, users and late hits per browser as maintained from the event stream.
+
+    A row is late if it was received after its day. Late rows are also stored for repairs.
+    """
     job = partial(web.browser_activity, devices=read_source(spark, source_dir, "devices"))
     warehouse = streamed(spark, source_dir, "web_events", job)
     return warehouse.table(web.BROWSER_DAYS).read().drop("month_start")

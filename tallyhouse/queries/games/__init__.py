@@ -1,4 +1,8 @@
-"""Queries on box-score lines and the game fact table."""
+"""Queries on box-score lines and the game fact table.
+
+A fact is the winning line of a game date, team and player. Lines that lack one of the three, or
+whose game is unknown, give no fact. The reports count facts, so repeated lines never inflate them.
+"""
 
 from functools import partial
 
@@ -17,7 +21,10 @@ from tallyhouse.streaming import sports
 
 
 def game_details_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One line per game, team and player with its header, and how far its copies agreed."""
+    """One line per game, team and player with its header, and how far its copies agreed.
+
+    More than one of `variants` means that a correction was sent and one of the lines had to win.
+    """
     sources = Sources(spark, source_dir)
     lines = smallest_row_with_counts(sources["game_details"], games.LINE_KEY)
     values = [column for column in lines.columns if column not in games.LINE_KEY]
@@ -26,21 +33,30 @@ def game_details_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def game_facts_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the game fact table, quarantining the lines that cannot enter it, and return it."""
+    """Load the game fact table, quarantining the lines that cannot enter it, and return it.
+
+    Facts gain a home flag, flags for the reasons to miss a game, and the clock as minutes.
+    """
     warehouse = Warehouse.scratch(spark)
     load_game_facts(Sources(spark, source_dir), warehouse)
     return games.dimensions_and_measures(warehouse.table(games.GAME_FACTS).read())
 
 
 def stream_game_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The game fact table as maintained from lines and their repeats streaming in."""
+    """The game fact table as maintained from lines and their repeats streaming in.
+
+    It ends up equal to the batch load, whatever the order in which the lines arrive.
+    """
     job = partial(sports.game_facts, games=read_source(spark, source_dir, "games"))
     warehouse = streamed(spark, source_dir, "game_details", job)
     return games.dimensions_and_measures(warehouse.table(games.GAME_FACTS).read())
 
 
 def player_season_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Playing time and scoring per player and season."""
+    """Playing time and scoring per player and season.
+
+    Averages are per game played, which is a game with more than 0 minutes.
+    """
     return reports.season_totals(_facts(spark, source_dir, "m_pts"))
 
 
@@ -55,7 +71,10 @@ def team_home_away_splits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_team_stints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The dated history of each player's team."""
+    """The dated history of each player's team.
+
+    A stint lasts until the player appears for another team; a return starts a new one.
+    """
     return reports.team_stints(_facts(spark, source_dir, "dim_player_id"))
 
 
@@ -67,7 +86,10 @@ def player_monthly_points_arrays(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def game_facts_by_scd_class(spark: SparkSession, source_dir: str, as_of: int = SEASON) -> DataFrame:
-    """Game facts by the scoring class and activity that each player had in the game's season."""
+    """Game facts by the scoring class and activity that each player had in the game's season.
+
+    Facts whose player has no version for that season are kept, under the class `unknown`.
+    """
     versions = PLAYERS_SCD.versions(PLAYERS.feed(Sources(spark, source_dir)), as_of)
     return reports.totals_by_player_state(_facts(spark, source_dir, "m_pts"), versions)
 

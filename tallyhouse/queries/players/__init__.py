@@ -1,4 +1,9 @@
-"""Queries on the player dimension and its histories."""
+"""Queries on the player dimension and its histories.
+
+A player is known from their first season on and is active in the seasons that have a row for them.
+Their scoring class follows the points of the latest such row, so it carries over idle seasons.
+Names are compared exactly.
+"""
 
 from functools import partial
 
@@ -27,14 +32,20 @@ SEASON = 2022
 
 
 def players_season_load(spark: SparkSession, source_dir: str, season: int = SEASON) -> DataFrame:
-    """Add a season to the stored player dimension, and return its snapshot."""
+    """Add a season to the stored player dimension, and return its snapshot.
+
+    This is the yearly routine: it reads last season's snapshot and the new rows, never older ones.
+    """
     return loaded_once(spark, source_dir, PLAYERS, season)
 
 
 def players_snapshots_backfill(
     spark: SparkSession, source_dir: str, through: int = SEASON
 ) -> DataFrame:
-    """Build and store every season's snapshot of the player dimension in one job."""
+    """Build and store every season's snapshot of the player dimension in one job.
+
+    Gives the same table as loading season by season, for a first fill or after a correction.
+    """
     return backfilled(spark, source_dir, PLAYERS, through)
 
 
@@ -53,14 +64,20 @@ def players_catch_up_resume(
 
 
 def players_history_unnest(spark: SparkSession, source_dir: str, season: int = SEASON) -> DataFrame:
-    """The nested season histories of a snapshot as flat rows, beside the snapshot's values."""
+    """The nested season histories of a snapshot as flat rows, beside the snapshot's values.
+
+    Nesting loses nothing: these are the source rows again, without a join.
+    """
     snapshot = PLAYERS.snapshot(Sources(spark, source_dir), season)
     dimension = PLAYERS.operator
     return dimension.unnest(snapshot, dimension.label, dimension.idle, dimension.period)
 
 
 def star_players_improvement(spark: SparkSession, source_dir: str, season: int = 2001) -> DataFrame:
-    """A snapshot's stars, ranked by latest points per game over those of their first season."""
+    """A snapshot's stars, ranked by latest points per game over those of their first season.
+
+    A first value of 0 counts as 1. An unknown one gives null, which is ranked first.
+    """
     return careers.star_improvement(PLAYERS.snapshot(Sources(spark, source_dir), season))
 
 
@@ -74,7 +91,10 @@ def player_status_by_season(
 def scoring_class_transitions(
     spark: SparkSession, source_dir: str, through: int = SEASON
 ) -> DataFrame:
-    """How players move between scoring classes from one season to the next."""
+    """How players move between scoring classes from one season to the next.
+
+    `share` is taken among the season's active players who came from the same class.
+    """
     return careers.class_transitions(PLAYERS.feed(Sources(spark, source_dir)), through)
 
 
@@ -86,7 +106,10 @@ def player_latest_season(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def players_schema_conform(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the season rows in their declared nested schema, flagging values that do not fit."""
+    """Store the season rows in their declared nested schema, flagging values that do not fit.
+
+    A draft year such as `Undrafted` becomes null and sets `cast_failed`; no row is dropped.
+    """
     table = Warehouse.scratch(spark).table(CONFORMED_SEASONS)
     table.replace(conformed_seasons(read_source(spark, source_dir, "player_seasons")))
     return table.read()
@@ -95,12 +118,18 @@ def players_schema_conform(spark: SparkSession, source_dir: str) -> DataFrame:
 def players_change_streaks(
     spark: SparkSession, source_dir: str, through: int = SEASON
 ) -> DataFrame:
-    """The seasons in which a player's class or activity changed, and the streaks between them."""
+    """The seasons in which a player's class or activity changed, and the streaks between them.
+
+    Each streak is one version of the type 2 history, so this shows why a version opened.
+    """
     return PLAYERS_SCD.operator.streaks(_snapshots(spark, source_dir, through))
 
 
 def players_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2021) -> DataFrame:
-    """Build and store the type 2 history of each player's class and activity in one job."""
+    """Build and store the type 2 history of each player's class and activity in one job.
+
+    A version covers a run of seasons with one state; both of its bounds are inclusive.
+    """
     load = HistoryLoad(PLAYERS_SCD, Sources(spark, source_dir), Warehouse.scratch(spark))
     load.seed(as_of)
     return load.versions(as_of)
@@ -109,7 +138,10 @@ def players_scd_backfill(spark: SparkSession, source_dir: str, as_of: int = 2021
 def players_scd_incremental(
     spark: SparkSession, source_dir: str, season: int = SEASON
 ) -> DataFrame:
-    """Merge a season into the stored history: activity opens a version, the class overwrites."""
+    """Merge a season into the stored history: activity opens a version, the class overwrites.
+
+    Returns the whole history. It has fewer versions than a rebuild; see `players_scd_drift`.
+    """
     return merged_once(spark, source_dir, PLAYERS_SCD, season).versions(season)
 
 
@@ -121,7 +153,10 @@ def players_scd_drift(spark: SparkSession, source_dir: str, season: int = SEASON
 def players_scd_late_season_restate(
     spark: SparkSession, source_dir: str, late_season: int = 2015, as_of: int = SEASON
 ) -> DataFrame:
-    """Restate a history that was stored before a past season arrived; the versions that change."""
+    """Restate a history that was stored before a past season arrived; the versions that change.
+
+    Only the players with a row in that season are rebuilt.
+    """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     on_time = sources["player_seasons"].where(F.col("season") != late_season)
     HistoryLoad(PLAYERS_SCD, sources.replacing(player_seasons=on_time), warehouse).seed(as_of)
@@ -129,18 +164,28 @@ def players_scd_late_season_restate(
 
 
 def player_attributes_scd(spark: SparkSession, source_dir: str, season: int = SEASON) -> DataFrame:
-    """Merge a season into the stored type 2 history of college, country and draft year."""
+    """Merge a season into the stored type 2 history of college, country and draft year.
+
+    Unlike the dimension, which keeps the earliest values, this shows every change, also to and from
+    null. A season without a row ends a version.
+    """
     return loaded_once(spark, source_dir, PLAYER_ATTRIBUTES_SCD, season).drop("as_of")
 
 
 def stream_players_scd(spark: SparkSession, source_dir: str, as_of: int = SEASON) -> DataFrame:
-    """The type 2 history as maintained from season rows that stream in out of order."""
+    """The type 2 history as maintained from season rows that stream in out of order.
+
+    A row of an earlier season may split, join or extend versions that are already stored.
+    """
     warehouse = streamed(spark, source_dir, "player_seasons", partial(player_history, as_of=as_of))
     return warehouse.table(LIVE_PLAYERS_SCD).read().drop("as_of")
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:
-    """Train and save a forecast on the seasons up to `season`, and predict the next one with it."""
+    """Train and save a forecast on the seasons up to `season`, and predict the next one with it.
+
+    `last_pts` and `actual_pts` stand beside the forecast, so that its error can be measured.
+    """
     seasons, warehouse = read_source(spark, source_dir, "player_seasons"), Warehouse.scratch(spark)
     points.train(seasons, warehouse, season)
     return points.score(seasons, warehouse, season)

@@ -32,8 +32,10 @@ def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_source(spark: SparkSession, landing: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of the source `name`."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(landing)
+    # By default Spark would skip a file that lands a week after it was written.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
+    return reader.parquet(landing, recursiveFileLookup=True)
 
 
 class Sources:

@@ -1,5 +1,6 @@
-import shutil
+import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.cli import main
@@ -58,11 +59,13 @@ def test_a_period_of_the_wrong_kind_is_rejected(run, command):
         run(command)
 
 
-def test_a_stream_works_through_its_landing_folder(run, awkward_dir, warehouse, tmp_path):
-    landing = tmp_path / "landing"
+def test_a_stream_takes_every_file_that_lands_however_old(run, awkward_dir, warehouse, tmp_path):
+    log, landing = pq.read_table(f"{awkward_dir}/web_events.parquet"), tmp_path / "landing"
     landing.mkdir()
-    shutil.copy(f"{awkward_dir}/web_events.parquet", landing)
-    assert run(f"stream host-arrays {landing}") == 0
+    for part, written_at in enumerate([1_700_000_000, 1_600_000_000]):
+        pq.write_table(log[part::2], landing / f"{part}.parquet")
+        os.utime(landing / f"{part}.parquet", (written_at, written_at))
+        assert run(f"stream host-arrays {landing}") == 0
     stored = warehouse.table(LIVE_HOST_ARRAYS).read().toArrow()
     assert_same_table(stored, run_statement("stream_host_reduced", awkward_dir))
 
