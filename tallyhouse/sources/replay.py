@@ -39,9 +39,11 @@ def replay(
 
 
 def _part(rows: DataFrame, parts: int) -> Column:
-    """Equal stretches of the arrival time if the source records it, otherwise any order."""
+    """Parts of similar size: in order of arrival if the source records it, else in any order."""
     if "received_at" not in rows.columns:
         return F.pmod(F.xxhash64(*rows.columns), F.lit(parts))
-    day = F.unix_date(F.to_date("received_at"))
-    bounds = rows.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
-    return F.width_bucket(day, bounds["first"], bounds["last"] + 1, F.lit(parts))
+    hour = F.unix_date(F.to_date("received_at")) * 24 + F.hour("received_at")
+    shares = [part / parts for part in range(1, parts + 1)]
+    hourly = rows.groupBy(hour.alias("hour")).count()
+    ends = hourly.agg(F.percentile("hour", shares, F.col("count"))).scalar()
+    return sum((hour > ends[part]).cast("int") for part in range(parts))
