@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import periods
 from tallyhouse.errors import WarehouseError
-from tallyhouse.models.events import event_day, is_late
 from tallyhouse.operators.audits import lookup
 from tallyhouse.plans import catalog, daily, late
 from tallyhouse.plans.audits import audit_keys
@@ -99,12 +98,9 @@ class Commands:
         self._print(load.restate(options.period, options.as_of))
 
     def repair(self) -> None:
-        """Merge late events into a day's user date lists and into the users' hit arrays."""
-        sources, warehouse, options = self._sources, self._warehouse, self._options
-        log = sources["web_events"]
-        late_events = log.where((event_day(log) >= options.since) & is_late())
-        self._print(late.repair_user_datelists(late_events, warehouse, options.day))
-        self._print(late.repair_user_hits(sources, warehouse, options.since))
+        """Take late events into the five core activity tables, as of their latest day."""
+        day, since = self._options.day, self._options.since
+        self._print(late.repair_activity(self._sources, self._warehouse, day, since))
 
     def stream(self) -> None:
         """Run a streaming job on the Parquet files that land in a folder."""

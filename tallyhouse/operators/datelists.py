@@ -81,23 +81,31 @@ class DateList:
             .drop("_from", "_until")
         )
 
-    def merge(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The keys of the lists `arrived`, each merged with its stored list, whatever the order.
+    def corrections(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The rows that change or are new when lists of days of any age are merged into `stored`.
 
-        Also gives the `added_dates` and whether the key `is_new`. Merging the same days again
-        adds none.
+        Where both sides have a day, the counts of `arrived` win. Also gives the `added_dates` and
+        whether the key `is_new`. Merging the same lists again finds nothing to change.
         """
-        if self.counts:
-            raise ValueError("the counts of a stored day cannot be merged; load that day again")
-        known = F.coalesce(old(self.dates), F.array())
-        added = F.array_except(new(self.dates), known)
-        pairs = pair_up(stored, arrived, self.keys).where(F.isnotnull("new"))
-        return pairs.select(
-            *self.keys,
-            *(F.coalesce(new(name), old(name)).alias(name) for name in self.attributes),
-            F.sort_array(F.concat(known, added), asc=False).alias(self.dates),
-            F.sort_array(added, asc=False).alias("added_dates"),
-            old(self.dates).isNull().alias("is_new"),
+
+        def days(side: Callable[[str], Column]) -> Column:
+            return F.arrays_zip(*(side(name).alias(name) for name in (self.dates, *self.counts)))
+
+        dates = self.dates
+        others = F.filter(days(old), lambda day: ~F.array_contains(new(dates), day[dates]))
+        merged = F.sort_array(F.coalesce(F.concat(days(new), others), days(new)), asc=False)
+        added = F.array_except(new(dates), F.coalesce(old(dates), F.array()))
+        return (
+            pair_up(stored, arrived, self.keys)
+            .where(F.isnotnull("new") & ~merged.eqNullSafe(days(old)))
+            .withColumn("_days", merged)
+            .select(
+                *self.keys,
+                *(F.coalesce(new(name), old(name)).alias(name) for name in self.attributes),
+                *(F.col("_days")[name].alias(name) for name in (*self.counts, self.dates)),
+                F.sort_array(added, asc=False).alias("added_dates"),
+                F.isnull("old").alias("is_new"),
+            )
         )
 
     def activity_flags(self, snapshot: DataFrame, lags: Sequence[int] = (0,)) -> DataFrame:

@@ -65,7 +65,7 @@ def run_day(
 
 
 def reload_days(sources: Sources, warehouse: Warehouse, first: date, last: date) -> None:
-    """Load a range of days into all five tables again, to take in events that came late.
+    """Load a range of days into all five tables again, after their events were corrected.
 
     Each snapshot builds on the one before, so `last` should be the latest loaded day.
     """

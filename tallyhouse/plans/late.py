@@ -1,73 +1,86 @@
 """Repairs for events that arrived after their day was loaded.
 
-Each repair first writes what it is about to change to a table of its own and then applies those
+A repair takes in any number of days with a single rewrite, where loading them again would take one
+per day. It first writes what it is about to change to a table of its own and then applies those
 rows. That leaves a record, and the record does not depend on files that the repair replaces.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models import events
-from tallyhouse.models.activity import ARRAY_METRICS, USER_DATELIST, USER_HITS
+from tallyhouse.models.events import event_day, is_late
+from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
+from tallyhouse.operators.audits import by_table
+from tallyhouse.plans import daily
 from tallyhouse.plans.monthly import MonthlyLoad
+from tallyhouse.session import run_together
 from tallyhouse.sources.raw import Sources
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import Table, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
-DATELIST_REPAIRS = TableSpec(
-    name="user_cumulated_repairs",
-    columns="""
-        user_id string, dates_active array<date>, added_dates array<date>, is_new_user boolean,
-        date date
-    """,
-    partition_by=("date",),
-)
 
-ARRAY_REPAIRS = TableSpec(
-    name="array_metrics_repairs",
-    columns=f"{ARRAY_METRICS.columns}, late_hits bigint, action string",
-    partition_by=("metric_name",),
-)
+def repair_activity(sources: Sources, warehouse: Warehouse, day: date, since: date) -> DataFrame:
+    """Repair the five core activity tables as of `day`, for the events dated `since` or later.
+
+    Earlier snapshots stay as they were loaded. Returns the `repaired_rows` of each table.
+    """
+    log = sources["web_events"]
+    recent = sources.replacing(web_events=log.where(event_day(log) >= since))
+    repairs = [
+        *(partial(repair_datelists, model, recent, warehouse, day) for model in daily.DATELISTS),
+        *(partial(repair_arrays, model, sources, warehouse, since) for model in daily.MONTH_ARRAYS),
+    ]
+    changes = zip(daily.TABLES, run_together(warehouse.spark, repairs))
+    return by_table({name: rows.agg(F.count("*").alias("repaired_rows")) for name, rows in changes})
 
 
-def repair_user_datelists(late_events: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
-    """Merge the days of `late_events` up to `day` into the stored user snapshot of that day.
+def repair_datelists(
+    model: SnapshotModel, sources: Sources, warehouse: Warehouse, day: date
+) -> DataFrame:
+    """Merge the events of `sources` up to `day` into the stored date lists of that day.
 
-    Reads only that snapshot and the late rows. Returns the users whose list changed or is new.
+    The late events alone are enough, except for a model with counts: these are replaced, so it
+    needs all events of the days concerned. Returns the rows that changed or are new.
     """
-    table, repairs = warehouse.snapshots(USER_DATELIST.table), warehouse.table(DATELIST_REPAIRS)
-    lists = USER_DATELIST.operator
-    arrived = lists.snapshot(events.user_days_by_text_id(late_events), day)
-    changes = lists.merge(table.snapshot(day), arrived).where(F.size("added_dates") > 0)
-    repairs.replace(changes.withColumnRenamed("is_new", "is_new_user"), date=day)
-    table.upsert(repairs.read(date=day))
-    return repairs.read(date=day).drop("date")
+    table = warehouse.snapshots(model.table)
+    record = _record_of(model.table, warehouse, "added_dates array<date>, is_new boolean")
+    changes = model.operator.corrections(table.snapshot(day), model.snapshot(sources, day))
+    record.replace(changes, date=day)
+    table.upsert(record.read(date=day))
+    return record.read(date=day).drop("date")
 
 
-def repair_user_hits(
-    sources: Sources, warehouse: Warehouse, first_month: date | None = None
+def repair_arrays(
+    model: MonthlyModel, sources: Sources, warehouse: Warehouse, since: date | None = None
 ) -> DataFrame:
-    """Correct the users' hit arrays that have late rows, in the months from `first_month` on.
+    """Correct the arrays that have late events, in all months or from that of `since` on.
 
-    Those arrays are counted again from the event log instead of being added to, so applying the
-    same late rows twice changes nothing. Only months with late rows are rewritten. Returns the
-    corrected rows, with their `late_hits` and the `action`, which is `inserted` or `updated`.
+    For models that are fed with single events. The arrays are counted again instead of being added
+    to, so applying the same late events twice changes nothing. Only months with late events are
+    rewritten. Returns those rows, with their `late_hits` and `action`, `inserted` or `updated`.
     """
-    load, repairs = MonthlyLoad(USER_HITS, sources, warehouse), warehouse.table(ARRAY_REPAIRS)
+    load = MonthlyLoad(model, sources, warehouse)
+    record = _record_of(model.table, warehouse, "late_hits bigint, action string")
     hits, stored = load.rows, load.read()
-    if first_month is not None:
-        first_day = first_month.replace(day=1)
-        hits = hits.where(F.col("date") >= first_day)
-        stored = stored.where(F.col("month_start") >= first_day)
-
-    late_hits = F.count_if(events.is_late()).alias("late_hits")
-    recounted = USER_HITS.operator.build(hits, load.loaded_through(), extra=[late_hits])
-    key = ["user_id", "month_start"]
+    if since is not None:
+        hits = hits.where(F.col("date") >= since.replace(day=1))
+        stored = stored.where(F.col("month_start") >= since.replace(day=1))
+
+    late_hits = F.count_if(is_late()).alias("late_hits")
+    recounted = model.operator.build(hits, load.loaded_through(), extra=[late_hits])
+    key = [*model.operator.keys, "month_start"]
     known = stored.select(*key, F.lit("updated").alias("action"))
     changes = recounted.where(F.col("late_hits") > 0).join(known, key, "left")
 
-    repairs.replace(changes.fillna("inserted", "action"), metric_name=USER_HITS.metric)
-    load.table.upsert(repairs.read(metric_name=USER_HITS.metric))
-    return repairs.read(metric_name=USER_HITS.metric)
+    record.replace(changes.fillna("inserted", "action"), metric_name=model.metric)
+    load.table.upsert(record.read(metric_name=model.metric))
+    return record.read(metric_name=model.metric)
+
+
+def _record_of(repaired: TableSpec, warehouse: Warehouse, notes: str) -> Table:
+    """The table that keeps the latest repair of each snapshot day or metric."""
+    name, columns = f"{repaired.name}_repairs", f"{repaired.columns}, {notes}"
+    return warehouse.table(TableSpec(name, columns, repaired.partition_by[:1]))

@@ -22,9 +22,9 @@ from tallyhouse.models.activity import (
 )
 from tallyhouse.operators.audits import by_table, greatest_value, length_histogram
 from tallyhouse.periods import shift
-from tallyhouse.plans.late import repair_user_hits
+from tallyhouse.plans.late import repair_arrays
 from tallyhouse.plans.monthly import MonthlyLoad
-from tallyhouse.queries.scratch import streamed, upserted
+from tallyhouse.queries.scratch import streamed, upserted, without_late_events
 from tallyhouse.reports import traffic
 from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
@@ -96,10 +96,9 @@ def metric_arrays_late_upsert(
     `action` is `inserted`, `updated` or `untouched`, and `late_hits` counts what was missing.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    on_time = sources.replacing(web_events=sources["web_events"].where(~events.is_late()))
-    load = MonthlyLoad(USER_HITS, on_time, warehouse)
+    load = MonthlyLoad(USER_HITS, without_late_events(sources), warehouse)
     load.seed(through)
-    repairs = repair_user_hits(sources, warehouse).drop("metrics_array")
+    repairs = repair_arrays(USER_HITS, sources, warehouse).drop("metrics_array")
     outcomes = load.read().join(repairs, ["user_id", "month_start", "metric_name"], "left")
     return outcomes.fillna({"late_hits": 0, "action": "untouched"})
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import activity, events
 from tallyhouse.periods import shift
-from tallyhouse.plans.late import repair_user_datelists
+from tallyhouse.plans.late import repair_datelists
 from tallyhouse.plans.snapshots import SnapshotLoad
-from tallyhouse.queries.scratch import backfilled, loaded_once, streamed
+from tallyhouse.queries.scratch import backfilled, loaded_once, streamed, without_late_events
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import web
@@ -119,10 +119,22 @@ def user_datelist_late_repair(
     An event is late if it was received after its day, and so missed that day's load.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    web_events, late = sources["web_events"], events.is_late()
-    on_time = sources.replacing(web_events=web_events.where(~late))
-    SnapshotLoad(activity.USER_DATELIST, on_time, warehouse).seed(day)
-    return repair_user_datelists(web_events.where(late), warehouse, day)
+    SnapshotLoad(activity.USER_DATELIST, without_late_events(sources), warehouse).seed(day)
+    late = sources.replacing(web_events=sources["web_events"].where(events.is_late()))
+    changes = repair_datelists(activity.USER_DATELIST, late, warehouse, day)
+    return changes.withColumnRenamed("is_new", "is_new_user")
+
+
+def user_page_datelist_late_repair(
+    spark: SparkSession, source_dir: str, day: date = JANUARY_31
+) -> DataFrame:
+    """Correct page lists that were stored without late events; the keys that change.
+
+    Days are counted afresh, because a late row may be a new hit or just a repeat of a stored one.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    SnapshotLoad(activity.PAGE_DATELIST, without_late_events(sources), warehouse).seed(day)
+    return repair_datelists(activity.PAGE_DATELIST, sources, warehouse, day)
 
 
 def activity_bitmap_daily_roll(

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.models.events import is_late
 from tallyhouse.models.kinds import HistoryModel, MonthlyModel, SnapshotModel
 from tallyhouse.periods import Period, shift
 from tallyhouse.plans.histories import HistoryLoad
@@ -68,3 +69,8 @@ def streamed(
     warehouse = Warehouse.scratch(spark)
     replay(Sources(spark, source_dir), source, warehouse, partial(job, warehouse=warehouse))
     return warehouse
+
+
+def without_late_events(sources: Sources) -> Sources:
+    """The sources as the daily loads saw them, before late events came in."""
+    return sources.replacing(web_events=sources["web_events"].where(~is_late()))

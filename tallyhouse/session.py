@@ -43,12 +43,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Submit independent actions at once, so that one fills the cores that another leaves idle.
 
-    Every action runs to its end before the first failure, if any, is raised.
+    Returns their results. Every action runs to its end before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

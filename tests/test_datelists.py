@@ -76,7 +76,16 @@ def test_a_rolled_bitmap_equals_the_packed_date_list(awkward):
     assert_same_rows(packed, rolled.select(F.col("user_id").cast("string"), "datelist_int"))
 
 
-def test_lists_with_counts_cannot_be_merged(awkward):
-    snapshot = activity.PAGE_DATELIST.snapshot(awkward, january(3))
-    with pytest.raises(ValueError):
-        activity.PAGE_DATELIST.operator.merge(snapshot, snapshot)
+def test_corrections_replace_counts_and_slot_days_in_by_date(spark):
+    lists = DateList(keys=("key",), dates="dates", counts=("hits",))
+
+    def lists_of(*days):
+        daily = [(key, january(day), hits) for key, day, hits in days]
+        return lists.collect(spark.createDataFrame(daily, "key string, date date, hits int"))
+
+    stored = lists_of(("a", 1, 1), ("a", 3, 3), ("same", 1, 1), ("idle", 1, 1))
+    arrived = lists_of(("a", 1, 5), ("a", 2, 2), ("same", 1, 1), ("new", 2, 4))
+    assert rows(lists.corrections(stored, arrived)) == [
+        ("a", [3, 2, 5], [january(3), january(2), january(1)], [january(2)], False),
+        ("new", [4], [january(2)], [january(2)], True),
+    ]

@@ -1,33 +1,45 @@
 import pytest
 
 from tallyhouse.errors import MissingPeriod
-from tallyhouse.models.activity import USER_DATELIST, USER_HITS
-from tallyhouse.models.events import is_late
-from tallyhouse.plans.late import repair_user_datelists, repair_user_hits
+from tallyhouse.models.activity import DEVICE_DATELIST, USER_DATELIST, USER_HITS
+from tallyhouse.models.events import event_day, is_late
+from tallyhouse.plans import daily
+from tallyhouse.plans.late import repair_activity, repair_arrays, repair_datelists
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
+from tallyhouse.queries.scratch import without_late_events
 from tests.samples import hit, january, sources_of
 from tests.support import assert_same_rows, data_files, rows
 
 DAY = january(31)
 
 
-def on_time(sources):
-    return sources.replacing(web_events=sources["web_events"].where(~is_late()))
-
-
-def test_repaired_date_lists_equal_a_rebuild_and_a_second_repair_finds_nothing(awkward, warehouse):
-    load = SnapshotLoad(USER_DATELIST, on_time(awkward), warehouse)
+@pytest.mark.parametrize("model", [USER_DATELIST, DEVICE_DATELIST], ids=["users", "devices"])
+def test_late_events_alone_repair_date_lists_and_only_once(awkward, warehouse, model):
+    load = SnapshotLoad(model, without_late_events(awkward), warehouse)
     load.seed(DAY)
-    late_events = awkward["web_events"].where(is_late())
+    late = awkward.replacing(web_events=awkward["web_events"].where(is_late()))
     for has_changes in (True, False):
-        assert repair_user_datelists(late_events, warehouse, DAY).isEmpty() != has_changes
-        assert_same_rows(load.table.snapshot(DAY), USER_DATELIST.snapshot(awkward, DAY))
+        assert repair_datelists(model, late, warehouse, DAY).isEmpty() != has_changes
+        assert_same_rows(load.table.snapshot(DAY), model.snapshot(awkward, DAY))
 
 
 def test_only_a_stored_snapshot_can_be_repaired(awkward, warehouse):
     with pytest.raises(MissingPeriod):
-        repair_user_datelists(awkward["web_events"], warehouse, DAY)
+        repair_datelists(USER_DATELIST, awkward, warehouse, DAY)
+
+
+def test_a_repair_of_recent_days_makes_all_five_tables_equal_a_rebuild(awkward, warehouse):
+    since, log = january(24), awkward["web_events"]
+    missed = is_late() & (event_day(log) >= since)
+    daily.seed_activity(awkward.replacing(web_events=log.where(~missed)), warehouse, DAY)
+
+    repaired = dict(rows(repair_activity(awkward, warehouse, DAY, since)))
+    assert all(repaired[table] > 0 for table in daily.TABLES)
+    for model in daily.DATELISTS:
+        assert_same_rows(warehouse.snapshots(model.table).read(), model.snapshot(awkward, DAY))
+    for model in daily.MONTH_ARRAYS:
+        assert_same_rows(warehouse.table(model.table).read(), model.arrays(awkward, DAY))
 
 
 def test_late_hits_are_counted_once_and_only_their_months_are_rewritten(spark, warehouse):
@@ -42,15 +54,15 @@ def test_late_hits_are_counted_once_and_only_their_months_are_rewritten(spark, w
             hit(3, "2023-01-03", received="2023-01-04"),
         ],
     )
-    load = MonthlyLoad(USER_HITS, on_time(sources), warehouse)
+    load = MonthlyLoad(USER_HITS, without_late_events(sources), warehouse)
     load.seed(january(2))
     december = data_files(load.table, "metric_name=site_hits/month_start=2022-12-01")
 
-    repairs = repair_user_hits(sources, warehouse)
+    repairs = repair_arrays(USER_HITS, sources, warehouse)
     assert rows(repairs, "user_id", "metrics_array", "late_hits", "action") == [
         (1, [2, 0], 1, "updated"),
         (2, [0, 1], 1, "inserted"),
     ]
-    repair_user_hits(sources, warehouse, first_month=january(2))
+    repair_arrays(USER_HITS, sources, warehouse, since=january(2))
     assert_same_rows(load.read(), USER_HITS.arrays(sources, january(2)))
     assert december and december < data_files(load.table)

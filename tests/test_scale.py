@@ -11,7 +11,7 @@ from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.periods import shift
 from tallyhouse.plans import daily
 from tallyhouse.plans.ingest import store_events_by_day
-from tallyhouse.plans.late import repair_user_datelists
+from tallyhouse.plans.late import repair_datelists
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.bucketed import Bucketing
@@ -151,7 +151,7 @@ def test_a_bucketed_snapshot_is_not_shuffled(awkward, bucketed, model, period):
 def test_a_bucketed_snapshot_can_be_repaired_and_loaded_on(awkward, bucketed):
     model, log, late = activity.USER_DATELIST, awkward["web_events"], events.is_late()
     SnapshotLoad(model, awkward.replacing(web_events=log.where(~late)), bucketed).seed(january(30))
-    repair_user_datelists(log.where(late), bucketed, january(30))
+    repair_datelists(model, awkward, bucketed, january(30))
     load = SnapshotLoad(model, awkward, bucketed)
     load.load(january(31))
     assert_same_rows(load.table.snapshot(january(31)), model.snapshot(awkward, january(31)))
