@@ -112,9 +112,9 @@ def rejected_lines(game_details: DataFrame, keys: DataFrame) -> DataFrame:
     return smallest_row(lines, LINE_KEY, LINE_COLUMNS)
 
 
-def as_facts(lines: DataFrame) -> DataFrame:
-    """The lines with headers and without a `reason`, all of them, in the fact table's columns."""
-    return _derived(_renamed(lines))
+def candidate_facts(game_details: DataFrame, games: DataFrame) -> DataFrame:
+    """Every line that has a complete fact key, repeats included, in the fact table's columns."""
+    return _derived(_keyed_lines(game_details, games))
 
 
 def game_facts(
@@ -128,7 +128,7 @@ def game_facts(
     """
     needed = LINE_ORDER.index(last_needed) + 1
     order, later = LINE_ORDER[:needed], LINE_ORDER[needed:]
-    facts = _derived(smallest_row(_renamed(with_headers(game_details, games)), FACT_KEY, order))
+    facts = _derived(smallest_row(_keyed_lines(game_details, games), FACT_KEY, order))
     return facts.drop(*later, *(name for column in later for name in _DERIVED.get(column, ())))
 
 
@@ -146,8 +146,9 @@ def player_month_arrays(facts: DataFrame) -> DataFrame:
     return arrays.build(facts.withColumnsRenamed(names))
 
 
-def _renamed(lines: DataFrame) -> DataFrame:
-    return lines.where(F.isnull("reason")).withColumnsRenamed(FACT_NAMES)
+def _keyed_lines(game_details: DataFrame, games: DataFrame) -> DataFrame:
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in FACT_KEY)
+    return game_details.join(games, "game_id").withColumnsRenamed(FACT_NAMES).where(complete)
 
 
 def _derived(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ def numbered_runs(rows: DataFrame, keys: Sequence[str], value: str, day: str) ->
     """One row per maximal run of one `value` among a key's rows, ordered by `day` and `value`.
 
     Adds `run`, which numbers a key's runs from 1, `start_date`, `end_date` and `row_count`.
-    Pauses do not end a run.
+    Pauses do not end a run. Rows with a null key or day are left out.
 
     No task sees all rows of a key. Runs are found month by month; a summary per month then tells
     how many runs came before it and whether its first one continues the previous month's last.
@@ -22,6 +22,8 @@ def numbered_runs(rows: DataFrame, keys: Sequence[str], value: str, day: str) ->
     differs = ~F.lag(state).over(within_month).eqNullSafe(state)
     pieces = (
         rows.select(*keys, value, day, F.trunc(day, "month").alias("_month"))
+        # Left to the join, this filter reaches one branch only, and the two share no shuffle.
+        .where(F.isnotnull("_month"))
         .withColumn("_differs", differs.cast("int"))
         .withColumn("_piece", F.sum("_differs").over(within_month))
         .groupBy(*month, "_piece", value)

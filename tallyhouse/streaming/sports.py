@@ -11,7 +11,7 @@ from tallyhouse.models.games import (
     GAME_FACTS,
     LINE_ORDER,
     REJECTED_LINES,
-    as_facts,
+    candidate_facts,
     with_headers,
 )
 from tallyhouse.models.players import PLAYERS_SCD, season_deliveries
@@ -33,7 +33,7 @@ def game_facts(game_details: DataFrame, games: DataFrame, warehouse: Warehouse)
     table, quarantine = warehouse.table(GAME_FACTS), warehouse.table(REJECTED_STREAM_LINES)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        arrived = as_facts(with_headers(batch, games))
+        arrived = candidate_facts(batch, games)
         table.rewrite(
             lambda stored: smallest_row(stored.unionByName(arrived), FACT_KEY, LINE_ORDER),
             **partitions_of(arrived, GAME_FACTS.partition_by),

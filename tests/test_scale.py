@@ -110,6 +110,11 @@ def test_lines_are_reduced_before_the_shuffle_and_unused_measures_are_not_read(s
     assert "fgm" not in plan
 
 
+def test_stints_compute_the_facts_once(spark, sample_dir):
+    plan = final_plan(QUERIES["player_team_stints"](spark, sample_dir))
+    assert plan.count("game_details.parquet") == 1
+
+
 def test_a_hot_device_is_split_when_the_devices_are_too_many_to_broadcast(spark):
     hits = spark.range(30_000, numPartitions=8).selectExpr(
         "xxhash64(id) AS user_id", "if(id % 3 = 0, 0, id) AS device_id"
