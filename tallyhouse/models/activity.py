@@ -182,4 +182,4 @@ def browser_datelist_maps(sources: Sources, day: date) -> DataFrame:
     """
     lists = DateList(keys=("user_id", "browser_type"), dates="device_activity_datelist")
     days = _device_days(sources, events.UNKNOWN_BROWSER).select(*lists.keys, "date").distinct()
-    return lists.as_map(lists.snapshot(days, day), "browser_type")
+    return lists.as_map(lists.snapshot(days, day), "browser_type").withColumn("date", F.lit(day))

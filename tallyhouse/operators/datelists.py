@@ -130,11 +130,11 @@ class DateList:
             )
         )
 
-    def as_map(self, snapshot: DataFrame, map_key: str) -> DataFrame:
-        """Fold the key column `map_key` into a map from its values to their date lists."""
+    def as_map(self, lists: DataFrame, map_key: str) -> DataFrame:
+        """Fold the key column `map_key` of collected lists into a map from its values to dates."""
         others = [key for key in self.keys if key != map_key]
         entries = F.sort_array(F.collect_list(F.struct(map_key, self.dates)))
-        return snapshot.groupBy(*others, "date").agg(F.map_from_entries(entries).alias(self.dates))
+        return lists.groupBy(*others).agg(F.map_from_entries(entries).alias(self.dates))
 
     def _lists(self, newest_first: Callable[[Column], Column]) -> list[Column]:
         if not self.counts:

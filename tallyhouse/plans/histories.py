@@ -51,10 +51,10 @@ class HistoryLoad:
 
     def seed_from_snapshots(self, as_of: int) -> None:
         """Build the history from the dimension's stored snapshots, which must all be there."""
-        loaded = self.dimension.table.loaded_periods()
-        if missing := set(self.dimension.source_periods(as_of)) - set(loaded):
-            raise MissingPeriod(f"{self.dimension.table.spec.name} lacks {sorted(missing)}")
-        versions = self._history.snapshot(self.dimension.table.read(), as_of)
+        snapshots, periods = self.dimension.table, self.dimension.source_periods(as_of)
+        if missing := set(periods) - set(snapshots.loaded_periods()):
+            raise MissingPeriod(f"{snapshots.spec.name} lacks {sorted(missing)}")
+        versions = self._history.snapshot(snapshots.read(**{self._history.period: periods}), as_of)
         self.table.publish(self._as_rows(versions, as_of), as_of)
 
     def load(self, period: int) -> None:
