@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.events import HIT_KEY
 from tallyhouse.models.games import GAME_FACTS, LINE_KEY
 from tallyhouse.operators.audits import by_table, offending_keys
-from tallyhouse.sources.raw import Sources
+from tallyhouse.sources.raw import SCHEMAS, Sources
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -32,17 +32,21 @@ def audit_keys(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
     The fact table is audited as it would be if box-score lines were only stripped of repeats.
     """
-    lines = sources["game_details"].select(*LINE_KEY).distinct()
-    tables = sources.replacing(**{GAME_FACTS.name: lines.join(sources["games"], "game_id")})
+    lines, games = sources["game_details"].select(*LINE_KEY).distinct(), sources["games"]
+    tables = sources.replacing(**{GAME_FACTS.name: lines.join(games, "game_id")})
     findings = warehouse.table(OFFENDING_KEYS)
     findings.replace(
         by_table({name: offending_keys(tables[name], key) for name, key in AUDITED_KEYS.items()})
     )
 
-    sizes = by_table({name: tables[name].agg(F.count("*").alias("size")) for name in AUDITED_KEYS})
+    sizes = {name: sources[name].agg(F.count("*").alias("size")) for name in SCHEMAS}
+    per_game = lines.groupBy("game_id").count().join(games, "game_id")
+    sizes[GAME_FACTS.name] = per_game.agg(F.zeroifnull(F.sum("count")).alias("size"))
+
     has_null, copies = F.col("has_null"), F.col("row_count")
     return (
-        sizes.unionByName(findings.read(), allowMissingColumns=True)
+        by_table(sizes)
+        .unionByName(findings.read(), allowMissingColumns=True)
         .groupBy("table_name")
         .agg(
             F.sum("size").alias("row_count"),

@@ -33,10 +33,12 @@ def game_facts(game_details: DataFrame, games: DataFrame, warehouse: Warehouse)
     table, quarantine = warehouse.table(GAME_FACTS), warehouse.table(REJECTED_STREAM_LINES)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        played = games.join(batch.select("game_id").distinct(), "game_id")
+        months = played.select(F.trunc("game_date_est", "month").alias("game_month"))
         arrived = candidate_facts(batch, games)
         table.rewrite(
             lambda stored: smallest_row(stored.unionByName(arrived), FACT_KEY, LINE_ORDER),
-            **partitions_of(arrived, GAME_FACTS.partition_by),
+            **partitions_of(months, GAME_FACTS.partition_by),
         )
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
