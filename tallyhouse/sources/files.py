@@ -5,9 +5,10 @@ There is deliberately no way to delete a given path.
 
 import posixpath
 import tempfile
+from pathlib import Path
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -77,13 +78,28 @@ class ProgressLog:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors can reach: `spark.checkpoint.dir`.
 
-    Only a local session may leave that unset; it then gets a temporary folder.
+    Only a session that runs in one process may leave that unset; it then uses the temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
+
+
+def staged(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """`rows` computed once and read back from a scratch folder, optionally one per value of `by`.
+
+    Unlike a cache this outlives any executor, cuts the lineage and gives the planner a true size.
+    """
+    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    (rows.hint("rebalance", by) if by else rows).write.parquet(folder, partitionBy=by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tallyhouse.sources.bucketed import BucketedTable, Bucketing
-from tallyhouse.sources.files import Files, ProgressLog, shared_folder
+from tallyhouse.sources.files import Files, ProgressLog, scratch_folder
 from tallyhouse.sources.tables import SnapshotTable, Table, TableSpec
 
 
@@ -22,8 +22,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder, kept until the application ends."""
-        parent = shared_folder(spark)
-        return cls(spark, Files(spark, parent).temporary_folder(parent))
+        return cls(spark, scratch_folder(spark))
 
     def path(self, name: str) -> str:
         """The path of a table or another item in the warehouse."""
