@@ -1,9 +1,11 @@
 """Bounded, repeatable samples of labelled texts, on which the classifiers are fitted."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import column, text_of
+from tallyhouse.sources.files import staged
 
 MAX_LABELS = 1000
 _DRAWS = 2**53
@@ -31,20 +33,27 @@ def labelled_sample(
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} values")
 
-    # Thinning first leaves each label's window about twice the rows that it keeps.
-    draw = F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) / _DRAWS
+    # Thinning first leaves each label about twice the ids that it needs.
+    draw = (F.pmod(F.xxhash64("id"), F.lit(_DRAWS)) / _DRAWS).alias("draw")
     counted = known.join(F.broadcast(docs.sparkSession.createDataFrame(sizes)), "label")
-    thinned = counted.where(draw * F.col("count") < 2 * rows_per_label).distinct()
-    of_label = Window.partitionBy("label")
-    in_turn = of_label.orderBy(draw, "id")
-    drawn = thinned.withColumn("turn", F.row_number().over(in_turn))
-    drawn = drawn.where(F.col("turn") <= rows_per_label)
+    thinned = counted.where(draw * F.col("count") < 2 * rows_per_label).groupBy("label", "count")
+    first_ids = F.slice(F.sort_array(F.collect_set(F.struct(draw, "id"))), 1, rows_per_label)
+    drawn = thinned.agg(first_ids.alias("ids")).select("label", "count", F.inline("ids"))
 
     texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
-    texts = texts.join(F.broadcast(drawn), "id").groupBy("id", "label", "count")
-    size = F.octet_length("text")
-    texts = texts.agg(F.min("text").alias("text"))
-    sample = texts.withColumn("before", F.sum(size).over(in_turn) - size)
-    sample = sample.where(F.col("before") < bytes_per_label)
-    weight = F.col("count") / F.count("*").over(of_label)
-    return sample.select("id", "label", weight.alias("weight"), "text")
+    texts = texts.join(F.broadcast(drawn), "id").groupBy(*drawn.columns)
+    texts = staged(texts.agg(F.min("text").alias("text")))
+
+    turns = texts.select("label", "count", "draw", F.octet_length("text").alias("bytes")).toArrow()
+    ends = docs.sparkSession.createDataFrame(_last_draws(turns, bytes_per_label))
+    sample = texts.join(F.broadcast(ends), "label").where("draw <= last")
+    return sample.select("id", "label", "weight", "text")
+
+
+def _last_draws(turns: pa.Table, bytes_per_label: int) -> pa.Table:
+    """For each `label`, the `last` draw that its bytes allow, and the `weight` of its texts."""
+    rows = turns.to_pandas().astype({"bytes": "int64"}).sort_values("draw")
+    rows = rows[rows.groupby("label")["bytes"].cumsum() - rows["bytes"] < bytes_per_label]
+    ends = rows.groupby(["label", "count"])["draw"].agg(["max", "size"]).reset_index()
+    labels = pa.array(ends["label"], turns["label"].type)
+    return pa.table({"label": labels, "last": ends["max"], "weight": ends["count"] / ends["size"]})
