@@ -6,13 +6,13 @@ catalog, so these tables are also registered there, as external tables over the
 """
 
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.functions.sql import column_list, literal
-from tallyhouse.periods import Period
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.tables import SnapshotTable, TableSpec, period_of
 
@@ -39,7 +39,7 @@ class BucketedTable(SnapshotTable):
         self, spark: SparkSession, files: Files, path: str, spec: TableSpec, bucketing: Bucketing
     ):
         super().__init__(spark, files, path, spec)
-        self._buckets = bucketing.buckets
+        self._database, self._buckets = bucketing.database, bucketing.buckets
         self._bucket_marker = f"_BUCKETS_{bucketing.buckets}"
         self._name = f"`{bucketing.database}`.`{spec.name}`"
         entity, location = column_list(spec.bucket_by), files.qualified(path)
@@ -48,7 +48,6 @@ class BucketedTable(SnapshotTable):
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self._name} ({spec.columns})
             USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic')
             PARTITIONED BY ({column_list(spec.partition_by)})
             CLUSTERED BY ({entity}) SORTED BY ({entity}) INTO {self._buckets} BUCKETS
             LOCATION {literal(location)}
@@ -61,9 +60,9 @@ class BucketedTable(SnapshotTable):
         """`rows` partitioned like the stored ones, which costs nothing if they already are."""
         return rows.repartition(self._buckets, *self.spec.bucket_by)
 
-    def _mark_loaded(self, period: Period) -> None:
-        self._files.touch(f"{self._folder(period)}/{self._bucket_marker}")
-        super()._mark_loaded(period)
+    def _mark_loaded(self, folder: str) -> None:
+        self._files.touch(f"{folder}/{self._bucket_marker}")
+        super()._mark_loaded(folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         bucketed = [self._files.exists(f"{folder}/{self._bucket_marker}") for folder in folders]
@@ -73,9 +72,14 @@ class BucketedTable(SnapshotTable):
         periods = [period_of(folder) for folder in folders]
         partitions = (f"PARTITION (`{self._period_column}` = '{period}')" for period in periods)
         self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self._spark.catalog.refreshTable(self._name)
         rows = self._spark.table(self._name).where(F.col(self._period_column).isin(periods))
         # A union keeps the partitioning of its inputs only if their columns carry no table name.
         return rows.toDF(*rows.columns)
 
-    def _write(self, rows: DataFrame) -> None:
-        rows.select(*self._spark.table(self._name).columns).write.insertInto(self._name, True)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        # Spark writes buckets only to a named table. Dropping an external one leaves its files.
+        name, entity = f"`{self._database}`.`writing_{uuid4().hex}`", self.spec.bucket_by
+        writer = rows.write.partitionBy(*self.spec.partition_by).bucketBy(self._buckets, *entity)
+        writer.sortBy(*entity).saveAsTable(name, "parquet", path=self._files.qualified(folder))
+        self._spark.sql(f"DROP TABLE {name}")

@@ -1,16 +1,20 @@
 """Warehouse tables: plain partitioned Parquet, with a declared schema and checks on every write.
 
-All writes use Spark's dynamic partition overwrite. It builds the new partitions in a staging
-folder and swaps them in only after every task has succeeded. A write may therefore read the
+A write builds its partitions, markers included, in a folder of its own. It may therefore read the
 partitions it replaces, lost tasks can be run again, and a failed check leaves the stored rows as
-they were. A table must have one writer at a time.
+they were. One rename then commits the write, and the old and new folders change places. Whoever
+finds that exchange interrupted, reader or writer, completes it first, so a write takes effect
+wholly or not at all. A table must have one writer at a time.
+
+Nothing is deleted. Replaced partitions are kept under `_replaced`, by the time of the write.
 """
 
-import logging
 import posixpath
 import re
+import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,14 +29,12 @@ from tallyhouse.operators.schema import require_types
 from tallyhouse.periods import Period
 from tallyhouse.sources.files import Files
 
-log = logging.getLogger(__name__)
-
 # Partition columns, each with one value or a list of values. Other columns are unrestricted.
 Scope = Mapping[str, object]
 
 _LOADED = "_LOADED"
-_RETIRED = "_RETIRED"
-_STAGING = ".spark-staging-*"
+_WRITING, _COMMITTED, _REPLACED = "_writing", "_committed", "_replaced"
+_SWAP_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,12 @@ class Table:
         """The rows of the partitions in `scope`, or of all. Other folders are not even listed."""
         return require_types(self._scan(self._current_folders(scope)), self.spec.schema)
 
+    def values(self, column: str, **scope: object) -> list[str]:
+        """The values of a partition column within `scope`, as the folders spell them."""
+        place = self.spec.partition_by.index(column) - len(self.spec.partition_by)
+        names = (folder.split("/")[place] for folder in self._current_folders(scope))
+        return sorted({name.partition("=")[2] for name in names})
+
     def colocate(self, rows: DataFrame) -> DataFrame:
         """`rows` partitioned like the stored ones. Plain files have no partitioning to match."""
         return rows
@@ -90,18 +98,23 @@ class Table:
         A partition column for which `scope` gives a single value is filled with that value. Where
         it gives a list, rows with another value are refused.
         """
-        fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
-        listed = {name: list(map(str, scope[name])) for name in scope if name not in fixed}
-        checked = self.spec.checked(self.colocate(rows).withColumns(fixed))
-        checked = guard(checked, label_rules(listed), self.spec.partition_by)
-        if self.spec.rebalance:
-            checked = checked.hint("rebalance", *self.spec.partition_by)
-        self._commit(checked, scope)
+        self._commit(self._prepared(rows, scope), scope)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> None:
         """Replace the partitions in `scope` by what `change` makes of their stored rows."""
         self.replace(change(self._read_to_replace(scope)), **scope)
 
+    def rewrite_once(
+        self, step: int, change: Callable[[DataFrame], DataFrame], **scope: object
+    ) -> None:
+        """Like `rewrite`, unless the partitions were last written by the same numbered `step`."""
+        marker = f"_STEP_{step}"
+        if not self._folders(scope, marker):
+            work = self._prepared(change(self._read_to_replace(scope)), scope)
+            for folder in self._files.glob(f"{work}/new/{self._pattern({})}"):
+                self._files.touch(f"{folder}/{marker}")
+            self._commit(work, scope)
+
     def upsert(self, updates: DataFrame, columns: Sequence[str] | None = None) -> None:
         """Insert new keys and update stored ones, in `columns` only if those are given.
 
@@ -112,18 +125,7 @@ class Table:
             **partitions_of(updates, self.spec.partition_by),
         )
 
-    def _finish_interrupted_swap(self) -> None:
-        """Move in complete partitions whose write stopped just after taking the old ones away."""
-        for success in self._files.glob(f"{self.path}/{_STAGING}/_SUCCESS"):
-            staging = posixpath.dirname(success)
-            for staged in self._files.glob(f"{staging}/{self._pattern({})}"):
-                target = self.path + staged.removeprefix(staging)
-                if not self._files.exists(target):
-                    log.warning("Completing the interrupted write of %s", target)
-                    self._files.move(staged, target)
-
     def _read_to_replace(self, scope: Scope) -> DataFrame:
-        self._finish_interrupted_swap()
         return self.read(**scope)
 
     def _scan(self, folders: list[str]) -> DataFrame:
@@ -132,25 +134,53 @@ class Table:
         reader = self._spark.read.schema(self.spec.columns).option("basePath", self.path)
         return reader.parquet(*folders)
 
-    def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.spec.partition_by).parquet(self.path)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self.spec.partition_by).parquet(folder)
 
-    def _commit(self, rows: DataFrame, scope: Scope) -> None:
-        witnesses = [self._files.any_entry(folder) for folder in self._folders(scope)]
+    def _prepared(self, rows: DataFrame, scope: Scope) -> str:
+        """A work folder whose subfolder `new` holds `rows`, checked and in their partitions."""
+        fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
+        listed = {name: list(map(str, scope[name])) for name in scope if name not in fixed}
+        checked = self.spec.checked(self.colocate(rows).withColumns(fixed))
+        checked = guard(checked, label_rules(listed), self.spec.partition_by)
+        if self.spec.rebalance:
+            checked = checked.hint("rebalance", *self.spec.partition_by)
+        work = self._work_folder()
         with reporting_violations(self.spec.name):
-            self._write(rows)
-        # Spark leaves a partition alone if no new row falls into it; its old files give it away.
-        for witness in filter(None, witnesses):
-            if self._files.exists(witness):
-                folder = posixpath.dirname(witness)
-                log.warning("%s has no rows any more; it is ignored and can be deleted", folder)
-                self._files.touch(f"{folder}/{_RETIRED}")
+            self._write(checked, f"{work}/new")
+        return work
+
+    def _work_folder(self) -> str:
+        return self._files.temporary_folder(f"{self.path}/{_WRITING}")
+
+    def _commit(self, work: str, scope: Scope) -> None:
+        """Let the partitions in `work` take the place of all those in `scope`."""
+        # An empty new folder says that its partition has no rows any more.
+        for folder in self._folders(scope):
+            self._files.make_folder(f"{work}/new/{self._partition_of(folder)}")
+        self._files.move(work, f"{self.path}/{_COMMITTED}")
+        self._swap()
+
+    def _swap(self) -> None:
+        """Carry out the committed write, if there is one. It can be resumed after any step."""
+        files, work = self._files, f"{self.path}/{_COMMITTED}"
+        with _SWAP_LOCK:
+            if not files.exists(work):
+                return
+            for new in files.glob(f"{work}/new/{self._pattern({})}"):
+                partition = self._partition_of(new)
+                current = f"{self.path}/{partition}"
+                if files.exists(current) and files.exists(new):
+                    files.move(current, f"{work}/old/{partition}")
+                if not files.is_empty(new):
+                    files.move(new, current)
+            files.move(work, f"{self.path}/{_REPLACED}/{datetime.now(UTC):%Y-%m-%dT%H%M%S.%f}")
 
     def _current_folders(self, scope: Scope) -> list[str]:
-        return sorted(set(self._folders(scope)) - set(self._folders(scope, _RETIRED)))
+        return self._folders(scope)
 
     def _folders(self, scope: Scope, marker: str | None = None) -> list[str]:
+        self._swap()
         if [] in scope.values():
             return []
         pattern = f"{self.path}/{self._pattern(scope)}"
@@ -158,6 +188,9 @@ class Table:
             return self._files.glob(pattern)
         return [posixpath.dirname(path) for path in self._files.glob(f"{pattern}/{marker}")]
 
+    def _partition_of(self, folder: str) -> str:
+        return "/".join(folder.split("/")[-len(self.spec.partition_by) :])
+
     def _pattern(self, scope: Scope) -> str:
         if unknown := set(scope) - set(self.spec.partition_by):
             raise ValueError(f"{self.spec.name} is not partitioned by {', '.join(sorted(unknown))}")
@@ -170,55 +203,64 @@ class Table:
 class SnapshotTable(Table):
     """A table with one partition per period, which counts only once it is marked as loaded.
 
-    The marker is written after the data and lies in the partition's folder, so a half-written
-    snapshot has none, and a snapshot without rows is still known to be complete.
+    The marker lies in the partition's folder and moves in with it. A folder that got there any
+    other way has none, and a snapshot without rows is still known to be complete.
     """
 
-    def loaded_periods(self) -> list[Period]:
-        """The periods with a complete snapshot, oldest first."""
-        return sorted(map(period_of, self._folders({}, _LOADED)))
+    def loaded_periods(self, after: Period | None = None) -> list[Period]:
+        """The periods with a complete snapshot, or just those `after` one, oldest first."""
+        loaded = sorted(map(period_of, self._current_folders({})))
+        return [period for period in loaded if after is None or period > after]
 
     def is_loaded(self, period: Period) -> bool:
         """Whether the snapshot of `period` is complete."""
-        return self._files.exists(f"{self._folder(period)}/{_LOADED}")
+        return bool(self._current_folders({self._period_column: period}))
 
     def snapshot(self, period: Period) -> DataFrame:
         """The rows of one period. Refuses a period that is not completely stored."""
         self._require_loaded(period)
         return self.read(**{self._period_column: period})
 
-    def publish(self, rows: DataFrame, period: Period | list[Period]) -> None:
-        """Check `rows` and store them as the snapshot of a period, or as those of several."""
-        self.replace(rows, **{self._period_column: period})
+    def publish(
+        self, rows: DataFrame, period: Period | list[Period], withdraw: Sequence[Period] = ()
+    ) -> None:
+        """Check `rows` and store them as the snapshot of a period, or as those of several.
+
+        The same commit takes the snapshots of the periods `withdraw` out of the table.
+        """
+        work = self._prepared(rows, {self._period_column: period})
+        self._commit(work, {self._period_column: sorted({*_as_list(period), *withdraw})})
+
+    def withdraw(self, unwanted: Sequence[Period]) -> None:
+        """Take snapshots out of the table, so that their periods no longer count as loaded."""
+        if unwanted:
+            self._commit(self._work_folder(), {self._period_column: list(unwanted)})
 
     @property
     def _period_column(self) -> str:
         (column,) = self.spec.partition_by
         return column
 
-    def _folder(self, period: Period) -> str:
-        return f"{self.path}/{self._period_column}={period}"
-
     def _require_loaded(self, period: Period) -> None:
         if not self.is_loaded(period):
             raise MissingPeriod(f"{self.spec.name} has no complete snapshot of {period}")
 
-    def _mark_loaded(self, period: Period) -> None:
-        self._files.touch(f"{self._folder(period)}/{_LOADED}")
+    def _mark_loaded(self, folder: str) -> None:
+        self._files.touch(f"{folder}/{_LOADED}")
 
     def _read_to_replace(self, scope: Scope) -> DataFrame:
         for period in _as_list(scope[self._period_column]):
             self._require_loaded(period)
         return self.read(**scope)
 
-    def _commit(self, rows: DataFrame, scope: Scope) -> None:
-        written = _as_list(scope[self._period_column])
-        super()._commit(rows, scope)
-        for period in written:
-            self._mark_loaded(period)
+    def _prepared(self, rows: DataFrame, scope: Scope) -> str:
+        work = super()._prepared(rows, scope)
+        for period in _as_list(scope[self._period_column]):
+            self._mark_loaded(f"{work}/new/{self._period_column}={period}")
+        return work
 
     def _current_folders(self, scope: Scope) -> list[str]:
-        return sorted(set(self._folders(scope, _LOADED)) - set(self._folders(scope, _RETIRED)))
+        return self._folders(scope, _LOADED)
 
 
 def period_of(folder: str) -> Period:

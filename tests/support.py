@@ -4,14 +4,18 @@ import io
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.queries.statements import statement
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.tables import Table
 
@@ -48,8 +52,34 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def data_files(table: Table, partition: str = "") -> set[Path]:
-    """The Parquet files of a table or one partition. Every write names its files anew."""
-    return set(Path(table.path, partition).rglob("*.parquet"))
+    """The current Parquet files of a table or one partition. Every write names its files anew."""
+    return set(Path(table.path).glob(f"{partition or '*=*'}/**/*.parquet"))
+
+
+@contextmanager
+def failing(operation: str, call: int = 1, within: str = "") -> Iterator[None]:
+    """Expect the block to stop at a made-up failure of the nth such operation on a path."""
+    original, calls = getattr(Files, operation), count(1)
+
+    def unreliable(files: Files, path: str, *others: str) -> None:
+        if within in path and next(calls) == call:
+            raise OSError("failure made up for the test")
+        original(files, path, *others)
+
+    with patch.object(Files, operation, unreliable), pytest.raises(OSError, match="made up"):
+        yield
+
+
+@contextmanager
+def unreadable(paths: Iterable[Path]) -> Iterator[None]:
+    """Within the block, the files are deliberately corrupted, so that reading any of them fails."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
 
 
 def planned(frame: DataFrame) -> str:

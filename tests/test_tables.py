@@ -11,7 +11,7 @@ from tallyhouse.errors import ConstraintViolation, MissingPeriod, SchemaMismatch
 from tallyhouse.sources.files import shared_folder
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import data_files, rows
+from tests.support import data_files, failing, rows
 
 SPEC = TableSpec(
     name="things",
@@ -100,11 +100,11 @@ def test_missing_and_mistyped_columns_are_refused(table, things):
 
 
 def test_any_other_failure_passes_through_and_changes_nothing(table):
-    def failing(stored):
+    def dividing_by_zero(stored):
         return stored.withColumn("id", F.expr("int(id DIV (id - 2))"))
 
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
-        table.rewrite(failing, year=2001)
+        table.rewrite(dividing_by_zero, year=2001)
     assert rows(table.read()) == STORED
 
 
@@ -134,16 +134,35 @@ def test_upsert_of_some_columns_keeps_the_others_even_if_null(table, things):
 
 
 def test_a_writer_finishes_an_interrupted_swap_before_it_reads(table, things):
-    # The state after a stop between taking the old partition away and moving the new one in.
-    staging = Path(table.path, ".spark-staging-interrupted")
-    staging.mkdir()
-    (staging / "_SUCCESS").touch()
-    Path(table.path, "year=2001").rename(staging / "year=2001")
+    # A stop between taking the old partition away and moving the new one in.
+    with failing("move", call=3):
+        table.replace(things(*STORED[1:]), year=2001)
+    assert not Path(table.path, "year=2001").exists()
 
     table.upsert(things((3, 2001, "b", "new")))
     assert rows(table.read()) == [*STORED, (3, 2001, "b", "new")]
 
 
+@pytest.mark.parametrize("call", range(1, 7))
+def test_a_write_to_several_partitions_is_read_whole_or_not_at_all(table, things, call):
+    written = [(8, 2001, "a", "replaced"), (9, 2002, "a", "added")]
+    with failing("move", call):
+        table.replace(things(*written))
+    assert rows(table.read()) == (STORED if call == 1 else written)
+
+
+def test_replaced_files_are_kept_aside(table, things):
+    before = {path.name for path in data_files(table)}
+    table.replace(things())
+    assert {path.name for path in Path(table.path, "_replaced").rglob("*.parquet")} == before
+
+
+def test_a_numbered_rewrite_is_applied_once(table):
+    for step in (1, 1, 2):
+        table.rewrite_once(step, lambda stored: stored.withColumn("id", stored.id + 10), year=2000)
+    assert rows(table.read(year=2000), "id") == [(21,)]
+
+
 @pytest.mark.parametrize("scope", [{"grade": "a"}, {"year": "*"}, {"year": "../other"}])
 def test_a_scope_must_name_partitions(warehouse, scope):
     with pytest.raises(ValueError):
