@@ -39,7 +39,8 @@ def audit_keys(sources: Sources, warehouse: Warehouse) -> DataFrame:
         by_table({name: offending_keys(tables[name], key) for name, key in AUDITED_KEYS.items()})
     )
 
-    sizes = {name: sources[name].agg(F.count("*").alias("size")) for name in SCHEMAS}
+    audited = [name for name in AUDITED_KEYS if name in SCHEMAS]
+    sizes = {name: sources[name].agg(F.count("*").alias("size")) for name in audited}
     per_game = lines.groupBy("game_id").count().join(games, "game_id")
     sizes[GAME_FACTS.name] = per_game.agg(F.zeroifnull(F.sum("count")).alias("size"))
 

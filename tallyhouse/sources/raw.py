@@ -1,6 +1,16 @@
-"""The six raw sources and their declared schemas."""
+"""The raw sources and their declared schemas.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark would fill a declared column that a file lacks with nulls, and every load would then go wrong
+in silence. The readers here refuse such a file instead.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
+
+from tallyhouse.errors import SchemaMismatch
+from tallyhouse.sources.files import parquet_columns
 
 SCHEMAS = {
     "player_seasons": """
@@ -22,20 +32,74 @@ SCHEMAS = {
         user_id decimal(38,0), device_id decimal(38,0), host string, url string,
         event_time timestamp_ntz, received_at timestamp_ntz
     """,
+    "actor_film_updates": """
+        update_id bigint, actor string, film_year int, film string, votes int, rating float,
+        filmid string, received_at timestamp_ntz
+    """,
+}
+
+# How many footers of a source are compared with its declaration before a job starts.
+CHECKED_FOOTERS = 64
+# By type, a value that no source holds. Arriving files yield it for a column that they lack.
+_ABSENT = {
+    "string": "'<no such column in this file>'",
+    "int": "-2147480123",
+    "bigint": "-9223372036854770123L",
+    "float": "-3.40123E38F",
+    "decimal(38,0)": "-99999999999999999999999999999999990123BD",
+    "date": "DATE '9876-01-23'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-01-23 01:23:45'",
 }
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The file or folder `<name>.parquet` under `folder`, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _read_declared(spark, f"{folder}/{name}.parquet", name)
+
+
+def read_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """New files for the source `name`. However many there are, each is checked as it is read."""
+    _read_declared(spark, path, name, recursiveFileLookup=True)
+    return _read_arriving(spark.read, path, name)
 
 
 def stream_source(spark: SparkSession, landing: str, name: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the schema of the source `name`."""
+    """The Parquet files that land in a folder, as a stream with the schema of the source `name`.
+
+    A file that lands later without a column that the job uses fails its batch.
+    """
+    _read_declared(spark, landing, name, recursiveFileLookup=True)
     # By default Spark would skip a file that lands a week after it was written.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    return reader.parquet(landing, recursiveFileLookup=True)
+    return _read_arriving(spark.readStream.options(**options), landing, name)
+
+
+def _read_declared(spark: SparkSession, path: str, name: str, **options: object) -> DataFrame:
+    """Read `path` after checking footers: all, or `CHECKED_FOOTERS` from first to last file."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path, **options)
+    files, declared = sorted(rows.inputFiles()), StructType.fromDDL(SCHEMAS[name]).names
+    steps = range(CHECKED_FOOTERS if files else 0)
+    for file in sorted({files[step * (len(files) - 1) // steps[-1]] for step in steps}):
+        present = {column.lower() for column in parquet_columns(spark, file)}
+        present |= {folder.partition("=")[0] for folder in file.split("/") if "=" in folder}
+        if missing := [column for column in declared if column not in present]:
+            raise SchemaMismatch(f"{file} lacks {', '.join(missing)}")
+    return rows
+
+
+def _read_arriving(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Read `path` so that using a column fails in any file that lacks it."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+
+    def required(field: StructField) -> Column:
+        absent = F.col(field.name) == F.expr(field.metadata["EXISTS_DEFAULT"])
+        refusal = F.raise_error(f"a file in {path} lacks {field.name}")
+        return F.when(absent, refusal).otherwise(F.col(field.name)).alias(field.name)
+
+    rows = reader.schema(schema).parquet(path, recursiveFileLookup=True)
+    return rows.select(*map(required, schema))
 
 
 class Sources:

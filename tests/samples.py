@@ -73,7 +73,7 @@ def sources_of(spark: SparkSession, **tables: list[dict]) -> Sources:
 
 
 def write_sources(folder: Path, tables: dict[str, list[dict]]) -> str:
-    """Write all six sources into `folder`; those not in `tables` are empty."""
+    """Write all sources into `folder`; those not in `tables` are empty."""
     for name in SCHEMAS:
         pq.write_table(source_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
@@ -92,7 +92,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         generator.shuffle(rows)
-    return tables
+    return tables | {"actor_film_updates": _actor_film_updates(generator)}
 
 
 def _player_seasons(generator: random.Random) -> list[dict]:
@@ -144,6 +144,31 @@ def _actor_films(generator: random.Random) -> list[dict]:
     return rows + generator.choices(rows, k=25) + debuts
 
 
+def _actor_film_updates(generator: random.Random) -> list[dict]:
+    pick = generator.choice
+    rows = [
+        {
+            "actor": pick([*NAMES[:6], "newcomer"]),
+            "film_year": pick([None, 1969, 1972, 1976, 1977]),
+            "votes": pick([None, 5]),
+            "rating": pick([None, 6.0, 8.1]),
+            "filmid": pick(NAMES[-4:]),
+        }
+        for _ in range(40)
+    ]
+    rows += [
+        {"actor": "debut 1973", "film_year": None, "filmid": "f"},
+        {"actor": "debut 1976", "film_year": 1976, "filmid": "f"},
+        {"actor": "debut None", "film_year": 1964, "filmid": "f"},
+    ]
+    numbers = generator.sample(range(100), len(rows))
+    rows = [
+        row | {"update_id": number, "received_at": datetime(2023, 1, pick([1, 2]))}
+        for row, number in zip(rows, numbers)
+    ]
+    return rows + rows[:5]
+
+
 def _games(generator: random.Random) -> list[dict]:
     days = [date(2020, 1, 31), date(2020, 2, 1), date(2020, 2, 29), date(2021, 12, 31)]
     return [
