@@ -54,28 +54,29 @@ def describe_seasons(player_seasons: DataFrame) -> DataFrame:
 def train(player_seasons: DataFrame, warehouse: Warehouse, season: int) -> bool:
     """Fit the model of `season` on successive seasons up to it and save it.
 
-    Returns False, and saves nothing, if there are no more examples than features.
+    If there are no more examples than features, it saves that outcome and returns False.
     """
     described = describe_seasons(player_seasons.where(F.col("season") <= season))
     change = (_finite("next_pts") - F.col("points")).alias("label")
     regression = GeneralizedLinearRegression(family="gaussian", regParam=0.01)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     with cached(described.select(*_FEATURES, change).dropna(subset="label")) as examples:
-        if examples.count() <= len(_FEATURES):
-            return False
-        _store(warehouse, season).save(Pipeline(stages=[assembler, regression]).fit(examples))
-    return True
+        enough = examples.count() > len(_FEATURES)
+        model = Pipeline(stages=[assembler, regression]).fit(examples) if enough else None
+    _store(warehouse).save(model, season)
+    return enough
 
 
 def score(player_seasons: DataFrame, warehouse: Warehouse, season: int) -> DataFrame:
-    """The forecast for every player with points in `season`, by that season's saved model.
+    """The forecast for every player with points in `season`, by the newest model saved up to it.
 
+    It is the latest value if that training had too little data. Without any, scoring is refused.
     `actual_pts` is what they scored in the next season, if `player_seasons` has it.
     """
     players = describe_seasons(player_seasons.where(F.col("season") <= season + 1)).where(
         (F.col("season") == season) & F.isnotnull("pts")
     )
-    model = _store(warehouse, season).latest()
+    model = _store(warehouse).as_of(season)
     scored = model.transform(players) if model else players.withColumn("prediction", F.lit(0.0))
     forecast = F.greatest(F.zeroifnull("points") + F.col("prediction"), F.lit(0.0))
     return scored.select(
@@ -93,5 +94,5 @@ def _finite(column: str) -> Column:
     return F.when(F.abs(column) < float("inf"), F.col(column).cast("double"))
 
 
-def _store(warehouse: Warehouse, season: int) -> ModelStore:
-    return ModelStore(warehouse, f"player_points/{season}")
+def _store(warehouse: Warehouse) -> ModelStore:
+    return ModelStore(warehouse, "player_points")

@@ -19,7 +19,6 @@ from tallyhouse.periods import shift
 from tallyhouse.session import cached
 from tallyhouse.sources.warehouse import Warehouse
 
-TRAINING_WEEKS = 3
 UNINFORMED = 0.5
 
 _FEATURES = {
@@ -65,34 +64,38 @@ def describe_users(user_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     return known.selectExpr("user_id", "weekly_active", "returned", *features)
 
 
-def train(user_days: DataFrame, warehouse: Warehouse, day: date) -> bool:
-    """Fit the model of `day` on outcomes known by then and save it.
+def train(user_days: DataFrame, warehouse: Warehouse, day: date, weeks: int | None = None) -> bool:
+    """Fit the model of `day` on the outcomes of every complete week up to it, and save it.
 
-    Returns False, and saves nothing, if no user was known a week before.
+    `weeks` restricts that to so many recent weeks. If no user was known a week before `day`, it
+    saves that there was too little data and returns False.
     """
-    cutoffs = [shift(day, -WEEK_DAYS * weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
+    if weeks is None:
+        weeks = (day - (user_days.agg(F.min("date")).first()[0] or day)).days // WEEK_DAYS
+    cutoffs = [shift(day, -WEEK_DAYS * week) for week in range(1, max(weeks, 1) + 1)]
     described = describe_users(user_days.where(F.col("date") <= day), cutoffs)
     # The slight penalty keeps the fit finite where few users can be told apart perfectly.
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     with cached(described.selectExpr(*_FEATURES, "double(returned) AS label")) as examples:
-        if examples.isEmpty():
-            return False
-        _store(warehouse, day).save(Pipeline(stages=[assembler, regression]).fit(examples))
-    return True
+        enough = not examples.isEmpty()
+        model = Pipeline(stages=[assembler, regression]).fit(examples) if enough else None
+    _store(warehouse).save(model, day)
+    return enough
 
 
 def score(user_days: DataFrame, warehouse: Warehouse, day: date) -> DataFrame:
-    """Each known user's `probability` to return, by the saved model of `day` or else 0.5.
+    """Each known user's `probability` to return, by the newest model saved up to `day`.
 
+    It is 0.5 if that training had too little data. Without any training, scoring is refused.
     `returned` tells what happened, as far as `user_days` reaches into that week.
     """
-    users, model = describe_users(user_days, [day]), _store(warehouse, day).latest()
+    users, model = describe_users(user_days, [day]), _store(warehouse).as_of(day)
     scored = model.transform(users) if model else users.withColumn("prediction", F.lit(UNINFORMED))
     # Further digits would only show the order in which tasks summed during the fit.
     probability = F.round("prediction", 6).alias("probability")
     return scored.select("user_id", "weekly_active", "returned", probability)
 
 
-def _store(warehouse: Warehouse, day: date) -> ModelStore:
-    return ModelStore(warehouse, f"user_return/{day}")
+def _store(warehouse: Warehouse) -> ModelStore:
+    return ModelStore(warehouse, "user_return")

@@ -4,23 +4,36 @@ from uuid import uuid4
 
 from pyspark.ml import PipelineModel
 
+from tallyhouse import periods
+from tallyhouse.errors import MissingPeriod
+from tallyhouse.periods import Period
 from tallyhouse.sources.warehouse import Warehouse
 
+_TOO_LITTLE_DATA = "none"
+
 
 class ModelStore:
-    """The versions of the model `name`. A version counts once it is completely written."""
+    """The versions of the model `name` by period. One counts once it is completely written."""
 
     def __init__(self, warehouse: Warehouse, name: str):
+        self._name = name
         self._folder = warehouse.path(f"_models/{name}")
         self._versions = warehouse.progress(f"_models/{name}/versions")
 
-    def save(self, model: PipelineModel) -> None:
-        """Store `model` as the latest version."""
-        version = uuid4().hex
-        model.save(f"{self._folder}/{version}")
+    def save(self, model: PipelineModel | None, period: Period) -> None:
+        """Store what training as of `period` gave: a model, or None for too little data."""
+        version = f"{period}_{uuid4().hex if model else _TOO_LITTLE_DATA}"
+        if model:
+            model.save(f"{self._folder}/{version}")
         self._versions.record(version)
 
-    def latest(self) -> PipelineModel | None:
-        """The latest version, or None if none was saved."""
-        versions = self._versions.entries()
-        return PipelineModel.load(f"{self._folder}/{versions[-1]}") if versions else None
+    def as_of(self, period: Period) -> PipelineModel | None:
+        """What the newest training up to `period` gave. Refuses if there was none."""
+        trained = {periods.parse(entry.split("_")[0]): entry for entry in self._versions.entries()}
+        known = [when for when in trained if when <= period]
+        if not known:
+            raise MissingPeriod(f"{self._name} was not trained by {period}")
+        version = trained[max(known)]
+        if version.endswith(_TOO_LITTLE_DATA):
+            return None
+        return PipelineModel.load(f"{self._folder}/{version}")

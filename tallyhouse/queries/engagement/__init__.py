@@ -13,6 +13,7 @@ from tallyhouse.models import events
 from tallyhouse.operators.audits import greatest_value
 from tallyhouse.operators.bitmaps import RollingBitmap
 from tallyhouse.reports import users
+from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -74,15 +75,16 @@ def approx_daily_hits_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def user_return_model(
-    spark: SparkSession, source_dir: str, day: date = date(2023, 1, 24)
+    spark: SparkSession, source_dir: str, day: date = date(2023, 1, 24), weeks: int | None = None
 ) -> DataFrame:
     """Train and save a return model on what is known by `day`, and score every user with it.
 
-    `probability` is that of being active in the next 7 days; `returned` tells what happened.
+    `probability` is that of being active in the next 7 days; `returned` tells what happened. The
+    model learns from all complete weeks of the log, or from the latest `weeks` if that is given.
     """
-    user_days = events.active_days(read_source(spark, source_dir, "web_events"), "user_id")
+    user_days = staged(events.active_days(read_source(spark, source_dir, "web_events"), "user_id"))
     warehouse = Warehouse.scratch(spark)
-    returns.train(user_days, warehouse, day)
+    returns.train(user_days, warehouse, day, weeks)
     return returns.score(user_days, warehouse, day)
 
 

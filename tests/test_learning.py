@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingPeriod
 from tallyhouse.learning import points, returns
 from tallyhouse.learning.segments import SEGMENT_PROFILES, segment_users
 from tallyhouse.models import events
@@ -82,6 +83,28 @@ def test_users_who_all_behave_alike_get_their_observed_rate(spark, tmp_path, day
     assert rows(scores, "probability") == [(rate,)] * 5
 
 
+def test_scoring_takes_the_newest_earlier_model_and_refuses_if_there_is_none(spark, warehouse):
+    log = [hit(user, str(january(day))) for user in range(5) for day in (3, 10, 17, 24)]
+    days = events.active_days(source_frame(spark, "web_events", log), "user_id")
+    assert returns.train(days, warehouse, january(24))
+    assert not returns.train(days, warehouse, january(5))
+    for day, probability in ((25, 1.0), (23, 0.5)):
+        scores = returns.score(days, warehouse, january(day))
+        assert rows(scores, "probability") == [(probability,)] * 5
+    with pytest.raises(MissingPeriod, match="not trained"):
+        returns.score(days, warehouse, january(4))
+    with pytest.raises(MissingPeriod, match="not trained"):
+        points.score(source_frame(spark, "player_seasons", []), warehouse, 2021)
+
+
+@pytest.mark.parametrize("weeks, newcomers_return", [(None, True), (3, False)])
+def test_training_reaches_back_to_the_first_week(spark, tmp_path, weeks, newcomers_return):
+    log = [hit(user, day) for user in range(5) for day in ("2022-11-01", "2022-11-03")]
+    log.append(hit(9, "2023-01-24"))
+    scores = user_return_model(spark, write_sources(tmp_path, {"web_events": log}), weeks=weeks)
+    assert (scores.where("user_id = 9").first().probability > 0.5) == newcomers_return
+
+
 def test_the_forecast_beats_repeating_the_last_season(forecasts):
     played = forecasts.dropna(subset="actual_pts")
     baseline = ((played.last_pts - played.actual_pts) ** 2).mean()
