@@ -22,8 +22,14 @@ def slots_through(month_start: Column, through: Column) -> Column:
     return F.day(F.least(F.last_day(month_start), through))
 
 
+def padded(array: Column, length: Column) -> Column:
+    """`array` cut or filled up with zeros to `length`. Null counts as empty."""
+    zeros = F.array_repeat(F.lit(0), length)
+    return F.slice(F.concat(F.coalesce(array, F.array()), zeros), 1, length)
+
+
 def with_slot(array: Column, day: int, value: Column, length: Column) -> Column:
     """`array` filled up with zeros to `length`, and with `value` as `day`. Nulls count as empty."""
-    padded = F.concat(F.coalesce(array, F.array()), F.array_repeat(F.lit(0), length))
-    before, after = F.slice(padded, 1, day - 1), F.slice(padded, day + 1, length - day)
+    slots = padded(array, length)
+    before, after = F.slice(slots, 1, day - 1), F.slice(slots, day + 1, length - day)
     return F.concat(before, F.array(F.zeroifnull(value)), after)

@@ -81,28 +81,29 @@ class DateList:
             .drop("_from", "_until")
         )
 
+    def merge(self, stored: DataFrame, daily: DataFrame, day: date) -> DataFrame:
+        """The snapshot of `day` from an earlier or equal one and daily rows of any age up to it.
+
+        Where both sides have a day, the counts of `daily` win, so merging twice changes nothing.
+        """
+        pairs = pair_up(stored, self.snapshot(daily, day), self.keys)
+        merged = pairs.withColumn("_days", self._merged_days()).select(*self._merged_columns())
+        return merged.withColumn("date", F.lit(day))
+
     def corrections(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """The rows that change or are new when lists of days of any age are merged into `stored`.
 
         Where both sides have a day, the counts of `arrived` win. Also gives the `added_dates` and
         whether the key `is_new`. Merging the same lists again finds nothing to change.
         """
-
-        def days(side: Callable[[str], Column]) -> Column:
-            return F.arrays_zip(*(side(name).alias(name) for name in (self.dates, *self.counts)))
-
-        dates = self.dates
-        others = F.filter(days(old), lambda day: ~F.array_contains(new(dates), day[dates]))
-        merged = F.sort_array(F.coalesce(F.concat(days(new), others), days(new)), asc=False)
-        added = F.array_except(new(dates), F.coalesce(old(dates), F.array()))
+        merged = self._merged_days()
+        added = F.array_except(new(self.dates), F.coalesce(old(self.dates), F.array()))
         return (
             pair_up(stored, arrived, self.keys)
-            .where(F.isnotnull("new") & ~merged.eqNullSafe(days(old)))
+            .where(F.isnotnull("new") & ~merged.eqNullSafe(self._days(old)))
             .withColumn("_days", merged)
             .select(
-                *self.keys,
-                *(F.coalesce(new(name), old(name)).alias(name) for name in self.attributes),
-                *(F.col("_days")[name].alias(name) for name in (*self.counts, self.dates)),
+                *self._merged_columns(),
                 F.sort_array(added, asc=False).alias("added_dates"),
                 F.isnull("old").alias("is_new"),
             )
@@ -136,6 +137,21 @@ class DateList:
         entries = F.sort_array(F.collect_list(F.struct(map_key, self.dates)))
         return lists.groupBy(*others).agg(F.map_from_entries(entries).alias(self.dates))
 
+    def _days(self, side: Callable[[str], Column]) -> Column:
+        return F.arrays_zip(*(side(name).alias(name) for name in (self.dates, *self.counts)))
+
+    def _merged_days(self) -> Column:
+        stored, arrived, dates = self._days(old), self._days(new), self.dates
+        others = F.filter(stored, lambda day: ~F.array_contains(new(dates), day[dates]))
+        return F.coalesce(F.sort_array(F.concat(arrived, others), asc=False), arrived, stored)
+
+    def _merged_columns(self) -> list[Column | str]:
+        return [
+            *self.keys,
+            *(F.coalesce(new(name), old(name)).alias(name) for name in self.attributes),
+            *(F.col("_days")[name].alias(name) for name in (*self.counts, self.dates)),
+        ]
+
     def _lists(self, newest_first: Callable[[Column], Column]) -> list[Column]:
         if not self.counts:
             return [newest_first(F.col("date")).alias(self.dates)]

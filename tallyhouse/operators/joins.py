@@ -1,4 +1,4 @@
-"""Joins and merges. None forces a broadcast; that is left to Spark's own size check."""
+"""Joins and merges. None broadcasts more than a fixed size without Spark's own size check."""
 
 from collections.abc import Sequence
 
@@ -59,6 +59,33 @@ def upsert(
     return pair_up(stored, updates.select(*stored.columns), keys).select(*merged)
 
 
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that were `added`, `removed` or `changed`, with that word as `change`.
+
+    Null equals null. A removed row shows its old values, and the others their new ones.
+    """
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    pairs = pair_up(before, after.select(*before.columns), keys).where("NOT old <=> new")
+    shown = pairs.withColumn("_row", F.coalesce("new", "old"))
+    return shown.select(*keys, "_row.*", change.alias("change"))
+
+
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int
+) -> DataFrame:
+    """All `rows` whose keys, nulls included, occur in `wanted`, and a few others; no shuffle.
+
+    However large `wanted` is, it is broadcast as a Bloom filter of at most `words` 64-bit words.
+    With up to four keys to a word, about one other row in a hundred passes.
+    """
+    digest = f"xxhash64({column_list(keys)})"
+    word = F.expr(f"pmod({digest} >> 18, {max(words, 1)})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {at} & 63))" for at in (0, 6, 12)))
+    summary = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(summary), passes, "semi")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Column, how: str = "inner"
 ) -> DataFrame:

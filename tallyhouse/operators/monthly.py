@@ -1,13 +1,13 @@
 """Reduced facts: one row per key and month, with arrays that hold a value for each day."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.slots import month_array, slots_through, with_slot
+from tallyhouse.functions.slots import month_array, padded, slots_through, with_slot
 from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.constraints import guard
 from tallyhouse.operators.joins import new, old, pair_up
@@ -84,19 +84,42 @@ class MonthlyArrays:
         pairs = pair_up(stored, totals, self.keys)
         return pairs.select(*self.keys, month_start.alias("month_start"), *arrays)
 
-    def merge_counts(self, stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    def merge_counts(self, stored: DataFrame, recounted: DataFrame, through: LastDay) -> DataFrame:
         """The rows of both sides, where `recounted` has fresh totals for some days and 0 elsewhere.
 
-        Counts only grow, so the larger of two totals is the newer, and merging twice is safe.
+        Counts only grow, so the larger of two totals is the newer, and merging twice is safe. All
+        arrays get their slots up to `through`. Further columns of `recounted` are passed on.
         """
+        return self._combined(stored, recounted, through, lambda was, now: F.greatest(was, now))
+
+    def add_counts(self, stored: DataFrame, increments: DataFrame) -> DataFrame:
+        """The rows of both sides, added up slot by slot into arrays of whole months."""
+        return self._combined(stored, increments, None, lambda was, more: was + more)
+
+    def cut_back(self, stored: DataFrame, day: date) -> DataFrame:
+        """`stored` without the slots after `day`, and without keys that then count nothing."""
+        length = slots_through(F.col("month_start"), F.lit(day))
+        arrays = {measure.array: F.slice(measure.array, 1, length) for measure in self.measures}
+        remaining = stored.where(F.col("month_start") <= day).withColumns(arrays)
+        return remaining.where(F.array_max(self.measures[0].array) > 0)
+
+    def _combined(
+        self,
+        stored: DataFrame,
+        arrived: DataFrame,
+        through: LastDay,
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        length = slots_through(F.col("month_start"), F.lit(through))
 
-        def larger(array: str) -> Column:
-            both = F.zip_with(old(array), new(array), lambda was, now: F.greatest(was, now))
-            return F.coalesce(both, old(array), new(array)).alias(array)
+        def slots(array: str) -> Column:
+            before = padded(old(array), length)
+            return F.coalesce(F.zip_with(before, new(array), combine), before)
 
         keys = [*self.keys, "month_start"]
-        arrays = (larger(measure.array) for measure in self.measures)
-        return pair_up(stored, recounted, keys).select(*keys, *arrays)
+        arrays = {measure.array: measure.typed(slots(measure.array)) for measure in self.measures}
+        others = (new(name).alias(name) for name in arrived.columns if name not in (*keys, *arrays))
+        return pair_up(stored, arrived, keys).select(*keys, *arrays.values(), *others)
 
     def _by_month(self, rows: DataFrame) -> GroupedData:
         dated = rows.withColumns({"month_start": F.trunc("date", "month"), "_day": F.day("date")})
