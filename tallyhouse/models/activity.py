@@ -165,13 +165,13 @@ BROWSER_DATELIST_MAPS = TableSpec(
 )
 
 
-def hit_arrays(web_events: DataFrame, key: str, through: LastDay = None) -> DataFrame:
-    """Just the `hit_array` per `key` and month, for reports that add slots up.
+def hit_arrays(web_events: DataFrame, *keys: str, through: LastDay = None) -> DataFrame:
+    """Just the `hit_array` per key and month, for reports that add slots up.
 
     The slots are bigints, which stay exact for counts that the tables' narrower slots cannot hold.
     """
-    arrays = MonthlyArrays((key,), (Measure("hit_array"),))
-    return arrays.build(events.hits(web_events, key), through)
+    arrays = MonthlyArrays(keys, (Measure("hit_array"),))
+    return arrays.build(events.hits(web_events, *keys), through)
 
 
 def browser_datelist_maps(sources: Sources, day: date) -> DataFrame:

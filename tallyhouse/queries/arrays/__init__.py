@@ -115,7 +115,7 @@ def metric_arrays_daily_rollup(spark: SparkSession, source_dir: str) -> DataFram
     The values equal the log's daily counts, though only one row per user and month is summed.
     """
     web_events = read_source(spark, source_dir, "web_events")
-    arrays = hit_arrays(web_events, "user_id", _last_day(web_events, "user_id"))
+    arrays = hit_arrays(web_events, "user_id", through=_last_day(web_events, "user_id"))
     metric = {"metric_name": F.lit(USER_HITS.metric), "metrics_array": F.col("hit_array")}
     return traffic.daily_metric_totals(arrays.withColumns(metric))
 
@@ -151,7 +151,9 @@ def host_hits_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = Sources(spark, source_dir)
     lists = PAGE_DATELIST.operator.collect(PAGE_DATELIST.feed(sources))
-    return traffic.hit_reconciliation(HOST_HITS.arrays(sources), PAGE_HITS.arrays(sources), lists)
+    hosts = hit_arrays(sources["web_events"], "host")
+    pages = hit_arrays(sources["web_events"], *events.PAGE_KEY)
+    return traffic.hit_reconciliation(hosts, pages, lists)
 
 
 def _last_day(web_events: DataFrame, key: str) -> Column:
