@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingPeriod
@@ -16,8 +16,10 @@ from tallyhouse.models.activity import (
     USER_HITS,
 )
 from tallyhouse.models.events import event_day
+from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
 from tallyhouse.operators.audits import by_table
 from tallyhouse.periods import shift, span
+from tallyhouse.plans.ingest import split_by_day
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.reports.loads import control_total, count_sum
@@ -56,10 +58,7 @@ def run_day(
     """
     loads = activity_loads(sources, warehouse)
     pending = [name for name, load in loads.items() if not load.is_loaded(day)]
-    previous_day = shift(day, -1)
-    if behind := [name for name in pending if not loads[name].is_loaded(previous_day)]:
-        raise MissingPeriod(f"{previous_day} is not stored in {', '.join(behind)}")
-
+    require_day(warehouse, shift(day, -1), pending)
     _load_day(sources, warehouse, day, pending[:stop_after])
     return pending[:stop_after]
 
@@ -69,8 +68,34 @@ def reload_days(sources: Sources, warehouse: Warehouse, first: date, last: date)
 
     Each snapshot builds on the one before, so `last` should be the latest loaded day.
     """
-    for day in span(first, last):
-        _load_day(sources, warehouse, day, TABLES)
+    days = span(first, last)
+    by_day = split_by_day(sources, days)
+    for day in days:
+        _load_day(by_day, warehouse, day, TABLES)
+
+
+def roll_back(warehouse: Warehouse, day: date) -> None:
+    """Leave the five tables as if they had never been loaded past `day`. No source is read.
+
+    The undone days can then be loaded again. After a stop, the same call completes the rollback.
+    """
+    require_day(warehouse, day)
+
+    def undo(load: SnapshotLoad | MonthlyLoad) -> None:
+        if isinstance(load, MonthlyLoad):
+            load.roll_back(day)
+        else:
+            load.table.withdraw(load.table.loaded_periods(after=day))
+
+    loads = activity_loads(Sources(warehouse.spark), warehouse).values()
+    run_together(warehouse.spark, [partial(undo, load) for load in loads])
+
+
+def require_day(warehouse: Warehouse, day: date, tables: Sequence[str] = TABLES) -> None:
+    """Refuse a day that is not completely stored in all of `tables`."""
+    loads = activity_loads(Sources(warehouse.spark), warehouse)
+    if behind := [name for name in tables if not loads[name].is_loaded(day)]:
+        raise MissingPeriod(f"{day} is not stored in {', '.join(behind)}")
 
 
 def day_summary(warehouse: Warehouse, day: date) -> DataFrame:
@@ -80,19 +105,41 @@ def day_summary(warehouse: Warehouse, day: date) -> DataFrame:
     """
     totals = {}
     for model in DATELISTS:
-        lists = model.operator
-        amount = count_sum(lists.counts[0]) if lists.counts else F.size(lists.dates)
-        totals[model.table.name] = control_total(
-            warehouse.snapshots(model.table).snapshot(day), amount
-        )
+        snapshot = warehouse.snapshots(model.table).snapshot(day)
+        totals[model.table.name] = control_total(snapshot, _amount(model))
     for model in MONTH_ARRAYS:
         month = {"metric_name": model.metric, "month_start": day.replace(day=1)}
-        totals[model.table.name] = control_total(
-            warehouse.table(model.table).read(**month), count_sum(model.operator.measures[0].array)
-        )
+        arrays = warehouse.table(model.table).read(**month)
+        totals[model.table.name] = control_total(arrays, _amount(model))
     return by_table(totals)
 
 
+def period_summary(warehouse: Warehouse) -> DataFrame:
+    """The same control totals for every stored `period`, and the `slots` of a month's arrays."""
+
+    def totals(rows: DataFrame, period: str, amount: Column, slots: Column) -> DataFrame:
+        figures = {"row_count": F.count("*"), "total": F.sum(amount), "slots": F.max(slots)}
+        by_period = rows.groupBy(F.col(period).alias("period"))
+        return by_period.agg(*(figure.alias(name) for name, figure in figures.items()))
+
+    summaries = {}
+    for model in DATELISTS:
+        rows, no_slots = warehouse.snapshots(model.table).read(), F.lit(None).cast("int")
+        summaries[model.table.name] = totals(rows, "date", _amount(model), no_slots)
+    for model in MONTH_ARRAYS:
+        rows = warehouse.table(model.table).read(metric_name=model.metric)
+        slots = F.size(model.operator.measures[0].array)
+        summaries[model.table.name] = totals(rows, "month_start", _amount(model), slots)
+    return by_table(summaries)
+
+
+def _amount(model: SnapshotModel | MonthlyModel) -> Column:
+    if isinstance(model, MonthlyModel):
+        return count_sum(model.operator.measures[0].array)
+    lists = model.operator
+    return count_sum(lists.counts[0]) if lists.counts else F.size(lists.dates)
+
+
 def _load_day(sources: Sources, warehouse: Warehouse, day: date, tables: Sequence[str]) -> None:
     """Load `day` into `tables` side by side, reading its events once for all of them."""
     log = sources["web_events"]

@@ -1,29 +1,80 @@
-"""Store the event log by day.
+"""The event log stored by day, which grows by deliveries.
 
 Spark does not skip Parquet row groups by a timestamp without a zone, so on a flat log every daily
-load has to scan all of it. On a log with a folder per day it opens one folder.
+load has to scan all of it. On a log with a folder per day it opens one folder. Within a day, each
+delivery has a folder of its own, so late rows are added without touching the earlier ones.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.errors import WarehouseError
-from tallyhouse.sources.raw import SCHEMAS
+from tallyhouse.errors import ConstraintViolation, WarehouseError
+from tallyhouse.operators.schema import require_types
+from tallyhouse.periods import Period
+from tallyhouse.sources.files import staged
+from tallyhouse.sources.raw import SCHEMAS, Sources
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 
 # Named like the source, so that the folder which holds it can serve as a source folder.
 EVENTS_BY_DAY = TableSpec(
     name="web_events.parquet",
-    columns=f"{SCHEMAS['web_events']}, event_date date",
-    partition_by=("event_date",),
+    columns=f"{SCHEMAS['web_events']}, event_date date, delivery string",
+    partition_by=("event_date", "delivery"),
     rebalance=True,
 )
 
 
-def store_events_by_day(web_events: DataFrame, target: Warehouse) -> None:
-    """Copy every row of a log into a folder per day, in files of even size also for busy days."""
+def store_events_by_day(web_events: DataFrame, target: Warehouse) -> str | None:
+    """Append a delivery to the log in `target`, and return its name, or None if it has no rows.
+
+    A delivery is all rows received within some span of time, be that an hour or years, and is named
+    after its first and last `received_at`. It replaces the stored deliveries that lie within its
+    span, so sending it twice changes nothing. One that overlaps another in part is refused.
+    """
     table = target.table(EVENTS_BY_DAY)
     if target.files.glob(f"{table.path}/*.parquet"):
         raise WarehouseError(f"{table.path} holds a flat log; choose another target")
-    table.replace(web_events.withColumn("event_date", F.to_date("event_time")))
+    rows = require_types(web_events, StructType.fromDDL(SCHEMAS["web_events"]))
+    if (span := _received_span(rows)) is None:
+        return None
+
+    first, last = span
+    name, replaced = f"{first}_{last}", []
+    for stored in table.values("delivery"):
+        start, end = stored.split("_")
+        if first <= start and end <= last:
+            replaced.append(stored)
+        elif start <= last and first <= end:
+            raise ConstraintViolation(f"delivery {name} overlaps the stored delivery {stored}")
+    dated = rows.withColumns({"event_date": F.to_date("event_time"), "delivery": F.lit(name)})
+    table.replace(dated, delivery=sorted({name, *replaced}))
+    return name
+
+
+def split_by_day(sources: Sources, periods: Sequence[Period]) -> Sources:
+    """Sources from which the loads of consecutive `periods` each read only their own events.
+
+    If these are several days of a flat log, one scan copies them into a scratch folder per day.
+    """
+    if len(periods) < 2 or not isinstance(periods[0], date):
+        return sources
+    log = sources["web_events"]
+    if "event_date" in log.columns:
+        return sources
+    days = log.withColumn("event_date", F.to_date("event_time"))
+    wanted = days.where(F.col("event_date").between(periods[0], periods[-1]))
+    return sources.replacing(web_events=staged(wanted, by="event_date"))
+
+
+def _received_span(rows: DataFrame) -> tuple[str, str] | None:
+    """The first and last time of receipt, as text that sorts like the times and can name a file."""
+    ends = (F.translate(end("received_at").cast("string"), " :", "T") for end in (F.min, F.max))
+    first, last, undated = rows.agg(*ends, F.count_if(F.isnull("received_at"))).first()
+    if undated:
+        raise ConstraintViolation(f"{undated} delivered rows have no received_at")
+    return (first, last) if first else None

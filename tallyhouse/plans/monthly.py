@@ -2,13 +2,14 @@
 
 import logging
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import MissingPeriod
 from tallyhouse.models.kinds import MonthlyModel
-from tallyhouse.periods import shift, span
+from tallyhouse.periods import months_of, shift, span
+from tallyhouse.plans.ingest import split_by_day
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -26,6 +27,7 @@ class MonthlyLoad:
         self.model = model
         self.table = warehouse.table(model.table)
         self._sources = sources
+        self._warehouse = warehouse
         self._scope = {"metric_name": model.metric} if model.metric else {}
         self._progress = warehouse.progress(f"{model.table.name}/_loads/{model.name}")
 
@@ -34,9 +36,9 @@ class MonthlyLoad:
         """The model's input."""
         return self.model.feed(self._sources)
 
-    def read(self) -> DataFrame:
-        """This model's stored rows."""
-        return self.table.read(**self._scope)
+    def read(self, **scope: object) -> DataFrame:
+        """This model's stored rows, in all months or in those that `scope` names."""
+        return self.table.read(**self._scope, **scope)
 
     def loaded_through(self) -> date:
         """The last day that the arrays cover. Refuses a model that was never seeded."""
@@ -73,8 +75,38 @@ class MonthlyLoad:
         self._progress.record(through)
 
     def catch_up(self, through: date) -> list[date]:
-        """Load, in turn, the days after the last loaded one. Returns those it loaded."""
+        """Load, in turn, the days after the last loaded one. Returns those it loaded.
+
+        A flat event log is scanned once for all the days.
+        """
         pending = span(shift(self.loaded_through(), 1), through)
+        steps = MonthlyLoad(self.model, split_by_day(self._sources, pending), self._warehouse)
         for day in pending:
-            self.load(day)
+            steps.load(day)
         return pending
+
+    def merge(self, days: list[date], through: date) -> None:
+        """Take in new and already loaded `days` with one rewrite, and advance to `through`.
+
+        The input must hold all rows of the new days, and all rows of each key that it has on the
+        others. Counts can only grow this way.
+        """
+        log.info("Merging %d days into %s", len(days), self.model.name)
+        arrays = self.model.operator
+        self.table.rewrite(
+            lambda stored: arrays.merge_counts(stored, arrays.build(self.rows, through), through),
+            month_start=months_of([*days, through]),
+            **self._scope,
+        )
+        self._progress.record(through)
+
+    def roll_back(self, day: date) -> None:
+        """Undo the loads after `day`, for arrays in which every key counts something.
+
+        The days stop counting as loaded before their slots go, and a repeat finishes the job.
+        """
+        log.info("Rolling %s back to %s", self.model.name, day)
+        months = months_of(span(day, date.fromisoformat(max(self._progress.entries()))))
+        self._progress.record(day)
+        cut_back = partial(self.model.operator.cut_back, day=day)
+        self.table.rewrite(cut_back, month_start=months, **self._scope)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.kinds import SnapshotModel
 from tallyhouse.periods import Period, shift, span
+from tallyhouse.plans.ingest import split_by_day
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -15,12 +16,13 @@ log = logging.getLogger(__name__)
 
 
 class SnapshotLoad:
-    """Fills the table of `model` from `sources`. Every method replaces only its own periods."""
+    """Fills the table of `model` from `sources`. Only a seed affects periods besides its own."""
 
     def __init__(self, model: SnapshotModel, sources: Sources, warehouse: Warehouse):
         self.model = model
         self.table = warehouse.snapshots(model.table)
         self._sources = sources
+        self._warehouse = warehouse
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -32,9 +34,13 @@ class SnapshotLoad:
         return self.table.is_loaded(period)
 
     def seed(self, period: Period) -> None:
-        """Build one snapshot from all source rows up to it, so that routine loads can follow."""
+        """Build one snapshot from all source rows up to it, so that routine loads can follow.
+
+        Later snapshots were not built on this one, so they are withdrawn.
+        """
         log.info("Seeding %s at %s", self.model.table.name, period)
-        self.table.publish(self.model.operator.snapshot(self.rows, period), period)
+        rows = self.model.operator.snapshot(self.rows, period)
+        self.table.publish(rows, period, withdraw=self.table.loaded_periods(after=period))
 
     def load(self, period: Period) -> None:
         """The routine load: add a snapshot from the stored one before it and the period's rows."""
@@ -42,29 +48,42 @@ class SnapshotLoad:
         previous, rows = self.table.snapshot(shift(period, -1)), self.table.colocate(self.rows)
         self.table.publish(self.model.operator.step(previous, rows, period), period)
 
-    def backfill(self, last: Period, first: Period | None = None) -> None:
+    def backfill(self, last: Period, first: Period | None = None) -> list[Period]:
         """Build all snapshots from `first`, by default the sources' earliest period, in one job.
 
-        For cumulative dimensions and date lists, whose operators have `snapshots`.
+        For cumulative dimensions and date lists, whose operators have `snapshots`. Returns the
+        periods that it wrote.
         """
         periods = (self.source_periods(last) or [last]) if first is None else span(first, last)
         log.info("Backfilling %d snapshots of %s", len(periods), self.model.table.name)
         self.table.publish(self.model.operator.snapshots(self.rows, first, last), periods)
+        return periods
 
     def catch_up(self, through: Period) -> list[Period]:
         """Load, in turn, the periods after the last complete one. Returns those it loaded.
 
-        An empty table starts at the sources' earliest period.
+        An empty table starts at the sources' earliest period. A flat event log is scanned once for
+        all the days.
         """
         loaded = self.table.loaded_periods()
         pending = span(shift(loaded[-1], 1), through) if loaded else self.source_periods(through)
+        steps = SnapshotLoad(self.model, split_by_day(self._sources, pending), self._warehouse)
         for period in pending:
             if not loaded and period == pending[0]:
-                self.seed(period)
+                steps.seed(period)
             else:
-                self.load(period)
+                steps.load(period)
         return pending
 
+    def restate(self, entities: DataFrame, periods: list[Period]) -> None:
+        """Build the rows of the given keys anew in the snapshots of `periods`; others stay."""
+        log.info("Restating %d snapshots of %s", len(periods), self.model.table.name)
+        operator, keys = self.model.operator, entities.columns
+        others = self.table.read(**{operator.period: periods}).join(entities, keys, "anti")
+        rebuilt = operator.snapshots(self.rows.join(entities, keys, "semi"), None, max(periods))
+        rebuilt = rebuilt.where(F.col(operator.period).isin(periods)).select(*others.columns)
+        self.table.publish(others.union(rebuilt), periods)
+
     def source_periods(self, through: Period) -> list[Period]:
         """All periods from the sources' earliest one through the given one."""
         earliest = self.rows.agg(F.min(self.model.operator.period)).first()[0]

@@ -3,9 +3,11 @@
 A hit's day is the date of its event time. Text is compared exactly and times to the microsecond.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.models import events, visitors
 from tallyhouse.operators.dedup import count_copies
@@ -25,10 +27,18 @@ def web_events_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_copies(hits, events.HIT_KEY)
 
 
-def web_events_partition_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the whole log in a folder per day; the stored rows per day, null for no event time."""
-    warehouse = Warehouse.scratch(spark)
-    store_events_by_day(read_source(spark, source_dir, "web_events"), warehouse)
+def web_events_partition_by_day(
+    spark: SparkSession, source_dir: str, copied_on: date = date(2023, 1, 31)
+) -> DataFrame:
+    """Store the log in a folder per day; the stored rows per day, null for no event time.
+
+    What was received by `copied_on` is copied first, and the rest is appended without copying that
+    again.
+    """
+    log, warehouse = read_source(spark, source_dir, "web_events"), Warehouse.scratch(spark)
+    copied = F.to_date("received_at") <= copied_on
+    for delivery in (log.where(copied), log.where(~copied)):
+        store_events_by_day(delivery, warehouse)
     days = warehouse.table(EVENTS_BY_DAY).read().groupBy("event_date").count()
     return days.withColumnRenamed("count", "row_count")
 

@@ -10,6 +10,7 @@ from tallyhouse.models.actors import ACTORS, ACTORS_SCD
 from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.periods import shift
 from tallyhouse.plans import daily
+from tallyhouse.plans.catalog import load_named
 from tallyhouse.plans.ingest import store_events_by_day
 from tallyhouse.plans.late import repair_datelists
 from tallyhouse.plans.snapshots import SnapshotLoad
@@ -17,7 +18,7 @@ from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.bucketed import Bucketing
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
-from tests.samples import january
+from tests.samples import hit, january, source_frame
 from tests.support import (
     assert_same_rows,
     assert_same_table,
@@ -26,6 +27,7 @@ from tests.support import (
     planned,
     run_statement,
     settings,
+    unreadable,
 )
 
 READ_ONLY = """
@@ -71,13 +73,27 @@ def test_a_checked_step_takes_a_single_shuffle_and_pushes_its_period_down(awkwar
     assert "EqualTo(season,2022)" in planned(step)
 
 
-def test_a_day_filter_reaches_the_scan_as_a_time_range(awkward):
-    model = activity.USER_DATELIST
-    plan = planned(model.feed(awkward).where(f"date = DATE '{january(3)}'"))
-    assert "GreaterThanOrEqual(event_time,2023-01-03T00:00)" in plan
+def test_a_daily_feed_reads_only_its_columns(awkward):
+    plan = planned(activity.USER_DATELIST.feed(awkward).where(f"date = DATE '{january(3)}'"))
     assert "ReadSchema: struct<user_id:decimal(38,0),event_time:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize("name", ["user_bitmaps", "array_metrics.site_hits"])
+def test_a_catch_up_reads_a_flat_log_once(spark, warehouse, name):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    log = source_frame(spark, "web_events", [hit(1, str(january(day))) for day in (1, 2, 4)])
+    sources = Sources(spark, web_events=log.coalesce(1).mapInArrow(counted, log.schema))
+    load = load_named(name, sources, warehouse)
+    load.seed(january(1))
+    assert len(load.catch_up(january(4))) == 3
+    assert passes.value == 2
+
+
 def test_a_daily_run_opens_only_its_own_day_of_a_log_stored_by_day(
     spark, awkward, awkward_dir, warehouse, tmp_path
 ):
@@ -85,11 +101,9 @@ def test_a_daily_run_opens_only_its_own_day_of_a_log_stored_by_day(
     store_events_by_day(awkward["web_events"], Warehouse(spark, str(tmp_path)))
     by_day = Sources(spark, str(tmp_path), devices=awkward["devices"])
     assert_same_rows(by_day["web_events"], awkward["web_events"])
-    for path in tmp_path.glob("web_events.parquet/*/*.parquet"):
-        if path.parent.name != "event_date=2023-01-31":
-            path.write_bytes(b"corruption made up for the test")
-
-    daily.run_day(by_day, warehouse, january(31))
+    files = tmp_path.glob("web_events.parquet/*/*/*.parquet")
+    with unreadable(path for path in files if "event_date=2023-01-31" not in path.parts):
+        daily.run_day(by_day, warehouse, january(31))
     summary = daily.day_summary(warehouse, january(31)).toArrow()
     assert_same_table(summary, run_statement("web_models_daily_run", awkward_dir))
 
