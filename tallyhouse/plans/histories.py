@@ -14,6 +14,7 @@ from tallyhouse.errors import MissingPeriod
 from tallyhouse.models.kinds import HistoryModel
 from tallyhouse.periods import span
 from tallyhouse.plans.snapshots import SnapshotLoad
+from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.tables import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -34,6 +35,10 @@ class HistoryLoad:
         self._history = model.operator
         self._restatements = warehouse.table(_restatements_of(model.table))
 
+    def is_loaded(self, as_of: int) -> bool:
+        """Whether the history as of a period is completely stored."""
+        return self.table.is_loaded(as_of)
+
     def versions(self, as_of: int) -> DataFrame:
         """The stored history as of a period."""
         return self.table.snapshot(as_of).drop("as_of")
@@ -42,12 +47,13 @@ class HistoryLoad:
         """Build the whole history from the sources in one job, so that routine loads can follow.
 
         Every version is stamped with `as_of`, or with its own last period if `stamp_with_end`.
+        Histories as of later periods are withdrawn.
         """
         log.info("Building %s as of %s", self.model.table.name, as_of)
         rows = self._as_rows(self.model.versions(self.dimension.rows, as_of), as_of)
         if stamp_with_end:
             rows = rows.withColumn(self._history.period, F.col(self._history.end))
-        self.table.publish(rows, as_of)
+        self.table.publish(rows, as_of, withdraw=self.table.loaded_periods(after=as_of))
 
     def seed_from_snapshots(self, as_of: int) -> None:
         """Build the history from the dimension's stored snapshots, which must all be there."""
@@ -55,7 +61,8 @@ class HistoryLoad:
         if missing := set(periods) - set(snapshots.loaded_periods()):
             raise MissingPeriod(f"{snapshots.spec.name} lacks {sorted(missing)}")
         versions = self._history.snapshot(snapshots.read(**{self._history.period: periods}), as_of)
-        self.table.publish(self._as_rows(versions, as_of), as_of)
+        later = self.table.loaded_periods(after=as_of)
+        self.table.publish(self._as_rows(versions, as_of), as_of, withdraw=later)
 
     def load(self, period: int) -> None:
         """The routine load: merge the stored snapshot of `period` into the history before it."""
@@ -81,24 +88,29 @@ class HistoryLoad:
         return pending
 
     def restate(self, late_period: int, as_of: int) -> DataFrame:
-        """Rebuild the stored versions of the entities with rows in a period that came late.
+        """`restate_entities` for the entities with rows in a period that came late."""
+        late = self.dimension.rows.where(F.col(self._history.period) == late_period)
+        entities = staged(late.select(*self._history.keys))
+        return self.restate_entities(entities, as_of, f"period-{late_period}")
+
+    def restate_entities(self, entities: DataFrame, as_of: int, cause: str) -> DataFrame:
+        """Rebuild the stored versions of the given keys. Other entities keep their rows.
 
-        Other entities keep their rows. Returns the versions that were `removed` and `added`,
-        which are recorded in a table of their own before the history changes. The dimension's
-        own snapshots are left to `dimension.backfill`.
+        Returns the versions that were `removed` and `added`. They are computed once, recorded under
+        `cause` in a table of their own, and applied from there. The dimension's snapshots are left
+        to `dimension.restate` or `dimension.backfill`.
         """
-        log.info("Restating %s as of %s for %s", self.model.table.name, as_of, late_period)
-        keys, deliveries = list(self._history.keys), self.dimension.rows
-        affected = deliveries.where(F.col(self._history.period) == late_period).select(*keys)
-        stored = self.table.snapshot(as_of)
-        before, others = (stored.join(affected, keys, how) for how in ("left_semi", "left_anti"))
-        after = self.model.versions(deliveries.join(affected, keys, "left_semi"), as_of)
-
-        scope = {"as_of": as_of, "late_period": late_period}
-        changes = self.model.stamped(self._history.difference(before, after), as_of)
-        self._restatements.replace(changes, **scope)
-        self.table.publish(others.unionByName(self._as_rows(after, as_of)), as_of)
-        return self._restatements.read(**scope).select(*self._history.columns, "change")
+        log.info("Restating %s as of %s for %s", self.model.table.name, as_of, cause)
+        history, keys, stored = self._history, entities.columns, self.table.snapshot(as_of)
+        rebuilt = self.model.versions(self.dimension.rows.join(entities, keys, "semi"), as_of)
+        changes = history.difference(stored.join(entities, keys, "semi"), rebuilt)
+        self._restatements.replace(self.model.stamped(changes, as_of), as_of=as_of, cause=cause)
+
+        changes = self._restatements.read(as_of=as_of, cause=cause)
+        kept = stored.join(changes.where("change = 'removed'"), [*keys, history.start], "anti")
+        added = changes.where("change = 'added'").select(*kept.columns)
+        self.table.publish(history.require_unbroken(kept.union(added)), as_of)
+        return changes.select(*history.columns, "change")
 
     def drift(self, as_of: int) -> DataFrame:
         """The versions that a rebuild would remove from the stored history or add to it.
@@ -117,7 +129,7 @@ def _restatements_of(history: TableSpec) -> TableSpec:
     return replace(
         history,
         name=f"{history.name}_restatements",
-        columns=f"{history.columns}, change string, late_period int",
-        partition_by=("as_of", "late_period"),
+        columns=f"{history.columns}, change string, cause string",
+        partition_by=("as_of", "cause"),
         key=(),
     )

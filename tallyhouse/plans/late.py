@@ -1,85 +1,122 @@
 """Repairs for events that arrived after their day was loaded.
 
-A repair takes in any number of days with a single rewrite, where loading them again would take one
-per day. It first writes what it is about to change to a table of its own and then applies those
-rows. That leaves a record, and the record does not depend on files that the repair replaces.
+A repair counts only the keys and days that have a late event, and compares only their stored rows.
+It takes in any number of days with a single rewrite, where loading them again would take one per
+day. It first writes what it is about to change to a table of its own and then applies those rows.
+That leaves a record, and the record does not depend on files that the repair replaces.
+
+The late events are by default those of the log that were received after their day. They can also
+be given, for example as the table that the browser stream sets aside; the log must hold them too.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.events import event_day, is_late
+from tallyhouse.models.events import active_days, event_day, hits, is_late
 from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
 from tallyhouse.operators.audits import by_table
 from tallyhouse.plans import daily
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.session import run_together
+from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources
-from tallyhouse.sources.tables import Table, TableSpec
+from tallyhouse.sources.tables import Table, TableSpec, partitions_of
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def repair_activity(sources: Sources, warehouse: Warehouse, day: date, since: date) -> DataFrame:
-    """Repair the five core activity tables as of `day`, for the events dated `since` or later.
+def repair_activity(
+    sources: Sources, warehouse: Warehouse, day: date, since: date, late: DataFrame | None = None
+) -> DataFrame:
+    """Repair the five core activity tables as of `day`, for late events dated `since` or later.
 
     Earlier snapshots stay as they were loaded. Returns the `repaired_rows` of each table.
     """
-    log = sources["web_events"]
-    recent = sources.replacing(web_events=log.where(event_day(log) >= since))
+    late = staged(_late_events(sources, late, since, day))
+    given = {"sources": sources, "warehouse": warehouse, "late": late}
     repairs = [
-        *(partial(repair_datelists, model, recent, warehouse, day) for model in daily.DATELISTS),
-        *(partial(repair_arrays, model, sources, warehouse, since) for model in daily.MONTH_ARRAYS),
+        *(partial(repair_datelists, model, day=day, **given) for model in daily.DATELISTS),
+        *(partial(repair_arrays, model, **given) for model in daily.MONTH_ARRAYS),
     ]
     changes = zip(daily.TABLES, run_together(warehouse.spark, repairs))
     return by_table({name: rows.agg(F.count("*").alias("repaired_rows")) for name, rows in changes})
 
 
 def repair_datelists(
-    model: SnapshotModel, sources: Sources, warehouse: Warehouse, day: date
+    model: SnapshotModel,
+    sources: Sources,
+    warehouse: Warehouse,
+    day: date,
+    late: DataFrame | None = None,
 ) -> DataFrame:
-    """Merge the events of `sources` up to `day` into the stored date lists of that day.
+    """Merge the late events up to `day` into the stored date lists of that day.
 
-    The late events alone are enough, except for a model with counts: these are replaced, so it
-    needs all events of the days concerned. Returns the rows that changed or are new.
+    The late events alone are enough, except for a model with counts: a late row may repeat a stored
+    hit, so its key and day are counted afresh from the log. Returns the changed and new rows.
     """
-    table = warehouse.snapshots(model.table)
+    table, lists = warehouse.snapshots(model.table), model.operator
     record = _record_of(model.table, warehouse, "added_dates array<date>, is_new boolean")
-    changes = model.operator.corrections(table.snapshot(day), model.snapshot(sources, day))
-    record.replace(changes, date=day)
+    stored, events = table.snapshot(day), _late_events(sources, late, None, day)
+    if lists.counts:
+        events = events_beside(events, sources["web_events"], lists.keys)
+    arrived = staged(model.snapshot(sources.replacing(web_events=events), day))
+
+    touched = stored.join(arrived, list(lists.keys), "semi")
+    record.replace(lists.corrections(touched, arrived), date=day)
     table.upsert(record.read(date=day))
     return record.read(date=day).drop("date")
 
 
 def repair_arrays(
-    model: MonthlyModel, sources: Sources, warehouse: Warehouse, since: date | None = None
+    model: MonthlyModel,
+    sources: Sources,
+    warehouse: Warehouse,
+    since: date | None = None,
+    late: DataFrame | None = None,
 ) -> DataFrame:
-    """Correct the arrays that have late events, in all months or from that of `since` on.
+    """Correct the slots that have late events, on all loaded days or from `since` on.
 
-    For models that are fed with single events. The arrays are counted again instead of being added
+    For models that are fed with single events. The slots are counted again instead of being added
     to, so applying the same late events twice changes nothing. Only months with late events are
     rewritten. Returns those rows, with their `late_hits` and `action`, `inserted` or `updated`.
     """
-    load = MonthlyLoad(model, sources, warehouse)
+    load, arrays = MonthlyLoad(model, sources, warehouse), model.operator
     record = _record_of(model.table, warehouse, "late_hits bigint, action string")
-    hits, stored = load.rows, load.read()
-    if since is not None:
-        hits = hits.where(F.col("date") >= since.replace(day=1))
-        stored = stored.where(F.col("month_start") >= since.replace(day=1))
-
-    late_hits = F.count_if(is_late()).alias("late_hits")
-    recounted = model.operator.build(hits, load.loaded_through(), extra=[late_hits])
-    key = [*model.operator.keys, "month_start"]
-    known = stored.select(*key, F.lit("updated").alias("action"))
-    changes = recounted.where(F.col("late_hits") > 0).join(known, key, "left")
-
+    through, key = load.loaded_through(), [*arrays.keys, "month_start"]
+    late = _late_events(sources, late, since, through)
+    events = events_beside(late, sources["web_events"], arrays.keys)
+    rows, late_hits = model.feed(sources.replacing(web_events=events)), F.count_if(is_late())
+    recounted = staged(arrays.build(rows, through, extra=[late_hits.alias("late_hits")]))
+
+    touched = load.read(**partitions_of(recounted, ["month_start"])).join(recounted, key, "semi")
+    known = touched.select(*key, F.lit("updated").alias("action"))
+    changes = arrays.merge_counts(touched, recounted, through).join(known, key, "left")
     record.replace(changes.fillna("inserted", "action"), metric_name=model.metric)
     load.table.upsert(record.read(metric_name=model.metric))
     return record.read(metric_name=model.metric)
 
 
+def events_beside(late: DataFrame, log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All events of `log` that share their `keys` and day with one of `late`.
+
+    Of a log that is stored by day, only those days are opened.
+    """
+    pairs = staged(active_days(late, *keys))
+    on_days = hits(log, *keys).where(F.col("date").isin(partitions_of(pairs, ["date"])["date"]))
+    return on_days.join(pairs, [*keys, "date"], "semi").select(*log.columns)
+
+
+def _late_events(
+    sources: Sources, given: DataFrame | None, since: date | None, through: date
+) -> DataFrame:
+    late = sources["web_events"].where(is_late()) if given is None else given
+    day = event_day(late)
+    return late.where(day.between(since, through) if since else day <= through)
+
+
 def _record_of(repaired: TableSpec, warehouse: Warehouse, notes: str) -> Table:
     """The table that keeps the latest repair of each snapshot day or metric."""
     name, columns = f"{repaired.name}_repairs", f"{repaired.columns}, {notes}"

@@ -4,7 +4,7 @@ from tallyhouse.errors import MissingPeriod
 from tallyhouse.models.activity import DEVICE_DATELIST, USER_DATELIST, USER_HITS
 from tallyhouse.models.events import event_day, is_late
 from tallyhouse.plans import daily
-from tallyhouse.plans.late import repair_activity, repair_arrays, repair_datelists
+from tallyhouse.plans.late import events_beside, repair_activity, repair_arrays, repair_datelists
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.queries.scratch import without_late_events
@@ -42,6 +42,14 @@ def test_a_repair_of_recent_days_makes_all_five_tables_equal_a_rebuild(awkward,
         assert_same_rows(warehouse.table(model.table).read(), model.arrays(awkward, DAY))
 
 
+def test_only_keys_and_days_with_a_late_event_are_counted_again(spark):
+    wanted = [hit(1, "2023-01-01"), hit(1, "2023-01-01", received="2023-01-02")]
+    others = [hit(1, "2023-01-02"), hit(2, "2023-01-01"), hit(1, "2023-01-01", url="/other")]
+    log = sources_of(spark, web_events=wanted + others)["web_events"]
+    recounted = events_beside(log.where(is_late()), log, ["user_id", "url"])
+    assert_same_rows(recounted, sources_of(spark, web_events=wanted)["web_events"])
+
+
 def test_late_hits_are_counted_once_and_only_their_months_are_rewritten(spark, warehouse):
     sources = sources_of(
         spark,
