@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.tiers import Tiers
 from tallyhouse.models.kinds import HistoryModel, SnapshotModel
 from tallyhouse.operators.cumulative import CumulativeDimension
+from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.history import History
 from tallyhouse.sources.tables import TableSpec
 
@@ -33,6 +34,16 @@ def year_deliveries(actor_films: DataFrame) -> DataFrame:
     )
 
 
+def current_credits(actor_films: DataFrame, updates: DataFrame) -> DataFrame:
+    """`actor_films` in which each credit's newest update adds or wholly replaces it, nulls too.
+
+    A credit is an actor and a film id. The newest update was received last, or has the higher id.
+    """
+    credit, newest_first = ["actor", "filmid"], [F.desc("received_at"), F.desc("update_id")]
+    newest = top_rows(updates, credit, newest_first, 1, "_rank").select(*actor_films.columns)
+    return actor_films.join(newest, credit, "anti").unionByName(newest)
+
+
 ACTORS = SnapshotModel(
     table=TableSpec(
         name="actors",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.actors import ACTORS, ACTORS_SCD
 from tallyhouse.operators.audits import lookup
+from tallyhouse.plans.credits import restate_credits
 from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.queries.scratch import backfilled, loaded_once, merged_once
 from tallyhouse.reports import careers
@@ -78,6 +79,18 @@ def actors_scd_catch_up_resume(
     return totals.withColumnsRenamed({"as_of": "current_year", **names})
 
 
+def actors_late_film_restate(spark: SparkSession, source_dir: str, as_of: int = YEAR) -> DataFrame:
+    """Apply late and corrected credits to the stored snapshots and history; the rows that change.
+
+    A credit's newest update replaces it whole, and may move it to another year or out of all. Each
+    row has the bounds of its version, so a year also changes if only the run around it does.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    load = HistoryLoad(ACTORS_SCD, sources, warehouse)
+    run_together(spark, [partial(build, as_of) for build in (load.dimension.backfill, load.seed)])
+    return restate_credits(sources, warehouse, as_of)
+
+
 def actor_comebacks(spark: SparkSession, source_dir: str, through: int = YEAR) -> DataFrame:
     """Every return of an actor after idle years, with the quality class before and after."""
     return careers.comebacks(ACTORS.feed(Sources(spark, source_dir)), through)
