@@ -178,7 +178,7 @@ def stream_players_scd(spark: SparkSession, source_dir: str, as_of: int = SEASON
     A row of an earlier season may split, join or extend versions that are already stored.
     """
     warehouse = streamed(spark, source_dir, "player_seasons", partial(player_history, as_of=as_of))
-    return warehouse.table(LIVE_PLAYERS_SCD).read().drop("as_of")
+    return warehouse.table(LIVE_PLAYERS_SCD).read().drop("as_of", "shard")
 
 
 def player_points_forecast(spark: SparkSession, source_dir: str, season: int = 2021) -> DataFrame:

@@ -1,20 +1,24 @@
 """What the streaming jobs share: the checkpointed writer and tables written batch by batch."""
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.periods import months_of
-from tallyhouse.session import run_together
-from tallyhouse.sources.tables import TableSpec, partitions_of
+from tallyhouse.operators.joins import possible_matches
+from tallyhouse.session import cached, run_together
+from tallyhouse.sources.tables import Table, TableSpec, partitions_of
 from tallyhouse.sources.warehouse import Warehouse
 
 BatchAction = Callable[[DataFrame, int], None]
 
+# So many folders of consecutive batches are folded into one, and so many of those again.
+FOLD_EVERY = 8
+# The Bloom filter of a batch's keys has at most this many 64-bit words.
+FILTER_WORDS = 2_000_000
+
 
 def for_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, *actions: BatchAction
@@ -37,30 +41,40 @@ def batch_table(name: str, columns: str, *partition_by: str, rebalance: bool = F
     return TableSpec(name, f"{columns}, batch_id int", layout, rebalance=rebalance)
 
 
-class VisitLedger:
-    """Each batch's counts per `key`, day and user.
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Store a batch's rows in a `batch_table`, and fold the folders of earlier batches.
 
-    Visitors cannot be added up across batches. With this ledger a job counts the days that a
-    batch touches afresh, exactly and without going back to the raw events.
+    Folding works like carrying in a counter, so both the number of folders and the times that a row
+    is rewritten grow with the logarithm of the batches. Earlier batches are never replayed.
     """
-
-    def __init__(self, warehouse: Warehouse, name: str, key: str, counts: Sequence[str]):
-        self._key, self._counts = key, counts
-        columns = [f"{key} string", "date date", "user_id decimal(38,0)", "month_start date"]
-        columns += [f"{count} bigint" for count in counts]
-        self._table = warehouse.table(batch_table(name, ", ".join(columns), "month_start"))
-
-    def record(self, visits: DataFrame, batch_id: int) -> list[date]:
-        """Store a batch's visits, and return the days that they fall on."""
-        dated = visits.withColumn("month_start", F.trunc("date", "month"))
-        self._table.replace(dated.sortWithinPartitions("month_start", "date"), batch_id=batch_id)
-        return partitions_of(self._table.read(batch_id=batch_id), ["date"])["date"]
-
-    def totals(self, days: list[date]) -> DataFrame:
-        """The counts per key and user on `days`, over all batches so far."""
-        return (
-            self._table.read(month_start=months_of(days))
-            .where(F.col("date").isin(days))
-            .groupBy(self._key, "date", "user_id")
-            .agg(*(F.sum(count).alias(count) for count in self._counts))
+    table.replace(rows, batch_id=batch_id)
+    span = 1
+    while batch_id and batch_id % (span * FOLD_EVERY) == 0:
+        span *= FOLD_EVERY
+    if span > 1:
+        first = batch_id - span
+        folded = [n for n in map(int, table.values("batch_id")) if first < n < batch_id]
+        if folded:
+            as_one = {"batch_id": F.lit(first)}
+            table.rewrite(lambda stored: stored.withColumns(as_one), batch_id=[first, *folded])
+
+
+def append_unseen(
+    table: Table, rows: DataFrame, batch_id: int, filter_words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add to a `batch_table` by `date` the distinct `rows` that it lacks, and return those.
+
+    Only the batch's days are read, and only the stored rows that pass a Bloom filter of the batch
+    are shuffled. A copy is recognised however late it arrives, and a replay returns the same rows.
+    """
+    keys = [name for name in table.spec.schema.names if name != "batch_id"]
+    with cached(rows.select(*keys).distinct()) as arrived:
+        stored = table.read(**partitions_of(arrived, ["date"]))
+        first_seen = (
+            possible_matches(stored, arrived, keys, filter_words)
+            .unionByName(arrived.withColumn("batch_id", F.lit(batch_id)))
+            .groupBy(*keys)
+            .agg(F.min("batch_id").alias("batch_id"))
         )
+        append_batch(table, first_seen.where(F.col("batch_id") == batch_id), batch_id)
+    return table.read(batch_id=batch_id)

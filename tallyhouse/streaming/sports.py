@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.errors import SchemaMismatch
 from tallyhouse.models.games import (
     FACT_KEY,
     GAME_FACTS,
@@ -18,10 +19,16 @@ from tallyhouse.models.players import PLAYERS_SCD, season_deliveries
 from tallyhouse.operators.dedup import smallest_row
 from tallyhouse.sources.tables import partitions_of
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import batch_table, for_each_batch
+from tallyhouse.streaming.batches import append_batch, batch_table, for_each_batch
 
 REJECTED_STREAM_LINES = batch_table("fct_game_details_stream_rejected", REJECTED_LINES.columns)
-LIVE_PLAYERS_SCD = replace(PLAYERS_SCD.table, name="live_players_scd")
+LIVE_PLAYERS_SCD = replace(
+    PLAYERS_SCD.table,
+    name="live_players_scd",
+    columns=f"{PLAYERS_SCD.table.columns}, shard int",
+    partition_by=("as_of", "shard"),
+    rebalance=True,
+)
 
 
 def game_facts(game_details: DataFrame, games: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -43,17 +50,28 @@ def game_facts(game_details: DataFrame, games: DataFrame, warehouse: Warehouse)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         rejected = with_headers(batch, games).where(F.isnotnull("reason"))
-        quarantine.replace(rejected, batch_id=batch_id)
+        append_batch(quarantine, rejected, batch_id)
 
     return for_each_batch(game_details, warehouse, GAME_FACTS.name, upsert, set_aside)
 
 
-def player_history(player_seasons: DataFrame, warehouse: Warehouse, as_of: int) -> DataStreamWriter:
+def player_history(
+    player_seasons: DataFrame, warehouse: Warehouse, as_of: int, shards: int = 16
+) -> DataStreamWriter:
     """Keep the players' type 2 history as of a season up to date, whatever order rows come in.
 
     The history is its own state: a player's active versions tell the class of every season
-    delivered so far. Those seasons and the new ones give the player's versions afresh.
+    delivered so far. Those seasons and the new ones give the player's versions afresh. Players are
+    hashed into `shards` partitions, and a batch rewrites only those of its own players. That number
+    is fixed when the job first starts.
     """
+    name = f"{LIVE_PLAYERS_SCD.name}-{as_of}"
+    layout = warehouse.progress(f"_checkpoints/{name}-shards")
+    if not layout.entries():
+        layout.record(shards)
+    elif layout.entries() != [str(shards)]:
+        raise SchemaMismatch(f"{name} has {layout.entries()[0]} shards, not {shards}")
+    shard = F.pmod(F.xxhash64("player_name"), F.lit(shards)).cast("int").alias("shard")
     table, history = warehouse.table(LIVE_PLAYERS_SCD), PLAYERS_SCD.operator
     season = F.explode(F.sequence(history.start, history.end)).alias(history.period)
 
@@ -63,11 +81,12 @@ def player_history(player_seasons: DataFrame, warehouse: Warehouse, as_of: int)
         # A replayed batch brings seasons that are known already.
         seasons = known.unionByName(arrived).repartition("player_name").distinct()
         versions = PLAYERS_SCD.versions(seasons, as_of)
-        return others.unionByName(PLAYERS_SCD.stamped(versions, as_of))
+        return others.unionByName(PLAYERS_SCD.stamped(versions, as_of).select("*", shard))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.rewrite(lambda stored: restated(stored, batch), as_of=as_of)
+        touched = partitions_of(batch.select(shard), ["shard"])
+        table.rewrite(lambda stored: restated(stored, batch), as_of=as_of, **touched)
 
     deliveries = season_deliveries(player_seasons.where(F.col("season") <= as_of))
     arriving = deliveries.select("player_name", history.period, "scoring_class")
-    return for_each_batch(arriving, warehouse, f"{LIVE_PLAYERS_SCD.name}-{as_of}", apply)
+    return for_each_batch(arriving, warehouse, name, apply)

@@ -1,21 +1,27 @@
 """Streaming jobs over web events."""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import bitmaps
 from tallyhouse.models import events
 from tallyhouse.models.activity import HOST_HITS
-from tallyhouse.models.events import HIT_KEY
 from tallyhouse.operators.dedup import top_rows
-from tallyhouse.periods import months_of
+from tallyhouse.session import cached
 from tallyhouse.sources.raw import SCHEMAS
-from tallyhouse.sources.tables import TableSpec
+from tallyhouse.sources.tables import TableSpec, partitions_of
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.batches import VisitLedger, batch_table, for_each_batch
+from tallyhouse.streaming.batches import (
+    FILTER_WORDS,
+    append_batch,
+    append_unseen,
+    batch_table,
+    for_each_batch,
+)
 
 DISTINCT_HITS = batch_table(
     "distinct_hits",
@@ -33,6 +39,12 @@ USER_CHANGES = batch_table(
 
 LIVE_HOST_ARRAYS = replace(HOST_HITS.table, name="live_host_arrays")
 
+# Who has been counted on which day. Only a user who is not in here yet adds a visitor.
+HOST_VISITORS, BROWSER_USERS = (
+    batch_table(name, f"{key} string, user_id decimal(38,0), date date", "date", rebalance=True)
+    for name, key in (("host_visitors", "host"), ("browser_users", "browser_type"))
+)
+
 BROWSER_DAYS = TableSpec(
     name="browser_daily_activity",
     columns="""
@@ -45,32 +57,22 @@ BROWSER_DAYS = TableSpec(
 
 
 def distinct_hits(
-    web_events: DataFrame, warehouse: Warehouse, broadcast_limit: int = 250_000
+    web_events: DataFrame, warehouse: Warehouse, broadcast_limit: int = FILTER_WORDS
 ) -> DataStreamWriter:
     """Append each hit once to a table stored by day; quarantine rows without user or time.
 
     A batch is compared with the stored hits of its own days, so a copy is recognised however
-    late it arrives. A batch of at most `broadcast_limit` rows broadcasts its event times first,
-    so that only the few stored hits that share one are shuffled.
+    late it arrives. A batch of any size first broadcasts a filter of at most `broadcast_limit`
+    words, so that few stored hits besides its copies are shuffled.
     """
     table, quarantine = warehouse.table(DISTINCT_HITS), warehouse.table(INCOMPLETE_EVENTS)
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
         incomplete = F.isnull("user_id") | F.isnull("event_time")
-        quarantine.replace(batch.where(incomplete), batch_id=batch_id)
+        append_batch(quarantine, batch.where(incomplete), batch_id)
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        hits = events.hits(batch, "user_id").select(*HIT_KEY, "date")
-        size, days = hits.agg(F.count("*"), F.collect_set("date")).first()
-        stored = table.read(date=days)
-        if size <= broadcast_limit:
-            stored = stored.join(F.broadcast(hits.select("event_time")), "event_time", "left_semi")
-        first_seen = (
-            stored.unionByName(hits.withColumn("batch_id", F.lit(batch_id)))
-            .groupBy(*HIT_KEY, "date")
-            .agg(F.min("batch_id").alias("batch_id"))
-        )
-        table.replace(first_seen.where(F.col("batch_id") == batch_id), batch_id=batch_id)
+        append_unseen(table, events.hits(batch, "user_id"), batch_id, broadcast_limit)
 
     return for_each_batch(web_events, warehouse, DISTINCT_HITS.name, append_new, set_aside)
 
@@ -116,17 +118,20 @@ def current_users(warehouse: Warehouse) -> DataFrame:
 
 
 def host_arrays(web_events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each host's month arrays of hits and exact distinct visitors up to date."""
+    """Keep each host's month arrays of hits and exact distinct visitors up to date.
+
+    A batch adds its hits and the visitors that it is the first to see. Nothing is counted again.
+    """
     table, arrays = warehouse.table(LIVE_HOST_ARRAYS), HOST_HITS.operator
-    ledger = VisitLedger(warehouse, "host_visits", "host", ("hits",))
+    counted = warehouse.table(HOST_VISITORS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = ledger.record(events.visits(batch, "host"), batch_id)
-        visits = ledger.totals(days).withColumn("visitors", F.isnotnull("user_id").cast("int"))
-        table.rewrite(
-            lambda stored: arrays.merge_counts(stored, arrays.build(visits)),
-            month_start=months_of(days),
+        visitors = append_unseen(counted, batch.dropna(subset="user_id"), batch_id)
+        increments = batch.withColumn("hits", F.lit(1)).unionByName(
+            visitors.withColumn("visitors", F.lit(1)), allowMissingColumns=True
         )
+        add = partial(arrays.add_counts, increments=arrays.build(increments))
+        table.rewrite_once(batch_id, add, **_months_of(batch))
 
     needed = events.hits(web_events, "host").select("host", "date", "user_id")
     return for_each_batch(needed, warehouse, LIVE_HOST_ARRAYS.name, apply)
@@ -137,14 +142,15 @@ def browser_activity(
 ) -> DataStreamWriter:
     """Count hits and exact active users per day and browser, and set late rows aside.
 
-    Late rows are counted apart, and all of them are kept in `late_events` for the repair plans.
+    Late rows are counted apart, and all of them are kept in `late_events`, which the repair plans
+    take as their input.
     """
     table, late_events = warehouse.table(BROWSER_DAYS), warehouse.table(LATE_EVENTS)
-    ledger = VisitLedger(warehouse, "browser_visits", "browser_type", ("hits", "late_hits"))
-    late = events.is_late()
+    counted, late = warehouse.table(BROWSER_USERS), events.is_late()
+    totals = [F.zeroifnull(F.sum(n)).alias(n) for n in ("hits", "active_users", "late_hits")]
 
     def set_aside(batch: DataFrame, batch_id: int) -> None:
-        late_events.replace(batch.where(late), batch_id=batch_id)
+        append_batch(late_events, batch.where(late), batch_id)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         device_visits = (
@@ -153,25 +159,29 @@ def browser_activity(
             .agg(F.count_if(~late).alias("hits"), F.count_if(late).alias("late_hits"))
         )
         visits = events.with_browser(device_visits, devices, events.UNKNOWN_BROWSER)
-        days = ledger.record(visits, batch_id)
-        recounted = (
-            ledger.totals(days)
-            .groupBy("date", "browser_type")
-            .agg(
-                F.sum("hits").alias("hits"),
-                F.count_if(F.col("hits") > 0).alias("active_users"),
-                F.sum("late_hits").alias("late_hits"),
-                F.trunc("date", "month").alias("month_start"),
+        with cached(visits):
+            users = append_unseen(counted, visits.where("hits > 0"), batch_id)
+            increments = visits.unionByName(
+                users.withColumn("active_users", F.lit(1)), allowMissingColumns=True
             )
-        )
-        table.rewrite(
-            lambda stored: stored.where(~F.col("date").isin(days)).unionByName(recounted),
-            month_start=months_of(days),
-        )
+
+            def add(stored: DataFrame) -> DataFrame:
+                both = stored.unionByName(increments, allowMissingColumns=True)
+                return both.groupBy("date", "browser_type").agg(*totals, _month_start())
+
+            table.rewrite_once(batch_id, add, **_months_of(visits))
 
     return for_each_batch(web_events, warehouse, BROWSER_DAYS.name, count, set_aside)
 
 
+def _month_start() -> Column:
+    return F.trunc("date", "month").alias("month_start")
+
+
+def _months_of(rows: DataFrame) -> dict[str, list]:
+    return partitions_of(rows.select(_month_start()), ["month_start"])
+
+
 def _latest(user_changes: DataFrame) -> DataFrame:
     newest = top_rows(user_changes, ["user_id"], [F.desc("batch_id")], 1, "_rank")
     return newest.drop("_rank", "batch_id")

@@ -6,14 +6,21 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallyhouse.errors import SchemaMismatch
+from tallyhouse.models.activity import USER_HITS
 from tallyhouse.models.events import is_late
 from tallyhouse.models.games import GAME_FACTS, dimensions_and_measures, with_headers
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.plans.facts import load_game_facts
+from tallyhouse.plans.late import repair_arrays
+from tallyhouse.plans.monthly import MonthlyLoad
+from tallyhouse.queries.scratch import without_late_events
 from tallyhouse.sources.raw import stream_source
 from tallyhouse.sources.replay import replay
 from tallyhouse.streaming import batches, sports, web
-from tests.samples import game, line, sources_of
+from tests.samples import game, january, line, season, source_table, sources_of
 from tests.support import assert_same_rows, assert_same_table, data_files, rows, run_statement
 
 
@@ -87,6 +94,11 @@ def test_browser_activity(run_with_a_crash, assert_stated, awkward, warehouse):
     late_events = awkward["web_events"].where(is_late())
     assert_same_rows(warehouse.table(web.LATE_EVENTS).read(), late_events)
 
+    load = MonthlyLoad(USER_HITS, without_late_events(awkward), warehouse)
+    load.seed(january(31))
+    repair_arrays(USER_HITS, awkward, warehouse, late=warehouse.table(web.LATE_EVENTS).read())
+    assert_same_rows(load.read(), USER_HITS.arrays(awkward, january(31)))
+
 
 def test_game_facts(run_with_a_crash, assert_stated, awkward, warehouse):
     run_with_a_crash("game_details", partial(sports.game_facts, games=awkward["games"]))
@@ -101,6 +113,43 @@ def test_player_history(run_with_a_crash, assert_stated, warehouse):
     assert_stated(warehouse.table(sports.LIVE_PLAYERS_SCD).read(), "stream_players_scd")
 
 
+def test_many_small_batches_leave_few_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    table = warehouse.table(batches.batch_table("seen", "id bigint, date date", "date"))
+    for batch_id in range(9):
+        batch = spark.range(batch_id + 1).withColumn("date", F.lit(date(2023, 1, 1)))
+        for _ in range(2 if batch_id == 4 else 1):
+            assert rows(batches.append_unseen(table, batch, batch_id), "id") == [(batch_id,)]
+        assert len(table.values("batch_id")) <= 4
+    assert table.values("batch_id") == ["0", "8"]
+    assert rows(table.read(), "id") == [(number,) for number in range(9)]
+
+
+def test_a_batch_shuffles_few_stored_rows_besides_its_copies(spark):
+    stored = spark.range(50_000).selectExpr("id", "nullif(id % 2, 0) AS other")
+    passed = possible_matches(stored, stored.where("id < 4000"), stored.columns, words=1000)
+    copies, others = passed.selectExpr("count_if(id < 4000)", "count_if(id >= 4000)").first()
+    assert copies == 4000 and others < 1000
+
+
+def test_a_history_batch_leaves_the_files_of_other_players_alone(spark, warehouse, tmp_path):
+    table, landing = warehouse.table(sports.LIVE_PLAYERS_SCD), tmp_path / "landing"
+    landing.mkdir()
+
+    def deliver(year, players, shards=16):
+        seasons = [season(f"player {number}", year, 5.0) for number in range(players)]
+        pq.write_table(source_table("player_seasons", seasons), landing / f"{year}.parquet")
+        stream = stream_source(spark, str(landing), "player_seasons", 1)
+        writer = sports.player_history(stream, warehouse, 2022, shards)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return data_files(table)
+
+    before, after = deliver(2020, players=100), deliver(2021, players=1)
+    assert (len(before), len(before - after), len(after - before)) == (16, 1, 1)
+    with pytest.raises(SchemaMismatch, match="16 shards"):
+        deliver(2022, players=1, shards=4)
+
+
 def test_the_fact_stream_takes_over_a_batch_load_and_spares_other_months(spark, warehouse):
     games = [game(1, date(2023, 1, 5)), game(2, date(2023, 2, 5))]
     loaded = [line(1, 1, 10, pts=5), line(2, 1, 10, pts=5), line(2, 1, 11, pts=5)]
