@@ -13,11 +13,10 @@ from tallyhouse.sources.warehouse import Warehouse
 
 Load = SnapshotLoad | HistoryLoad | MonthlyLoad
 
-CUMULATIVE_MODELS = {
+DIMENSION_MODELS = {model.table.name: model for model in (players.PLAYERS, actors.ACTORS)}
+CUMULATIVE_MODELS = DIMENSION_MODELS | {
     model.table.name: model
     for model in (
-        players.PLAYERS,
-        actors.ACTORS,
         activity.USER_DATELIST,
         activity.DEVICE_DATELIST,
         activity.PAGE_DATELIST,

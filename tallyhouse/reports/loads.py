@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import History
+from tallyhouse.operators.joins import new, old, pair_up
 
 
 def player_snapshot_totals(snapshots: DataFrame) -> DataFrame:
@@ -46,6 +47,19 @@ def history_totals(stored: DataFrame, history: History, first: int, last: int) -
     )
 
 
+def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two summaries of the tables' periods side by side. A period that has gone has 0 after."""
+    key = ["table_name", "period"]
+    return pair_up(before, after, key).select(
+        *key,
+        F.zeroifnull(old("row_count")).alias("rows_before"),
+        F.zeroifnull(new("row_count")).alias("rows_after"),
+        F.zeroifnull(old("total")).alias("total_before"),
+        F.zeroifnull(new("total")).alias("total_after"),
+        new("slots").alias("slots_after"),
+    )
+
+
 def control_total(rows: DataFrame, amount: Column) -> DataFrame:
     """One row with the `row_count` and the `total` of `amount`, both 0 for no rows."""
     return rows.agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(amount)).alias("total"))

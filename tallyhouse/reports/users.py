@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.bitmaps import MONTH_DAYS, WEEK_DAYS, active_within
 from tallyhouse.models.events import UNKNOWN_BROWSER, with_browser
 from tallyhouse.operators.history import History
+from tallyhouse.operators.monthly import to_daily
 from tallyhouse.operators.spans import daily_headcount, fill_days, split_by_age, valid_until
 
 # Engagement levels and the days since a user's latest activity at which they hold.
@@ -107,6 +108,44 @@ def activity_streaks(user_days: DataFrame, through: date | Column) -> DataFrame:
     )
 
 
+def hits_by_level(users: DataFrame, devices: DataFrame, arrays: DataFrame, day: date) -> DataFrame:
+    """For each activity level as of `day`: its members, and its users' hits on every date.
+
+    `users` and `devices` hold the `last_active` date of each user and each user's device, and
+    `arrays` the users' hits by month. Every level has a row for every slot of a stored month.
+    """
+    idle = F.datediff(F.lit(day), "last_active")
+    bands = reversed(ACTIVITY_LEVELS.items())
+    level = F.coalesce(*(F.when(idle >= first, name) for name, (first, _) in bands))
+    users, devices = (rows.withColumn("activity_level", level) for rows in (users, devices))
+
+    levels = users.select(F.col("user_id").cast("decimal(38,0)"), "activity_level")
+    slots = to_daily(arrays.join(levels, "user_id"), ["activity_level"], "metrics_array")
+    own, hits = F.col("activity_level"), F.col("value").cast("bigint")
+    figures = (
+        F.struct(
+            F.lit(name).alias("activity_level"),
+            F.sum(F.when(own == name, hits).otherwise(0)).alias("hits"),
+            F.count_if((own == name) & (hits > 0)).alias("active_users"),
+        )
+        for name in ACTIVITY_LEVELS
+    )
+
+    def members(rows: DataFrame) -> Column:
+        counts = F.array(*(F.count_if(own == name) for name in ACTIVITY_LEVELS))
+        return rows.agg(F.map_from_arrays(F.lit(list(ACTIVITY_LEVELS)), counts)).scalar()[own]
+
+    days = slots.groupBy("date").agg(F.array(*figures).alias("figures"))
+    return days.select("date", F.inline("figures")).select(
+        "activity_level",
+        F.col("date").alias("daily_date"),
+        members(users).alias("users"),
+        members(devices).alias("device_pairs"),
+        "hits",
+        "active_users",
+    )
+
+
 def active_days_by_browser(device_bitmaps: DataFrame, devices: DataFrame) -> DataFrame:
     """Per browser and number of active days in the bitmaps, all users and the weekly active ones.
 
