@@ -1,7 +1,7 @@
 """The full rebuild of the ten core tables from the six sources."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
 
@@ -9,32 +9,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.actors import ACTORS, ACTORS_SCD
+from tallyhouse.models.events import event_day
 from tallyhouse.models.games import GAME_FACTS
 from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.operators.audits import by_table
+from tallyhouse.periods import Period
 from tallyhouse.plans import daily
-from tallyhouse.plans.catalog import table_named
+from tallyhouse.plans.catalog import Load, table_named
 from tallyhouse.plans.facts import load_game_facts
 from tallyhouse.plans.histories import HistoryLoad
+from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.session import run_together
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-CORE_TABLES = (
-    *(model.table.name for model in (PLAYERS, PLAYERS_SCD, ACTORS, ACTORS_SCD)),
-    *daily.TABLES,
-    GAME_FACTS.name,
+# The tables that go by seasons, by film years and by event days.
+_FAMILIES = (
+    (PLAYERS.table.name, PLAYERS_SCD.table.name),
+    (ACTORS.table.name, ACTORS_SCD.table.name),
+    daily.TABLES,
 )
+CORE_TABLES = (*(name for family in _FAMILIES for name in family), GAME_FACTS.name)
+# Where the month arrays end if the log has no dated event.
+_BEFORE_ALL_EVENTS = date(1970, 1, 1)
 
 
 @dataclass(frozen=True)
 class Horizon:
-    """The last season, film year and event day that the tables are to cover."""
+    """The last season, film year and event day that the tables are to cover.
 
-    season: int
-    film_year: int
-    day: date
+    None stands for the latest one in the sources, so that no row is left out.
+    """
+
+    season: int | None = None
+    film_year: int | None = None
+    day: date | None = None
+
+    def resolved(self, sources: Sources) -> "Horizon":
+        """This horizon with the sources' latest periods filled in, where they have any."""
+        latest = (
+            periods.agg(F.max("period")).first()[0] if given is None else given
+            for given, periods in zip(astuple(self), _source_periods(sources))
+        )
+        return Horizon(*latest)
+
+    def rows_beyond(self, sources: Sources) -> dict[str, int]:
+        """For each core table, how many rows of its source lie after this horizon."""
+        counts = dict.fromkeys(CORE_TABLES, 0)
+        for given, periods, tables in zip(astuple(self), _source_periods(sources), _FAMILIES):
+            if given is not None:
+                counts |= dict.fromkeys(tables, periods.where(F.col("period") > given).count())
+        return counts
 
 
 def rebuild(
@@ -46,10 +72,12 @@ def rebuild(
 ) -> list[str]:
     """Rebuild the tables that the run `run_name` has not finished yet, and return their names.
 
-    Every table passes its schema and key checks and is left ready for routine loads. Calling
-    this again with the same name and horizon resumes the run; anything else starts over.
+    Every table passes its schema and key checks and is left ready for routine loads. Periods that
+    a table held before and the rebuild does not write are withdrawn, so it equals a fresh build.
+    Calling this again with the same name and horizon resumes the run; anything else starts over.
     `stop_after` ends the call after that many tables.
     """
+    horizon = horizon.resolved(sources)
     run = f"{run_name}-{horizon.season}-{horizon.film_year}-{horizon.day}"
     progress = warehouse.progress(f"_rebuilds/{run}")
     finished = progress.entries()
@@ -66,8 +94,8 @@ def rebuild(
     return pending
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """For each core table, its stored rows and the first and last period among its partitions."""
+def inventory(warehouse: Warehouse, rows_beyond: Mapping[str, int]) -> DataFrame:
+    """For each core table: its rows, its first and last period, and the source rows left out."""
 
     def extent(table: Table) -> DataFrame:
         period = table.spec.partition_by[-1]
@@ -75,6 +103,7 @@ def inventory(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             F.min(period).cast("string").alias("first_period"),
             F.max(period).cast("string").alias("last_period"),
+            F.lit(rows_beyond[table.spec.name]).cast("bigint").alias("rows_beyond_horizon"),
         )
 
     return by_table({name: extent(table_named(name, warehouse)) for name in CORE_TABLES})
@@ -88,13 +117,38 @@ def _stages(
     actors = HistoryLoad(ACTORS_SCD, sources, warehouse)
     activity = daily.activity_loads(sources, warehouse)
     from_sources = {
-        PLAYERS.table.name: partial(players.dimension.backfill, horizon.season),
-        ACTORS.table.name: partial(actors.dimension.backfill, horizon.film_year),
+        PLAYERS.table.name: partial(_build, players.dimension, horizon.season),
+        ACTORS.table.name: partial(_build, actors.dimension, horizon.film_year),
         GAME_FACTS.name: partial(load_game_facts, sources, warehouse),
-        **{name: partial(load.seed, horizon.day) for name, load in activity.items()},
+        **{name: partial(_build, load, horizon.day) for name, load in activity.items()},
     }
     from_dimensions = {
-        PLAYERS_SCD.table.name: partial(players.seed_from_snapshots, horizon.season),
-        ACTORS_SCD.table.name: partial(actors.seed_from_snapshots, horizon.film_year),
+        PLAYERS_SCD.table.name: partial(_build, players, horizon.season),
+        ACTORS_SCD.table.name: partial(_build, actors, horizon.film_year),
     }
     return [from_sources, from_dimensions]
+
+
+def _build(load: Load, last: Period | None) -> None:
+    """Make a table hold just what the sources give through `last`, which is nothing for None."""
+    if isinstance(load, MonthlyLoad):
+        load.seed(last or _BEFORE_ALL_EVENTS)
+        return
+    written = [last]
+    if isinstance(last, date):
+        load.seed(last)
+    elif last is not None and isinstance(load, HistoryLoad):
+        load.seed_from_snapshots(last)
+    elif last is not None:
+        written = load.backfill(last)
+    load.table.withdraw([period for period in load.table.loaded_periods() if period not in written])
+
+
+def _source_periods(sources: Sources) -> list[DataFrame]:
+    """The `period` of every season row, film row and event."""
+    log = sources["web_events"]
+    return [
+        sources["player_seasons"].select(F.col("season").alias("period")),
+        sources["actor_films"].select(F.col("film_year").alias("period")),
+        log.select(event_day(log).alias("period")),
+    ]

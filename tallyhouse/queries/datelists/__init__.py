@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import activity, events
-from tallyhouse.periods import shift
+from tallyhouse.periods import shift, span
+from tallyhouse.plans.ingest import split_by_day
 from tallyhouse.plans.late import repair_datelists
 from tallyhouse.plans.snapshots import SnapshotLoad
-from tallyhouse.queries.scratch import backfilled, loaded_once, streamed, without_late_events
+from tallyhouse.queries.scratch import (
+    backfilled,
+    loaded_in_buckets,
+    loaded_once,
+    streamed,
+    without_late_events,
+)
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import web
@@ -65,6 +72,17 @@ def user_page_datelist_daily_load(
     return loaded_once(spark, source_dir, activity.PAGE_DATELIST, day)
 
 
+def user_page_datelist_bucketed_load(
+    spark: SparkSession, source_dir: str, day: date = JANUARY_3, buckets: int | None = None
+) -> DataFrame:
+    """The same daily load on a bucketed table, so that only the day's rows are shuffled.
+
+    By default there are as many `buckets` as the session has shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return loaded_in_buckets(spark, source_dir, activity.PAGE_DATELIST, day, buckets)
+
+
 def host_datelist_daily_load(
     spark: SparkSession, source_dir: str, day: date = JANUARY_3
 ) -> DataFrame:
@@ -120,8 +138,7 @@ def user_datelist_late_repair(
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     SnapshotLoad(activity.USER_DATELIST, without_late_events(sources), warehouse).seed(day)
-    late = sources.replacing(web_events=sources["web_events"].where(events.is_late()))
-    changes = repair_datelists(activity.USER_DATELIST, late, warehouse, day)
+    changes = repair_datelists(activity.USER_DATELIST, sources, warehouse, day)
     return changes.withColumnRenamed("is_new", "is_new_user")
 
 
@@ -130,7 +147,7 @@ def user_page_datelist_late_repair(
 ) -> DataFrame:
     """Correct page lists that were stored without late events; the keys that change.
 
-    Days are counted afresh, because a late row may be a new hit or just a repeat of a stored one.
+    Only keys and days with a late row are counted afresh. Such a row may be a new hit or a repeat.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
     SnapshotLoad(activity.PAGE_DATELIST, without_late_events(sources), warehouse).seed(day)
@@ -142,13 +159,14 @@ def activity_bitmap_daily_roll(
 ) -> DataFrame:
     """Advance the stored user bitmaps day by day, with a restart midway; those of the last day.
 
-    Unlike a date list, a bitmap does not grow: each day shifts it by one bit.
+    Unlike a date list, a bitmap does not grow: each day shifts it by one bit. A flat log is
+    scanned once for the first bitmaps and once for all the days.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    stopped = SnapshotLoad(activity.USER_BITMAP, sources, warehouse)
-    stopped.seed(shift(first, -1))
-    stopped.catch_up(first + (last - first) // 2)
-    resumed = SnapshotLoad(activity.USER_BITMAP, sources, warehouse)
+    SnapshotLoad(activity.USER_BITMAP, sources, warehouse).seed(shift(first, -1))
+    by_day = split_by_day(sources, span(first, last))
+    SnapshotLoad(activity.USER_BITMAP, by_day, warehouse).catch_up(first + (last - first) // 2)
+    resumed = SnapshotLoad(activity.USER_BITMAP, by_day, warehouse)
     resumed.catch_up(last)
     return resumed.table.snapshot(last).withColumn("active_days", F.bit_count("datelist_int"))
 

@@ -1,17 +1,27 @@
-"""Queries that run plans over many tables, each with a stop and a restart."""
+"""Queries that run plans over many tables, or answer from the tables that such plans have left."""
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.models.events import latest_day
-from tallyhouse.periods import shift
-from tallyhouse.plans import daily
+from tallyhouse.models.activity import DEVICE_DATELIST, USER_DATELIST, USER_HITS
+from tallyhouse.models.actors import ACTORS
+from tallyhouse.models.kinds import SnapshotModel
+from tallyhouse.models.players import PLAYERS
+from tallyhouse.periods import shift, span
+from tallyhouse.plans import daily, deliveries, stored
+from tallyhouse.plans.ingest import split_by_day
 from tallyhouse.plans.rebuild import Horizon, inventory, rebuild
+from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.queries.actors import YEAR
 from tallyhouse.queries.players import SEASON
+from tallyhouse.reports.loads import before_and_after
+from tallyhouse.session import run_together
+from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources
+from tallyhouse.sources.tables import partitions_of
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -26,16 +36,115 @@ def web_models_daily_run(
     return daily.day_summary(warehouse, day)
 
 
+def web_deliveries_append_and_load(
+    spark: SparkSession, source_dir: str, start: date = date(2023, 1, 31)
+) -> DataFrame:
+    """Feed the log and the five activity tables one day's arrivals at a time; figures per run.
+
+    The warehouse starts from what was received by `start`, and the first delivery after that is
+    sent twice. For each run and date of the log, `new_rows` came with that delivery, and the other
+    figures are what the log and the tables then held.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    devices, received = sources["devices"], F.to_date("received_at")
+    deliveries.start_log(sources["web_events"].where(received <= start), devices, warehouse, start)
+    later = sources["web_events"].where(received > start).withColumn("delivery_date", received)
+    later = staged(later, by="delivery_date")
+
+    def figures(day: date) -> DataFrame:
+        new_rows = F.count_if(received == day).alias("new_rows")
+        by_day = deliveries.figures_by_day(warehouse, day, new_rows)
+        return by_day.select(F.lit(day).alias("delivery_date"), "*")
+
+    runs = [figures(start).limit(0)]
+    for day in sorted(partitions_of(later, ["delivery_date"])["delivery_date"]):
+        for _ in range(2 if len(runs) == 1 else 1):
+            deliveries.load_delivery(later.where(F.col("delivery_date") == day), devices, warehouse)
+        runs.append(staged(figures(day)))
+    return reduce(DataFrame.union, runs)
+
+
+def web_models_rollback(
+    spark: SparkSession,
+    source_dir: str,
+    day: date = date(2023, 1, 30),
+    loaded_through: date = date(2023, 2, 1),
+) -> DataFrame:
+    """Load the five activity tables past `day` and undo that; each period before and after.
+
+    The totals count active days for plain date lists, and hits for the other tables.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    daily.seed_activity(sources, warehouse, day)
+    undone = span(shift(day, 1), loaded_through)
+    by_day = split_by_day(sources, undone)
+    for later in undone:
+        daily.run_day(by_day, warehouse, later)
+    before = staged(daily.period_summary(warehouse))
+    daily.roll_back(warehouse, day)
+    return before_and_after(before, daily.period_summary(warehouse))
+
+
 def warehouse_full_rebuild(
-    spark: SparkSession, source_dir: str, season: int = SEASON, film_year: int = YEAR
+    spark: SparkSession,
+    source_dir: str,
+    season: int | None = None,
+    film_year: int | None = None,
+    day: date | None = None,
 ) -> DataFrame:
     """Rebuild the ten core tables, stopping after six; what each table holds in the end.
 
-    The activity tables cover the whole event log. `built_after_restart` marks the tables that
-    were left for the second call.
+    The tables cover their whole sources. If a last period is given, `rows_beyond_horizon` counts
+    the source rows after it. `built_after_restart` marks the tables left for the second call.
     """
     sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
-    horizon = Horizon(season, film_year, latest_day(sources["web_events"]) or date.today())
-    rebuild(sources, warehouse, horizon, "full", stop_after=6)
-    resumed = rebuild(sources, warehouse, horizon, "full")
-    return inventory(warehouse).withColumn("built_after_restart", F.col("table_name").isin(resumed))
+    horizon = Horizon(season, film_year, day)
+    run = partial(rebuild, sources, warehouse, horizon.resolved(sources), "full")
+    run(stop_after=6)
+    resumed = F.col("table_name").isin(run()).alias("built_after_restart")
+    return inventory(warehouse, horizon.rows_beyond(sources)).select("*", resumed)
+
+
+def warehouse_activity_report(
+    spark: SparkSession, source_dir: str, day: date = date(2023, 1, 31)
+) -> DataFrame:
+    """Store three activity tables, then report from them alone: members and hits by activity level.
+
+    A user or device is `daily`, `weekly`, `monthly` or `dormant` by its last activity up to `day`.
+    """
+    warehouse = Warehouse.scratch(spark)
+    loads = daily.activity_loads(Sources(spark, source_dir), warehouse)
+    needed = (loads[model.table.name] for model in (USER_DATELIST, DEVICE_DATELIST, USER_HITS))
+    run_together(spark, [partial(load.seed, day) for load in needed])
+    return stored.activity_levels(warehouse, day)
+
+
+def warehouse_entity_lookup(
+    spark: SparkSession, source_dir: str, season: int = SEASON, film_year: int = YEAR
+) -> DataFrame:
+    """Store both dimensions, then follow one player and one actor through all their snapshots.
+
+    They are the player with the most seasons and the actor with the most films, and of several the
+    smallest name. The stored tables alone tell who that is.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark)
+    ends = ((PLAYERS, season), (ACTORS, film_year))
+    fills = [partial(SnapshotLoad(model, sources, warehouse).backfill, end) for model, end in ends]
+    run_together(spark, fills)
+
+    def busiest(model: SnapshotModel, end: int) -> DataFrame:
+        dimension, name = model.operator, model.operator.keys[0]
+        longest = F.min_by(name, F.struct(-F.size(dimension.history), name))
+        entity = warehouse.snapshots(model.table).snapshot(end).agg(longest).first()[0]
+        return stored.entity_rows(warehouse, model.table.name, entity).select(
+            F.lit(model.table.name).alias("table_name"),
+            F.col(name).alias("entity"),
+            F.col(dimension.period).alias("period"),
+            dimension.history,
+            F.col(dimension.label).alias("class_label"),
+            "is_active",
+        )
+
+    player, actor = (busiest(model, end) for model, end in ends)
+    both = player.unionByName(actor, allowMissingColumns=True)
+    return both.select(*player.columns[:4], *actor.columns[3:])

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.sql import literal
 from tallyhouse.models.events import is_late
 from tallyhouse.models.kinds import HistoryModel, MonthlyModel, SnapshotModel
 from tallyhouse.periods import Period, shift
@@ -14,6 +16,7 @@ from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.session import run_together
+from tallyhouse.sources.bucketed import Bucketing
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.replay import replay
 from tallyhouse.sources.warehouse import Warehouse
@@ -29,6 +32,23 @@ def loaded_once(
     return load.table.snapshot(period)
 
 
+def loaded_in_buckets(
+    spark: SparkSession, source_dir: str, model: SnapshotModel, period: Period, buckets: int
+) -> DataFrame:
+    """`loaded_once` with buckets, which a short-lived database in the session's catalog knows."""
+    plain, database = Warehouse.scratch(spark), f"tallyhouse_{uuid4().hex}"
+    location = plain.files.qualified(plain.path("_database"))
+    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(location)}")
+    try:
+        warehouse = Warehouse(spark, plain.root, Bucketing(database, buckets))
+        load = SnapshotLoad(model, Sources(spark, source_dir), warehouse)
+        load.seed(shift(period, -1))
+        load.load(period)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return plain.snapshots(model.table).snapshot(period)
+
+
 def backfilled(
     spark: SparkSession,
     source_dir: str,

@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,10 +8,17 @@ from tallyhouse.models.events import is_late
 from tallyhouse.plans import daily
 from tallyhouse.plans.audits import OFFENDING_KEYS, audit_keys
 from tallyhouse.plans.catalog import load_named, table_named
-from tallyhouse.plans.rebuild import CORE_TABLES, Horizon, rebuild
+from tallyhouse.plans.rebuild import CORE_TABLES, Horizon, inventory, rebuild
 from tallyhouse.queries.runs import warehouse_full_rebuild
-from tests.samples import january
-from tests.support import assert_same_table, data_files, rows, run_statement
+from tests.samples import hit, january, season, source_frame, sources_of
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    data_files,
+    failing,
+    rows,
+    run_statement,
+)
 
 
 def files_of(warehouse, names):
@@ -36,8 +45,12 @@ def test_a_rebuild_resumes_and_routine_loads_can_follow(awkward, awkward_dir, wa
     assert_same_table(summary.toArrow(), run_statement("web_models_daily_run", awkward_dir))
 
 
-def test_the_rebuild_query_reports_every_table(spark, awkward_dir):
-    report = warehouse_full_rebuild(spark, awkward_dir)
+def test_the_rebuild_query_reports_every_table(spark, awkward, awkward_dir):
+    report = warehouse_full_rebuild(spark, awkward_dir, season=2022, film_year=1976)
+    left_out = dict(rows(report, "table_name", "rows_beyond_horizon"))
+    assert left_out["players"] == awkward["player_seasons"].where("season > 2022").count() > 0
+    assert left_out["actors_scd"] == awkward["actor_films"].where("film_year > 1976").count() > 0
+    assert left_out["user_cumulated"] == 0
     sizes = dict(rows(report, "table_name", "row_count"))
     assert sorted(sizes) == sorted(CORE_TABLES)
     assert report.where("built_after_restart").count() == 4
@@ -51,6 +64,54 @@ def test_the_rebuild_query_reports_every_table(spark, awkward_dir):
         assert sizes[table] == run_statement(statement, awkward_dir).num_rows
 
 
+def test_a_rebuild_covers_all_rows_and_a_later_one_leaves_nothing_stale(spark, warehouse):
+    right = sources_of(
+        spark,
+        player_seasons=[season("a", year, 30.0) for year in (2021, 2022, 2023)],
+        actor_films=[{"actor": "b", "film_year": y, "filmid": f"{y}"} for y in (1976, 1977)],
+        web_events=[hit(1, "2023-01-30"), hit(2, "2023-01-31"), hit(3, "2023-02-01")],
+        devices=[{"device_id": 1}],
+        games=[],
+        game_details=[],
+    )
+    wrong_seasons = [season("z", year, 1.0) for year in (2020, 2023)]
+    faulty = right.replacing(
+        player_seasons=source_frame(spark, "player_seasons", wrong_seasons),
+        web_events=right["web_events"].withColumn("user_id", -F.col("user_id")),
+    )
+    rebuild(faulty, warehouse, Horizon(), "faulty")
+    report = inventory(warehouse, Horizon().rows_beyond(faulty))
+    assert {last for (last,) in rows(report, "last_period")} == {"2023", "1977", "2023-02-01", None}
+
+    rebuild(right, warehouse, Horizon(2021, 1976, january(30)), "right")
+    assert daily.run_day(right, warehouse, january(31)) == list(daily.TABLES)
+    assert rows(daily.day_summary(warehouse, january(31)), "row_count", "total") == [(2, 2)] * 5
+    players = load_named("players_scd", right, warehouse)
+    assert players.catch_up(2023) == [2022, 2023]
+    assert load_named("actors_scd", right, warehouse).catch_up(1977) == [1977]
+    assert rows(players.dimension.table.read(), "player_name") == [("a",)] * 3
+    assert players.drift(2023).isEmpty()
+
+
+def test_a_rollback_survives_a_stop_and_its_days_can_be_loaded_again(awkward, warehouse):
+    daily.seed_activity(awkward, warehouse, january(30))
+    summaries = [rows(daily.period_summary(warehouse))]
+    daily.run_day(awkward, warehouse, january(31))
+    summaries.append(rows(daily.period_summary(warehouse)))
+    daily.run_day(awkward, warehouse, date(2023, 2, 1))
+
+    with pytest.raises(MissingPeriod):
+        daily.roll_back(warehouse, january(29))
+    with failing("move", within="array_metrics/"):
+        daily.roll_back(warehouse, january(30))
+    daily.roll_back(warehouse, january(30))
+    assert rows(daily.period_summary(warehouse)) == summaries[0]
+    for model in daily.MONTH_ARRAYS:
+        assert_same_rows(warehouse.table(model.table).read(), model.arrays(awkward, january(30)))
+    assert daily.run_day(awkward, warehouse, january(31)) == list(daily.TABLES)
+    assert rows(daily.period_summary(warehouse)) == summaries[1]
+
+
 def test_the_rebuild_copes_with_empty_sources(spark, empty_dir):
     assert rows(warehouse_full_rebuild(spark, empty_dir), "row_count") == [(0,)] * 10
 
