@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tallyhouse import periods
 from tallyhouse.errors import WarehouseError
 from tallyhouse.operators.audits import lookup
-from tallyhouse.plans import catalog, daily, late
+from tallyhouse.plans import catalog, daily, late, stored
 from tallyhouse.plans.audits import audit_keys
+from tallyhouse.plans.credits import restate_credits
+from tallyhouse.plans.deliveries import load_delivery
 from tallyhouse.plans.facts import load_game_facts
 from tallyhouse.plans.ingest import store_events_by_day
 from tallyhouse.plans.rebuild import Horizon, inventory, rebuild
@@ -22,7 +24,7 @@ from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.reports import quality
 from tallyhouse.session import build_session
 from tallyhouse.sources.bucketed import Bucketing
-from tallyhouse.sources.raw import Sources, stream_source
+from tallyhouse.sources.raw import Sources, read_delivery, stream_source
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import sports, web
 
@@ -33,6 +35,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if "model" in options and catalog.is_yearly(options.model) != isinstance(options.period, int):
         parser.error(f"{options.period} is not a period of {options.model}")
+    if "report" in options and not isinstance(options.period, stored.REPORTS[options.report][1]):
+        parser.error(f"{options.period} is not a period of {options.report}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
@@ -55,7 +59,7 @@ class Commands:
         options = self._options
         horizon = Horizon(options.season, options.film_year, options.day)
         rebuild(self._sources, self._warehouse, horizon, options.run_name)
-        self._print(inventory(self._warehouse))
+        self._print(inventory(self._warehouse, horizon.rows_beyond(self._sources)))
 
     def daily(self) -> None:
         """Load a day into the five core activity tables; repeat the command to resume it."""
@@ -66,8 +70,18 @@ class Commands:
         """Load a range of days into the five core activity tables again."""
         daily.reload_days(self._sources, self._warehouse, self._options.first, self._options.last)
 
+    def deliver(self) -> None:
+        """Append arrived events to the warehouse's log and bring the five tables up to them."""
+        delivery = read_delivery(self._spark, self._options.delivery, "web_events")
+        load_delivery(delivery, self._sources["devices"], self._warehouse)
+
+    def roll_back(self) -> None:
+        """Undo the loads after a day in the five core activity tables."""
+        daily.roll_back(self._warehouse, self._options.day)
+        self._print(daily.day_summary(self._warehouse, self._options.day))
+
     def partition_events(self) -> None:
-        """Copy the event log into a folder per day, from which daily loads read only their day."""
+        """Add the sources' events to a log with a folder per day, of which loads read only one."""
         target = Warehouse(self._spark, self._options.target)
         store_events_by_day(self._sources["web_events"], target)
 
@@ -97,10 +111,15 @@ class Commands:
         load.dimension.backfill(options.as_of, first=options.period)
         self._print(load.restate(options.period, options.as_of))
 
+    def restate_credits(self) -> None:
+        """Apply late and corrected film credits to the actor snapshots and their history."""
+        self._print(restate_credits(self._sources, self._warehouse, self._options.as_of))
+
     def repair(self) -> None:
         """Take late events into the five core activity tables, as of their latest day."""
-        day, since = self._options.day, self._options.since
-        self._print(late.repair_activity(self._sources, self._warehouse, day, since))
+        warehouse, day, since = self._warehouse, self._options.day, self._options.since
+        events = warehouse.table(web.LATE_EVENTS).read() if self._options.from_stream else None
+        self._print(late.repair_activity(self._sources, warehouse, day, since, events))
 
     def stream(self) -> None:
         """Run a streaming job on the Parquet files that land in a folder."""
@@ -142,13 +161,20 @@ class Commands:
             rows = lookup(rows, **{column: F.lit(text).cast(field.dataType)})
         self._print(rows)
 
+    def report(self) -> None:
+        """Answer from the stored tables alone, and print the result or write it to a new folder."""
+        report, _ = stored.REPORTS[self._options.report]
+        self._output(report(self._warehouse, self._options.period))
+
+    def lookup(self) -> None:
+        """Print one player's or actor's stored rows, period by period."""
+        table, name, period = self._options.table, self._options.name, self._options.period
+        rows = stored.entity_rows(self._warehouse, table, name, period)
+        self._print(rows.orderBy(*catalog.TABLES[table].partition_by))
+
     def query(self) -> None:
         """Run a self-contained query, and print its result or write it to a new folder."""
-        result = QUERIES[self._options.name](self._spark, self._options.sources)
-        if self._options.output:
-            result.write.parquet(self._options.output)
-        else:
-            self._print(result)
+        self._output(QUERIES[self._options.name](self._spark, self._options.sources))
 
     @property
     def _sources(self) -> Sources:
@@ -164,6 +190,12 @@ class Commands:
     def _load(self) -> catalog.Load:
         return catalog.load_named(self._options.model, self._sources, self._warehouse)
 
+    def _output(self, rows: DataFrame) -> None:
+        if self._options.output:
+            rows.write.parquet(self._options.output)
+        else:
+            self._print(rows)
+
     def _print(self, rows: DataFrame) -> None:
         rows.show(self._options.rows, truncate=80)
 
@@ -194,9 +226,9 @@ def _parser() -> ArgumentParser:
 
     added = command(Commands.rebuild)
     added.add_argument("run_name", help="a new name starts over")
-    added.add_argument("--season", type=int, required=True, help="last season to cover")
-    added.add_argument("--film-year", type=int, required=True, help="last film year to cover")
-    added.add_argument("--day", type=day, required=True, help="last event day to cover")
+    added.add_argument("--season", type=int, help="last season to cover; by default all")
+    added.add_argument("--film-year", type=int, help="last film year to cover; by default all")
+    added.add_argument("--day", type=day, help="last event day to cover; by default all")
 
     command(Commands.daily).add_argument("day", type=day)
 
@@ -204,8 +236,11 @@ def _parser() -> ArgumentParser:
     added.add_argument("first", type=day)
     added.add_argument("last", type=day, help="the latest loaded day")
 
+    command(Commands.deliver).add_argument("delivery", help="Parquet file or folder of events")
+    command(Commands.roll_back, sources=False).add_argument("day", type=day)
+
     added = command(Commands.partition_events, warehouse=False)
-    added.add_argument("target", help="the new source folder")
+    added.add_argument("target", help="a warehouse or source folder")
 
     command(Commands.facts)
     for run in (Commands.seed, Commands.load, Commands.catch_up):
@@ -217,9 +252,13 @@ def _parser() -> ArgumentParser:
     added = model_command(Commands.restate, list(catalog.HISTORY_MODELS))
     added.add_argument("--as-of", type=int, required=True, help="the stored history to restate")
 
+    added = command(Commands.restate_credits)
+    added.add_argument("--as-of", type=int, required=True, help="the stored history to restate")
+
     added = command(Commands.repair)
     added.add_argument("day", type=day)
     added.add_argument("--since", type=day, required=True, help="earliest event day to look at")
+    added.add_argument("--from-stream", action="store_true", help="use the stream's late_events")
 
     added = command(Commands.stream)
     web_jobs = ["distinct-hits", "user-activity", "host-arrays", "browser-activity"]
@@ -235,6 +274,16 @@ def _parser() -> ArgumentParser:
     added.add_argument("table", choices=list(catalog.TABLES))
     added.add_argument("conditions", nargs="*", metavar="column=value")
 
+    added = command(Commands.report, sources=False)
+    added.add_argument("report", choices=list(stored.REPORTS))
+    added.add_argument("period", type=periods.parse, help="a year, or a day as YYYY-MM-DD")
+    added.add_argument("--output", help="folder for the result as Parquet")
+
+    added = command(Commands.lookup, sources=False)
+    added.add_argument("table", choices=list(catalog.DIMENSION_MODELS))
+    added.add_argument("name")
+    added.add_argument("--period", type=int, help="by default all stored ones")
+
     added = command(Commands.query, warehouse=False)
     added.add_argument("name", choices=list(QUERIES), metavar="name", help=", ".join(QUERIES))
     added.add_argument("--output", help="folder for the result as Parquet")

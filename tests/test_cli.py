@@ -6,6 +6,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.plans.catalog import table_named
 from tallyhouse.streaming.web import LIVE_HOST_ARRAYS
+from tests.samples import hit, source_table
 from tests.support import assert_same_table, run_statement
 
 
@@ -15,6 +16,11 @@ def run(spark, awkward_dir, warehouse):
     return lambda command: main([*command.split(), *folders], spark)
 
 
+@pytest.fixture
+def run_stored(spark, warehouse):
+    return lambda command: main([*command.split(), "--warehouse", warehouse.root], spark)
+
+
 def test_a_dimension_is_built_advanced_and_looked_up(run, spark, awkward_dir, warehouse, capsys):
     assert run("backfill actors 1974") == 0
     assert run("seed actors_scd 1974") == 0
@@ -27,7 +33,7 @@ def test_a_dimension_is_built_advanced_and_looked_up(run, spark, awkward_dir, wa
     assert capsys.readouterr().out.count("debut") == 2
 
 
-def test_days_are_rebuilt_loaded_and_repaired(run, capsys):
+def test_days_are_rebuilt_loaded_and_repaired(run, run_stored, tmp_path, capsys):
     assert run("rebuild first --season 2001 --film-year 1969 --day 2023-01-30") == 0
     assert run("daily 2023-01-31") == 0
     assert run("load array_metrics.site_hits 2023-01-31") == 0
@@ -35,6 +41,16 @@ def test_days_are_rebuilt_loaded_and_repaired(run, capsys):
     assert run("restate players_scd 2000 --as-of 2001") == 0
     assert "host_activity_reduced" in capsys.readouterr().out
 
+    pq.write_table(source_table("web_events", [hit(4242, "2023-02-01")]), tmp_path / "new.parquet")
+    assert run(f"deliver {tmp_path}/new.parquet") == 0
+    assert run_stored("report user-flags 2023-02-01") == 0
+    assert "4242" in capsys.readouterr().out
+    assert run_stored("roll-back 2023-01-31") == 0
+    assert run_stored("report user-flags 2023-02-01") == 1
+    assert run("repair 2023-01-31 --since 2023-01-20 --from-stream") == 0
+    assert run("restate-credits --as-of 1969") == 0
+    assert run_stored("lookup players Ann") == 0
+
 
 def test_a_refusal_is_explained_and_fails_the_command(run, capsys):
     assert run("load players 2022") == 1
