@@ -15,7 +15,6 @@ from tallyhouse.models.activity import (
     USER_DATELIST,
     USER_HITS,
 )
-from tallyhouse.models.events import event_day
 from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
 from tallyhouse.operators.audits import by_table
 from tallyhouse.periods import shift, span
@@ -142,7 +141,6 @@ def _amount(model: SnapshotModel | MonthlyModel) -> Column:
 
 def _load_day(sources: Sources, warehouse: Warehouse, day: date, tables: Sequence[str]) -> None:
     """Load `day` into `tables` side by side, reading its events once for all of them."""
-    log = sources["web_events"]
-    with cached(log.where(event_day(log) == day)) as events:
+    with cached(sources.during(day, day)["web_events"]) as events:
         loads = activity_loads(sources.replacing(web_events=events), warehouse)
         run_together(warehouse.spark, [partial(loads[name].load, day) for name in tables])

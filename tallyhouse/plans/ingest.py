@@ -1,8 +1,8 @@
 """The event log stored by day, which grows by deliveries.
 
-Spark does not skip Parquet row groups by a timestamp without a zone, so on a flat log every daily
-load has to scan all of it. On a log with a folder per day it opens one folder. Within a day, each
-delivery has a folder of its own, so late rows are added without touching the earlier ones.
+On a flat log, a daily load has to open every file and read all row groups whose times span its day.
+On a log with a folder per day it opens one folder. Within a day, each delivery has a folder of its
+own, so late rows are added without touching the earlier ones.
 """
 
 from collections.abc import Sequence
@@ -63,12 +63,11 @@ def split_by_day(sources: Sources, periods: Sequence[Period]) -> Sources:
     """
     if len(periods) < 2 or not isinstance(periods[0], date):
         return sources
-    log = sources["web_events"]
+    log = sources.during(periods[0], periods[-1])["web_events"]
     if "event_date" in log.columns:
         return sources
     days = log.withColumn("event_date", F.to_date("event_time"))
-    wanted = days.where(F.col("event_date").between(periods[0], periods[-1]))
-    return sources.replacing(web_events=staged(wanted, by="event_date"))
+    return sources.replacing(web_events=staged(days, by="event_date"))
 
 
 def _received_span(rows: DataFrame) -> tuple[str, str] | None:

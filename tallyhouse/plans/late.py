@@ -35,6 +35,7 @@ def repair_activity(
 
     Earlier snapshots stay as they were loaded. Returns the `repaired_rows` of each table.
     """
+    sources = sources.during(since, day)
     late = staged(_late_events(sources, late, since, day))
     given = {"sources": sources, "warehouse": warehouse, "late": late}
     repairs = [

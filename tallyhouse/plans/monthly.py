@@ -66,9 +66,9 @@ class MonthlyLoad:
         loaded = self.loaded_through()
         if loaded < shift(day, -1):
             raise MissingPeriod(f"{self.model.name} ends on {loaded}; cannot load {day}")
-        through = max(day, loaded)
+        rows, through = self.model.feed(self._sources.during(day, day)), max(day, loaded)
         self.table.rewrite(
-            lambda stored: self.model.operator.step(stored, self.rows, day, through),
+            lambda stored: self.model.operator.step(stored, rows, day, through),
             month_start=day.replace(day=1),
             **self._scope,
         )

@@ -45,7 +45,8 @@ class SnapshotLoad:
     def load(self, period: Period) -> None:
         """The routine load: add a snapshot from the stored one before it and the period's rows."""
         log.info("Loading %s into %s", period, self.model.table.name)
-        previous, rows = self.table.snapshot(shift(period, -1)), self.table.colocate(self.rows)
+        previous = self.table.snapshot(shift(period, -1))
+        rows = self.table.colocate(self.model.feed(self._sources.during(period, period)))
         self.table.publish(self.model.operator.step(previous, rows, period), period)
 
     def backfill(self, last: Period, first: Period | None = None) -> list[Period]:

@@ -5,7 +5,6 @@ There is deliberately no way to delete a given path.
 
 import posixpath
 import tempfile
-from contextlib import closing
 from pathlib import Path
 from uuid import uuid4
 
@@ -75,17 +74,6 @@ class ProgressLog:
         self._files.touch(f"{self._folder}/{len(self.entries()):08d}_{entry}")
 
 
-def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
-    """The names of the columns in a Parquet file, from its footer and without a Spark job."""
-    jvm = spark._jvm
-    parquet = jvm.org.apache.parquet.hadoop
-    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file_uri))
-    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        schema = reader.getFileMetaData().getSchema()
-        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that all executors can reach: `spark.checkpoint.dir`.
 

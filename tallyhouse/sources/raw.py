@@ -4,13 +4,16 @@ Spark would fill a declared column that a file lacks with nulls, and every load
 in silence. The readers here refuse such a file instead.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.errors import SchemaMismatch
-from tallyhouse.sources.files import parquet_columns
+from tallyhouse.periods import Period
+from tallyhouse.sources.parquet import column_types, day_range_options
 
 SCHEMAS = {
     "player_seasons": """
@@ -80,8 +83,8 @@ def _read_declared(spark: SparkSession, path: str, name: str, **options: object)
     files, declared = sorted(rows.inputFiles()), StructType.fromDDL(SCHEMAS[name]).names
     steps = range(CHECKED_FOOTERS if files else 0)
     for file in sorted({files[step * (len(files) - 1) // steps[-1]] for step in steps}):
-        present = {column.lower() for column in parquet_columns(spark, file)}
-        present |= {folder.partition("=")[0] for folder in file.split("/") if "=" in folder}
+        folders = (name.partition("=")[0] for name in file.split("/") if "=" in name)
+        present = {*column_types(spark, file), *folders}
         if missing := [column for column in declared if column not in present]:
             raise SchemaMismatch(f"{file} lacks {', '.join(missing)}")
     return rows
@@ -108,13 +111,39 @@ class Sources:
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame):
         self._spark = spark
         self._folder = folder
-        self._tables = given
+        self._given = given
+        self._read: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables and self._folder is not None:
-            self._tables[name] = read_source(self._spark, self._folder, name)
-        return self._tables[name]
+        if name in self._given or self._folder is None:
+            return self._given[name]
+        if name not in self._read:
+            self._read[name] = read_source(self._spark, self._folder, name)
+        return self._read[name]
 
     def replacing(self, **given: DataFrame) -> "Sources":
         """The same sources, with some of them replaced."""
-        return Sources(self._spark, self._folder, **{**self._tables, **given})
+        replaced = Sources(self._spark, self._folder, **{**self._given, **given})
+        replaced._read = self._read
+        return replaced
+
+    def during(self, first: Period, last: Period) -> "Sources":
+        """These sources with only the events from day `first` to `last`. Years change nothing.
+
+        A log stored by day skips the other days' folders. A flat one skips the row groups and pages
+        that hold none of these days, which is most of it as far as rows lie in order of arrival.
+        """
+        if not isinstance(first, date):
+            return self
+        log = self["web_events"]
+        if "event_date" in log.columns:
+            return self.replacing(web_events=log.where(F.col("event_date").between(first, last)))
+        wanted = F.to_date("event_time").between(first, last)
+        files = [] if "web_events" in self._given else log.inputFiles()
+        if files and "int64" in column_types(self._spark, files[0])["event_time"]:
+            options = day_range_options(self._spark, "event_time", first, last)
+            reader = self._spark.read.schema(SCHEMAS["web_events"]).options(**options)
+            log = reader.parquet(f"{self._folder}/web_events.parquet")
+            # Spark pushes no filter past one that depends on the task, so the range stays in force.
+            wanted &= F.spark_partition_id() >= 0
+        return self.replacing(web_events=log.where(wanted))

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.errors import SchemaMismatch
@@ -18,13 +19,14 @@ from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.bucketed import Bucketing
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.warehouse import Warehouse
-from tests.samples import hit, january, source_frame
+from tests.samples import hit, january, source_frame, source_table, write_sources
 from tests.support import (
     assert_same_rows,
     assert_same_table,
     data_files,
     final_plan,
     planned,
+    rows,
     run_statement,
     settings,
     unreadable,
@@ -74,10 +76,38 @@ def test_a_checked_step_takes_a_single_shuffle_and_pushes_its_period_down(awkwar
 
 
 def test_a_daily_feed_reads_only_its_columns(awkward):
-    plan = planned(activity.USER_DATELIST.feed(awkward).where(f"date = DATE '{january(3)}'"))
+    plan = planned(activity.USER_DATELIST.feed(awkward.during(january(3), january(3))))
     assert "ReadSchema: struct<user_id:decimal(38,0),event_time:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize(
+    "name, unit",
+    [("hosts_cumulated", "us"), ("user_devices_cumulated", "us"), (activity.USER_HITS.name, "ms")],
+)
+def test_a_daily_load_reads_only_its_own_row_groups_of_a_flat_log(
+    spark, warehouse, tmp_path, name, unit
+):
+    log = source_table("web_events", [hit(day, f"{january(day)} 23:59") for day in range(1, 6)])
+    log = log.set_column(4, "event_time", log["event_time"].cast(f"timestamp[{unit}]"))
+    sources = Sources(spark, write_sources(tmp_path, {"devices": [{"device_id": 1}]}))
+    pq.write_table(log, path := tmp_path / "web_events.parquet", row_group_size=1)
+    load = load_named(name, sources, warehouse)
+    load.seed(january(2))
+
+    # Deliberately corrupt the row groups of all days but the third.
+    content, footer = bytearray(path.read_bytes()), pq.read_metadata(path)
+    for group in (0, 1, 3, 4):
+        times = footer.row_group(group).column(4)
+        start, size = times.dictionary_page_offset, times.total_compressed_size
+        content[start : start + size] = b"?" * size
+    path.write_bytes(content)
+
+    load.load(january(3))
+    assert set(rows(load.table.read(), "user_id")) == {(1,), (2,), (3,)}
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load.load(january(4))
+
+
 @pytest.mark.parametrize("name", ["user_bitmaps", "array_metrics.site_hits"])
 def test_a_catch_up_reads_a_flat_log_once(spark, warehouse, name):
     passes = spark.sparkContext.accumulator(0)
