@@ -3,11 +3,16 @@
 import random
 import re
 import string
+import zlib
 from itertools import combinations
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.statements import statement
+
 DOCUMENT = "doc_id long, text string, lang string, source string"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = {
@@ -75,6 +80,15 @@ def by_id(frame: DataFrame, key: str = "doc_id") -> list:
     return sorted(frame.collect(), key=lambda row: row[key])
 
 
+def run_sql(name: str, source_dir: str) -> pa.Table:
+    """The result of a SQL statement of the package over the tables in `source_dir`."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "pages"):
+            connection.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
+        return connection.sql(statement(name)).to_arrow_table()
+
+
 def shingle_set(text: str | None, width: int) -> set[tuple]:
     """A text's shingles, by their definition."""
     tokens = words(text, lower=True)

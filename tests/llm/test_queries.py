@@ -2,26 +2,15 @@
 
 import hashlib
 import struct
-import zlib
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.statements import statement
-from tests.llm.support import by_id, words
+from tests.llm.support import by_id, run_sql, words
 from tests.support import assert_same_table
 
 
-def run_sql(name, source_dir):
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages"):
-            connection.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
-        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
-        return connection.sql(statement(name)).to_arrow_table()
-
-
 @pytest.fixture
 def docs(spark, sample_dir):
     return queries.read_table(spark, sample_dir, "documents")
