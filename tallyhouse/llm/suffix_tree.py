@@ -40,8 +40,8 @@ class Growth:
     """The thresholds by which the tree grows.
 
     A word or a word after a context is frequent from `min_count` occurrences and `min_share` of all
-    tokens on. So no depth has more than `1 / min_share` of them, which bounds what the driver
-    fetches and tasks receive. `prior_count` is the weight of the suffix's prediction in a smoothed
+    tokens on. So no depth has more than `1 / min_share` of them, which bounds what is
+    collected and sent to tasks. `prior_count` is the weight of the suffix's prediction in a smoothed
     distribution. A context must gain `penalty` times log(tokens) nats per probability it adds.
     """
 
@@ -130,7 +130,7 @@ class SuffixTree:
 
         probabilities = smoothed(counts, above.counts[contexts], expected)
         others = above.counts - per_context(counts)
-        expected_others = 1 - per_context(expected)
+        expected_others = np.maximum(1 - per_context(expected), np.finfo(float).eps)
         lifts = np.log10(probabilities / expected)
         backoffs = np.log10(smoothed(others, above.counts, expected_others) / expected_others)
 

@@ -3,9 +3,11 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from tallyhouse.llm.suffix_tree import Growth, SuffixTreeModel
+from tallyhouse.llm.suffix_tree import Growth, Level, SuffixTree, SuffixTreeModel
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 from tests.support import rows
 
@@ -112,6 +114,19 @@ def test_null_and_repeated_keys_are_scored_apart(spark, model):
     assert [row[0] for row in scored] == [1, 1, None] and len({row[1:] for row in scored}) == 1
 
 
+def test_a_text_with_billions_of_copies_leaves_other_texts_possible():
+    # The corpus is one text of the symbols 1 to 4, each certain after the one before.
+    copies, symbols = 10**12, np.arange(5)
+    counts, probabilities = np.full(5, copies), np.full(5, (copies + 1) / (5 * copies + 6))
+    tree = SuffixTree((Level(pd.Index(symbols), counts, 0 * symbols, counts > 0, probabilities),))
+    text = np.roll(symbols, -1)
+    for _ in range(3):
+        *_, (contexts, grams) = tree.walk(text)
+        keys = np.sort(tree.extensions(contexts, grams, text)[1])
+        tree = tree.deepened(keys, counts[: len(keys)], 5 * copies, Growth())
+    assert all(np.isfinite(level.backoffs).all() for level in tree.levels[1:])
+
+
 def test_without_rows_nothing_is_known(spark):
     model = SuffixTreeModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0)]
