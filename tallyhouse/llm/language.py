@@ -152,12 +152,15 @@ class LanguageIdentifier:
         """The unchanged rows of `docs` that are in one of `languages`, by default any learned one.
 
         A text goes if it is `und`, scores under `min_score` or needs more than `max_bits_per_byte`.
-        At 8, that rejects what no language compresses at all, such as an unknown script.
+        At 8, that rejects what no language compresses at all, such as an unknown script. If no
+        language was learned or asked for, nothing speaks against any text that has a letter.
         """
         wanted = list(self.trees if languages is None else languages)
         verdict = unused_name(docs, "recognised")
 
         def recognise(texts: pa.StringArray) -> list[np.ndarray]:
+            if not self.trees and languages is None:
+                return [_has_letter(texts)]
             names, scores, bits = self._identify(texts)
             affordable = max_bits_per_byte * pc.binary_length(texts).to_numpy()
             fits = bits.filled(np.inf) <= affordable
@@ -177,7 +180,7 @@ class LanguageIdentifier:
     def _identify(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         names = np.full(len(texts), UNDETERMINED, object)
         scores, fewest = np.zeros(len(texts)), np.ma.masked_all(len(texts))
-        lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
+        lettered = np.flatnonzero(_has_letter(texts))
         if self.trees:
             bits = self.code_lengths(texts)[lettered]
             names[lettered] = np.array(list(self.trees), object)[bits.argmin(axis=1)]
@@ -206,6 +209,10 @@ def longest_grams(texts: pa.StringArray, order: int) -> Iterator[tuple[np.ndarra
         yield grams, np.clip(offsets - start, 0, size)
 
 
+def _has_letter(texts: pa.StringArray) -> np.ndarray:
+    return np.asarray(pc.match_substring_regex(texts, r"\p{L}"))
+
+
 def _shortened(grams: np.ndarray) -> np.ndarray:
     """The grams without their oldest byte."""
     leading = _LEADING_BITS[np.searchsorted(_LEADING_BITS, grams, side="right") - 2]

@@ -96,3 +96,4 @@ def test_without_rows_nothing_is_learned_or_returned(spark, model):
     assert model.identify(empty).isEmpty()
     untrained = LanguageIdentifier.fit(empty)
     assert untrained.identify(documents(spark, ["a"])).first().lang_pred == "und"
+    assert untrained.keep_recognised(documents(spark, ["a", "1", None])).collect() == [(0, "a")]
