@@ -29,7 +29,7 @@ class BloomFilter:
     ) -> "BloomFilter":
         """A filter of the values in the only column of `keys`.
 
-        It never exceeds `max_bytes`, which bounds what the driver fetches and broadcasts. More
+        It never exceeds `max_bytes`, which bounds what is collected and broadcast. More
         keys than fit make false positives likelier; at 16 bits a key they are one in a thousand.
         """
         wanted = min(keys.count() * bits_per_key, 8 * max_bytes) // BLOCK_BITS

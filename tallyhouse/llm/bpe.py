@@ -75,7 +75,7 @@ class BytePairCodec:
 
     @classmethod
     def load(cls, path: str) -> "BytePairCodec":
-        """Read a tokenizer file on the driver. Tasks get its tables from there."""
+        """Read a tokenizer file on the submitting machine. Tasks get its tables from there."""
         return cls(json.loads(Path(path).read_bytes()))
 
     def encode(

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction. The driver only ever sees counts."""
+"""Connected components by repeated contraction. Only counts are ever collected."""
 
 from collections.abc import Iterable, Iterator
 

@@ -138,7 +138,7 @@ def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
     """`rows` with a column `name` that counts them from 0 by file name and place in the file.
 
     That recovers the order of a sorted table, which a scan does not keep. One row per file is
-    broadcast, and the driver holds that list anyway. Rows that do not come straight from files get
+    broadcast, and the plan holds that list anyway. Rows that do not come straight from files get
     increasing numbers in their present order.
     """
     try:
@@ -147,7 +147,7 @@ def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
         return rows.withColumn(name, F.monotonically_increasing_id())
     file, first = unused_name(rows, "file"), unused_name(rows, "first")
     located = rows.withColumns({file: origin["file_path"], name: origin["row_index"]})
-    before = F.sum("count").over(Window.orderBy(file)) - F.col("count")
-    files = located.select(file).groupBy(file).count().select(file, before.alias(first))
-    numbered = located.join(F.broadcast(files), file)
+    files = located.groupBy(file).agg((F.max(column(name)) + 1).alias("rows"))
+    before = F.sum("rows").over(Window.orderBy(file)) - F.col("rows")
+    numbered = located.join(F.broadcast(files.select(file, before.alias(first))), file)
     return numbered.withColumn(name, column(name) + F.col(first)).drop(file, first)

@@ -94,7 +94,7 @@ class QualityClassifier:
     ) -> "QualityClassifier":
         """Train on a sample of whole texts whose `label` in `labels` is 0 or 1.
 
-        The two bounds per label limit all that reaches the driver. Rows with a null id or any
+        The two bounds per label limit all that is collected. Rows with a null id or any
         other label teach nothing; without any example, every score is 0.5.
         """
         sample = labelled_sample(

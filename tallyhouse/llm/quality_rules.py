@@ -62,8 +62,8 @@ class QualityRules:
     ) -> "QualityRules":
         """Train on a sample of whole texts whose `label` in `labels` is 1 (good) or 0.
 
-        Only the features of the sample, which has two bounds per label, reach the driver. Rows with
-        a null id or any other label teach nothing; without any example, every score is 0.5.
+        Only the features of the sample, which has two bounds per label, are collected. Rows with a
+        null id or any other label teach nothing; without any example, every score is 0.5.
         """
         sample = labelled_sample(
             docs,

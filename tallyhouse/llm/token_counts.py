@@ -35,7 +35,7 @@ class TokenCounter:
 
     @classmethod
     def load(cls, path: str) -> "TokenCounter":
-        """A `sentencepiece` `.model` file or a `tokenizers` JSON file, read on the driver.
+        """A `sentencepiece` `.model` file or a `tokenizers` JSON file on the submitting machine.
 
         Counts are those of the file's library without added special tokens, truncation or padding.
         """

@@ -109,7 +109,7 @@ def _usable(rules: DataFrame) -> DataFrame:
 def _rule_keys(rules: DataFrame) -> Column:
     """The keys of the rules that would fit `host` and `path`, for the shapes that some rule has.
 
-    The driver fetches only the distinct numbers of host labels and the distinct path lengths.
+    Only the distinct numbers of host labels and the distinct path lengths are collected.
     """
     labels = F.size(F.split("host", r"\."))
     depths, lengths = rules.agg(F.collect_set(labels), F.collect_set(F.length("path"))).first()

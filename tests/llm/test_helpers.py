@@ -68,3 +68,5 @@ def test_the_order_of_a_stored_table_is_recovered(spark):
         stored = staged(spark.range(500).orderBy(F.desc("id")))
     assert len(stored.inputFiles()) > 1
     assert sorted(number_as_stored(stored, "n").collect()) == [(n, 499 - n) for n in range(500)]
+    filtered = number_as_stored(stored.where("id % 2 = 1"), "n").orderBy("n")
+    assert [row.id for row in filtered.collect()] == list(range(499, 0, -2))
