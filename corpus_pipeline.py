@@ -26,7 +26,7 @@ from tallyhouse.sources.files import staged
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that are clearly in none of them.
 
-    Null and letterless texts go. A null `lang` is no reason to go, unless no row has one.
+    Null and letterless texts go. A null `lang` is no reason to go, even if no row has one.
     """
     return LanguageIdentifier.fit(docs).keep_recognised(docs)
 
