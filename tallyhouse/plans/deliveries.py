@@ -16,13 +16,14 @@ from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
 from tallyhouse.operators.monthly import sum_slots, to_daily
 from tallyhouse.periods import shift, span
 from tallyhouse.plans import daily
-from tallyhouse.plans.ingest import EVENTS_BY_DAY, store_events_by_day
+from tallyhouse.plans.ingest import EVENTS_BY_DAY, days_of_receipt, store_events_by_day
 from tallyhouse.plans.late import events_beside
 from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources
+from tallyhouse.sources.tables import partitions_of
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -45,13 +46,13 @@ def load_delivery(delivery: DataFrame, devices: DataFrame, warehouse: Warehouse)
     ends = [_last_day(load) for load in daily.activity_loads(Sources(spark), warehouse).values()]
     if (name := store_events_by_day(delivery, warehouse)) is None:
         return
-    delivered = log.read(delivery=name)
-    received, dates = delivered.agg(F.max("received_at"), F.collect_set("event_date")).first()
+    through, complete = max(days_of_receipt(name)[1], *ends), min(ends)
+    new_days = span(shift(complete, 1), through)
 
-    through = max(received.date(), *ends)
-    new_days = span(shift(min(ends), 1), through)
-    late_days = [day for day in dates if day <= min(ends)]
-    late = log.read(event_date=late_days, delivery=name)
+    # A table that is behind, after a failed run or a rollback, also lacks later deliveries.
+    others = (other for other in log.values("delivery") if days_of_receipt(other)[0] > complete)
+    late = log.read(delivery=sorted({name, *others})).where(F.col("event_date") <= complete)
+    late_days = partitions_of(late, ["event_date"])["event_date"]
     recounted = events_beside(late, log.read(event_date=late_days), ["user_id"])
     events = log.read(event_date=new_days).union(staged(recounted))
 

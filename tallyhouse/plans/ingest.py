@@ -56,6 +56,11 @@ def store_events_by_day(web_events: DataFrame, target: Warehouse) -> str | None:
     return name
 
 
+def days_of_receipt(delivery: str) -> list[date]:
+    """The first and the last day on which the rows of the named delivery were received."""
+    return [date.fromisoformat(time.partition("T")[0]) for time in delivery.split("_")]
+
+
 def split_by_day(sources: Sources, periods: Sequence[Period]) -> Sources:
     """Sources from which the loads of consecutive `periods` each read only their own events.
 

@@ -52,7 +52,7 @@ def web_deliveries_append_and_load(
     later = staged(later, by="delivery_date")
 
     def figures(day: date) -> DataFrame:
-        new_rows = F.count_if(received == day).alias("new_rows")
+        new_rows = F.count_if(F.col("delivery").startswith(str(day))).alias("new_rows")
         by_day = deliveries.figures_by_day(warehouse, day, new_rows)
         return by_day.select(F.lit(day).alias("delivery_date"), "*")
 

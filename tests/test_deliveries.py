@@ -42,8 +42,10 @@ def test_a_delivery_with_late_rows_is_appended_once(spark, events, warehouse):
         store_events_by_day(events(DELIVERY), warehouse)
 
 
-def test_a_run_reads_only_its_days_and_can_be_repeated_after_a_stop(spark, events, warehouse):
-    everything = sources_of(spark, web_events=HISTORY + DELIVERY, devices=[{"device_id": 1}])
+@pytest.mark.parametrize("following", [[], [hit(4, "2023-01-04 23:59:30")]], ids=["again", "next"])
+def test_a_run_reads_only_its_days_and_makes_up_for_a_stop(spark, events, warehouse, following):
+    arrived = HISTORY + DELIVERY + following
+    everything = sources_of(spark, web_events=arrived, devices=[{"device_id": 1}])
     devices, log = everything["devices"], warehouse.table(EVENTS_BY_DAY)
     with pytest.raises(MissingPeriod):
         load_delivery(events(DELIVERY), devices, warehouse)
@@ -57,7 +59,7 @@ def test_a_run_reads_only_its_days_and_can_be_repeated_after_a_stop(spark, event
     with unreadable(data_files(log, "event_date=2023-01-01")):
         with failing("move", within="hosts_cumulated/"):
             load_delivery(events(DELIVERY), devices, warehouse)
-        load_delivery(events(DELIVERY), devices, warehouse)
+        load_delivery(events(following or DELIVERY), devices, warehouse)
     for model in daily.DATELISTS:
         snapshot = warehouse.snapshots(model.table).snapshot(january(4))
         assert_same_rows(snapshot, model.snapshot(everything, january(4)))
