@@ -41,8 +41,9 @@ class Growth:
 
     A word or a word after a context is frequent from `min_count` occurrences and `min_share` of all
     tokens on. So no depth has more than `1 / min_share` of them, which bounds what is
-    collected and sent to tasks. `prior_count` is the weight of the suffix's prediction in a smoothed
-    distribution. A context must gain `penalty` times log(tokens) nats per probability it adds.
+    collected and sent to tasks. `prior_count` is the weight of the suffix's prediction in a
+    smoothed distribution. A context must gain `penalty` times log(tokens) nats for each probability
+    that it adds.
     """
 
     max_depth: int = 3
