@@ -129,17 +129,7 @@ class NearDuplicates:
         min(i, j). So only the last few shingles of a set can start a link, and a set with much text
         of its own has no such shingle at all.
         """
-        width = self.width
-
-        def describe(block: pa.StringArray) -> list:
-            sets = ShingleSets(block, width)
-            hashes = sets.hashes()
-            bits = parities(hashes, sets.offsets, _PARITY_WORDS).ravel()
-            bits = as_lists(bits, np.arange(len(block) + 1) * _PARITY_WORDS)
-            return [sets.sizes, as_lists(hashes.view(np.int64), sets.offsets), bits]
-
-        results = "size long, shingles array<long>, parity array<long>"
-        sets = staged(map_texts(unsettled, "text", describe, results, ["vertex", "component"]))
+        sets = staged(self._described(unsettled))
         entries = sets.select("vertex", "component", "size", F.explode("shingles").alias("shingle"))
         spread = entries.groupBy("shingle").agg(
             F.count("*").alias("count"),
@@ -155,22 +145,42 @@ class NearDuplicates:
         entries = entries.join(sets.drop("shingles"), "vertex")
         reach, size = F.col("reach"), F.col("size")
         entries = entries.where(self._enough(reach, size, F.greatest("smallest", reach)))
-        figures = ["vertex", "component", "size", "reach", "parity"]
-        entries = staged(entries.select("shingle", *figures))
+        return self._meetings(staged(entries.drop(*spread.columns[1:])), hot)
+
+    def _described(self, texts: DataFrame) -> DataFrame:
+        width = self.width
+
+        def describe(block: pa.StringArray) -> list:
+            sets = ShingleSets(block, width)
+            hashes = sets.hashes()
+            bits = parities(hashes, sets.offsets, _PARITY_WORDS).ravel()
+            bits = as_lists(bits, np.arange(len(block) + 1) * _PARITY_WORDS)
+            return [sets.sizes, as_lists(hashes.view(np.int64), sets.offsets), bits]
 
-        # Members of a shingle's largest component are never hubs, so they never meet one another.
+        results = "size long, shingles array<long>, parity array<long>"
+        return map_texts(texts, "text", describe, results, keep=["vertex", "component"])
+
+    def _meetings(self, entries: DataFrame, hot: HotKeys) -> DataFrame:
+        """The pairs that meet on a `shingle` and pass the bounds of `reach`, `size` and `parity`.
+
+        Members of a shingle's largest component are never hubs, so they never meet one another. A
+        hub is first matched with the shingle's distinct sizes and reaches, so it does not meet the
+        members that those rule out either.
+        """
         tallies = entries.groupBy("shingle", "component").count().groupBy("shingle")
         largest = tallies.agg(F.max(F.struct("count", "component")).alias("largest"))
         hubs = hot.join(entries, largest, "vertex").where("component != largest.component")
-        hubs = hubs.select("shingle", F.struct(figures).alias("hub"))
+        hubs = hubs.select("shingle", F.struct(entries.columns).alias("hub"))
+
+        shape = ["shingle", "size", "reach"]
+        own, other = F.col("size"), F.col("hub.size")
+        hubs = hot.join(hubs, entries.select(shape).distinct(), "hub")
+        hubs = hubs.where(self._enough(F.least("reach", "hub.reach"), own, other))
 
-        other = F.col("hub.size")
         flips = (F.expr(f"bit_count(parity[{i}] ^ hub.parity[{i}])") for i in range(_PARITY_WORDS))
-        pairs = hot.join(entries, hubs, "vertex").where(
-            (F.col("component") != F.col("hub.component"))
-            & self._enough(F.least(reach, "hub.reach"), size, other)
-            & self._enough((size + other - sum(flips)) / 2, size, other)
-        )
+        close = self._enough((own + other - sum(flips)) / 2, own, other)
+        pairs = hot.join(entries, hubs, "vertex", also=shape[1:])
+        pairs = pairs.where(close & (F.col("component") != F.col("hub.component")))
         return pairs.select(F.col("hub.vertex").alias("hub"), "vertex").distinct()
 
     def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
