@@ -101,21 +101,13 @@ class HotKeys:
         self._key = key
         self._lanes = largest.limit(SALTED_KEYS).select(key, lanes.alias("lanes")).toArrow()
 
-    def join(
-        self,
-        rows: DataFrame,
-        other: DataFrame,
-        salt: str,
-        how: str = "inner",
-        also: Sequence[str] = (),
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, other: DataFrame, salt: str, how: str = "inner") -> DataFrame:
         """An inner, left or semi join on the key, in which no task gets all rows of a hot key.
 
         Such rows are dealt into lanes by their column `salt`, and `other` is copied to each lane.
-        The columns `also` must match as well.
         """
         if not self._lanes:
-            return rows.join(other, [self._key, *also], how)
+            return rows.join(other, self._key, how)
         hot = F.broadcast(rows.sparkSession.createDataFrame(self._lanes))
         lanes = F.coalesce("lanes", F.lit(1))
 
@@ -124,7 +116,14 @@ class HotKeys:
 
         dealt = in_lanes(rows, F.pmod(F.xxhash64(salt), lanes))
         copied = in_lanes(other, F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return dealt.join(copied, [self._key, *also, "lane"], how).drop("lane")
+        return dealt.join(copied, [self._key, "lane"], how).drop("lane")
+
+    def with_aggregate(self, rows: DataFrame, aggregate: DataFrame, salt: str) -> DataFrame:
+        """The inner `join` with a table that was just aggregated by the key.
+
+        Rebalancing that table lets adaptive execution split the keys that are not salted.
+        """
+        return self.join(rows, aggregate.hint("rebalance"), salt)
 
 
 def keep_listed(docs: DataFrame, listed: DataFrame, key: str, text: str) -> DataFrame:

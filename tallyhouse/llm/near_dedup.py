@@ -115,7 +115,8 @@ class NearDuplicates:
     def _stars(self, members: DataFrame, hot: HotKeys) -> DataFrame:
         """The distinct pairs of a bucket's hub and another member whose sizes allow a link."""
         best = F.max(F.struct("mates", "vertex", "size"))
-        pairs = hot.join(members, members.groupBy("bucket").agg(best.alias("hub")), "vertex")
+        hubs = members.groupBy("bucket").agg(best.alias("hub"))
+        pairs = hot.with_aggregate(members, hubs, "vertex")
         own, other = F.col("size"), F.col("hub.size")
         possible = self._enough(F.least(own, other), own, other)
         pairs = pairs.where(possible & (F.col("vertex") != F.col("hub.vertex")))
@@ -169,17 +170,19 @@ class NearDuplicates:
         """
         tallies = entries.groupBy("shingle", "component").count().groupBy("shingle")
         largest = tallies.agg(F.max(F.struct("count", "component")).alias("largest"))
-        hubs = hot.join(entries, largest, "vertex").where("component != largest.component")
+        hubs = hot.with_aggregate(entries, largest, "vertex")
+        hubs = hubs.where("component != largest.component")
         hubs = hubs.select("shingle", F.struct(entries.columns).alias("hub"))
 
-        shape = ["shingle", "size", "reach"]
         own, other = F.col("size"), F.col("hub.size")
-        hubs = hot.join(hubs, entries.select(shape).distinct(), "hub")
-        hubs = hubs.where(self._enough(F.least("reach", "hub.reach"), own, other))
+        members = entries.withColumn("shape", F.xxhash64("shingle", "size", "reach"))
+        shapes = members.groupBy("shape", "shingle", "size", "reach").count()
+        possible = self._enough(F.least("reach", "hub.reach"), own, other)
+        hubs = hot.join(hubs, shapes, "hub").where(possible).select("shape", "hub")
 
         flips = (F.expr(f"bit_count(parity[{i}] ^ hub.parity[{i}])") for i in range(_PARITY_WORDS))
         close = self._enough((own + other - sum(flips)) / 2, own, other)
-        pairs = hot.join(entries, hubs, "vertex", also=shape[1:])
+        pairs = HotKeys(shapes, "shape").join(members, hubs, "vertex")
         pairs = pairs.where(close & (F.col("component") != F.col("hub.component")))
         return pairs.select(F.col("hub.vertex").alias("hub"), "vertex").distinct()
 
@@ -215,5 +218,5 @@ def _unsettled(members: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame
     """Each `vertex`, with its `component`, of a bucket in which a star may have missed a link."""
     placed = _labelled(members.where("count > 2"), labels)
     mixed = placed.groupBy("bucket").agg((F.min("component") != F.max("component")).alias("mixed"))
-    placed = hot.join(placed, mixed.where("mixed"), "vertex", "semi")
+    placed = hot.with_aggregate(placed, mixed.where("mixed"), "vertex")
     return placed.select("vertex", "component").distinct()
