@@ -13,7 +13,9 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.periods import Period
+from tallyhouse.sources.files import Files
 from tallyhouse.sources.parquet import column_types, day_range_options
+from tallyhouse.sources.tables import require_settled
 
 SCHEMAS = {
     "player_seasons": """
@@ -79,6 +81,7 @@ def stream_source(spark: SparkSession, landing: str, name: str, files_per_batch:
 
 def _read_declared(spark: SparkSession, path: str, name: str, **options: object) -> DataFrame:
     """Read `path` after checking footers: all, or `CHECKED_FOOTERS` from first to last file."""
+    require_settled(Files(spark, path), path)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path, **options)
     files, declared = sorted(rows.inputFiles()), StructType.fromDDL(SCHEMAS[name]).names
     steps = range(CHECKED_FOOTERS if files else 0)

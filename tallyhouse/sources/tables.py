@@ -263,6 +263,12 @@ class SnapshotTable(Table):
         return self._folders(scope, _LOADED)
 
 
+def require_settled(files: Files, path: str) -> None:
+    """Refuse to read a table as plain files while a committed write is only partly in place."""
+    if files.exists(f"{path}/{_COMMITTED}"):
+        raise MissingPeriod(f"a write to {path} was interrupted; repeat it first")
+
+
 def period_of(folder: str) -> Period:
     """The period of a snapshot's folder."""
     return periods.parse(folder.rpartition("=")[2])

@@ -42,6 +42,14 @@ def test_a_delivery_with_late_rows_is_appended_once(spark, events, warehouse):
         store_events_by_day(events(DELIVERY), warehouse)
 
 
+def test_half_a_delivery_is_never_read(spark, events, warehouse):
+    with failing("move", call=3):
+        store_events_by_day(events(DELIVERY), warehouse)
+    with pytest.raises(MissingPeriod, match="interrupted"):
+        read_source(spark, warehouse.root, "web_events")
+    assert_same_rows(warehouse.table(EVENTS_BY_DAY).read(), events(DELIVERY))
+
+
 @pytest.mark.parametrize("following", [[], [hit(4, "2023-01-04 23:59:30")]], ids=["again", "next"])
 def test_a_run_reads_only_its_days_and_makes_up_for_a_stop(spark, events, warehouse, following):
     arrived = HISTORY + DELIVERY + following
