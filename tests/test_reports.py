@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.models import activity, events, games
-from tallyhouse.reports import quality, traffic, users
-from tallyhouse.reports.games import venue_splits
-from tests.samples import game, hit, january, line, source_frame, sources_of
+from tallyhouse.models import activity, actors, events, games, players
+from tallyhouse.reports import careers, quality, traffic, users
+from tallyhouse.reports.games import availability, season_totals, venue_splits
+from tests.samples import game, hit, january, line, season, source_frame, sources_of
 from tests.support import rows
 
 NEW_YEARS_EVE = date(2022, 12, 31)
@@ -114,6 +114,50 @@ def test_venues_add_up_to_the_season(spark):
     ]
 
 
+def test_a_missed_game_is_listed_but_not_played(spark):
+    lines = [
+        line(1, 1, 10, min_played="30:30", pts=20, fgm=8, fga=10),
+        line(2, 1, 10, min_played="9:30", pts=5, fgm=2, fga=10),
+        line(3, 1, 10, comment_text="DNP - rest"),
+        line(4, 1, 10, comment_text="DND, NWT"),
+    ]
+    headers = [game(day, january(day)) for day in range(1, 5)]
+    sources = sources_of(spark, games=headers, game_details=lines)
+    facts = games.game_facts(sources["game_details"], sources["games"])
+    figures = ("games_listed", "games_played", "minutes", "pts", "pts_per_game", "fg_pct")
+    assert rows(season_totals(facts), *figures) == [(4, 2, 40.0, 25, 12.5, 0.5)]
+    assert rows(availability(facts)) == [(10, 4, 1, 1, 1, 0.5)]
+
+
+def test_a_returning_player_moves_from_the_class_last_earned(spark):
+    seasons = [season("a", 2000, 21.0), season("a", 2003, 12.0)]
+    seasons += [season("b", 2002, 25.0), season("b", 2003, 22.0)]
+    deliveries = players.PLAYERS.feed(sources_of(spark, player_seasons=seasons))
+    assert rows(careers.class_transitions(deliveries, 2003)) == [
+        (2003, "star", "average", 1, 0.5),
+        (2003, "star", "star", 1, 0.5),
+    ]
+    snapshots = players.PLAYERS.operator.snapshots(deliveries, None, 2003)
+    assert rows(careers.status_by_season(snapshots)) == [
+        (2000, "new", 1),
+        (2001, "retired", 1),
+        (2002, "new", 1),
+        (2002, "stayed_retired", 1),
+        (2003, "continuing", 1),
+        (2003, "returned", 1),
+    ]
+
+
+def test_only_a_film_after_an_idle_year_is_a_comeback(spark):
+    rated = [(1970, 9.0), (1971, 6.5), (1974, 7.0), (1974, 8.0)]
+    films = [
+        {"actor": "a", "film_year": year, "rating": rating, "filmid": str(number)}
+        for number, (year, rating) in enumerate(rated)
+    ]
+    years = actors.ACTORS.feed(sources_of(spark, actor_films=films * 2))
+    assert rows(careers.comebacks(years, 1976)) == [("a", 1971, 1974, 2, "average", "good", 2)]
+
+
 def test_each_dropped_row_has_its_first_reason(spark):
     day = "2023-01-01"
     hits = [hit(None, None, received=day), hit(None, day, device=None), hit(1, day, device=None)]
