@@ -54,6 +54,8 @@ def blocks(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.Record
         starts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers are reused, and Arrow would otherwise hold on to its peak for later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -30,7 +30,7 @@ from tallyhouse.sources.files import staged
 # The end mark is spelled as the empty word. Words too rare for a symbol of their own are RARE.
 END, RARE = 0, -1
 # A task hands its partial counts to the shuffle whenever it has gathered this many.
-_PARTIAL_COUNTS = 2_000_000
+_PARTIAL_COUNTS = 1_000_000
 # Logarithms are summed across tasks as multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-32
 
@@ -289,7 +289,7 @@ def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
             gathered.append(more)
         by_key = pa.concat_tables(gathered).group_by("key", use_threads=False)
         totals = by_key.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-        yield from totals.to_batches()
+        yield from totals.to_batches(max_chunksize=1 << 16)
 
 
 def _totals(partial: DataFrame) -> DataFrame:
