@@ -95,20 +95,23 @@ class History:
 
         An unchanged entity's open version extends. A changed or new entity gets a new version,
         and one without a state keeps what it has. Changes in the columns `overwrite` open no
-        version; they replace the value in the open one. Closed versions bypass the join.
-        Whatever `versions` says about `period` itself is replaced, so a step can be repeated.
+        version; they replace the value in the open one. Whatever `versions` says about `period`
+        itself is replaced, so a step can be repeated.
+
+        The versions are read and shuffled once, and checks of the result reuse that shuffle.
         """
         before = shift(period, -1)
         earlier = versions.where(F.col(self.start) <= before).select(*self.columns)
         arrived = states.where(F.col(self.period) == period).select(*self.keys, *self.tracked)
-        is_open = F.col(self.end) >= before
         was_there, is_there = F.isnotnull("old"), F.isnotnull("new")
         extends = _all(
             was_there,
             is_there,
+            old(self.end) >= before,
             *(old(name).eqNullSafe(new(name)) for name in self.tracked if name not in overwrite),
         )
-        ended = F.struct(*map(old, self.tracked), old(self.start), F.lit(before).alias(self.end))
+        last = F.least(old(self.end), F.lit(before)).alias(self.end)
+        ended = F.struct(*map(old, self.tracked), old(self.start), last)
         current = F.struct(
             *map(new, self.tracked),
             F.when(extends, old(self.start)).otherwise(F.lit(period)).alias(self.start),
@@ -116,10 +119,9 @@ class History:
         )
         outcomes = F.array(F.when(was_there & ~extends, ended), F.when(is_there, current))
         return (
-            pair_up(earlier.where(is_open), arrived, self.keys)
+            pair_up(earlier, arrived, self.keys, latest_by=self.start)
             .select(*self.keys, F.inline(outcomes))
             .where(F.col(self.start).isNotNull())
-            .unionByName(earlier.where(~is_open))
         )
 
     def difference(self, before: DataFrame, after: DataFrame) -> DataFrame:

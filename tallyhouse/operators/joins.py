@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.sql import column_list, quoted
 
 
-def pair_up(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_up(
+    stored: DataFrame, arrived: DataFrame, keys: Sequence[str], latest_by: str | None = None
+) -> DataFrame:
     """Each key with its stored row as the struct `old` and its arrived row as `new`, or nulls.
 
     This is a full outer join of two sides that hold a key at most once, so no key can be hot.
     It is written as a union and one sort because Spark forgets how a full join's result is
     partitioned, and the key check before a write would then shuffle every row a second time.
     A key that is repeated on either side stays repeated, for that check to find.
+
+    Where a key has several stored rows by design, such as versions, the column `latest_by` orders
+    them. The last one meets the arrived row, and the others come out alone.
     """
     key_columns = list(map(quoted, keys))
 
@@ -23,7 +28,8 @@ def pair_up(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataF
         return rows.selectExpr(*key_columns, f"struct({values}) AS {name}", f"{side} AS _side")
 
     first, second = packed(stored, "old", 0), packed(arrived, "new", 1)
-    in_turn = f"OVER (PARTITION BY {column_list(keys)} ORDER BY _side)"
+    order = f"_side, old.{quoted(latest_by)}" if latest_by else "_side"
+    in_turn = f"OVER (PARTITION BY {column_list(keys)} ORDER BY {order})"
     pairs = first.unionByName(second, allowMissingColumns=True).selectExpr(
         *key_columns,
         "old",
