@@ -82,7 +82,7 @@ def user_return_model(
     `probability` is that of being active in the next 7 days; `returned` tells what happened. The
     model learns from all complete weeks of the log, or from the latest `weeks` if that is given.
     """
-    user_days = staged(events.active_days(read_source(spark, source_dir, "web_events"), "user_id"))
+    user_days, _ = _timeline(spark, source_dir)
     warehouse = Warehouse.scratch(spark)
     returns.train(user_days, warehouse, day, weeks)
     return returns.score(user_days, warehouse, day)
@@ -97,7 +97,6 @@ def user_activity_segments(
 
 
 def _timeline(spark: SparkSession, source_dir: str) -> tuple[DataFrame, Column]:
-    """The users' active days, and the last of them."""
-    web_events = read_source(spark, source_dir, "web_events")
-    last_day = greatest_value(events.hits(web_events, "user_id"), "date")
-    return events.active_days(web_events, "user_id"), last_day
+    """The users' active days, and the last of them, from one scan of the log."""
+    user_days = staged(events.active_days(read_source(spark, source_dir, "web_events"), "user_id"))
+    return user_days, greatest_value(user_days, "date")
