@@ -214,7 +214,7 @@ def _parser() -> ArgumentParser:
             added.add_argument("--sources", required=True, help="folder of the raw sources")
         if warehouse:
             added.add_argument("--warehouse", required=True, help="folder of the tables")
-            added.add_argument("--buckets", type=int, help="bucket the cumulative tables")
+            added.add_argument("--buckets", type=int, help="bucket the tables by entity")
             added.add_argument("--database", default="default", help="where buckets are registered")
         return added
 

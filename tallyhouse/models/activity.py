@@ -101,6 +101,7 @@ ARRAY_METRICS = TableSpec(
     """,
     partition_by=("metric_name", "month_start"),
     key=("metric_name", "month_start", "user_id"),
+    bucket_by=("user_id",),
 )
 
 USER_HITS = MonthlyModel(
@@ -126,6 +127,7 @@ PAGE_HITS = MonthlyModel(
         """,
         partition_by=("metric_name", "month_start"),
         key=("metric_name", "month_start", *PAGE_KEY),
+        bucket_by=PAGE_KEY,
     ),
     operator=MonthlyArrays(
         keys=PAGE_KEY,

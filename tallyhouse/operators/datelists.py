@@ -81,12 +81,19 @@ class DateList:
             .drop("_from", "_until")
         )
 
-    def merge(self, stored: DataFrame, daily: DataFrame, day: date) -> DataFrame:
+    def merge(
+        self,
+        stored: DataFrame,
+        daily: DataFrame,
+        day: date,
+        colocate: Callable[[DataFrame], DataFrame] = lambda lists: lists,
+    ) -> DataFrame:
         """The snapshot of `day` from an earlier or equal one and daily rows of any age up to it.
 
         Where both sides have a day, the counts of `daily` win, so merging twice changes nothing.
+        `colocate` may partition the new lists like the stored ones, which then stay where they are.
         """
-        pairs = pair_up(stored, self.snapshot(daily, day), self.keys)
+        pairs = pair_up(stored, colocate(self.snapshot(daily, day)), self.keys)
         merged = pairs.withColumn("_days", self._merged_days()).select(*self._merged_columns())
         return merged.withColumn("date", F.lit(day))
 

@@ -63,11 +63,19 @@ class MonthlyArrays:
         arrays = (measure.typed(month_array(measure.total, length)) for measure in self.measures)
         return self._by_month(rows).agg(*arrays, *extra)
 
-    def step(self, stored: DataFrame, rows: DataFrame, day: date, through: date) -> DataFrame:
+    def step(
+        self,
+        stored: DataFrame,
+        rows: DataFrame,
+        day: date,
+        through: date,
+        colocate: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    ) -> DataFrame:
         """All rows of the month of `day`, from its `stored` rows and that day's `rows`.
 
         Every key gets the day's slot, and new keys get zeros elsewhere. `through` is the latest
-        loaded day, which lies after `day` when an earlier day is loaded again.
+        loaded day, which lies after `day` when an earlier day is loaded again. `colocate` may
+        partition the day's totals like the stored rows, which then stay where they are.
         """
         totals = self._by_month(rows.where(F.col("date") == day)).agg(
             *(
@@ -81,7 +89,7 @@ class MonthlyArrays:
             measure.typed(with_slot(old(measure.array), day.day, new(measure.array), length))
             for measure in self.measures
         )
-        pairs = pair_up(stored, totals, self.keys)
+        pairs = pair_up(stored, colocate(totals), self.keys)
         return pairs.select(*self.keys, month_start.alias("month_start"), *arrays)
 
     def merge_counts(self, stored: DataFrame, recounted: DataFrame, through: LastDay) -> DataFrame:

@@ -60,7 +60,8 @@ def load_delivery(delivery: DataFrame, devices: DataFrame, warehouse: Warehouse)
         if isinstance(load, MonthlyLoad):
             load.merge([*late_days, *new_days], through)
         else:
-            lists = load.model.operator.merge(load.table.snapshot(end), load.rows, through)
+            stored = load.table.snapshot(end)
+            lists = load.model.operator.merge(stored, load.rows, through, load.table.colocate)
             load.table.publish(lists, through)
 
     loads = daily.activity_loads(Sources(spark, web_events=events, devices=devices), warehouse)

@@ -132,4 +132,5 @@ def _restatements_of(history: TableSpec) -> TableSpec:
         columns=f"{history.columns}, change string, cause string",
         partition_by=("as_of", "cause"),
         key=(),
+        bucket_by=(),
     )

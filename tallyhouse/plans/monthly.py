@@ -67,8 +67,9 @@ class MonthlyLoad:
         if loaded < shift(day, -1):
             raise MissingPeriod(f"{self.model.name} ends on {loaded}; cannot load {day}")
         rows, through = self.model.feed(self._sources.during(day, day)), max(day, loaded)
+        arrays = self.model.operator
         self.table.rewrite(
-            lambda stored: self.model.operator.step(stored, rows, day, through),
+            lambda stored: arrays.step(stored, rows, day, through, self.table.colocate),
             month_start=day.replace(day=1),
             **self._scope,
         )
@@ -93,8 +94,9 @@ class MonthlyLoad:
         """
         log.info("Merging %d days into %s", len(days), self.model.name)
         arrays = self.model.operator
+        recounted = self.table.colocate(arrays.build(self.rows, through))
         self.table.rewrite(
-            lambda stored: arrays.merge_counts(stored, arrays.build(self.rows, through), through),
+            lambda stored: arrays.merge_counts(stored, recounted, through),
             month_start=months_of([*days, through]),
             **self._scope,
         )

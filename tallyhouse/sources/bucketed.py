@@ -1,37 +1,39 @@
-"""Snapshot tables bucketed by entity, so that a routine load never shuffles the stored snapshot.
+"""Tables bucketed by entity, so that a routine load never shuffles the stored rows.
 
-A snapshot holds every entity ever seen with its whole history and dwarfs one period's rows. With
-buckets, only those rows move, to the bucket of their entity. Spark knows buckets only through a
-catalog, so these tables are also registered there, as external tables over the usual folders.
+A snapshot, a history or a month of arrays holds every entity seen so far and dwarfs one period's
+rows. With buckets, only those rows move, to the bucket of their entity. Spark knows buckets only
+through a catalog, so these tables are also registered there, as external tables over the usual
+folders.
 """
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch
-from tallyhouse.functions.sql import column_list, literal
+from tallyhouse.functions.sql import column_list, literal, quoted
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.tables import SnapshotTable, TableSpec, period_of
+from tallyhouse.sources.tables import SnapshotTable, Table, TableSpec
 
 
 @dataclass(frozen=True)
 class Bucketing:
     """The existing catalog `database` that belongs to a warehouse, and the number of `buckets`.
 
-    A load runs one task per bucket, so aim at about a gigabyte per bucket and snapshot.
+    A load runs one task per bucket, so aim at about a gigabyte per bucket and partition.
     """
 
     database: str
     buckets: int
 
 
-class BucketedTable(SnapshotTable):
-    """A snapshot table whose files are bucketed and sorted by the columns `spec.bucket_by`.
+class BucketedTable(Table):
+    """A table whose files are bucketed and sorted by the columns `spec.bucket_by`.
 
-    Each snapshot notes its number of buckets. One that was written with another number, or with
+    Each partition notes its number of buckets. One that was written with another number, or with
     none, is read as plain files, so a table can change its layout from one load to the next.
     """
 
@@ -43,7 +45,7 @@ class BucketedTable(SnapshotTable):
         self._bucket_marker = f"_BUCKETS_{bucketing.buckets}"
         self._name = f"`{bucketing.database}`.`{spec.name}`"
         entity, location = column_list(spec.bucket_by), files.qualified(path)
-        identity = f"snapshot table in {location} with {self._buckets} buckets"
+        identity = f"table in {location} with {self._buckets} buckets"
         files.make_folder(path)
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self._name} ({spec.columns})
@@ -60,20 +62,19 @@ class BucketedTable(SnapshotTable):
         """`rows` partitioned like the stored ones, which costs nothing if they already are."""
         return rows.repartition(self._buckets, *self.spec.bucket_by)
 
-    def _mark_loaded(self, folder: str) -> None:
-        self._files.touch(f"{folder}/{self._bucket_marker}")
-        super()._mark_loaded(folder)
-
     def _scan(self, folders: list[str]) -> DataFrame:
         bucketed = [self._files.exists(f"{folder}/{self._bucket_marker}") for folder in folders]
         if not (folders and all(bucketed)):
             return super()._scan(folders)
         # The folders are the truth; the catalog may be younger than they are.
-        periods = [period_of(folder) for folder in folders]
-        partitions = (f"PARTITION (`{self._period_column}` = '{period}')" for period in periods)
-        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        partitions = list(map(self._values_of, folders))
+        clauses = " ".join(map(_partition_clause, partitions))
+        self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {clauses}")
         self._spark.catalog.refreshTable(self._name)
-        rows = self._spark.table(self._name).where(F.col(self._period_column).isin(periods))
+        rows = self._spark.table(self._name)
+        for name in self.spec.partition_by:
+            kind, values = self.spec.schema[name].dataType, {each[name] for each in partitions}
+            rows = rows.where(F.col(name).isin([F.lit(value).cast(kind) for value in values]))
         # A union keeps the partitioning of its inputs only if their columns carry no table name.
         return rows.toDF(*rows.columns)
 
@@ -83,3 +84,18 @@ class BucketedTable(SnapshotTable):
         writer = rows.write.partitionBy(*self.spec.partition_by).bucketBy(self._buckets, *entity)
         writer.sortBy(*entity).saveAsTable(name, "parquet", path=self._files.qualified(folder))
         self._spark.sql(f"DROP TABLE {name}")
+        for partition in self._files.glob(f"{folder}/{self._pattern({})}"):
+            self._files.touch(f"{partition}/{self._bucket_marker}")
+
+    def _values_of(self, folder: str) -> dict[str, str]:
+        parts = (part.partition("=") for part in self._partition_of(folder).split("/"))
+        return {name: unquote(value) for name, _, value in parts}
+
+
+class BucketedSnapshotTable(BucketedTable, SnapshotTable):
+    """A bucketed table whose partitions are the snapshots of periods."""
+
+
+def _partition_clause(values: dict[str, str]) -> str:
+    pairs = (f"{quoted(name)} = {literal(value)}" for name, value in values.items())
+    return f"PARTITION ({', '.join(pairs)})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.bucketed import BucketedTable, Bucketing
+from tallyhouse.sources.bucketed import BucketedSnapshotTable, BucketedTable, Bucketing
 from tallyhouse.sources.files import Files, ProgressLog, scratch_folder
 from tallyhouse.sources.tables import SnapshotTable, Table, TableSpec
 
@@ -10,7 +10,7 @@ from tallyhouse.sources.tables import SnapshotTable, Table, TableSpec
 class Warehouse:
     """The tables under `root`. All state lives in that folder, none in this object.
 
-    With `bucketing`, the snapshot tables that declare `bucket_by` are written in buckets.
+    With `bucketing`, the tables that declare `bucket_by` are written in buckets.
     """
 
     def __init__(self, spark: SparkSession, root: str, bucketing: Bucketing | None = None):
@@ -30,13 +30,16 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table that `spec` declares. It reads as empty until it is written."""
-        return Table(self.spark, self.files, self.path(spec.name), spec)
+        path = self.path(spec.name)
+        if self._bucketing and spec.bucket_by:
+            return BucketedTable(self.spark, self.files, path, spec, self._bucketing)
+        return Table(self.spark, self.files, path, spec)
 
     def snapshots(self, spec: TableSpec) -> SnapshotTable:
         """The table that `spec` declares, whose partitions are the snapshots of periods."""
         path = self.path(spec.name)
         if self._bucketing and spec.bucket_by:
-            return BucketedTable(self.spark, self.files, path, spec, self._bucketing)
+            return BucketedSnapshotTable(self.spark, self.files, path, spec, self._bucketing)
         return SnapshotTable(self.spark, self.files, path, spec)
 
     def progress(self, name: str) -> ProgressLog:

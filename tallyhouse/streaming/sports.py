@@ -27,6 +27,7 @@ LIVE_PLAYERS_SCD = replace(
     name="live_players_scd",
     columns=f"{PLAYERS_SCD.table.columns}, shard int",
     partition_by=("as_of", "shard"),
+    bucket_by=(),
     rebalance=True,
 )
 
