@@ -24,8 +24,9 @@ from tallyhouse.operators.audits import by_table, greatest_value, length_histogr
 from tallyhouse.periods import shift
 from tallyhouse.plans.late import repair_arrays
 from tallyhouse.plans.monthly import MonthlyLoad
-from tallyhouse.queries.scratch import streamed, upserted, without_late_events
+from tallyhouse.queries.scratch import streamed, upserted, upserted_in_buckets, without_late_events
 from tallyhouse.reports import traffic
+from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources, read_source
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import web
@@ -54,6 +55,16 @@ def user_page_reduced_daily_upsert(
     return upserted(spark, source_dir, PAGE_HITS, day, day)
 
 
+def user_page_reduced_bucketed_upsert(
+    spark: SparkSession, source_dir: str, day: date = JANUARY_8, buckets: int | None = None
+) -> DataFrame:
+    """The same upsert on a bucketed table, so that the month's stored arrays are not shuffled.
+
+    By default there are as many `buckets` as the session has shuffle partitions.
+    """
+    return upserted_in_buckets(spark, source_dir, PAGE_HITS, day, buckets)
+
+
 def host_reduced_daily_upsert(
     spark: SparkSession, source_dir: str, day: date = JANUARY_8
 ) -> DataFrame:
@@ -135,8 +146,8 @@ def array_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def host_rolling_week_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each host's trailing seven-day hits and weekly growth, across month ends."""
-    web_events = read_source(spark, source_dir, "web_events")
-    return traffic.rolling_week_hits(hit_arrays(web_events, "host"), _last_day(web_events, "host"))
+    hosts = staged(hit_arrays(read_source(spark, source_dir, "web_events"), "host"))
+    return traffic.rolling_week_hits(hosts, traffic.last_busy_day(hosts))
 
 
 def host_top_pages(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:

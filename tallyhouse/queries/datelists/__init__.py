@@ -79,7 +79,6 @@ def user_page_datelist_bucketed_load(
 
     By default there are as many `buckets` as the session has shuffle partitions.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return loaded_in_buckets(spark, source_dir, activity.PAGE_DATELIST, day, buckets)
 
 

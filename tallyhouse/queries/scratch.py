@@ -1,6 +1,7 @@
 """Run one load in a scratch warehouse, after building the state that it starts from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -33,19 +34,14 @@ def loaded_once(
 
 
 def loaded_in_buckets(
-    spark: SparkSession, source_dir: str, model: SnapshotModel, period: Period, buckets: int
+    spark: SparkSession, source_dir: str, model: SnapshotModel, period: Period, buckets: int | None
 ) -> DataFrame:
-    """`loaded_once` with buckets, which a short-lived database in the session's catalog knows."""
-    plain, database = Warehouse.scratch(spark), f"tallyhouse_{uuid4().hex}"
-    location = plain.files.qualified(plain.path("_database"))
-    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(location)}")
-    try:
-        warehouse = Warehouse(spark, plain.root, Bucketing(database, buckets))
+    """`loaded_once` on a bucketed table."""
+    plain = Warehouse.scratch(spark)
+    with _in_buckets(plain, buckets) as warehouse:
         load = SnapshotLoad(model, Sources(spark, source_dir), warehouse)
         load.seed(shift(period, -1))
         load.load(period)
-    finally:
-        spark.sql(f"DROP DATABASE {database} CASCADE")
     return plain.snapshots(model.table).snapshot(period)
 
 
@@ -82,6 +78,18 @@ def upserted(
     return load.read()
 
 
+def upserted_in_buckets(
+    spark: SparkSession, source_dir: str, model: MonthlyModel, day: date, buckets: int | None
+) -> DataFrame:
+    """All stored arrays after one day was upserted into a bucketed table."""
+    plain = Warehouse.scratch(spark)
+    with _in_buckets(plain, buckets) as warehouse:
+        load = MonthlyLoad(model, Sources(spark, source_dir), warehouse)
+        load.seed(shift(day, -1))
+        load.load(day)
+    return plain.table(model.table).read()
+
+
 def streamed(
     spark: SparkSession, source_dir: str, source: str, job: Callable[..., DataStreamWriter]
 ) -> Warehouse:
@@ -94,3 +102,16 @@ def streamed(
 def without_late_events(sources: Sources) -> Sources:
     """The sources as the daily loads saw them, before late events came in."""
     return sources.replacing(web_events=sources["web_events"].where(~is_late()))
+
+
+@contextmanager
+def _in_buckets(plain: Warehouse, buckets: int | None) -> Iterator[Warehouse]:
+    """`plain` with buckets, which a short-lived database in the session's catalog knows."""
+    spark, database = plain.spark, f"tallyhouse_{uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    location = plain.files.qualified(plain.path("_database"))
+    spark.sql(f"CREATE DATABASE {database} LOCATION {literal(location)}")
+    try:
+        yield Warehouse(spark, plain.root, Bucketing(database, buckets))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

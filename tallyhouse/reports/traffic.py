@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bitmaps import WEEK_DAYS
+from tallyhouse.operators.audits import greatest_value
 from tallyhouse.operators.dedup import top_rows
 from tallyhouse.operators.monthly import sum_slots, to_daily
 from tallyhouse.operators.spans import fill_days
@@ -23,6 +24,11 @@ def daily_metric_totals(array_metrics: DataFrame) -> DataFrame:
     )
 
 
+def last_busy_day(host_arrays: DataFrame) -> Column:
+    """The last day on which any host had a hit."""
+    return greatest_value(_hits_per_day(host_arrays, "hits"), "date")
+
+
 def rolling_week_hits(host_arrays: DataFrame, through: date | Column) -> DataFrame:
     """Each host's hits per day, in the week ending then and in the week before, and the growth."""
     busy_days = _hits_per_day(host_arrays, "hits")

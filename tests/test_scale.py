@@ -1,6 +1,7 @@
 """The properties of plans that matter on large and skewed inputs."""
 
 import re
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +13,10 @@ from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.periods import shift
 from tallyhouse.plans import daily
 from tallyhouse.plans.catalog import load_named
+from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.plans.ingest import store_events_by_day
-from tallyhouse.plans.late import repair_datelists
+from tallyhouse.plans.late import repair_arrays, repair_datelists
+from tallyhouse.plans.monthly import MonthlyLoad
 from tallyhouse.plans.snapshots import SnapshotLoad
 from tallyhouse.queries.catalog import QUERIES
 from tallyhouse.sources.bucketed import Bucketing
@@ -51,6 +54,19 @@ def shuffles(frame) -> int:
     return planned(frame).count("Exchange hashpartitioning")
 
 
+def plan_of_load(load, period) -> str:
+    """Run a routine load, and return the final plan of the rows that it writes."""
+    plans, write = [], load.table._write
+
+    def noting(frame, folder):
+        plans.append(final_plan(frame))
+        write(frame, folder)
+
+    with patch.object(load.table, "_write", noting):
+        load.load(period)
+    return plans[0]
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_cross_join_forced_broadcast_or_global_window(spark, sample_dir, name):
     with settings(spark, NO_BROADCAST):
@@ -75,6 +91,22 @@ def test_a_checked_step_takes_a_single_shuffle_and_pushes_its_period_down(awkwar
     assert "EqualTo(season,2022)" in planned(step)
 
 
+def test_a_checked_history_merge_reads_and_shuffles_the_versions_once(awkward, warehouse):
+    load = HistoryLoad(ACTORS_SCD, awkward, warehouse)
+    load.seed(1975)
+    load.dimension.seed(1976)
+    plan = plan_of_load(load, 1976)
+    assert (plan.count("Exchange hashpartitioning"), plan.count("FileScan")) == (1, 2)
+
+
+@pytest.mark.parametrize("name", ["user_growth_accounting", "host_rolling_week_hits"])
+def test_a_report_takes_its_last_day_from_the_reduced_log(spark, tmp_path, name):
+    log = [hit(1, str(january(day))) for day in (1, 3)]
+    report = QUERIES[name](spark, write_sources(tmp_path, {"web_events": log}))
+    with unreadable([tmp_path / "web_events.parquet"]):
+        assert rows(report, "date") == [(january(day),) for day in (1, 2, 3)]
+
+
 def test_a_daily_feed_reads_only_its_columns(awkward):
     plan = planned(activity.USER_DATELIST.feed(awkward.during(january(3), january(3))))
     assert "ReadSchema: struct<user_id:decimal(38,0),event_time:timestamp_ntz>" in plan
@@ -197,6 +229,40 @@ def test_a_bucketed_snapshot_is_not_shuffled(awkward, bucketed, model, period):
     assert "Exchange" not in above_the_snapshot
 
 
+@pytest.mark.parametrize("model", [activity.USER_HITS, activity.PAGE_HITS])
+def test_bucketed_month_arrays_are_not_shuffled(awkward, bucketed, model):
+    load = MonthlyLoad(model, awkward, bucketed)
+    load.seed(january(7))
+    above_the_arrays, found, _ = plan_of_load(load, january(8)).partition("Bucketed: true")
+    assert found
+    assert "Exchange" not in above_the_arrays
+    assert_same_rows(load.read(), model.arrays(awkward, january(8)))
+
+
+def test_bucketed_month_arrays_can_be_repaired_rolled_back_and_merged(awkward, bucketed):
+    model, log, late = activity.USER_HITS, awkward["web_events"], events.is_late()
+    MonthlyLoad(model, awkward.replacing(web_events=log.where(~late)), bucketed).seed(january(30))
+    MonthlyLoad(activity.USER_URLS, awkward, bucketed).seed(january(30))
+    repair_arrays(model, awkward, bucketed)
+    load, year_end = MonthlyLoad(model, awkward, bucketed), shift(january(1), -1)
+    assert_same_rows(load.read(), model.arrays(awkward, january(30)))
+
+    load.roll_back(year_end)
+    urls = activity.USER_URLS.arrays(awkward, january(30))
+    assert_same_rows(load.table.read(), model.arrays(awkward, year_end).union(urls))
+    recent = awkward.replacing(web_events=log.where(events.event_day(log) >= year_end))
+    MonthlyLoad(model, recent, bucketed).merge([year_end, january(1), january(2)], january(2))
+    assert_same_rows(load.read(), model.arrays(awkward, january(2)))
+
+
+def test_a_bucketed_history_is_merged_without_any_shuffle(awkward, bucketed):
+    load = HistoryLoad(ACTORS_SCD, awkward, bucketed)
+    load.seed(1975)
+    load.dimension.seed(1976)
+    assert "Exchange" not in plan_of_load(load, 1976)
+    assert_same_rows(load.versions(1976), ACTORS_SCD.versions(ACTORS.feed(awkward), 1976))
+
+
 def test_a_bucketed_snapshot_can_be_repaired_and_loaded_on(awkward, bucketed):
     model, log, late = activity.USER_DATELIST, awkward["web_events"], events.is_late()
     SnapshotLoad(model, awkward.replacing(web_events=log.where(~late)), bucketed).seed(january(30))
