@@ -15,12 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import flat_bytes, sums
 from tallyhouse.llm.frames import BLOCK_BYTES, blocks, map_texts, unused_name
 from tallyhouse.llm.sampling import labelled_sample
+from tallyhouse.llm.storage import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -37,6 +38,7 @@ class ContextTree:
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         """`grams` are the longest grams at the training texts' positions, with their `counts`."""
+        self.observed = np.stack([grams, counts])
         levels = [pd.Series(counts, grams)]
         while len(longer := levels[-1][levels[-1].index >= _LEADING_BITS[2]]):
             levels.append(longer.groupby(_shortened(longer.index.to_numpy())).sum())
@@ -127,6 +129,20 @@ class LanguageIdentifier:
         }
         return cls(trees, order)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageIdentifier":
+        """The model that `save` wrote to `folder`."""
+        arrays = load_arrays(spark, folder, cls)
+        names = arrays["languages"].tolist()
+        trees = {name: ContextTree(*arrays[f"observed/{name}"]) for name in names}
+        return cls(trees, int(arrays["order"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the counts to a new folder, so that later runs can judge by the same ones."""
+        arrays = {f"observed/{name}": tree.observed for name, tree in self.trees.items()}
+        arrays |= {"languages": list(self.trees), "order": self.order}
+        save_arrays(spark, folder, type(self), arrays)
+
     def identify(
         self, docs: DataFrame, *, text: str = "text", keep: Sequence[str] | None = None
     ) -> DataFrame:

@@ -12,11 +12,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.arrays import Words, hash_together, offsets_of, owners, ranges, sums
 from tallyhouse.llm.frames import blocks, column, map_texts
 from tallyhouse.llm.sampling import labelled_sample
+from tallyhouse.llm.storage import load_arrays, save_arrays
 
 GRAM_LENGTHS = (2, 3, 4)
 # A word followed by itself always lands here, so that stuttering is learned once for all words.
@@ -122,6 +123,15 @@ class QualityClassifier:
             model._descend(bags[turn], classes[turn], float(rate))
         return model
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """The model that `save` wrote to `folder`."""
+        return cls(**load_arrays(spark, folder, cls))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the vectors to a new folder, so that later runs can score without labels."""
+        save_arrays(spark, folder, type(self), vars(self))
+
     def score(
         self, docs: DataFrame, *, text: str = "text", keep: Sequence[str] | None = None
     ) -> DataFrame:

@@ -7,12 +7,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.arrays import Words, as_lists, flat_bytes, number_together, owners, sums
 from tallyhouse.llm.boosting import Boosting, Forest
 from tallyhouse.llm.frames import column, map_texts
 from tallyhouse.llm.sampling import labelled_sample
+from tallyhouse.llm.storage import load_arrays, save_arrays
 
 # The bytes that are counted, by the name of their count. Continuation bytes start no character.
 _BYTE_CLASSES = {
@@ -89,6 +90,16 @@ class QualityRules:
         weights = weights * len(weights) / max(weights.sum(), 1)
         return cls(boosting.fit(features, outcomes, weights, [way for *_, way in FEATURES]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityRules":
+        """The rules that `save` wrote to `folder`."""
+        arrays = load_arrays(spark, folder, cls)
+        return cls(Forest(**arrays | {"depth": int(arrays["depth"])}))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees to a new folder, so that later runs can judge without labels."""
+        save_arrays(spark, folder, type(self), vars(self.forest))
+
     def judge(
         self,
         docs: DataFrame,

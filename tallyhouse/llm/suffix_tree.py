@@ -15,16 +15,17 @@ Each token is predicted by the longest retained suffix of the words before it.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Words, as_binary, as_lists, flat_bytes, offsets_of, sums
 from tallyhouse.llm.frames import blocks, column, map_texts, text_of
+from tallyhouse.llm.storage import load_arrays, save_arrays
 from tallyhouse.sources.files import staged
 
 # The end mark is spelled as the empty word. Words too rare for a symbol of their own are RARE.
@@ -166,7 +167,7 @@ class SuffixTreeModel:
     ) -> "SuffixTreeModel":
         """Learn from every whole text of `docs`. A null text is an empty one, and repeats count.
 
-        The vocabulary is written to the shared folder and lasts as long as the application.
+        The vocabulary lies in the shared folder until the application ends; `save` keeps it.
         """
         texts = docs.select(text_of(text).alias("text"))
         partial = texts.mapInArrow(_count_words, "key binary, count long")
@@ -198,12 +199,41 @@ class SuffixTreeModel:
             tree = tree.deepened(grams["key"].to_numpy(), grams["count"].to_numpy(), tokens, growth)
         return cls(vocabulary, tokens, kinds, alphabet, tree)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SuffixTreeModel":
+        """The model that `save` wrote to `folder`, from where its vocabulary is then read."""
+        arrays = load_arrays(spark, f"{folder}/tree", cls)
+        tokens, kinds, depths = arrays["sizes"].tolist()
+
+        def level(depth: int) -> Level:
+            parts = {field.name: arrays.get(f"{depth}/{field.name}") for field in fields(Level)}
+            return Level(**parts | {"keys": pd.Index(parts["keys"])})
+
+        alphabet = pd.Index(as_binary(arrays["spellings"], arrays["offsets"]).to_pylist(), object)
+        tree = SuffixTree(tuple(map(level, range(depths))))
+        return cls(spark.read.parquet(f"{folder}/vocabulary"), tokens, kinds, alphabet, tree)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write vocabulary and tree to a new folder, so that other corpora can be scored later."""
+        spellings, offsets = flat_bytes(pa.array(self.alphabet.to_numpy(), pa.binary()))
+        arrays = {
+            f"{depth}/{name}": values
+            for depth, level in enumerate(self.tree.levels)
+            for name, values in vars(level).items()
+            if values is not None
+        }
+        sizes = [self.tokens, self.kinds, len(self.tree.levels)]
+        arrays |= {"sizes": sizes, "spellings": spellings, "offsets": offsets}
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        save_arrays(spark, f"{folder}/tree", type(self), arrays)
+
     def score(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
         """For each row of `docs`: its `key`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `score` is the whole text's log10 probability, and `base_score` the same at the root alone.
         `n_known` counts the tokens seen in training. Tasks score the frequent words themselves; the
-        rare ones get their exact counts from a join with the vocabulary, in which no key is hot.
+        rare ones get their exact counts from a join with the vocabulary. A word can be hot there
+        only if `docs` are unlike the training texts, and is then left to adaptive execution.
 
         A null, empty or blank text has just the end mark. A model fitted on no rows knows nothing
         and scores 0. Null or repeated keys and repeated rows are scored like any other. Other
