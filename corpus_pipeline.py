@@ -1,6 +1,6 @@
 """From raw documents to token ids in training order.
 
-    spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py SOURCE_DIR OUTPUT_DIR [--work-dir WORK_DIR]
 
 Every stage takes the documents that the one before kept. Its result is written as Parquet to the
 shared folder and read again, so a lost executor costs only tasks of the running stage. All stages
@@ -8,6 +8,7 @@ but the last return the columns they were given, and all return no rows for no r
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallyhouse.llm.language import LanguageIdentifier
 from tallyhouse.llm.mixing import word_count
 from tallyhouse.llm.near_dedup import NearDuplicates
 from tallyhouse.llm.queries import default_tokenizer, ramped_curriculum, read_table
+from tallyhouse.llm.storage import computed_once, files_version
 from tallyhouse.session import build_session
 from tallyhouse.sources.files import staged
 
@@ -84,12 +86,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """The result of `run`, with the documents after each stage kept under `work_dir`.
+
+    A run that is started again skips the stages that have finished, unless the source's files have
+    changed since. The last stage is left for the caller to write. Nothing is removed, and changed
+    stages need a new `work_dir`.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    folder = f"{work_dir}/{files_version(docs)}"
+    *stored, (_, last) = STAGES
+    for name, stage in stored:
+        docs = computed_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="a new folder for the encoded documents")
+    parser.add_argument("--work-dir", help="keep finished stages here, and resume from them")
     options = parser.parse_args()
-    run(build_session("corpus-pipeline"), options.source_dir).write.parquet(options.output_dir)
+    start = partial(run_resumably, work_dir=options.work_dir) if options.work_dir else run
+    start(build_session("corpus-pipeline"), options.source_dir).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
