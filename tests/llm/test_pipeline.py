@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENT, ODD_TEXTS, by_id, edited, prose, with_clashes
@@ -55,3 +56,31 @@ def test_a_stage_copes_with_odd_rows_and_columns(spark, long_text, name, keys):
 def test_no_documents_give_no_rows(spark, tmp_path):
     spark.createDataFrame([], DOCUMENT).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_restart_repeats_only_unfinished_stages_unless_the_source_changed(
+    spark, tmp_path, monkeypatch
+):
+    started, failing = [], {"second"}
+
+    def stage(name):
+        def add_one(spark, docs, sf_dir):
+            started.append(name)
+            one = F.raise_error("failure made up for the test") if name in failing else F.lit(1)
+            return docs.withColumn("id", F.col("id") + one.cast("long"))
+
+        return name, add_one
+
+    def run():
+        return rows(corpus_pipeline.run_resumably(spark, str(tmp_path), str(tmp_path / "work")))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second"), stage("last")])
+    spark.range(1).write.parquet(source := f"{tmp_path}/documents.parquet")
+    with pytest.raises(Exception, match="made up"):
+        run()
+    failing.clear()
+    assert run() == [(3,)]
+    assert started == ["first", "second", "second", "last"]
+
+    spark.range(1, 2).write.mode("append").parquet(source)
+    assert run() == [(3,), (4,)]
