@@ -18,6 +18,7 @@ BLOCK_BYTES = 2 << 20
 # A join key with more rows than this is split, if it is among the SALTED_KEYS largest.
 LANE_ROWS = 1000
 SALTED_KEYS = 1024
+_TASK_NUMBER = r"(?<=/part-)(\d+)[^/]*$"
 
 
 def column(name: str) -> Column:
@@ -157,6 +158,9 @@ def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
     file, first = unused_name(rows, "file"), unused_name(rows, "first")
     located = rows.withColumns({file: origin["file_path"], name: origin["row_index"]})
     files = located.groupBy(file).agg((F.max(column(name)) + 1).alias("rows"))
-    before = F.sum("rows").over(Window.orderBy(file)) - F.col("rows")
+    # Spark pads the task's number in a file name to only five digits, so compare it as a number.
+    task = F.regexp_extract(file, _TASK_NUMBER, 1).try_cast("long")
+    in_turn = Window.orderBy(F.regexp_replace(file, _TASK_NUMBER, ""), task, file)
+    before = F.sum("rows").over(in_turn) - F.col("rows")
     numbered = located.join(F.broadcast(files.select(file, before.alias(first))), file)
     return numbered.withColumn(name, column(name) + F.col(first)).drop(file, first)

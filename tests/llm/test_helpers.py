@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,11 @@ def test_the_order_of_a_stored_table_is_recovered(spark):
     assert sorted(number_as_stored(stored, "n").collect()) == [(n, 499 - n) for n in range(500)]
     filtered = number_as_stored(stored.where("id % 2 = 1"), "n").orderBy("n")
     assert [row.id for row in filtered.collect()] == list(range(499, 0, -2))
+
+
+def test_the_stored_order_holds_beyond_five_digit_task_numbers(spark, tmp_path):
+    tasks = [7, 10_001, 99_999, 100_000, 1_000_000]
+    for task in tasks:
+        pq.write_table(pa.table({"task": [task]}), tmp_path / f"part-{task:05d}-job-c000.parquet")
+    numbered = number_as_stored(spark.read.parquet(str(tmp_path)), "n")
+    assert rows(numbered, "n", "task") == list(enumerate(tasks))
