@@ -12,6 +12,7 @@ from tallyhouse.llm.arrays import as_lists, offsets_of
 # A block is one cache line of eight 64-bit words. A key sets one bit in each word of its block.
 WORDS = 8
 BLOCK_BITS = 64 * WORDS
+MAX_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class BloomFilter:
 
     @classmethod
     def build(
-        cls, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = 64 << 20
+        cls, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = MAX_BYTES
     ) -> "BloomFilter":
         """A filter of the values in the only column of `keys`.
 

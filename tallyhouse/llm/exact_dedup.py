@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import as_lists
-from tallyhouse.llm.frames import HotKeys, column, keep_listed, sha256, text_of
+from tallyhouse.llm.frames import HotKeys, column, sha256, text_of
+from tallyhouse.llm.survivors import survivors
 from tallyhouse.sources.files import staged
 
 # Runs travel as rows of at most this many entries.
@@ -85,8 +86,8 @@ def drop_exact_copies(
     The row is the one that `exact_groups` keeps, to which `options` go. All columns are unchanged.
     """
     plain = docs.select(column(key).alias("id"), column(text).alias("text"))
-    kept = exact_groups(plain, key="id", **options).where("kept")
-    return keep_listed(docs, kept.select("id", F.unhex("text_sha256").alias("content")), key, text)
+    verdicts = exact_groups(plain, key="id", **options)
+    return survivors(docs, verdicts.withColumn("content", F.unhex("text_sha256")), key, text)
 
 
 def _merge_tree(prints: DataFrame, fan_in: int) -> DataFrame:

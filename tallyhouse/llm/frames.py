@@ -129,21 +129,6 @@ class HotKeys:
         return self.join(rows, aggregate.hint("rebalance"), salt)
 
 
-def keep_listed(docs: DataFrame, listed: DataFrame, key: str, text: str) -> DataFrame:
-    """One row of `docs` for each pair of `id` and `content`, a text's SHA-256, in `listed`.
-
-    A null id is matched like any other. Of rows that repeat both id and text, the one whose other
-    columns print first stays; such repeats are dropped before the one shuffle of the texts.
-    """
-    identity, place = unused_name(docs, "identity"), unused_name(docs, "place")
-    pair = F.struct(column(key).cast("long").alias("id"), sha256(text_of(text)).alias("content"))
-    others = F.struct(column(text).isNull(), *(column(n) for n in docs.columns if n != text))
-    order = Window.partitionBy(identity).orderBy(others.cast("string"))
-    distinct = docs.withColumn(identity, pair).withColumn(place, F.row_number().over(order))
-    wanted = listed.select(F.struct("id", "content").alias(identity))
-    return distinct.where(F.col(place) == 1).join(wanted, identity, "semi").drop(identity, place)
-
-
 def number_as_stored(rows: DataFrame, name: str) -> DataFrame:
     """`rows` with a column `name` that counts them from 0 by file name and place in the file.
 

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import as_lists
 from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.frames import HotKeys, blocks, column, keep_listed, map_texts, sha256, text_of
+from tallyhouse.llm.frames import HotKeys, blocks, column, map_texts, sha256, text_of
 from tallyhouse.llm.shingles import ShingleSets, band_buckets, parities
+from tallyhouse.llm.survivors import survivors
 from tallyhouse.sources.files import staged
 
 _PARITY_WORDS = 16
@@ -62,7 +63,8 @@ class NearDuplicates:
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """The unchanged rows of `docs` that `groups` keeps. Repeats of a key and text stay once."""
-        return keep_listed(docs, self._placed(docs).where("id <=> component"), self.key, self.text)
+        verdicts = self._placed(docs).withColumn("kept", F.expr("id <=> component"))
+        return survivors(docs, verdicts, self.key, self.text)
 
     def _placed(self, docs: DataFrame) -> DataFrame:
         """The `id`, `content` digest, set `size` and `component` of each row."""
