@@ -10,7 +10,7 @@ from tallyhouse.models.events import PAGE_KEY
 from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
 from tallyhouse.operators.bitmaps import RollingBitmap
 from tallyhouse.operators.datelists import DateList
-from tallyhouse.operators.monthly import LastDay, Measure, MonthlyArrays
+from tallyhouse.operators.monthly import Measure, MonthlyArrays
 from tallyhouse.sources.raw import Sources
 from tallyhouse.sources.tables import TableSpec
 
@@ -167,13 +167,13 @@ BROWSER_DATELIST_MAPS = TableSpec(
 )
 
 
-def hit_arrays(web_events: DataFrame, *keys: str, through: LastDay = None) -> DataFrame:
+def hit_arrays(web_events: DataFrame, *keys: str) -> DataFrame:
     """Just the `hit_array` per key and month, for reports that add slots up.
 
     The slots are bigints, which stay exact for counts that the tables' narrower slots cannot hold.
     """
     arrays = MonthlyArrays(keys, (Measure("hit_array"),))
-    return arrays.build(events.hits(web_events, *keys), through)
+    return arrays.build(events.hits(web_events, *keys))
 
 
 def browser_datelist_maps(sources: Sources, day: date) -> DataFrame:

@@ -7,7 +7,7 @@ key are left out. Reports over months read one row per key instead of every even
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models import events
@@ -21,6 +21,7 @@ from tallyhouse.models.activity import (
     hit_arrays,
 )
 from tallyhouse.operators.audits import by_table, greatest_value, length_histogram
+from tallyhouse.operators.monthly import Measure, MonthlyArrays
 from tallyhouse.periods import shift
 from tallyhouse.plans.late import repair_arrays
 from tallyhouse.plans.monthly import MonthlyLoad
@@ -123,19 +124,26 @@ def stream_host_reduced(spark: SparkSession, source_dir: str) -> DataFrame:
 def metric_arrays_daily_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """All users' hit arrays, summed slot by slot and expanded into a daily series.
 
-    The values equal the log's daily counts, though only one row per user and month is summed.
+    The values equal the log's daily counts, though only one row per user and month is summed. The
+    series ends with its own last busy day, so the log is scanned once.
     """
-    web_events = read_source(spark, source_dir, "web_events")
-    arrays = hit_arrays(web_events, "user_id", through=_last_day(web_events, "user_id"))
+    arrays = hit_arrays(read_source(spark, source_dir, "web_events"), "user_id")
     metric = {"metric_name": F.lit(USER_HITS.metric), "metrics_array": F.col("hit_array")}
-    return traffic.daily_metric_totals(arrays.withColumns(metric))
+    totals = staged(traffic.daily_metric_totals(arrays.withColumns(metric)))
+    last_day = greatest_value(totals.where(F.col("value") > 0), "daily_date")
+    return totals.where(F.col("daily_date") <= last_day)
 
 
 def array_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per array length, to see that month arrays are aligned and how date lists grow."""
-    sources = Sources(spark, source_dir)
-    arrays = USER_HITS.arrays(sources, _last_day(sources["web_events"], "user_id"))
-    lists = USER_DATELIST.operator.collect(USER_DATELIST.feed(sources))
+    """Rows per array length, to see that month arrays are aligned and how date lists grow.
+
+    One scan reduces the log to each user's hits per day, and both kinds are built from those.
+    """
+    hits = events.hits(read_source(spark, source_dir, "web_events"), "user_id")
+    user_days = staged(hits.groupBy("user_id", "date").count())
+    by_month = MonthlyArrays(("user_id",), (Measure("metrics_array", amount="count"),))
+    arrays = by_month.build(user_days, greatest_value(user_days, "date"))
+    lists = USER_DATELIST.operator.collect(user_days.drop("count"))
     return by_table(
         {
             USER_HITS.table.name: length_histogram(arrays, "metrics_array"),
@@ -165,7 +173,3 @@ def host_hits_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     hosts = hit_arrays(sources["web_events"], "host")
     pages = hit_arrays(sources["web_events"], *events.PAGE_KEY)
     return traffic.hit_reconciliation(hosts, pages, lists)
-
-
-def _last_day(web_events: DataFrame, key: str) -> Column:
-    return greatest_value(events.hits(web_events, key), "date")

@@ -107,6 +107,26 @@ def test_a_report_takes_its_last_day_from_the_reduced_log(spark, tmp_path, name)
         assert rows(report, "date") == [(january(day),) for day in (1, 2, 3)]
 
 
+@pytest.mark.parametrize(
+    "name, columns, expected",
+    [
+        ("metric_arrays_daily_rollup", ("index", "value"), [(1, 2), (2, 0), (3, 1)]),
+        (
+            "array_length_histogram",
+            ("table_name", "array_length", "row_count"),
+            [("array_metrics", 3, 1), ("user_cumulated", 2, 1)],
+        ),
+    ],
+)
+def test_array_reports_end_with_the_last_counted_day_of_the_reduced_log(
+    spark, tmp_path, name, columns, expected
+):
+    log = [*(hit(1, str(january(day))) for day in (1, 1, 3)), hit(None, str(january(5)))]
+    report = QUERIES[name](spark, write_sources(tmp_path, {"web_events": log}))
+    with unreadable([tmp_path / "web_events.parquet"]):
+        assert rows(report, *columns) == expected
+
+
 def test_a_daily_feed_reads_only_its_columns(awkward):
     plan = planned(activity.USER_DATELIST.feed(awkward.during(january(3), january(3))))
     assert "ReadSchema: struct<user_id:decimal(38,0),event_time:timestamp_ntz>" in plan
