@@ -26,17 +26,22 @@ class BloomFilter:
 
     @classmethod
     def build(
-        cls, keys: DataFrame, bits_per_key: int = 16, max_bytes: int = MAX_BYTES
+        cls,
+        keys: DataFrame,
+        bits_per_key: int = 16,
+        max_bytes: int = MAX_BYTES,
+        hashed: bool = False,
     ) -> "BloomFilter":
         """A filter of the values in the only column of `keys`.
 
         It never exceeds `max_bytes`, which bounds what is collected and broadcast. More
         keys than fit make false positives likelier; at 16 bits a key they are one in a thousand.
+        Keys that are already `hashed` to 64 bits are added as they are, and so go to `probe`.
         """
         wanted = min(keys.count() * bits_per_key, 8 * max_bytes) // BLOCK_BITS
         # With an odd number of blocks, the choice of block depends on all bits of the hash.
         size = max(wanted - 1, 0) | 1
-        hashes = keys.toDF("key").select(F.xxhash64("key").alias("hash"))
+        hashes = (keys if hashed else keys.toDF("key").select(F.xxhash64("key"))).toDF("hash")
         words = (F.expr(f"bit_or(shiftleft(1L, int(hash >> {6 * i} & 63)))") for i in range(WORDS))
         places, *filled = hashes.groupBy(F.pmod("hash", F.lit(size))).agg(*words).toArrow().columns
         blocks = np.zeros((size, WORDS), np.int64)

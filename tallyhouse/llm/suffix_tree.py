@@ -1,35 +1,55 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 A text's tokens are its words with A to Z in lower case, and then an end mark, which also stands
-before the first word. The root of the tree is the add-one distribution of all training tokens. It
-stays a Spark table, as large as the vocabulary. The tree then grows one word of context at a time,
-from exact counts over the whole corpus:
+before the first word. The root of the tree is the add-one distribution of all training tokens. The
+tree then grows one word of context at a time, from exact counts over the whole corpus:
 
-1. A context is a candidate if it makes up a minimum share of the corpus.
+1. A context is a candidate if it occurs a minimum number of times.
 2. Its frequent next words get their own probabilities, smoothed towards those after its suffix. All
    other words share what is left in the proportions of that suffix.
 3. It is retained if its next words diverge from the suffix's prediction by more than their number
    explains, or if a longer context that ends in it is retained.
 
 Each token is predicted by the longest retained suffix of the words before it.
+
+The tree is a Spark table of grams that grows with the corpus. A gram's key is the names of its
+tokens with spaces between them. A name is a short code for a common word, and else the word itself.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import Words, as_binary, as_lists, flat_bytes, offsets_of, sums
-from tallyhouse.llm.frames import blocks, column, map_texts, text_of
+from tallyhouse.llm.arrays import (
+    Words,
+    as_binary,
+    as_lists,
+    flat_bytes,
+    hash_together,
+    offsets_of,
+    owners,
+    sums,
+)
+from tallyhouse.llm.bloom import BloomFilter
+from tallyhouse.llm.frames import HotKeys, blocks, column, map_texts, text_of
 from tallyhouse.llm.storage import load_arrays, save_arrays
 from tallyhouse.sources.files import staged
 
-# The end mark is spelled as the empty word. Words too rare for a symbol of their own are RARE.
-END, RARE = 0, -1
+# The end mark is spelled as the empty word.
+END = b""
+# A code is a capital, with which no token begins, and two of the 94 visible ASCII characters.
+_CODES = (26, 94, 94)
+# Tasks hold at most this many grams. All others are found by a join.
+_HELD_GRAMS = 500_000
+# The share of the texts from which the hot keys of that join are estimated.
+_SKEW_SAMPLE = 0.02
 # A task hands its partial counts to the shuffle whenever it has gathered this many.
 _PARTIAL_COUNTS = 1_000_000
 # Logarithms are summed across tasks as multiples of this, so that their order does not matter.
@@ -40,15 +60,13 @@ _LOG_UNIT = 2.0**-32
 class Growth:
     """The thresholds by which the tree grows.
 
-    A word or a word after a context is frequent from `min_count` occurrences and `min_share` of all
-    tokens on. So no depth has more than `1 / min_share` of them, which bounds what is
-    collected and sent to tasks. `prior_count` is the weight of the suffix's prediction in a
-    smoothed distribution. A context must gain `penalty` times log(tokens) nats for each probability
-    that it adds.
+    A context or a word after a context is frequent from `min_count` occurrences and `min_share` of
+    all tokens on. `prior_count` is the weight of the suffix's prediction in a smoothed
+    distribution. A context must gain `penalty` times log(tokens) nats for each probability that it
+    adds.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-4
     min_share: float = 2e-7
     min_count: int = 5
     prior_count: float = 10.0
@@ -56,110 +74,18 @@ class Growth:
 
 
 @dataclass(frozen=True)
-class Level:
-    """The frequent grams of one length, each a gram of the level above followed by a symbol.
+class SuffixTreeModel:
+    """Every training token and the tree as `grams`, and the words with a code as `alphabet`.
 
-    `lifts` has the log10 of each gram's smoothed probability over that of its suffix. `backoffs`
-    has the same for all other symbols, and `retained` the verdict, by gram of the level above.
+    `grams` has a `key`, a `count` and a `weight`, which is what each occurrence adds to a text's
+    score over that at the root. Those with a count from `held_from` on are sent to the tasks.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    suffixes: np.ndarray
-    is_context: np.ndarray
-    probabilities: np.ndarray
-    lifts: np.ndarray | None = None
-    backoffs: np.ndarray | None = None
-    retained: np.ndarray | None = None
-
-
-@dataclass(frozen=True)
-class SuffixTree:
-    """Levels of grams, of which the first has the single symbols."""
-
-    levels: tuple[Level, ...]
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, the candidate context before each symbol and the gram ending with it.
-
-        `symbols` are whole texts, one after the other. -1 stands for no context or gram.
-        """
-        grams = symbols
-        for level, deeper in zip(self.levels, [*self.levels[1:], None]):
-            # Rolling puts the last text's end mark before the first text.
-            contexts = np.roll(grams, 1)
-            contexts[~np.append(level.is_context, False)[contexts]] = -1
-            yield contexts, grams
-            if deeper:
-                places, keys = self.extensions(contexts, grams, symbols)
-                grams = np.full(len(symbols), -1, np.int32)
-                grams[places] = deeper.keys.get_indexer(keys)
-
-    def extensions(
-        self, contexts: np.ndarray, grams: np.ndarray, symbols: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places and keys of the one longer grams that may be frequent, as both halves are."""
-        places = np.flatnonzero((contexts >= 0) & (grams >= 0))
-        keys = contexts[places].astype(np.int64) * len(self.levels[0].keys) + symbols[places]
-        return places, keys
-
-    def lifts(self, symbols: np.ndarray) -> np.ndarray:
-        """log10 of each symbol's probability in its longest suffix state over that at the root."""
-        lifts = np.zeros(len(symbols))
-        steps = self.walk(symbols)
-        contexts, _ = next(steps)
-        for level, (longer_contexts, grams) in zip(self.levels[1:], steps):
-            places = np.flatnonzero(np.append(level.retained, False)[contexts])
-            own, backoffs = grams[places], level.backoffs[contexts[places]]
-            lifts[places] += np.where(own >= 0, level.lifts[own], backoffs)
-            contexts = longer_contexts
-        return lifts
-
-    def deepened(
-        self, keys: np.ndarray, counts: np.ndarray, tokens: int, growth: Growth
-    ) -> "SuffixTree":
-        """This tree with one more level, made from the keys and counts of its frequent grams."""
-        above, alphabet = self.levels[-1], len(self.levels[0].keys)
-        contexts, symbols = np.divmod(keys, alphabet)
-        suffixes = above.keys.get_indexer(above.suffixes[contexts] * alphabet + symbols)
-        expected = above.probabilities[suffixes]
-
-        def per_context(values: np.ndarray) -> np.ndarray:
-            return np.bincount(contexts, values, len(above.keys))
-
-        def smoothed(seen: np.ndarray, total: np.ndarray, prior: np.ndarray) -> np.ndarray:
-            return (seen + growth.prior_count * prior) / (total + growth.prior_count)
-
-        probabilities = smoothed(counts, above.counts[contexts], expected)
-        others = above.counts - per_context(counts)
-        expected_others = np.maximum(1 - per_context(expected), np.finfo(float).eps)
-        lifts = np.log10(probabilities / expected)
-        backoffs = np.log10(smoothed(others, above.counts, expected_others) / expected_others)
-
-        # The Kullback-Leibler divergence from the suffix, times the context's occurrences.
-        gains = (per_context(counts * lifts) + others * backoffs) * np.log(10)
-        retained = gains > growth.penalty * np.log(tokens) * np.maximum(per_context(None), 1)
-        is_context = (counts >= growth.min_context_share * tokens) & (symbols != END)
-        added = Level(
-            pd.Index(keys), counts, suffixes, is_context, probabilities, lifts, backoffs, retained
-        )
-        levels = [*self.levels, added]
-        for depth in range(len(levels) - 2, 0, -1):
-            needed = levels[depth].retained.copy()
-            needed[levels[depth].suffixes[levels[depth + 1].retained]] = True
-            levels[depth] = replace(levels[depth], retained=needed)
-        return SuffixTree(tuple(levels))
-
-
-@dataclass(frozen=True)
-class SuffixTreeModel:
-    """The count of every training token, the frequent ones as an `alphabet`, and the tree."""
-
-    vocabulary: DataFrame
+    grams: DataFrame
     tokens: int
     kinds: int
+    held_from: int
     alphabet: pd.Index
-    tree: SuffixTree
 
     @classmethod
     def fit(
@@ -167,147 +93,308 @@ class SuffixTreeModel:
     ) -> "SuffixTreeModel":
         """Learn from every whole text of `docs`. A null text is an empty one, and repeats count.
 
-        The vocabulary lies in the shared folder until the application ends; `save` keeps it.
+        The grams lie in the shared folder until the application ends; `save` keeps them.
         """
         texts = docs.select(text_of(text).alias("text"))
-        partial = texts.mapInArrow(_count_words, "key binary, count long")
-        vocabulary = staged(_totals(partial).withColumnRenamed("key", "word"))
+        vocabulary = staged(_totals(texts.mapInArrow(_count_words, "key binary, count long")))
         tokens, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        is_frequent = F.col("count") >= max(growth.min_count, growth.min_share * tokens)
-
-        frequent = vocabulary.where(is_frequent | (F.length("word") == 0)).toArrow().sort_by("word")
-        alphabet = pd.Index(frequent["word"].to_pylist() or [b""], object)
-        counts = frequent["count"].to_numpy() if frequent else np.zeros(1, np.int64)
-        symbols = Level(
-            keys=pd.RangeIndex(len(counts)),
-            counts=counts,
-            suffixes=np.zeros(len(counts), np.int64),
-            is_context=counts >= max(growth.min_count, growth.min_context_share * tokens),
-            probabilities=(counts + 1) / (tokens + kinds + 1),
-        )
-
-        def encode(block: pa.StringArray) -> list[pa.Array]:
-            encoded, offsets = _symbols(Words.split(block, lower=True), alphabet)
-            return [as_binary(encoded, encoded.itemsize * offsets)]
-
-        tree = SuffixTree((symbols,))
-        corpus = staged(map_texts(texts, "text", encode, "symbols binary", keep=[]))
-        while len(tree.levels) <= growth.max_depth and tree.levels[-1].is_context.any():
-            grams = _count_extensions(corpus, tree).where(is_frequent).toArrow().sort_by("key")
-            if not grams:
+        common = max(growth.min_count, growth.min_share * tokens)
+        is_frequent = F.col("count") >= common
+
+        coded_from = _least_count(vocabulary, common, np.prod(_CODES) - 1)
+        coded = vocabulary.where(F.col("count") >= coded_from).toArrow()["key"].to_pylist()
+        alphabet = pd.Index(sorted({END, *coded}), object)
+
+        def named(words: pa.StringArray) -> list[pa.Array]:
+            return [_names(words.cast(pa.binary()), alphabet)]
+
+        root = staged(map_texts(vocabulary, "key", named, "key binary"))
+        add_one = (F.col("count") + 1) / (tokens + kinds + 1)
+        levels = [root.where(is_frequent).withColumn("probability", add_one)]
+        for length in range(2, growth.max_depth + 2):
+            counts = _count_grams(texts, alphabet, length, _filter_of(levels[-1]))
+            frequent = staged(counts.where(is_frequent))
+            if frequent.isEmpty():
                 break
-            tree = tree.deepened(grams["key"].to_numpy(), grams["count"].to_numpy(), tokens, growth)
-        return cls(vocabulary, tokens, kinds, alphabet, tree)
+            levels.append(staged(_smoothed(frequent, levels[-1], growth)))
+
+        grams = root.withColumn("weight", F.lit(0).cast("long"))
+        if levels[1:]:
+            weights = _weights(reduce(DataFrame.unionByName, levels[1:]), tokens, growth)
+            tree = grams.where(is_frequent).unionByName(weights).groupBy("key", "count")
+            grams = tree.agg(F.sum("weight").alias("weight")).unionByName(grams.where(~is_frequent))
+            grams = staged(grams)
+        return cls(grams, tokens, kinds, _least_count(grams, common, _HELD_GRAMS), alphabet)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SuffixTreeModel":
-        """The model that `save` wrote to `folder`, from where its vocabulary is then read."""
+        """The model that `save` wrote to `folder`, from where its grams are then read."""
         arrays = load_arrays(spark, f"{folder}/tree", cls)
-        tokens, kinds, depths = arrays["sizes"].tolist()
-
-        def level(depth: int) -> Level:
-            parts = {field.name: arrays.get(f"{depth}/{field.name}") for field in fields(Level)}
-            return Level(**parts | {"keys": pd.Index(parts["keys"])})
-
         alphabet = pd.Index(as_binary(arrays["spellings"], arrays["offsets"]).to_pylist(), object)
-        tree = SuffixTree(tuple(map(level, range(depths))))
-        return cls(spark.read.parquet(f"{folder}/vocabulary"), tokens, kinds, alphabet, tree)
+        return cls(spark.read.parquet(f"{folder}/grams"), *arrays["sizes"].tolist(), alphabet)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write vocabulary and tree to a new folder, so that other corpora can be scored later."""
+        """Write grams and alphabet to a new folder, so that other corpora can be scored later."""
         spellings, offsets = flat_bytes(pa.array(self.alphabet.to_numpy(), pa.binary()))
-        arrays = {
-            f"{depth}/{name}": values
-            for depth, level in enumerate(self.tree.levels)
-            for name, values in vars(level).items()
-            if values is not None
-        }
-        sizes = [self.tokens, self.kinds, len(self.tree.levels)]
-        arrays |= {"sizes": sizes, "spellings": spellings, "offsets": offsets}
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        sizes = [self.tokens, self.kinds, self.held_from]
+        arrays = {"sizes": sizes, "spellings": spellings, "offsets": offsets}
+        self.grams.write.parquet(f"{folder}/grams")
         save_arrays(spark, f"{folder}/tree", type(self), arrays)
 
     def score(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
         """For each row of `docs`: its `key`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `score` is the whole text's log10 probability, and `base_score` the same at the root alone.
-        `n_known` counts the tokens seen in training. Tasks score the frequent words themselves; the
-        rare ones get their exact counts from a join with the vocabulary. A word can be hot there
-        only if `docs` are unlike the training texts, and is then left to adaptive execution.
+        `n_known` counts the tokens seen in training. Tasks score the common grams themselves. The
+        others are counted by text and go through a salted join, which gives the very same scores.
 
         A null, empty or blank text has just the end mark. A model fitted on no rows knows nothing
         and scores 0. Null or repeated keys and repeated rows are scored like any other. Other
         columns are ignored.
         """
-        alphabet, tree = self.alphabet, self.tree
-        counts = np.append(tree.levels[0].counts, 0)
-        log_counts = np.log10(counts + 1)
-
-        def score_frequent(block: pa.StringArray) -> list:
-            words = Words.split(block, lower=True)
-            symbols, offsets = _symbols(words, alphabet)
-            is_rare = symbols[symbols != END] == RARE
-            rare = words.vocabulary.take(words.ids[is_rare])
+        is_word = ~F.col("key").cast("string").contains(" ")
+        parts = {
+            "known": is_word.cast("long"),
+            "logs": F.when(is_word, _in_units(F.log10(F.col("count") + 1))).otherwise(0),
+            "lift": F.col("weight"),
+        }
+        table, is_held = self.grams.withColumns(parts), F.col("count") >= self.held_from
+        held_keys, *held_parts = table.where(is_held).select("key", *parts).toArrow().columns
+        held = pd.Index(held_keys.to_pylist(), object)
+        held_parts = [np.append(values.to_numpy(), 0) for values in held_parts]
+        alphabet, in_tree = self.alphabet, _filter_of(self.grams.where(~is_word))
+        longest = self.grams.agg(F.max(F.size(_split("key")))).first()[0] or 1
+
+        def score_held(block: pa.StringArray) -> list:
+            tokens = _Tokens(block, alphabet)
+            grams, times = tokens.grams_by_text(in_tree, longest)
+            found = held.get_indexer(pd.Index(grams.spellings(), object))[grams.ids]
+            is_rare = found < 0
+            rare_offsets = offsets_of(sums(is_rare, grams.offsets))
             return [
-                np.diff(offsets),
-                sums(counts[symbols] > 0, offsets),
-                sums(log_counts[symbols], offsets),
-                sums(tree.lifts(symbols), offsets),
-                as_lists(rare, offsets_of(sums(is_rare, words.offsets))),
+                np.diff(tokens.offsets),
+                *(sums(values[found] * times, grams.offsets) for values in held_parts),
+                as_lists(grams.vocabulary.take(grams.ids[is_rare]), rare_offsets),
+                as_lists(times[is_rare], rare_offsets),
             ]
 
         texts = docs.select(column(key).alias("id"), column(text).alias("text"))
-        results = "n_tokens long, known long, logs double, lift double, rare array<binary>"
-        scored = map_texts(texts, "text", score_frequent, results, keep=["id"])
+        results = "n_tokens long, known long, logs long, lift long, "
+        results += "key array<binary>, times array<long>"
+        scored = map_texts(texts, "text", score_held, results, keep=["id"])
         scored = staged(scored.withColumn("row", F.monotonically_increasing_id()))
 
-        units = F.rint(F.log10(F.col("count") + 1) / _LOG_UNIT).cast("long")
-        rare = scored.select("row", F.explode("rare").alias("word"))
-        rare = rare.join(self.vocabulary.hint("shuffle_hash"), "word").groupBy("row")
-        rare = rare.agg(F.count("*").alias("rare_known"), F.sum(units).alias("rare_logs"))
+        sample = scored.sample(_SKEW_SAMPLE, seed=0).select(F.explode("key").alias("key"))
+        sizes = sample.groupBy("key").agg((F.count("*") / _SKEW_SAMPLE).alias("count"))
+        rare = scored.select("row", F.inline(F.arrays_zip("key", "times")))
+        rare = HotKeys(sizes, "key").join(rare, table.where(~is_held).select("key", *parts), "row")
+        added = (F.sum(F.col(name) * F.col("times")).alias(f"rare_{name}") for name in parts)
+        scored = scored.join(rare.groupBy("row").agg(*added), "row", "left")
 
-        scored = scored.join(rare, "row", "left").fillna(0, ["rare_known", "rare_logs"])
+        known, logs, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in parts)
         normaliser = F.col("n_tokens") * float(np.log10(self.tokens + self.kinds + 1))
-        base = F.col("logs") + F.col("rare_logs") * _LOG_UNIT - normaliser
+        base = logs * _LOG_UNIT - normaliser
         return scored.select(
             F.col("id").alias(key),
             "n_tokens",
-            (F.col("known") + F.col("rare_known")).alias("n_known"),
+            known.alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("lift")).alias("score"),
+            (base + lift * _LOG_UNIT).alias("score"),
         )
 
 
-def _symbols(words: Words, alphabet: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of some texts, each followed by the end mark, and the texts' offsets."""
-    known = alphabet.get_indexer(pd.Index(words.spellings(), object)).astype("<i4")
-    symbols = np.insert(known[words.ids], words.offsets[1:], END)
-    return symbols, words.offsets + np.arange(len(words.offsets))
+class _Tokens:
+    """The tokens of some texts, one text after the other, as positions in the list of `names`.
+
+    A gram is given by the place of its last token. Places wrap around, which puts the last text's
+    end mark before the first text.
+    """
+
+    def __init__(self, texts: pa.StringArray, alphabet: pd.Index):
+        words = Words.split(texts, lower=True)
+        self.end = len(words.vocabulary)
+        self.names = _names(pa.concat_arrays([words.vocabulary, pa.array([END])]), alphabet)
+        self.ids = np.insert(words.ids, words.offsets[1:], self.end)
+        self.offsets = words.offsets + np.arange(len(words.offsets))
+        self.hashes = Words(self.ids, self.offsets, self.names).hashes()
+
+    def columns(self, places: np.ndarray, length: int) -> list[np.ndarray]:
+        """The first to the last token of the grams at `places`."""
+        return [self.ids.take(places - back, mode="wrap") for back in reversed(range(length))]
+
+    def keys(self, places: np.ndarray, length: int) -> pa.BinaryArray:
+        """The keys of the grams at `places`."""
+        names = map(self.names.take, self.columns(places, length))
+        return pc.binary_join_element_wise(*names, b" ")
+
+    def whole(self, places: np.ndarray, length: int) -> np.ndarray:
+        """Those of `places` whose gram lies within one text."""
+        for back in range(1, length - 1):
+            places = places[self.ids.take(places - back, mode="wrap") != self.end]
+        return places
+
+    def passing(self, places: np.ndarray, length: int, grams: BloomFilter) -> np.ndarray:
+        """Those of `places` whose gram may be one of `grams`."""
+        columns = enumerate(self.columns(places, length))
+        hashes = sum(_hash_at(self.hashes, place)[ids] for place, ids in columns)
+        # A probe takes many times the memory of its hashes.
+        pieces = np.array_split(hashes, len(hashes) // (1 << 13) + 1)
+        return places[np.concatenate([grams.probe(piece) for piece in pieces])]
+
+    def extensions(self, length: int, halves: BloomFilter) -> pa.BinaryArray:
+        """The key at each place of a gram that may be frequent, as both its halves may be."""
+        passed = self.passing(np.arange(len(self.ids)), length - 1, halves)
+        is_half = np.bincount(passed, minlength=len(self.ids)) > 0
+        return self.keys(self.whole(np.flatnonzero(is_half & np.roll(is_half, 1)), length), length)
+
+    def grams_by_text(self, in_tree: BloomFilter, longest: int) -> tuple[Words, np.ndarray]:
+        """Each text's distinct tokens and grams that may be in the tree, and how often it has each.
+
+        The tree holds the suffix of each of its grams, so only those that passed are lengthened.
+        """
+        places, keys = [np.arange(len(self.ids))], [self.names.take(self.ids)]
+        for length in range(2, longest + 1):
+            places.append(self.passing(self.whole(places[-1], length), length, in_tree))
+            keys.append(self.keys(places[-1], length))
+        encoded = pa.concat_arrays(keys).dictionary_encode()
+        kinds = len(encoded.dictionary)
+        pairs = owners(self.offsets)[np.concatenate(places)] * kinds + encoded.indices.to_numpy()
+        pairs, times = np.unique(pairs, return_counts=True)
+        offsets = np.searchsorted(pairs, np.arange(len(self.offsets)) * kinds)
+        return Words(pairs % kinds, offsets, encoded.dictionary), times
+
+
+def _names(words: pa.BinaryArray, alphabet: pd.Index) -> pa.BinaryArray:
+    """The code of each word in the alphabet, and any other word as it is."""
+    symbols = alphabet.get_indexer(pd.Index(words.to_numpy(zero_copy_only=False), object))
+    digits = np.column_stack(np.unravel_index(np.maximum(symbols, 0), _CODES))
+    codes = (digits + list(b"A!!")).astype(np.uint8).ravel()
+    return pc.if_else(symbols >= 0, as_binary(codes, 3 * np.arange(len(words) + 1)), words)
+
+
+def _hash_at(hashes: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """What names with these hashes add to the hash of a gram, at these places in it."""
+    return hash_together([hashes, np.asarray(places, np.uint64)]).view(np.int64)
+
+
+def _filter_of(grams: DataFrame) -> BloomFilter:
+    """A filter that lets all of `grams` pass. What else passes costs work but changes no result."""
+
+    def hashed(keys: pa.StringArray) -> list[np.ndarray]:
+        names = Words.split(keys)
+        places = np.arange(len(names.ids)) - names.offsets[owners(names.offsets)]
+        return [sums(_hash_at(names.hashes()[names.ids], places), names.offsets)]
+
+    return BloomFilter.build(map_texts(grams, "key", hashed, "hash long", keep=[]), hashed=True)
+
+
+def _least_count(grams: DataFrame, lowest: float, room: int) -> int:
+    """A count of at least `lowest` that no more than `room` of the grams reach."""
+    band = F.floor(F.log(1.1, "count"))
+    bands = grams.where(F.col("count") >= lowest).groupBy(band).agg(F.max("count"), F.count("*"))
+    for _, highest, size in sorted(bands.collect(), reverse=True):
+        if (room := room - size) < 0:
+            return highest + 1
+    return int(np.ceil(lowest))
+
+
+def _smoothed(grams: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame:
+    """`grams` with their `context`, its `total`, their `probability` and the suffix's, `expected`.
+
+    A context or suffix has at most one gram per word; adaptive execution splits the largest.
+    """
+    names = _split("key")
+    context, suffix = (_joined(F.slice(names, start, F.size(names) - 1)) for start in (1, 2))
+    totals = shorter.select(F.col("key").alias("context"), F.col("count").alias("total"))
+    priors = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("expected"))
+    grams = grams.withColumn("suffix", suffix).join(priors, "suffix").drop("suffix")
+    grams = grams.withColumn("context", context).join(totals, "context")
+    return grams.withColumn("probability", _towards(F.col("count"), F.col("expected"), growth))
+
+
+def _towards(seen: Column, prior: Column, growth: Growth) -> Column:
+    """The share that `seen` has of a context's `total`, smoothed towards `prior`."""
+    return (seen + growth.prior_count * prior) / (F.col("total") + growth.prior_count)
+
+
+def _lift() -> Column:
+    """log10 of a smoothed gram's probability over that of its suffix."""
+    return F.log10(F.col("probability") / F.col("expected"))
+
+
+def _contexts(grams: DataFrame, tokens: int, growth: Growth) -> DataFrame:
+    """Each `context` of smoothed grams, its `total`, whether it `diverges`, and its `backoff`.
+
+    That is the lift of all next words that have no gram. Decimals make the sums independent of
+    their order.
+    """
+    contexts = grams.groupBy("context", "total").agg(
+        F.count("*").alias("own"),
+        F.sum("count").alias("seen"),
+        F.sum(F.col("expected").cast("decimal(38,30)")).cast("double").alias("expected"),
+        F.sum((F.col("count") * _lift()).cast("decimal(38,12)")).cast("double").alias("gain"),
+    )
+    others = F.col("total") - F.col("seen")
+    expected_others = F.greatest(1 - F.col("expected"), F.lit(float(np.finfo(float).eps)))
+    backoff = F.log10(_towards(others, expected_others, growth) / expected_others)
+    # The Kullback-Leibler divergence from the suffix, times the context's occurrences.
+    gain = (F.col("gain") + others * backoff) * float(np.log(10))
+    diverges = gain > F.col("own") * float(growth.penalty * np.log(tokens))
+    return contexts.select("context", "total", diverges.alias("diverges"), backoff.alias("backoff"))
+
+
+def _weights(grams: DataFrame, tokens: int, growth: Growth) -> DataFrame:
+    """The `key`, `count` and `weight` of the retained contexts and of the grams that follow them.
+
+    A context weighs its backoff, as some token always comes next. A gram replaces that by its own
+    lift. One that is a retained context too has both rows.
+    """
+    contexts, names = staged(_contexts(grams, tokens, growth)), _split("context")
+    suffixes = F.transform(names, lambda _, at: _joined(F.slice(names, at + 1, F.size(names))))
+    needed = contexts.where("diverges").select(F.explode(suffixes).alias("context")).distinct()
+    retained = staged(contexts.join(needed, "context", "semi"))
+    backoff = _in_units(F.col("backoff"))
+    following = grams.join(retained.select("context", "backoff"), "context")
+    following = following.select("key", "count", (_in_units(_lift()) - backoff).alias("weight"))
+    return following.union(retained.select("context", "total", backoff))
+
+
+def _split(key: str) -> Column:
+    """The names in a key. Latin-1 keeps every byte, also of a word that is not valid UTF-8."""
+    return F.split(F.decode(key, "ISO-8859-1"), " ")
+
+
+def _joined(names: Column) -> Column:
+    return F.encode(F.array_join(names, " "), "ISO-8859-1")
+
+
+def _in_units(logarithm: Column) -> Column:
+    return F.rint(logarithm / _LOG_UNIT).cast("long")
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def of_block(texts: pa.StringArray) -> pa.Table:
         words = Words.split(texts, lower=True)
         counts = np.append(np.bincount(words.ids, minlength=len(words.vocabulary)), len(texts))
-        keys = pa.concat_arrays([words.vocabulary, pa.array([b""])])
+        keys = pa.concat_arrays([words.vocabulary, pa.array([END])])
         return pa.table({"key": keys, "count": counts})
 
     return _combined(of_block(block["text"]) for block in blocks(batches, "text"))
 
 
-def _count_extensions(corpus: DataFrame, tree: SuffixTree) -> DataFrame:
-    """The `key` and `count` of each gram that might join the level below the tree's last."""
+def _count_grams(
+    texts: DataFrame, alphabet: pd.Index, length: int, halves: BloomFilter
+) -> DataFrame:
+    """The `key` and `count` of each gram of this length whose two `halves` may be frequent."""
 
-    def of_block(texts: pa.BinaryArray) -> pa.Table:
-        symbols = flat_bytes(texts)[0].view("<i4")
-        *_, (contexts, grams) = tree.walk(symbols)
-        keys, counts = np.unique(tree.extensions(contexts, grams, symbols)[1], return_counts=True)
-        return pa.table({"key": keys, "count": counts})
+    def of_block(block: pa.StringArray) -> pa.Table:
+        keys = _Tokens(block, alphabet).extensions(length, halves)
+        return pa.table(keys.value_counts().flatten(), ["key", "count"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _combined(of_block(block["symbols"]) for block in blocks(batches, "symbols"))
+        return _combined(of_block(block["text"]) for block in blocks(batches, "text"))
 
-    return _totals(corpus.mapInArrow(count, "key long, count long"))
+    return _totals(texts.mapInArrow(count, "key binary, count long"))
 
 
 def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:

@@ -3,15 +3,14 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
-import numpy as np
-import pandas as pd
 import pytest
 
-from tallyhouse.llm.suffix_tree import Growth, Level, SuffixTree, SuffixTreeModel
+from tallyhouse.llm import suffix_tree
+from tallyhouse.llm.suffix_tree import Growth, SuffixTreeModel
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 from tests.support import rows
 
-GROWTH = Growth(min_context_share=0.004, min_count=3)
+GROWTH = Growth(min_count=3)
 
 
 def corpus(seeds):
@@ -60,7 +59,7 @@ class PlainTree:
 
     def diverges(self, context):
         seen = self.after[context]
-        if seen.total() < GROWTH.min_context_share * self.tokens:
+        if seen.total() < GROWTH.min_count:
             return False
         ratios = {t: self.probability(context, t) / self.probability(context[1:], t) for t in seen}
         gain = sum(n * math.log(ratios[token]) for token, n in seen.items())
@@ -114,17 +113,27 @@ def test_null_and_repeated_keys_are_scored_apart(spark, model):
     assert [row[0] for row in scored] == [1, 1, None] and len({row[1:] for row in scored}) == 1
 
 
-def test_a_text_with_billions_of_copies_leaves_other_texts_possible():
-    # The corpus is one text of the symbols 1 to 4, each certain after the one before.
-    copies, symbols = 10**12, np.arange(5)
-    counts, probabilities = np.full(5, copies), np.full(5, (copies + 1) / (5 * copies + 6))
-    tree = SuffixTree((Level(pd.Index(symbols), counts, 0 * symbols, counts > 0, probabilities),))
-    text = np.roll(symbols, -1)
-    for _ in range(3):
-        *_, (contexts, grams) = tree.walk(text)
-        keys = np.sort(tree.extensions(contexts, grams, text)[1])
-        tree = tree.deepened(keys, counts[: len(keys)], 5 * copies, Growth())
-    assert all(np.isfinite(level.backoffs).all() for level in tree.levels[1:])
+def test_a_context_is_learned_however_small_its_share(spark):
+    # Each of these 12,000 contexts is one token in 36,000.
+    texts = [f"first{n} second{n}" for n in range(12_000)]
+    model = SuffixTreeModel.fit(documents(spark, texts * 5))
+    plain = PlainTree(texts * 5)
+    assert all((text.split()[0],) in plain.states for text in texts)
+    scored = by_id(model.score(documents(spark, texts)))
+    assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)))
+
+
+def test_a_text_with_billions_of_copies_leaves_other_texts_possible(spark):
+    # The corpus is one text of the tokens 1 to 4, each certain after the one before. 0 ends it.
+    copies, text = 10**12, [b"0", b"1", b"2", b"3", b"4", b"0"]
+    root = [(name, copies, (copies + 1) / (5 * copies + 6)) for name in text[1:]]
+    level = spark.createDataFrame(root, "key binary, count long, probability double")
+    for length in range(2, 5):
+        keys = [b" ".join(text[start : start + length]) for start in range(7 - length)]
+        grams = spark.createDataFrame([(key, copies) for key in keys], "key binary, count long")
+        level = suffix_tree._smoothed(grams, level, Growth()).localCheckpoint()
+        contexts = suffix_tree._contexts(level, 5 * copies, Growth()).collect()
+        assert len(contexts) == len(keys) and all(math.isfinite(row.backoff) for row in contexts)
 
 
 def test_without_rows_nothing_is_known(spark):
