@@ -60,10 +60,12 @@ _LOG_UNIT = 2.0**-32
 class Growth:
     """The thresholds by which the tree grows.
 
-    A context or a word after a context is frequent from `min_count` occurrences and `min_share` of
-    all tokens on. `prior_count` is the weight of the suffix's prediction in a smoothed
-    distribution. A context must gain `penalty` times log(tokens) nats for each probability that it
-    adds.
+    A context or a word after a context is frequent from `min_count` occurrences on, in a corpus of
+    any size. `prior_count` is the weight of the suffix's prediction in a smoothed distribution. A
+    context must gain `penalty` times log(tokens) nats for each probability that it adds.
+
+    `min_share` changes no score: a gram with less than this share of all tokens is never sent to
+    the tasks, but found by a join.
     """
 
     max_depth: int = 3
@@ -99,7 +101,7 @@ class SuffixTreeModel:
         vocabulary = staged(_totals(texts.mapInArrow(_count_words, "key binary, count long")))
         tokens, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         common = max(growth.min_count, growth.min_share * tokens)
-        is_frequent = F.col("count") >= common
+        is_frequent = F.col("count") >= growth.min_count
 
         coded_from = _least_count(vocabulary, common, np.prod(_CODES) - 1)
         coded = vocabulary.where(F.col("count") >= coded_from).toArrow()["key"].to_pylist()

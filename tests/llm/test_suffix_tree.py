@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import pytest
@@ -123,6 +124,21 @@ def test_a_context_is_learned_however_small_its_share(spark):
     assert [row.score for row in scored] == pytest.approx(list(map(plain.score, texts)))
 
 
+@pytest.mark.parametrize("min_share, held_grams", [(0.03, 1000), (1.0, 1000), (0.0, 20)])
+def test_what_tasks_hold_changes_no_score(
+    spark, model, training, early_salting, monkeypatch, min_share, held_grams
+):
+    docs = documents(spark, [*corpus(range(190, 230)), *ODD_TEXTS])
+    expected = by_id(model.score(docs))
+    monkeypatch.setattr(suffix_tree, "_HELD_GRAMS", held_grams)
+    monkeypatch.setattr(suffix_tree, "_SKEW_SAMPLE", 1.0)
+    growth = replace(GROWTH, min_share=min_share)
+    joining = SuffixTreeModel.fit(documents(spark, training), growth=growth)
+    assert by_id(joining.score(docs)) == expected
+    assert joining.held_from > model.held_from
+    assert joining.grams.where(f"count >= {joining.held_from}").count() <= held_grams
+
+
 def test_a_text_with_billions_of_copies_leaves_other_texts_possible(spark):
     # The corpus is one text of the tokens 1 to 4, each certain after the one before. 0 ends it.
     copies, text = 10**12, [b"0", b"1", b"2", b"3", b"4", b"0"]
