@@ -4,6 +4,7 @@ Spark would fill a declared column that a file lacks with nulls, and every load
 in silence. The readers here refuse such a file instead.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -43,8 +44,8 @@ SCHEMAS = {
     """,
 }
 
-# How many footers of a source are compared with its declaration before a job starts.
-CHECKED_FOOTERS = 64
+# How many footers are read at the same time.
+_FOOTER_READERS = 8
 # By type, a value that no source holds. Arriving files yield it for a column that they lack.
 _ABSENT = {
     "string": "'<no such column in this file>'",
@@ -80,16 +81,19 @@ def stream_source(spark: SparkSession, landing: str, name: str, files_per_batch:
 
 
 def _read_declared(spark: SparkSession, path: str, name: str, **options: object) -> DataFrame:
-    """Read `path` after checking footers: all, or `CHECKED_FOOTERS` from first to last file."""
+    """Read `path` after checking that the footer of every file has the declared columns."""
     require_settled(Files(spark, path), path)
     rows = spark.read.schema(SCHEMAS[name]).parquet(path, **options)
     files, declared = sorted(rows.inputFiles()), StructType.fromDDL(SCHEMAS[name]).names
-    steps = range(CHECKED_FOOTERS if files else 0)
-    for file in sorted({files[step * (len(files) - 1) // steps[-1]] for step in steps}):
+
+    def check(file: str) -> None:
         folders = (name.partition("=")[0] for name in file.split("/") if "=" in name)
         present = {*column_types(spark, file), *folders}
         if missing := [column for column in declared if column not in present]:
             raise SchemaMismatch(f"{file} lacks {', '.join(missing)}")
+
+    with ThreadPoolExecutor(_FOOTER_READERS) as readers:
+        list(readers.map(check, files))
     return rows
 
 

@@ -43,6 +43,18 @@ def test_a_renamed_column_in_one_of_many_files_publishes_nothing(spark, tmp_path
     assert load.table.loaded_periods() == []
 
 
+@pytest.mark.parametrize("lacking", [1, 128])
+def test_no_file_of_a_large_folder_goes_unchecked(spark, tmp_path, lacking):
+    folder = tmp_path / "player_seasons.parquet"
+    folder.mkdir()
+    seasons = source_table("player_seasons", [season("a", 2000, 1.0)])
+    for part in range(130):
+        table = seasons.drop_columns("pts") if part == lacking else seasons
+        pq.write_table(table, folder / f"{part:03d}.parquet")
+    with pytest.raises(SchemaMismatch, match=f"{lacking:03d}.parquet lacks pts"):
+        read_source(spark, str(tmp_path), "player_seasons")
+
+
 def test_a_column_may_be_given_by_folder_names(spark, tmp_path):
     seasons = spark.createDataFrame(source_table("player_seasons", [season("a", 2000, 1.0)]))
     seasons.write.parquet(str(tmp_path / "player_seasons.parquet"), partitionBy="season")
