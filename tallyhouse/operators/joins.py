@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import column_list, quoted
 
+# The most 64-bit words in a Bloom filter of keys, unless the caller sizes it.
+FILTER_WORDS = 1 << 20
+
 
 def pair_up(
     stored: DataFrame, arrived: DataFrame, keys: Sequence[str], latest_by: str | None = None
@@ -77,19 +80,29 @@ def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Da
 
 
 def possible_matches(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int | None = None
 ) -> DataFrame:
     """All `rows` whose keys, nulls included, occur in `wanted`, and a few others; no shuffle.
 
     However large `wanted` is, it is broadcast as a Bloom filter of at most `words` 64-bit words.
     With up to four keys to a word, about one other row in a hundred passes.
     """
+    return split_by_match(rows, wanted, keys, words)[0]
+
+
+def split_by_match(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The `possible_matches` among `rows`, and the rest, whose keys are surely not in `wanted`.
+
+    The keys must have the same types on both sides. All rows of a key fall into the same part.
+    """
     digest = f"xxhash64({column_list(keys)})"
-    word = F.expr(f"pmod({digest} >> 18, {max(words, 1)})")
+    word = F.expr(f"pmod({digest} >> 18, {FILTER_WORDS if words is None else max(words, 1)})")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({digest} >> {at} & 63))" for at in (0, 6, 12)))
     summary = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(summary), passes, "semi")
+    return tuple(rows.join(F.broadcast(summary), passes, how) for how in ("semi", "anti"))
 
 
 def lookup_join(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.slots import month_array, padded, slots_through, with_slot
 from tallyhouse.functions.sql import quoted
 from tallyhouse.operators.constraints import guard
-from tallyhouse.operators.joins import new, old, pair_up
+from tallyhouse.operators.joins import new, old, pair_up, split_by_match
 
 # The last day that gets a slot. None gives every month all its days.
 LastDay = date | Column | None
@@ -104,6 +104,22 @@ class MonthlyArrays:
         """The rows of both sides, added up slot by slot into arrays of whole months."""
         return self._combined(stored, increments, None, lambda was, more: was + more)
 
+    def split_by_activity(self, stored: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `stored` arrays whose key may have `rows` in their month, and all others."""
+        dated = rows.withColumn("month_start", F.trunc("date", "month"))
+        return split_by_match(stored, dated, [*self.keys, "month_start"])
+
+    def extend(self, stored: DataFrame, through: LastDay) -> DataFrame:
+        """`stored` with its slots up to `through`, of which the added ones hold 0."""
+        length = slots_through(F.col("month_start"), F.lit(through))
+
+        def slots(measure: Measure) -> Column:
+            array = F.col(measure.array)
+            longer = measure.typed(padded(array, length))
+            return F.when(F.size(array) == length, array).otherwise(longer)
+
+        return stored.withColumns({measure.array: slots(measure) for measure in self.measures})
+
     def cut_back(self, stored: DataFrame, day: date) -> DataFrame:
         """`stored` without the slots after `day`, and without keys that then count nothing."""
         length = slots_through(F.col("month_start"), F.lit(day))

@@ -2,6 +2,7 @@
 
 A run reads the days that are new, and on earlier days only the users that the delivery mentions.
 New and late events go into each table together, so every table is written once per delivery.
+Only the stored rows whose keys have such events are shuffled and merged; the others are copied.
 """
 
 from datetime import date
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import MissingPeriod
 from tallyhouse.models import activity
 from tallyhouse.models.kinds import MonthlyModel, SnapshotModel
+from tallyhouse.operators.joins import split_by_match
 from tallyhouse.operators.monthly import sum_slots, to_daily
 from tallyhouse.periods import shift, span
 from tallyhouse.plans import daily
@@ -60,9 +62,10 @@ def load_delivery(delivery: DataFrame, devices: DataFrame, warehouse: Warehouse)
         if isinstance(load, MonthlyLoad):
             load.merge([*late_days, *new_days], through)
         else:
-            stored = load.table.snapshot(end)
-            lists = load.model.operator.merge(stored, load.rows, through, load.table.colocate)
-            load.table.publish(lists, through)
+            lists, arrived = load.model.operator, staged(load.rows)
+            touched, idle = split_by_match(load.table.snapshot(end), arrived, lists.keys)
+            merged = lists.merge(touched, arrived, through, load.table.colocate)
+            load.table.publish(merged, through, kept=idle)
 
     loads = daily.activity_loads(Sources(spark, web_events=events, devices=devices), warehouse)
     run_together(spark, [partial(advance, *pair) for pair in zip(loads.values(), ends)])

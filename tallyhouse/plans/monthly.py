@@ -90,14 +90,17 @@ class MonthlyLoad:
         """Take in new and already loaded `days` with one rewrite, and advance to `through`.
 
         The input must hold all rows of the new days, and all rows of each key that it has on the
-        others. Counts can only grow this way.
+        others. Counts can only grow this way. Arrays without input are copied, not shuffled.
         """
         log.info("Merging %d days into %s", len(days), self.model.name)
         arrays = self.model.operator
         recounted = self.table.colocate(arrays.build(self.rows, through))
-        self.table.rewrite(
-            lambda stored: arrays.merge_counts(stored, recounted, through),
-            month_start=months_of([*days, through]),
+        months = months_of([*days, through])
+        touched, idle = arrays.split_by_activity(self.read(month_start=months), self.rows)
+        self.table.replace(
+            arrays.merge_counts(touched, recounted, through),
+            arrays.extend(idle, through),
+            month_start=months,
             **self._scope,
         )
         self._progress.record(through)

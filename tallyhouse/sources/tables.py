@@ -92,13 +92,16 @@ class Table:
         """`rows` partitioned like the stored ones. Plain files have no partitioning to match."""
         return rows
 
-    def replace(self, rows: DataFrame, **scope: object) -> None:
+    def replace(self, rows: DataFrame, kept: DataFrame | None = None, /, **scope: object) -> None:
         """Check `rows` and make them the whole content of the partitions in `scope`, or of all.
 
         A partition column for which `scope` gives a single value is filled with that value. Where
         it gives a list, rows with another value are refused.
+
+        `kept` are stored rows that stay beside `rows` and share no key with them. Their keys were
+        checked when they were first written, so they are copied without a shuffle or a sort.
         """
-        self._commit(self._prepared(rows, scope), scope)
+        self._commit(self._prepared(rows, scope, kept), scope)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], **scope: object) -> None:
         """Replace the partitions in `scope` by what `change` makes of their stored rows."""
@@ -137,11 +140,14 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.partitionBy(*self.spec.partition_by).parquet(folder)
 
-    def _prepared(self, rows: DataFrame, scope: Scope) -> str:
+    def _prepared(self, rows: DataFrame, scope: Scope, kept: DataFrame | None = None) -> str:
         """A work folder whose subfolder `new` holds `rows`, checked and in their partitions."""
         fixed = {name: F.lit(value) for name, value in scope.items() if not isinstance(value, list)}
         listed = {name: list(map(str, scope[name])) for name in scope if name not in fixed}
         checked = self.spec.checked(self.colocate(rows).withColumns(fixed))
+        if kept is not None:
+            kept = self.colocate(kept).withColumns(fixed)
+            checked = require_types(kept, self.spec.schema).union(checked)
         checked = guard(checked, label_rules(listed), self.spec.partition_by)
         if self.spec.rebalance:
             checked = checked.hint("rebalance", *self.spec.partition_by)
@@ -222,13 +228,18 @@ class SnapshotTable(Table):
         return self.read(**{self._period_column: period})
 
     def publish(
-        self, rows: DataFrame, period: Period | list[Period], withdraw: Sequence[Period] = ()
+        self,
+        rows: DataFrame,
+        period: Period | list[Period],
+        withdraw: Sequence[Period] = (),
+        kept: DataFrame | None = None,
     ) -> None:
         """Check `rows` and store them as the snapshot of a period, or as those of several.
 
-        The same commit takes the snapshots of the periods `withdraw` out of the table.
+        The same commit takes the snapshots of the periods `withdraw` out of the table. `kept` are
+        stored rows with other keys, as in `replace`.
         """
-        work = self._prepared(rows, {self._period_column: period})
+        work = self._prepared(rows, {self._period_column: period}, kept)
         self._commit(work, {self._period_column: sorted({*_as_list(period), *withdraw})})
 
     def withdraw(self, unwanted: Sequence[Period]) -> None:
@@ -253,8 +264,8 @@ class SnapshotTable(Table):
             self._require_loaded(period)
         return self.read(**scope)
 
-    def _prepared(self, rows: DataFrame, scope: Scope) -> str:
-        work = super()._prepared(rows, scope)
+    def _prepared(self, rows: DataFrame, scope: Scope, kept: DataFrame | None = None) -> str:
+        work = super()._prepared(rows, scope, kept)
         for period in _as_list(scope[self._period_column]):
             self._mark_loaded(f"{work}/new/{self._period_column}={period}")
         return work

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -7,6 +8,7 @@ from tallyhouse.plans import daily
 from tallyhouse.plans.deliveries import load_delivery, start_log
 from tallyhouse.plans.ingest import EVENTS_BY_DAY, store_events_by_day
 from tallyhouse.sources.raw import read_source
+from tallyhouse.sources.tables import TableSpec
 from tests.samples import hit, january, source_frame, sources_of
 from tests.support import assert_same_rows, data_files, failing, unreadable
 
@@ -73,3 +75,23 @@ def test_a_run_reads_only_its_days_and_makes_up_for_a_stop(spark, events, wareho
         assert_same_rows(snapshot, model.snapshot(everything, january(4)))
     for model in daily.MONTH_ARRAYS:
         assert_same_rows(warehouse.table(model.table).read(), model.arrays(everything, january(4)))
+
+
+def test_a_run_merges_only_the_keys_of_its_delivery_and_copies_the_others(spark, events, warehouse):
+    history, delivery = [hit(user, "2023-01-02") for user in range(50)], [hit(7, "2023-01-03")]
+    everything = sources_of(spark, web_events=history + delivery, devices=[{"device_id": 1}])
+    start_log(events(history), everything["devices"], warehouse, january(2))
+    merged, checked = {}, TableSpec.checked
+
+    def counting(spec, frame):
+        merged[spec.name] = frame.count()
+        return checked(spec, frame)
+
+    with patch.object(TableSpec, "checked", counting):
+        load_delivery(events(delivery), everything["devices"], warehouse)
+    assert [merged[name] for name in daily.TABLES] == [1] * 5
+    for model in daily.DATELISTS:
+        snapshot = warehouse.snapshots(model.table).snapshot(january(3))
+        assert_same_rows(snapshot, model.snapshot(everything, january(3)))
+    for model in daily.MONTH_ARRAYS:
+        assert_same_rows(warehouse.table(model.table).read(), model.arrays(everything, january(3)))
