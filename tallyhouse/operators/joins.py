@@ -105,6 +105,14 @@ def split_by_match(
     return tuple(rows.join(F.broadcast(summary), passes, how) for how in ("semi", "anti"))
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An exact anti join for wide rows: it shuffles only those that two filters leave in doubt."""
+    suspects, clear = split_by_match(rows, unwanted, keys)
+    mistaken = suspects.select(*keys).distinct().join(unwanted, list(keys), "anti")
+    cleared = possible_matches(suspects, mistaken, keys).join(unwanted, list(keys), "anti")
+    return clear.unionByName(cleared)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Column, how: str = "inner"
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.actors import ACTORS, ACTORS_SCD, current_credits
-from tallyhouse.operators.joins import changed_rows
+from tallyhouse.operators.joins import changed_rows, possible_matches
 from tallyhouse.plans.histories import HistoryLoad
 from tallyhouse.sources.files import staged
 from tallyhouse.sources.raw import Sources
@@ -20,9 +20,10 @@ def restate_credits(sources: Sources, warehouse: Warehouse, as_of: int) -> DataF
     """
     films, updates = sources["actor_films"], sources["actor_film_updates"]
     named = staged(updates.select("actor").distinct())
-    restated = staged(current_credits(films.join(named, "actor", "semi"), updates))
+    credits = possible_matches(films, named, ["actor"]).join(named, "actor", "semi")
+    restated = staged(current_credits(credits, updates))
     history = HistoryLoad(ACTORS_SCD, sources.replacing(actor_films=restated), warehouse)
-    before = staged(_stored_years(history, named, as_of))
+    before = _with_bounds(*map(staged, _stored(history, named, as_of)))
 
     # An update can start the table earlier, in years in which no other actor was known yet.
     dimension, first = history.dimension, films.agg(F.min("film_year")).first()[0]
@@ -30,13 +31,23 @@ def restate_credits(sources: Sources, warehouse: Warehouse, as_of: int) -> DataF
     if years := sorted({*earlier, *dimension.table.loaded_periods()}):
         dimension.restate(named, years)
     history.restate_entities(named, as_of, "credits")
-    return changed_rows(before, _stored_years(history, named, as_of), ACTORS.table.key)
+    after = _with_bounds(*_stored(history, named, as_of))
+    return changed_rows(before, after, ACTORS.table.key)
 
 
-def _stored_years(history: HistoryLoad, actors: DataFrame, as_of: int) -> DataFrame:
-    """The stored snapshot rows of `actors`, each with the bounds of the version around it."""
+def _stored(history: HistoryLoad, actors: DataFrame, as_of: int) -> list[DataFrame]:
+    """The stored snapshot rows and versions of `actors`, and of a few others, who do not change."""
+    tables = (history.dimension.table.read(), history.versions(as_of))
+    return [possible_matches(rows, actors, ["actor"]) for rows in tables]
+
+
+def _with_bounds(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Snapshot `rows`, each with the bounds of the version around it.
+
+    With a fixed number of partitions, comparing two such results shuffles no films a second time.
+    """
+    key = list(ACTORS.table.key)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     year = F.explode(F.sequence("start_date", "end_date")).alias("current_year")
-    versions = history.versions(as_of).join(actors, "actor", "semi")
     bounds = versions.select("actor", year, "start_date", "end_date")
-    rows = history.dimension.table.read().join(actors, "actor", "semi")
-    return rows.join(bounds, list(ACTORS.table.key), "left")
+    return rows.repartition(partitions, *key).join(bounds, key, "left")

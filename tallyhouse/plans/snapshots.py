@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.kinds import SnapshotModel
+from tallyhouse.operators.joins import without_keys
 from tallyhouse.periods import Period, shift, span
 from tallyhouse.plans.ingest import split_by_day
 from tallyhouse.sources.raw import Sources
@@ -80,10 +81,10 @@ class SnapshotLoad:
         """Build the rows of the given keys anew in the snapshots of `periods`; others stay."""
         log.info("Restating %d snapshots of %s", len(periods), self.model.table.name)
         operator, keys = self.model.operator, entities.columns
-        others = self.table.read(**{operator.period: periods}).join(entities, keys, "anti")
+        others = without_keys(self.table.read(**{operator.period: periods}), entities, keys)
         rebuilt = operator.snapshots(self.rows.join(entities, keys, "semi"), None, max(periods))
         rebuilt = rebuilt.where(F.col(operator.period).isin(periods)).select(*others.columns)
-        self.table.publish(others.union(rebuilt), periods)
+        self.table.publish(rebuilt, periods, kept=others)
 
     def source_periods(self, through: Period) -> list[Period]:
         """All periods from the sources' earliest one through the given one."""

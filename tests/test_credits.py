@@ -1,7 +1,13 @@
+from unittest.mock import patch
+
+import pytest
+
 from tallyhouse.models.actors import ACTORS, ACTORS_SCD, current_credits
+from tallyhouse.operators import joins
 from tallyhouse.plans.credits import restate_credits
 from tallyhouse.plans.histories import HistoryLoad
-from tests.support import assert_same_rows, failing
+from tallyhouse.sources.tables import TableSpec
+from tests.support import assert_same_rows, failing, final_plan, rows, settings
 
 
 def test_a_restatement_equals_a_rebuild_also_after_a_stop_and_only_changes_once(awkward, warehouse):
@@ -19,3 +25,32 @@ def test_a_restatement_equals_a_rebuild_also_after_a_stop_and_only_changes_once(
     snapshots = ACTORS.operator.snapshots(rebuilt.dimension.rows, None, 1976)
     assert_same_rows(snapshots, load.dimension.table.read())
     assert load.dimension.table.loaded_periods() == list(range(1964, 1977))
+
+
+def test_other_actors_are_copied_and_compared_films_are_shuffled_once(spark, awkward, warehouse):
+    load = HistoryLoad(ACTORS_SCD, awkward, warehouse)
+    load.dimension.backfill(1976)
+    load.seed(1976)
+    sorted_anew, checked = {}, TableSpec.checked
+
+    def noting(spec, frame):
+        sorted_anew[spec.name] = set(rows(frame, "actor"))
+        return checked(spec, frame)
+
+    with patch.object(TableSpec, "checked", noting):
+        changes = restate_credits(awkward, warehouse, 1976)
+    named = set(rows(awkward["actor_film_updates"], "actor"))
+    assert sorted_anew["actors"] <= named
+    assert set(rows(load.dimension.table.read(), "actor")) - named
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_both_sides, _ = final_plan(changes).split("Union", 1)
+    assert "Exchange" not in above_both_sides
+
+
+@pytest.mark.parametrize("words", [1, 4, 1000])
+def test_a_crowded_filter_neither_loses_nor_repeats_rows(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    stored = spark.range(600).selectExpr("id AS film", "nullif(id DIV 2, 1) AS actor")
+    named = spark.range(0, 300, 3).toDF("actor")
+    others = joins.without_keys(stored, named, ["actor"])
+    assert_same_rows(others, stored.join(named, "actor", "anti"))
