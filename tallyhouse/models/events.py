@@ -48,9 +48,14 @@ def user_days_by_text_id(web_events: DataFrame) -> DataFrame:
 
 
 def page_days(web_events: DataFrame) -> DataFrame:
-    """Per user, host, URL and `date`, the number of distinct event times as `host_count`."""
-    distinct_times = F.count_distinct("event_time").cast("int").alias("host_count")
-    return hits(web_events, *PAGE_KEY).groupBy(*PAGE_KEY, "date").agg(distinct_times)
+    """Per user, host, URL and `date`, the number of distinct event times as `host_count`.
+
+    A set of one user's times on one page and day takes one shuffle, where a distinct count takes
+    two. Tasks sort by the grouping columns, and rows compress best with equal pages side by side.
+    """
+    days = hits(web_events, *PAGE_KEY).groupBy("url", "host", "date", "user_id")
+    distinct_times = F.size(F.collect_set("event_time")).alias("host_count")
+    return days.agg(distinct_times).select(*PAGE_KEY, "date", "host_count")
 
 
 def visits(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import clock_minutes, has_marker
 from tallyhouse.operators.audits import first_problem
 from tallyhouse.operators.dedup import smallest_row
+from tallyhouse.operators.joins import possible_matches
 from tallyhouse.operators.monthly import Measure, MonthlyArrays
 from tallyhouse.sources.raw import SCHEMAS
 from tallyhouse.sources.tables import TableSpec
@@ -107,8 +108,9 @@ def rejected_keys(game_details: DataFrame, games: DataFrame) -> DataFrame:
 
 def rejected_lines(game_details: DataFrame, keys: DataFrame) -> DataFrame:
     """The winning line of each of the rejected `keys`, with its `reason`."""
+    suspects = possible_matches(game_details, keys.select("key.*"), LINE_KEY)
     # Unlike single columns, structs are equal where both hold a null.
-    lines = game_details.withColumn("key", F.struct(*LINE_KEY)).join(keys, "key").drop("key")
+    lines = suspects.withColumn("key", F.struct(*LINE_KEY)).join(keys, "key").drop("key")
     return smallest_row(lines, LINE_KEY, LINE_COLUMNS)
 
 

@@ -81,7 +81,7 @@ class BucketedTable(Table):
     def _write(self, rows: DataFrame, folder: str) -> None:
         # Spark writes buckets only to a named table. Dropping an external one leaves its files.
         name, entity = f"`{self._database}`.`writing_{uuid4().hex}`", self.spec.bucket_by
-        writer = rows.write.partitionBy(*self.spec.partition_by).bucketBy(self._buckets, *entity)
+        writer = self._writer(rows).bucketBy(self._buckets, *entity)
         writer.sortBy(*entity).saveAsTable(name, "parquet", path=self._files.qualified(folder))
         self._spark.sql(f"DROP TABLE {name}")
         for partition in self._files.glob(f"{folder}/{self._pattern({})}"):

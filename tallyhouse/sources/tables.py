@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -138,7 +138,11 @@ class Table:
         return reader.parquet(*folders)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.partitionBy(*self.spec.partition_by).parquet(folder)
+        self._writer(rows).parquet(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Snapshots repeat whole histories, which Zstandard packs far tighter than the default.
+        return rows.write.option("compression", "zstd").partitionBy(*self.spec.partition_by)
 
     def _prepared(self, rows: DataFrame, scope: Scope, kept: DataFrame | None = None) -> str:
         """A work folder whose subfolder `new` holds `rows`, checked and in their partitions."""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.errors import SchemaMismatch
-from tallyhouse.models import activity, events
+from tallyhouse.models import activity, events, games
 from tallyhouse.models.actors import ACTORS, ACTORS_SCD
 from tallyhouse.models.players import PLAYERS, PLAYERS_SCD
 from tallyhouse.periods import shift
@@ -83,6 +83,24 @@ def test_checked_builds_take_a_single_shuffle(awkward):
     assert shuffles(activity.PAGE_HITS.table.checked(activity.PAGE_HITS.arrays(awkward))) == 1
 
 
+def test_page_lists_are_built_with_two_shuffles_and_stored_tightly(awkward, warehouse):
+    model = activity.PAGE_DATELIST
+    assert shuffles(model.table.checked(model.snapshot(awkward, january(31)))) == 2
+    load = SnapshotLoad(model, awkward, warehouse)
+    load.seed(january(31))
+    footers = map(pq.read_metadata, data_files(load.table))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_lines_that_are_not_rejected_are_dropped_before_the_shuffle(spark, awkward):
+    lines = awkward["game_details"]
+    keys = games.rejected_keys(lines, awkward["games"])
+    with settings(spark, NO_BROADCAST):
+        rejected = games.rejected_lines(lines, keys)
+        assert re.search("BroadcastHashJoin .*LeftSemi", planned(rejected))
+        assert_same_rows(rejected, keys.select("key.*", "reason"))
+
+
 def test_a_checked_step_takes_a_single_shuffle_and_pushes_its_period_down(awkward, warehouse):
     load = SnapshotLoad(PLAYERS, awkward, warehouse)
     load.seed(2021)
