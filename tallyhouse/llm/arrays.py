@@ -77,6 +77,40 @@ def number_together(columns: Sequence[np.ndarray]) -> np.ndarray:
     return numbers
 
 
+def hash_ends(keys: pa.BinaryArray) -> np.ndarray:
+    """A quick 64-bit hash of each byte string, from its length and its first and last 8 bytes."""
+    data, offsets = flat_bytes(keys)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64).take(lengths, mode="clip")
+    head, tail = (eights[at] & masks for at in (starts, np.maximum(offsets[1:] - 8, starts)))
+    return hash_together([head, tail + lengths.view(np.uint64)])
+
+
+class Lexicon:
+    """Distinct byte strings, the `keys`, among which others are found without Python objects.
+
+    A hash proposes a place and the bytes confirm it, so equal hashes change no result.
+    """
+
+    def __init__(self, keys: pa.BinaryArray):
+        self.keys = keys
+        hashes = pd.Index(hash_ends(keys))
+        is_twin = hashes.duplicated()
+        self._hashes = hashes[~is_twin]
+        self._firsts = np.append(np.flatnonzero(~is_twin), -1).astype(np.int32)
+        self._twins = pa.array(np.flatnonzero(is_twin))
+
+    def find(self, keys: pa.BinaryArray) -> np.ndarray:
+        """The place of each of `keys` in the lexicon, or -1."""
+        places = self._firsts[self._hashes.get_indexer(hash_ends(keys))]
+        proposed = self.keys.take(pa.array(places, mask=places < 0))
+        wrong = pc.indices_nonzero(pc.not_equal(proposed, keys)).to_numpy()
+        twins = pc.index_in(keys.take(wrong), self.keys.take(self._twins))
+        places[wrong] = self._twins.take(twins).fill_null(-1).to_numpy()
+        return places
+
+
 class Words(NamedTuple):
     """The words of some texts, as positions in the list of their distinct words.
 

@@ -50,8 +50,10 @@ class BloomFilter:
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """Which of the keys with these hashes may be members."""
-        bits = (hashes[:, None] >> 6 * np.arange(WORDS)) & 63
-        return ((self.blocks[hashes % len(self.blocks)] >> bits) & 1).all(axis=1)
+        passes = np.ones(len(hashes), np.int64)
+        for place, words in enumerate(self.blocks.take(hashes % len(self.blocks), axis=0).T):
+            passes &= words >> (hashes >> 6 * place & 63)
+        return passes.astype(bool)
 
     def may_hold(self, key: Column) -> Column:
         """Whether `key` may be a member. Only its hash leaves the JVM."""

@@ -21,19 +21,20 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
+    Lexicon,
     Words,
     as_binary,
     as_lists,
     flat_bytes,
+    hash_ends,
     hash_together,
-    offsets_of,
+    number_together,
     owners,
     sums,
 )
@@ -87,7 +88,7 @@ class SuffixTreeModel:
     tokens: int
     kinds: int
     held_from: int
-    alphabet: pd.Index
+    alphabet: Lexicon
 
     @classmethod
     def fit(
@@ -105,7 +106,7 @@ class SuffixTreeModel:
 
         coded_from = _least_count(vocabulary, common, np.prod(_CODES) - 1)
         coded = vocabulary.where(F.col("count") >= coded_from).toArrow()["key"].to_pylist()
-        alphabet = pd.Index(sorted({END, *coded}), object)
+        alphabet = Lexicon(pa.array(sorted({END, *coded}), pa.binary()))
 
         def named(words: pa.StringArray) -> list[pa.Array]:
             return [_names(words.cast(pa.binary()), alphabet)]
@@ -132,12 +133,12 @@ class SuffixTreeModel:
     def load(cls, spark: SparkSession, folder: str) -> "SuffixTreeModel":
         """The model that `save` wrote to `folder`, from where its grams are then read."""
         arrays = load_arrays(spark, f"{folder}/tree", cls)
-        alphabet = pd.Index(as_binary(arrays["spellings"], arrays["offsets"]).to_pylist(), object)
+        alphabet = Lexicon(as_binary(arrays["spellings"], arrays["offsets"]))
         return cls(spark.read.parquet(f"{folder}/grams"), *arrays["sizes"].tolist(), alphabet)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write grams and alphabet to a new folder, so that other corpora can be scored later."""
-        spellings, offsets = flat_bytes(pa.array(self.alphabet.to_numpy(), pa.binary()))
+        spellings, offsets = flat_bytes(self.alphabet.keys)
         sizes = [self.tokens, self.kinds, self.held_from]
         arrays = {"sizes": sizes, "spellings": spellings, "offsets": offsets}
         self.grams.write.parquet(f"{folder}/grams")
@@ -162,22 +163,26 @@ class SuffixTreeModel:
         }
         table, is_held = self.grams.withColumns(parts), F.col("count") >= self.held_from
         held_keys, *held_parts = table.where(is_held).select("key", *parts).toArrow().columns
-        held = pd.Index(held_keys.to_pylist(), object)
+        held = Lexicon(held_keys.cast(pa.binary()).combine_chunks())
         held_parts = [np.append(values.to_numpy(), 0) for values in held_parts]
         alphabet, in_tree = self.alphabet, _filter_of(self.grams.where(~is_word))
         longest = self.grams.agg(F.max(F.size(_split("key")))).first()[0] or 1
 
         def score_held(block: pa.StringArray) -> list:
             tokens = _Tokens(block, alphabet)
-            grams, times = tokens.grams_by_text(in_tree, longest)
-            found = held.get_indexer(pd.Index(grams.spellings(), object))[grams.ids]
-            is_rare = found < 0
-            rare_offsets = offsets_of(sums(is_rare, grams.offsets))
+            keys, ids, text_at = tokens.grams(in_tree, longest)
+            found = held.find(keys)[ids]
+            totals = np.zeros((len(held_parts), len(block)), np.int64)
+            for total, values in zip(totals, held_parts):
+                np.add.at(total, text_at, values[found])
+            rare = np.flatnonzero(found < 0)
+            pairs, times = np.unique(text_at[rare] * len(keys) + ids[rare], return_counts=True)
+            rare_offsets = np.searchsorted(pairs, np.arange(len(block) + 1) * len(keys))
             return [
                 np.diff(tokens.offsets),
-                *(sums(values[found] * times, grams.offsets) for values in held_parts),
-                as_lists(grams.vocabulary.take(grams.ids[is_rare]), rare_offsets),
-                as_lists(times[is_rare], rare_offsets),
+                *totals,
+                as_lists(keys.take(pairs % len(keys)), rare_offsets),
+                as_lists(times, rare_offsets),
             ]
 
         texts = docs.select(column(key).alias("id"), column(text).alias("text"))
@@ -212,13 +217,13 @@ class _Tokens:
     end mark before the first text.
     """
 
-    def __init__(self, texts: pa.StringArray, alphabet: pd.Index):
+    def __init__(self, texts: pa.StringArray, alphabet: Lexicon):
         words = Words.split(texts, lower=True)
         self.end = len(words.vocabulary)
         self.names = _names(pa.concat_arrays([words.vocabulary, pa.array([END])]), alphabet)
         self.ids = np.insert(words.ids, words.offsets[1:], self.end)
         self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.hashes = Words(self.ids, self.offsets, self.names).hashes()
+        self.hashes = hash_ends(self.names)
 
     def columns(self, places: np.ndarray, length: int) -> list[np.ndarray]:
         """The first to the last token of the grams at `places`."""
@@ -243,32 +248,45 @@ class _Tokens:
         pieces = np.array_split(hashes, len(hashes) // (1 << 13) + 1)
         return places[np.concatenate([grams.probe(piece) for piece in pieces])]
 
-    def extensions(self, length: int, halves: BloomFilter) -> pa.BinaryArray:
-        """The key at each place of a gram that may be frequent, as both its halves may be."""
-        passed = self.passing(np.arange(len(self.ids)), length - 1, halves)
-        is_half = np.bincount(passed, minlength=len(self.ids)) > 0
-        return self.keys(self.whole(np.flatnonzero(is_half & np.roll(is_half, 1)), length), length)
-
-    def grams_by_text(self, in_tree: BloomFilter, longest: int) -> tuple[Words, np.ndarray]:
-        """Each text's distinct tokens and grams that may be in the tree, and how often it has each.
+    def distinct(self, places: np.ndarray, length: int) -> tuple[pa.BinaryArray, np.ndarray]:
+        """The keys of the different grams at `places`, and which of them each place has."""
+        kinds, ids = np.unique(number_together(self.columns(places, length)), return_inverse=True)
+        examples = np.empty(len(kinds), np.int64)
+        examples[ids] = places
+        return self.keys(examples, length), ids
+
+    def extensions(self, length: int, halves: BloomFilter) -> np.ndarray:
+        """The places of the grams that may be frequent, as both their halves may be."""
+        if length == 2:
+            is_half = halves.probe(_hash_at(self.hashes, 0))[self.ids]
+        else:
+            # Of two neighbouring halves one is at an even place, so the odd ones can wait.
+            is_half = np.zeros(len(self.ids), bool)
+            is_half[self.passing(np.arange(0, len(self.ids), 2), length - 1, halves)] = True
+            odd = 2 * np.flatnonzero((np.roll(is_half, 1) | np.roll(is_half, -1))[1::2]) + 1
+            is_half[self.passing(odd, length - 1, halves)] = True
+        return self.whole(np.flatnonzero(is_half & np.roll(is_half, 1)), length)
+
+    def grams(
+        self, in_tree: BloomFilter, longest: int
+    ) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+        """The different tokens and grams that may be in the tree; each occurrence's key and text.
 
         The tree holds the suffix of each of its grams, so only those that passed are lengthened.
         """
-        places, keys = [np.arange(len(self.ids))], [self.names.take(self.ids)]
+        places, keys, ids = [np.arange(len(self.ids))], [self.names], [self.ids]
         for length in range(2, longest + 1):
             places.append(self.passing(self.whole(places[-1], length), length, in_tree))
-            keys.append(self.keys(places[-1], length))
-        encoded = pa.concat_arrays(keys).dictionary_encode()
-        kinds = len(encoded.dictionary)
-        pairs = owners(self.offsets)[np.concatenate(places)] * kinds + encoded.indices.to_numpy()
-        pairs, times = np.unique(pairs, return_counts=True)
-        offsets = np.searchsorted(pairs, np.arange(len(self.offsets)) * kinds)
-        return Words(pairs % kinds, offsets, encoded.dictionary), times
+            different, which = self.distinct(places[-1], length)
+            ids.append(which + sum(map(len, keys)))
+            keys.append(different)
+        text_at = owners(self.offsets)[np.concatenate(places)]
+        return pa.concat_arrays(keys), np.concatenate(ids), text_at
 
 
-def _names(words: pa.BinaryArray, alphabet: pd.Index) -> pa.BinaryArray:
+def _names(words: pa.BinaryArray, alphabet: Lexicon) -> pa.BinaryArray:
     """The code of each word in the alphabet, and any other word as it is."""
-    symbols = alphabet.get_indexer(pd.Index(words.to_numpy(zero_copy_only=False), object))
+    symbols = alphabet.find(words)
     digits = np.column_stack(np.unravel_index(np.maximum(symbols, 0), _CODES))
     codes = (digits + list(b"A!!")).astype(np.uint8).ravel()
     return pc.if_else(symbols >= 0, as_binary(codes, 3 * np.arange(len(words) + 1)), words)
@@ -285,7 +303,7 @@ def _filter_of(grams: DataFrame) -> BloomFilter:
     def hashed(keys: pa.StringArray) -> list[np.ndarray]:
         names = Words.split(keys)
         places = np.arange(len(names.ids)) - names.offsets[owners(names.offsets)]
-        return [sums(_hash_at(names.hashes()[names.ids], places), names.offsets)]
+        return [sums(_hash_at(hash_ends(names.vocabulary)[names.ids], places), names.offsets)]
 
     return BloomFilter.build(map_texts(grams, "key", hashed, "hash long", keep=[]), hashed=True)
 
@@ -385,13 +403,14 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_grams(
-    texts: DataFrame, alphabet: pd.Index, length: int, halves: BloomFilter
+    texts: DataFrame, alphabet: Lexicon, length: int, halves: BloomFilter
 ) -> DataFrame:
     """The `key` and `count` of each gram of this length whose two `halves` may be frequent."""
 
     def of_block(block: pa.StringArray) -> pa.Table:
-        keys = _Tokens(block, alphabet).extensions(length, halves)
-        return pa.table(keys.value_counts().flatten(), ["key", "count"])
+        tokens = _Tokens(block, alphabet)
+        keys, ids = tokens.distinct(tokens.extensions(length, halves), length)
+        return pa.table({"key": keys, "count": np.bincount(ids)})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _combined(of_block(block["text"]) for block in blocks(batches, "text"))

@@ -4,9 +4,13 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import suffix_tree
+from tallyhouse.llm.arrays import Lexicon, hash_ends
+from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.suffix_tree import Growth, SuffixTreeModel
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 from tests.support import rows
@@ -156,3 +160,20 @@ def test_without_rows_nothing_is_known(spark):
     model = SuffixTreeModel.fit(documents(spark, []))
     assert rows(model.score(documents(spark, ["a b"]))) == [(0, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("length, expected", [(2, [1, 1, 999, 1000]), (3, [1, 1, 999, 999])])
+def test_a_repeated_gram_is_spelled_once_and_counted_in_full(length, expected):
+    everything = BloomFilter(np.full((1, 8), -1))
+    tokens = suffix_tree._Tokens(pa.array(["to be " * 1000]), Lexicon(pa.array([b""])))
+    keys, ids = tokens.distinct(tokens.extensions(length, everything), length)
+    assert len(keys) == len(keys.unique()) == 4
+    assert sorted(np.bincount(ids)) == expected
+
+
+def test_words_with_equal_hashes_are_told_apart():
+    alike = [b"aaaaaaaa%dzzzzzzzz" % middle for middle in range(4)]
+    assert len(set(hash_ends(pa.array(alike)))) == 1
+    asked = pa.array([*alike, b"", b"\0", b"a"])
+    assert list(Lexicon(pa.array([b"a", *alike[1:], b""])).find(asked)) == [-1, 1, 2, 3, 4, -1, 0]
+    assert list(Lexicon(pa.array([], pa.binary())).find(asked)) == [-1] * 7
