@@ -26,6 +26,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def runs_of(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of rows that are equal in all `columns`."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+    return np.flatnonzero(is_bound)
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each item's elements, which is 0 for an empty item."""
     kind = np.result_type(values.dtype, np.int64)
@@ -87,6 +94,20 @@ def hash_ends(keys: pa.BinaryArray) -> np.ndarray:
     return hash_together([head, tail + lengths.view(np.uint64)])
 
 
+def hash_whole(keys: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each byte string that, unlike `hash_ends`, depends on all its bytes."""
+    hashes, (data, offsets) = hash_ends(keys), flat_bytes(keys)
+    long = np.flatnonzero(np.diff(offsets) > 16)
+    if not len(long):
+        return hashes
+    starts, steps = offsets[long], (offsets[long + 1] - offsets[long] - 9) // 8
+    places = 8 * ranges(np.ones_like(steps), steps)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    middle = hash_together([eights[np.repeat(starts, steps) + places], places.view(np.uint64)])
+    hashes[long] += sums(middle.view(np.int64), offsets_of(steps)).view(np.uint64)
+    return hashes
+
+
 class Lexicon:
     """Distinct byte strings, the `keys`, among which others are found without Python objects.
 

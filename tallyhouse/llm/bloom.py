@@ -31,14 +31,17 @@ class BloomFilter:
         bits_per_key: int = 16,
         max_bytes: int = MAX_BYTES,
         hashed: bool = False,
+        rows: int | None = None,
     ) -> "BloomFilter":
         """A filter of the values in the only column of `keys`.
 
         It never exceeds `max_bytes`, which bounds what is collected and broadcast. More
         keys than fit make false positives likelier; at 16 bits a key they are one in a thousand.
         Keys that are already `hashed` to 64 bits are added as they are, and so go to `probe`.
+        Giving the number of `rows` spares computing the keys twice.
         """
-        wanted = min(keys.count() * bits_per_key, 8 * max_bytes) // BLOCK_BITS
+        rows = keys.count() if rows is None else rows
+        wanted = min(rows * bits_per_key, 8 * max_bytes) // BLOCK_BITS
         # With an odd number of blocks, the choice of block depends on all bits of the hash.
         size = max(wanted - 1, 0) | 1
         hashes = (keys if hashed else keys.toDF("key").select(F.xxhash64("key"))).toDF("hash")

@@ -104,6 +104,11 @@ class HotKeys:
         self._key = key
         self._lanes = largest.limit(SALTED_KEYS).select(key, lanes.alias("lanes")).toArrow()
 
+    @property
+    def keys(self) -> pa.Table:
+        """The hot keys, as a table of one column."""
+        return self._lanes.select([self._key])
+
     def join(self, rows: DataFrame, other: DataFrame, salt: str, how: str = "inner") -> DataFrame:
         """An inner, left or semi join on the key, in which no task gets all rows of a hot key.
 

@@ -16,11 +16,12 @@ The tree is a Spark table of grams that grows with the corpus. A gram's key is t
 tokens with spaces between them. A name is a short code for a common word, and else the word itself.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,18 +31,20 @@ from tallyhouse.llm.arrays import (
     Lexicon,
     Words,
     as_binary,
-    as_lists,
     flat_bytes,
     hash_ends,
     hash_together,
     number_together,
     owners,
+    runs_of,
     sums,
 )
 from tallyhouse.llm.bloom import BloomFilter
-from tallyhouse.llm.frames import HotKeys, blocks, column, map_texts, text_of
+from tallyhouse.llm.frames import HotKeys, blocks, column, map_texts, shuffle_partitions, text_of
+from tallyhouse.llm.parcels import combined, frequent_keys, joined_sums
 from tallyhouse.llm.storage import load_arrays, save_arrays
-from tallyhouse.sources.files import staged
+from tallyhouse.session import configured
+from tallyhouse.sources.files import staged, staging
 
 # The end mark is spelled as the empty word.
 END = b""
@@ -49,12 +52,22 @@ END = b""
 _CODES = (26, 94, 94)
 # Tasks hold at most this many grams. All others are found by a join.
 _HELD_GRAMS = 500_000
-# The share of the texts from which the hot keys of that join are estimated.
+# The share of the texts from which the hot keys of that join are estimated. Tasks hold those too.
 _SKEW_SAMPLE = 0.02
-# A task hands its partial counts to the shuffle whenever it has gathered this many.
-_PARTIAL_COUNTS = 1_000_000
+# Grams are counted in one bucket for so many training tokens.
+_BUCKET_TOKENS = 2_000_000
 # Logarithms are summed across tasks as multiples of this, so that their order does not matter.
 _LOG_UNIT = 2.0**-32
+_SETTINGS = {
+    # Every step ends in a written table, after which nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join need not sort if all partitions of one side turn out this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Keys and probabilities hardly repeat.
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -65,8 +78,8 @@ class Growth:
     any size. `prior_count` is the weight of the suffix's prediction in a smoothed distribution. A
     context must gain `penalty` times log(tokens) nats for each probability that it adds.
 
-    `min_share` changes no score: a gram with less than this share of all tokens is never sent to
-    the tasks, but found by a join.
+    `min_share` changes no score: a gram with less than this share of all tokens is found by a
+    join and not sent to the tasks, unless it is a hot key in the texts that are scored.
     """
 
     max_depth: int = 3
@@ -99,33 +112,36 @@ class SuffixTreeModel:
         The grams lie in the shared folder until the application ends; `save` keeps them.
         """
         texts = docs.select(text_of(text).alias("text"))
-        vocabulary = staged(_totals(texts.mapInArrow(_count_words, "key binary, count long")))
-        tokens, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        common = max(growth.min_count, growth.min_share * tokens)
-        is_frequent = F.col("count") >= growth.min_count
-
-        coded_from = _least_count(vocabulary, common, np.prod(_CODES) - 1)
-        coded = vocabulary.where(F.col("count") >= coded_from).toArrow()["key"].to_pylist()
-        alphabet = Lexicon(pa.array(sorted({END, *coded}), pa.binary()))
-
-        def named(words: pa.StringArray) -> list[pa.Array]:
-            return [_names(words.cast(pa.binary()), alphabet)]
-
-        root = staged(map_texts(vocabulary, "key", named, "key binary"))
-        add_one = (F.col("count") + 1) / (tokens + kinds + 1)
-        levels = [root.where(is_frequent).withColumn("probability", add_one)]
-        for length in range(2, growth.max_depth + 2):
-            counts = _count_grams(texts, alphabet, length, _filter_of(levels[-1]))
-            frequent = staged(counts.where(is_frequent))
-            if frequent.isEmpty():
-                break
-            levels.append(staged(_smoothed(frequent, levels[-1], growth)))
-
-        grams = root.withColumn("weight", F.lit(0).cast("long"))
-        if levels[1:]:
-            weights = _weights(reduce(DataFrame.unionByName, levels[1:]), tokens, growth)
-            tree = grams.where(is_frequent).unionByName(weights).groupBy("key", "count")
-            grams = tree.agg(F.sum("weight").alias("weight")).unionByName(grams.where(~is_frequent))
+        spark, is_frequent = docs.sparkSession, F.col("count") >= growth.min_count
+        with configured(spark, _SETTINGS), staging(spark) as stage:
+            with staging(spark) as briefly:
+                vocabulary = briefly(_count_words(texts))
+                tokens, kinds = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+                common = max(growth.min_count, growth.min_share * tokens)
+                alphabet = _alphabet(vocabulary, common)
+
+                def named(words: pa.StringArray) -> list[pa.Array]:
+                    return [_names(words.cast(pa.binary()), alphabet)]
+
+                root = stage(map_texts(vocabulary, "key", named, "key binary"))
+
+            add_one = (F.col("count") + 1) / (tokens + kinds + 1)
+            levels = [root.where(is_frequent).withColumn("probability", add_one)]
+            buckets = _buckets(spark, tokens, _BUCKET_TOKENS)
+            for length in range(2, growth.max_depth + 2):
+                count = partial(_count_grams, alphabet, length, _filter_of(levels[-1]))
+                with staging(spark) as briefly:
+                    frequent = briefly(frequent_keys(texts, count, growth.min_count, buckets))
+                    if frequent.isEmpty():
+                        break
+                    levels.append(stage(_smoothed(frequent, levels[-1], growth)))
+
+            grams = root.withColumn("weight", F.lit(0).cast("long"))
+            if levels[1:]:
+                weights = _weights(reduce(DataFrame.unionByName, levels[1:]), tokens, growth, stage)
+                tree = grams.where(is_frequent).unionByName(weights).groupBy("key", "count")
+                tree = tree.agg(F.sum("weight").alias("weight"))
+                grams = tree.unionByName(grams.where(~is_frequent))
             grams = staged(grams)
         return cls(grams, tokens, kinds, _least_count(grams, common, _HELD_GRAMS), alphabet)
 
@@ -149,66 +165,78 @@ class SuffixTreeModel:
 
         `score` is the whole text's log10 probability, and `base_score` the same at the root alone.
         `n_known` counts the tokens seen in training. Tasks score the common grams themselves. The
-        others are counted by text and go through a salted join, which gives the very same scores.
+        others are counted by text and go through a join, which gives the very same scores.
 
         A null, empty or blank text has just the end mark. A model fitted on no rows knows nothing
         and scores 0. Null or repeated keys and repeated rows are scored like any other. Other
         columns are ignored.
         """
-        is_word = ~F.col("key").cast("string").contains(" ")
-        parts = {
-            "known": is_word.cast("long"),
-            "logs": F.when(is_word, _in_units(F.log10(F.col("count") + 1))).otherwise(0),
-            "lift": F.col("weight"),
-        }
-        table, is_held = self.grams.withColumns(parts), F.col("count") >= self.held_from
-        held_keys, *held_parts = table.where(is_held).select("key", *parts).toArrow().columns
-        held = Lexicon(held_keys.cast(pa.binary()).combine_chunks())
-        held_parts = [np.append(values.to_numpy(), 0) for values in held_parts]
-        alphabet, in_tree = self.alphabet, _filter_of(self.grams.where(~is_word))
-        longest = self.grams.agg(F.max(F.size(_split("key")))).first()[0] or 1
-
-        def score_held(block: pa.StringArray) -> list:
-            tokens = _Tokens(block, alphabet)
-            keys, ids, text_at = tokens.grams(in_tree, longest)
-            found = held.find(keys)[ids]
-            totals = np.zeros((len(held_parts), len(block)), np.int64)
-            for total, values in zip(totals, held_parts):
-                np.add.at(total, text_at, values[found])
-            rare = np.flatnonzero(found < 0)
-            pairs, times = np.unique(text_at[rare] * len(keys) + ids[rare], return_counts=True)
-            rare_offsets = np.searchsorted(pairs, np.arange(len(block) + 1) * len(keys))
-            return [
-                np.diff(tokens.offsets),
-                *totals,
-                as_lists(keys.take(pairs % len(keys)), rare_offsets),
-                as_lists(times, rare_offsets),
-            ]
-
-        texts = docs.select(column(key).alias("id"), column(text).alias("text"))
-        results = "n_tokens long, known long, logs long, lift long, "
-        results += "key array<binary>, times array<long>"
-        scored = map_texts(texts, "text", score_held, results, keep=["id"])
-        scored = staged(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        sample = scored.sample(_SKEW_SAMPLE, seed=0).select(F.explode("key").alias("key"))
-        sizes = sample.groupBy("key").agg((F.count("*") / _SKEW_SAMPLE).alias("count"))
-        rare = scored.select("row", F.inline(F.arrays_zip("key", "times")))
-        rare = HotKeys(sizes, "key").join(rare, table.where(~is_held).select("key", *parts), "row")
-        added = (F.sum(F.col(name) * F.col("times")).alias(f"rare_{name}") for name in parts)
-        scored = scored.join(rare.groupBy("row").agg(*added), "row", "left")
-
-        known, logs, lift = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in parts)
+        texts = docs.select(column(key).alias("id"), text_of(text).alias("text"))
+        with configured(docs.sparkSession, _SETTINGS):
+            scored = self._sums(texts)
         normaliser = F.col("n_tokens") * float(np.log10(self.tokens + self.kinds + 1))
-        base = logs * _LOG_UNIT - normaliser
+        base = F.col("logs") * _LOG_UNIT - normaliser
         return scored.select(
             F.col("id").alias(key),
             "n_tokens",
-            known.alias("n_known"),
+            F.col("known").alias("n_known"),
             base.alias("base_score"),
-            (base + lift * _LOG_UNIT).alias("score"),
+            (base + F.col("lift") * _LOG_UNIT).alias("score"),
         )
 
+    def _sums(self, texts: DataFrame) -> DataFrame:
+        """Each text's `id` and `n_tokens`, and the sums `known`, `logs` and `lift` of its grams."""
+        spark, spelled = texts.sparkSession, F.col("key").cast("string")
+        is_word = ~spelled.contains(" ")
+        parts = {
+            "known": is_word.cast("long"),
+            "logs": F.when(is_word, _in_units(F.log10(F.col("count") + 1))).otherwise(0),
+            "lift": F.col("weight"),
+        }
+        table, is_held = self.grams.withColumns(parts), F.col("count") >= self.held_from
+        common = table.where(is_held).select("key", *parts).toArrow()
+        rare = table.where(~is_held).select("key", *parts)
+        spaces = F.length("key") - F.octet_length(F.replace(spelled, F.lit(" ")))
+        depth, size = self.grams.agg(F.zeroifnull(F.max(spaces)), F.count_if(~is_held)).first()
+        holding = partial(_Scorer, self.alphabet, _filter_of(self.grams.where(~is_word)), depth + 1)
+
+        sample = texts.sample(_SKEW_SAMPLE, seed=0).coalesce(spark.sparkContext.defaultParallelism)
+        repeated = frequent_keys(sample, holding(common).missing, 2, shuffle_partitions(texts))
+        hot = HotKeys(repeated.withColumn("count", F.col("count") / _SKEW_SAMPLE), "key").keys
+        if hot:
+            found = rare.join(F.broadcast(spark.createDataFrame(hot)), "key", "semi").toArrow()
+            common = pa.concat_tables([common, hot.join(found, "key")], promote_options="default")
+
+        buckets = _buckets(spark, size, _HELD_GRAMS)
+        return joined_sums(texts, holding(common).score, ["n_tokens", *parts], rare, buckets)
+
+
+class _Scorer:
+    """Scores texts as far as the grams `held` go: a table of their keys and what each one adds."""
+
+    def __init__(self, alphabet: Lexicon, in_tree: BloomFilter, longest: int, held: pa.Table):
+        self.alphabet, self.in_tree, self.longest = alphabet, in_tree, longest
+        self.held = Lexicon(held["key"].cast(pa.binary()).combine_chunks())
+        parts = (values.fill_null(0).to_numpy() for values in held.columns[1:])
+        self.parts = np.column_stack([np.append(values, 0) for values in parts])
+
+    def score(self, texts: pa.StringArray) -> tuple[list[np.ndarray], pa.Table]:
+        """Each text's token count and sums, and how many `times` a `text` has another `key`."""
+        tokens = _Tokens(texts, self.alphabet)
+        keys, ids, text_at = tokens.grams(self.in_tree, self.longest)
+        found = self.held.find(keys)[ids]
+        totals, bounds = np.zeros((len(texts), self.parts.shape[1]), np.int64), runs_of(text_at)
+        np.add.at(totals, text_at[bounds[:-1]], sums(self.parts.take(found, axis=0), bounds))
+        rare = np.flatnonzero(found < 0)
+        pairs, times = np.unique(text_at[rare] * len(keys) + ids[rare], return_counts=True)
+        others = {"key": keys.take(pairs % len(keys)), "text": pairs // len(keys), "times": times}
+        return [np.diff(tokens.offsets), *totals.T], pa.table(others)
+
+    def missing(self, texts: pa.StringArray) -> pa.Table:
+        """Each `key` that is not held, with a `count` of 1 for each text that has it."""
+        keys = self.score(texts)[1]["key"]
+        return pa.table({"key": keys, "count": np.ones(len(keys), np.int64)})
+
 
 class _Tokens:
     """The tokens of some texts, one text after the other, as positions in the list of `names`.
@@ -223,7 +251,7 @@ class _Tokens:
         self.names = _names(pa.concat_arrays([words.vocabulary, pa.array([END])]), alphabet)
         self.ids = np.insert(words.ids, words.offsets[1:], self.end)
         self.offsets = words.offsets + np.arange(len(words.offsets))
-        self.hashes = hash_ends(self.names)
+        self.hashes_at = cache(partial(_hash_at, hash_ends(self.names)))
 
     def columns(self, places: np.ndarray, length: int) -> list[np.ndarray]:
         """The first to the last token of the grams at `places`."""
@@ -243,14 +271,14 @@ class _Tokens:
     def passing(self, places: np.ndarray, length: int, grams: BloomFilter) -> np.ndarray:
         """Those of `places` whose gram may be one of `grams`."""
         columns = enumerate(self.columns(places, length))
-        hashes = sum(_hash_at(self.hashes, place)[ids] for place, ids in columns)
+        hashes = sum(self.hashes_at(place).take(ids) for place, ids in columns)
         # A probe takes many times the memory of its hashes.
         pieces = np.array_split(hashes, len(hashes) // (1 << 13) + 1)
         return places[np.concatenate([grams.probe(piece) for piece in pieces])]
 
     def distinct(self, places: np.ndarray, length: int) -> tuple[pa.BinaryArray, np.ndarray]:
         """The keys of the different grams at `places`, and which of them each place has."""
-        kinds, ids = np.unique(number_together(self.columns(places, length)), return_inverse=True)
+        ids, kinds = pd.factorize(number_together(self.columns(places, length)))
         examples = np.empty(len(kinds), np.int64)
         examples[ids] = places
         return self.keys(examples, length), ids
@@ -258,7 +286,7 @@ class _Tokens:
     def extensions(self, length: int, halves: BloomFilter) -> np.ndarray:
         """The places of the grams that may be frequent, as both their halves may be."""
         if length == 2:
-            is_half = halves.probe(_hash_at(self.hashes, 0))[self.ids]
+            is_half = halves.probe(self.hashes_at(0)).take(self.ids)
         else:
             # Of two neighbouring halves one is at an even place, so the odd ones can wait.
             is_half = np.zeros(len(self.ids), bool)
@@ -284,6 +312,19 @@ class _Tokens:
         return pa.concat_arrays(keys), np.concatenate(ids), text_at
 
 
+def _alphabet(vocabulary: DataFrame, common: float) -> Lexicon:
+    """The words that get a code. The commonest come first, so that keys compress well."""
+    coded_from = _least_count(vocabulary, common, np.prod(_CODES) - 1)
+    coded = vocabulary.where((F.col("count") >= coded_from) & (F.col("key") != END)).toArrow()
+    ranked = coded.sort_by([("count", "descending"), ("key", "ascending")])
+    return Lexicon(pa.array([END, *ranked["key"].to_pylist()], pa.binary()))
+
+
+def _buckets(spark: SparkSession, size: int, room: int) -> int:
+    """Enough buckets for `size` things with `room` for so many in each, and one for every core."""
+    return max(size // room + 1, spark.sparkContext.defaultParallelism)
+
+
 def _names(words: pa.BinaryArray, alphabet: Lexicon) -> pa.BinaryArray:
     """The code of each word in the alphabet, and any other word as it is."""
     symbols = alphabet.find(words)
@@ -305,7 +346,8 @@ def _filter_of(grams: DataFrame) -> BloomFilter:
         places = np.arange(len(names.ids)) - names.offsets[owners(names.offsets)]
         return [sums(_hash_at(hash_ends(names.vocabulary)[names.ids], places), names.offsets)]
 
-    return BloomFilter.build(map_texts(grams, "key", hashed, "hash long", keep=[]), hashed=True)
+    hashes = map_texts(grams, "key", hashed, "hash long", keep=[])
+    return BloomFilter.build(hashes, hashed=True, rows=grams.count())
 
 
 def _least_count(grams: DataFrame, lowest: float, room: int) -> int:
@@ -323,8 +365,9 @@ def _smoothed(grams: DataFrame, shorter: DataFrame, growth: Growth) -> DataFrame
 
     A context or suffix has at most one gram per word; adaptive execution splits the largest.
     """
-    names = _split("key")
-    context, suffix = (_joined(F.slice(names, start, F.size(names) - 1)) for start in (1, 2))
+    key, size = F.col("key"), F.length("key")
+    first, last = (F.octet_length(F.substring_index(key.cast("string"), " ", at)) for at in (1, -1))
+    context, suffix = F.substring(key, 1, size - last - 1), F.substring(key, first + 2, size)
     totals = shorter.select(F.col("key").alias("context"), F.col("count").alias("total"))
     priors = shorter.select(F.col("key").alias("suffix"), F.col("probability").alias("expected"))
     grams = grams.withColumn("suffix", suffix).join(priors, "suffix").drop("suffix")
@@ -342,17 +385,23 @@ def _lift() -> Column:
     return F.log10(F.col("probability") / F.col("expected"))
 
 
+def _steady_sum(value: Column, unit: float) -> Column:
+    """A sum that does not depend on its order, as it counts whole units and small parts of one."""
+    whole, parts = F.floor(value / unit), 2.0**30
+    rest = F.rint((value / unit - whole) * parts).cast("long")
+    return (F.sum(whole) + F.sum(rest) / parts) * unit
+
+
 def _contexts(grams: DataFrame, tokens: int, growth: Growth) -> DataFrame:
     """Each `context` of smoothed grams, its `total`, whether it `diverges`, and its `backoff`.
 
-    That is the lift of all next words that have no gram. Decimals make the sums independent of
-    their order.
+    That is the lift of all next words that have no gram.
     """
     contexts = grams.groupBy("context", "total").agg(
         F.count("*").alias("own"),
         F.sum("count").alias("seen"),
-        F.sum(F.col("expected").cast("decimal(38,30)")).cast("double").alias("expected"),
-        F.sum((F.col("count") * _lift()).cast("decimal(38,12)")).cast("double").alias("gain"),
+        _steady_sum(F.col("expected"), 2.0**-60).alias("expected"),
+        _steady_sum(F.col("count") * _lift(), 2.0**-10).alias("gain"),
     )
     others = F.col("total") - F.col("seen")
     expected_others = F.greatest(1 - F.col("expected"), F.lit(float(np.finfo(float).eps)))
@@ -363,73 +412,53 @@ def _contexts(grams: DataFrame, tokens: int, growth: Growth) -> DataFrame:
     return contexts.select("context", "total", diverges.alias("diverges"), backoff.alias("backoff"))
 
 
-def _weights(grams: DataFrame, tokens: int, growth: Growth) -> DataFrame:
+def _weights(
+    grams: DataFrame, tokens: int, growth: Growth, stage: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The `key`, `count` and `weight` of the retained contexts and of the grams that follow them.
 
     A context weighs its backoff, as some token always comes next. A gram replaces that by its own
     lift. One that is a retained context too has both rows.
     """
-    contexts, names = staged(_contexts(grams, tokens, growth)), _split("context")
-    suffixes = F.transform(names, lambda _, at: _joined(F.slice(names, at + 1, F.size(names))))
-    needed = contexts.where("diverges").select(F.explode(suffixes).alias("context")).distinct()
-    retained = staged(contexts.join(needed, "context", "semi"))
+    contexts, spelled = stage(_contexts(grams, tokens, growth)), F.col("context").cast("string")
+    last_names = (F.substring_index(spelled, " ", -size) for size in range(1, growth.max_depth))
+    suffixes = F.array_remove(F.array(spelled, *last_names), spelled).cast("array<binary>")
+    diverging = contexts.where("diverges")
+    needed = diverging.select(F.explode(suffixes).alias("context")).distinct()
+    supporting = contexts.where(~F.col("diverges")).join(needed, "context", "semi")
+    retained = diverging.unionByName(stage(supporting))
     backoff = _in_units(F.col("backoff"))
-    following = grams.join(retained.select("context", "backoff"), "context")
-    following = following.select("key", "count", (_in_units(_lift()) - backoff).alias("weight"))
-    return following.union(retained.select("context", "total", backoff))
-
-
-def _split(key: str) -> Column:
-    """The names in a key. Latin-1 keeps every byte, also of a word that is not valid UTF-8."""
-    return F.split(F.decode(key, "ISO-8859-1"), " ")
-
-
-def _joined(names: Column) -> Column:
-    return F.encode(F.array_join(names, " "), "ISO-8859-1")
+    following = grams.select("key", "count", "context", _in_units(_lift()).alias("lift"))
+    following = following.join(retained.select("context", "backoff"), "context")
+    following = following.select("key", "count", (F.col("lift") - backoff).alias("weight"))
+    return stage(following).union(retained.select("context", "total", backoff))
 
 
 def _in_units(logarithm: Column) -> Column:
     return F.rint(logarithm / _LOG_UNIT).cast("long")
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_block(texts: pa.StringArray) -> pa.Table:
-        words = Words.split(texts, lower=True)
-        counts = np.append(np.bincount(words.ids, minlength=len(words.vocabulary)), len(texts))
-        keys = pa.concat_arrays([words.vocabulary, pa.array([END])])
-        return pa.table({"key": keys, "count": counts})
-
-    return _combined(of_block(block["text"]) for block in blocks(batches, "text"))
-
-
-def _count_grams(
-    texts: DataFrame, alphabet: Lexicon, length: int, halves: BloomFilter
-) -> DataFrame:
-    """The `key` and `count` of each gram of this length whose two `halves` may be frequent."""
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The `key` and `count` of each token. Tasks combine their own rows, which go straight out."""
 
     def of_block(block: pa.StringArray) -> pa.Table:
-        tokens = _Tokens(block, alphabet)
-        keys, ids = tokens.distinct(tokens.extensions(length, halves), length)
-        return pa.table({"key": keys, "count": np.bincount(ids)})
+        words = Words.split(block, lower=True)
+        counts = np.append(np.bincount(words.ids, minlength=len(words.vocabulary)), len(block))
+        keys = pa.concat_arrays([words.vocabulary, pa.array([END])])
+        return pa.table({"key": keys, "count": counts})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _combined(of_block(block["text"]) for block in blocks(batches, "text"))
+        for table in combined(of_block(block["text"]) for block in blocks(batches, "text")):
+            yield from table.to_batches(max_chunksize=1 << 16)
 
-    return _totals(texts.mapInArrow(count, "key binary, count long"))
+    counts = texts.mapInArrow(count, "key binary, count long")
+    return counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _combined(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of a task's blocks by key, in bounded memory."""
-    tables = iter(tables)
-    for first in tables:
-        gathered = [first]
-        while sum(map(len, gathered)) < _PARTIAL_COUNTS and (more := next(tables, None)):
-            gathered.append(more)
-        by_key = pa.concat_tables(gathered).group_by("key", use_threads=False)
-        totals = by_key.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-        yield from totals.to_batches(max_chunksize=1 << 16)
-
-
-def _totals(partial: DataFrame) -> DataFrame:
-    """The sum of `count` by `key`. Tasks have combined their own rows, so these go straight out."""
-    return partial.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
+def _count_grams(
+    alphabet: Lexicon, length: int, halves: BloomFilter, texts: pa.StringArray
+) -> pa.Table:
+    """The `key` and `count` of each gram of this length whose two `halves` may be frequent."""
+    tokens = _Tokens(texts, alphabet)
+    keys, ids = tokens.distinct(tokens.extensions(length, halves), length)
+    return pa.table({"key": keys, "count": np.bincount(ids)})

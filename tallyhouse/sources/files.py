@@ -5,6 +5,8 @@ There is deliberately no way to delete a given path.
 
 import posixpath
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -56,6 +58,15 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under `parent` that is removed when the block ends."""
+        folder = self.temporary_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
 
 class ProgressLog:
     """What a job has finished, as one empty file per entry, which is either there or not."""
@@ -99,6 +110,17 @@ def staged(rows: DataFrame, by: str | None = None) -> DataFrame:
 
     Unlike a cache this outlives any executor, cuts the lineage and gives the planner a true size.
     """
-    folder = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows", by)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `staged`, whose tables give their space back when the block ends."""
+    parent = shared_folder(spark)
+    with Files(spark, parent).working_folder(parent) as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+
+
+def _written(rows: DataFrame, folder: str, by: str | None = None) -> DataFrame:
     (rows.hint("rebalance", by) if by else rows).write.parquet(folder, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

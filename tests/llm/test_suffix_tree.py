@@ -12,6 +12,7 @@ from tallyhouse.llm import suffix_tree
 from tallyhouse.llm.arrays import Lexicon, hash_ends
 from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.suffix_tree import Growth, SuffixTreeModel
+from tallyhouse.sources import files
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 from tests.support import rows
 
@@ -143,6 +144,29 @@ def test_what_tasks_hold_changes_no_score(
     assert joining.grams.where(f"count >= {joining.held_from}").count() <= held_grams
 
 
+def test_only_the_model_and_the_scores_stay_on_disk(spark, training, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "shared_folder", lambda _: tmp_path.as_uri())
+    settings = spark.conf.getAll
+    model = SuffixTreeModel.fit(documents(spark, training), growth=GROWTH)
+    of_model = set(tmp_path.rglob("*.parquet"))
+    assert {path.as_uri() for path in of_model} == set(model.grams.inputFiles())
+
+    scored = model.score(documents(spark, [" ".join(f"unseen{n}" for n in range(100_000))]))
+    assert scored.first().n_tokens == 100_001
+    assert sum(path.stat().st_size for path in set(tmp_path.rglob("*.parquet")) - of_model) < 20_000
+    assert spark.conf.getAll == settings
+
+
+def test_bytes_that_are_not_utf8_are_words_like_any_other(spark):
+    # The broken words are made up for the test.
+    def scores(spelling):
+        texts = [(n, b" ".join(spelling[n % 3 :] + spelling[: n % 2])) for n in range(60)]
+        docs = spark.createDataFrame(texts, "doc_id long, text binary").coalesce(1)
+        return by_id(SuffixTreeModel.fit(docs, growth=Growth(min_share=1.0)).score(docs))
+
+    assert scores([b"\xf0", b"b\xe2", b"\xff\xc3", b"\x80"]) == scores([b"a", b"b", b"c", b"d"])
+
+
 def test_a_text_with_billions_of_copies_leaves_other_texts_possible(spark):
     # The corpus is one text of the tokens 1 to 4, each certain after the one before. 0 ends it.
     copies, text = 10**12, [b"0", b"1", b"2", b"3", b"4", b"0"]
