@@ -5,6 +5,8 @@
 Every stage takes the documents that the one before kept. Its result is written as Parquet to the
 shared folder and read again, so a lost executor costs only tasks of the running stage. All stages
 but the last return the columns they were given, and all return no rows for no rows.
+
+All stages share their executors, so each keeps the session's buffers for texts small.
 """
 
 import argparse
@@ -21,7 +23,13 @@ from tallyhouse.llm.mixing import word_count
 from tallyhouse.llm.near_dedup import NearDuplicates
 from tallyhouse.llm.queries import default_tokenizer, ramped_curriculum, read_table
 from tallyhouse.llm.storage import computed_once, files_version
-from tallyhouse.session import build_session
+from tallyhouse.session import (
+    TEXT_BUFFERS,
+    build_session,
+    configured,
+    limit_text_buffers,
+    undecided,
+)
 from tallyhouse.sources.files import staged
 
 
@@ -30,11 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and letterless texts go. A null `lang` is no reason to go, even if no row has one.
     """
+    limit_text_buffers(spark)
     return LanguageIdentifier.fit(docs).keep_recognised(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, the one with the largest id. Null counts as the empty text."""
+    limit_text_buffers(spark)
     return drop_exact_copies(docs, keep_largest=True)
 
 
@@ -43,6 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words and rows without an id have no near copies.
     """
+    limit_text_buffers(spark)
     return NearDuplicates(width=5, percent=80).drop(docs)
 
 
@@ -51,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null is a source of its own, and texts without words are not used.
     """
+    limit_text_buffers(spark)
     position = unused_name(docs, "position")
     return ramped_curriculum(docs).mix(docs, word_count(text_of("text")), position).drop(position)
 
@@ -61,6 +73,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     `sequence` records the stored order of `docs`, and `lossless` that the tokens decode to the
     text again. A null text has no tokens. Other columns are left behind.
     """
+    limit_text_buffers(spark)
     labels = ["sequence", "doc_id", "lang", "source"]
     digest = sha256(text_of("text")).alias("digest")
     numbered = number_as_stored(docs, "sequence").select(*labels, "text", digest)
@@ -79,10 +92,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents.parquet` in the folder `sf_dir`."""
+    """Apply all stages to `documents.parquet` in the folder `sf_dir`.
+
+    The session has its earlier buffer sizes again afterwards.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    with configured(spark, undecided(spark, TEXT_BUFFERS)):
+        for _, stage in STAGES:
+            docs = staged(stage(spark, docs, sf_dir))
     return docs
 
 

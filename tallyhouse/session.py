@@ -21,6 +21,16 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Spark's buffers suit short rows. With whole documents each grows to tens of megabytes, much of it
+# outside the heap, and an executor keeps that memory for later stages. No setting cuts a row.
+TEXT_BUFFERS = {
+    # A batch for Python is held by the JVM and by the worker, whose arrays are many times its size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # Vectored reads of local files leave a native buffer with each thread that has done one.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
+
 
 def build_session(
     name: str = "tallyhouse", settings: Mapping[str, str] | None = None
@@ -30,6 +40,24 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def undecided(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which the session has been given no value."""
+    return {
+        name: value
+        for name, value in settings.items()
+        if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}"))
+    }
+
+
+def limit_text_buffers(spark: SparkSession) -> None:
+    """Give the session those `TEXT_BUFFERS` that it leaves undecided.
+
+    They stay set, because Spark reads them only when a result is computed.
+    """
+    for name, value in undecided(spark, TEXT_BUFFERS).items():
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Give the session these settings within a block, and its earlier ones afterwards."""
